@@ -42,17 +42,16 @@ def sole_object(parsed: Column) -> Column:
     return F.when(parsed["broken"].isNull() & (F.size(parsed["values"]) == 1), parsed["values"][0])
 
 
-def is_readable(text: Column, sql_type: str) -> Column:
-    """Tell whether the text spells a value of the type. Empty and missing text always does."""
-    if sql_type == "boolean":
-        return text.isNull() | text.isin("", *TRUE_SPELLINGS, *FALSE_SPELLINGS)
-    if sql_type == "double":
-        return text.isNull() | text.rlike(_NUMBER_OR_EMPTY)
-    return F.lit(True)
-
-
-def read_value(text: Column, sql_type: str) -> Column:
-    """Convert readable text to the type. An empty or missing flag is false, and such a number is null."""
-    if sql_type == "boolean":
-        return F.coalesce(text.isin(*TRUE_SPELLINGS), F.lit(False))
-    return text.try_cast(sql_type)
+def read_flag(text: Column) -> tuple[Column, Column]:
+    """Give the flag that the text spells, and whether it spells one. Empty or missing text is false."""
+    is_true = F.coalesce(text.isin(*TRUE_SPELLINGS), F.lit(False))
+    return is_true, is_true | text.isNull() | text.isin("", *FALSE_SPELLINGS)
+
+
+def read_number(text: Column) -> tuple[Column, Column]:
+    """Give the decimal number or NaN that the text spells, and whether it spells one. Empty or missing text is null."""
+    # A cast that fails costs an exception, so the many empty cells are kept from it.
+    return F.when(text != "", text.try_cast("double")), text.isNull() | text.rlike(_NUMBER_OR_EMPTY)
+
+
+READERS = {"boolean": read_flag, "double": read_number}

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from beatledger.functions.measures import summed
 from beatledger.functions.times import year_month
 from beatledger.operators.codes import enrich
+from beatledger.operators.execution import read_parquet_or_empty
 from beatledger.operators.records import OK, validate
 from beatledger.schemas import RECORD_COLUMNS, TABLE_SCHEMAS
 from beatledger.storage import StoragePath
@@ -73,4 +74,4 @@ class IncidentArchive:
 
     def _read(self, path: str, added_columns: str) -> DataFrame:
         paths = [path] if StoragePath(self._spark, path).exists() else []
-        return self._spark.read.schema(f"{TABLE_SCHEMAS['incidents']}, {added_columns}").parquet(*paths)
+        return read_parquet_or_empty(self._spark, paths, f"{TABLE_SCHEMAS['incidents']}, {added_columns}")

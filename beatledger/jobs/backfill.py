@@ -14,7 +14,7 @@ from beatledger.operators.records import countable
 from beatledger.operators.rollups import window_rollup
 from beatledger.operators.serving import serving_value
 from beatledger.sinks.serving_table import ServingTable
-from beatledger.sources.code_file import read_code_file
+from beatledger.sources.code_file import CodeFile
 from beatledger.sources.export_folder import read_export_folder
 
 _COUNTED_COLUMNS = (
@@ -32,7 +32,7 @@ _COUNTED_COLUMNS = (
 def backfill_serving_tables(
     spark: SparkSession,
     folder: str,
-    code_file: str,
+    code_file: CodeFile,
     rollup_table: ServingTable,
     alert_table: ServingTable,
     rule: AlertRule = STANDARD_RULE,
@@ -41,7 +41,7 @@ def backfill_serving_tables(
 
     Nothing is dropped as late. Where windows share a key the latest wins. Running it again leaves the same tables.
     """
-    codes = read_code_file(spark, code_file)
+    codes = code_file.load(spark)
     exports = read_export_folder(spark, folder)
     with cached(enrich(countable(exports.accepted()), codes).select(*_COUNTED_COLUMNS)) as incidents:
         rollups = window_rollup(incidents, arrival=line_order())

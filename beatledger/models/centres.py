@@ -43,7 +43,7 @@ def median_centres(incidents: DataFrame, tolerance_degrees: float = 1e-5) -> Dat
 
 def _offsets(points: DataFrame, centres: DataFrame) -> DataFrame:
     return (
-        points.join(broadcast_if_small(centres), "district")
+        points.join(broadcast_if_small(materialize(centres)), "district")
         .withColumn("dy", F.col("latitude") - F.col("centre_latitude"))
         .withColumn("dx", F.col("longitude") - F.col("centre_longitude"))
         .withColumn("distance", F.sqrt(F.col("dy") * F.col("dy") + F.col("dx") * F.col("dx")))

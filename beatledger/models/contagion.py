@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from beatledger.functions.geo import CELL_COLUMNS, map_cell, neighbourhood
 from beatledger.functions.measures import summed
 from beatledger.functions.times import SECONDS_PER_HOUR, WEEK_DAYS, period_number
-from beatledger.operators.execution import materialize, overall
+from beatledger.operators.execution import broadcast_if_small, materialize, overall
 
 ROWS_PER_SHARD = 250_000
 
@@ -50,7 +50,7 @@ def fit_contagion(incidents: DataFrame, rows_per_shard: int = ROWS_PER_SHARD) ->
     shard = F.pmod(F.xxhash64(*CELL_COLUMNS, "hour"), F.col("shards")).alias("shard")
     fits = (
         _exposures(counts)
-        .join(categories, "primary_description")
+        .join(broadcast_if_small(categories), "primary_description")
         .select("primary_description", shard, F.col("here").alias("crimes"), *_densities())
         .groupBy("primary_description", "shard")
         .applyInPandas(_fit_shard, _FIT_SCHEMA)
@@ -103,7 +103,7 @@ def _exposures(counts: DataFrame) -> DataFrame:
         .where(F.col("here") > 0)
         .select("*", week)
         .join(areas, list(CELL_COLUMNS))
-        .join(season, "week")
+        .join(broadcast_if_small(season), "week")
         .withColumn("hour_share", F.col("week_crimes") / (_HOURS_PER_WEEK * all_crimes))
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.functions.geo import CELL_COLUMNS, COORDINATE_LIMITS
-from beatledger.operators.execution import broadcast_if_small
+from beatledger.operators.execution import broadcast_if_small, materialize
 
 _CELLS_PER_DEGREE = 1024
 # A square of level n is 2**n cells wide. The last level spans the globe, so every place gets an answer.
@@ -19,7 +19,7 @@ def predict_districts(training: DataFrame, records: DataFrame, min_votes: int =
     ``min_votes``. So borders are sharp where there is much to learn from, and the work is on cells, not on records.
     """
     votes = _with_cell(training).groupBy(*CELL_COLUMNS, "district").agg(F.count("*").alias("votes"))
-    leaders = (
+    leaders = materialize(
         _in_squares(votes)
         .groupBy(*_SQUARE, "district")
         .agg(F.sum("votes").alias("votes"))
@@ -28,7 +28,7 @@ def predict_districts(training: DataFrame, records: DataFrame, min_votes: int =
         .agg(F.min_by("district", F.struct(-F.col("votes"), "district")).alias("leader"))
     )
     placed = _with_cell(records)
-    predictions = (
+    predictions = materialize(
         _in_squares(placed.select(*CELL_COLUMNS).distinct())
         .join(broadcast_if_small(leaders), _SQUARE)
         .groupBy(*CELL_COLUMNS)

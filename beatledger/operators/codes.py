@@ -30,7 +30,8 @@ def split_code_lines(lines: DataFrame, honour_quotes: bool = True) -> DataFrame:
 
 def normalise_code(code: Column) -> Column:
     """Write a code of digits as its number with at least four digits: ``127`` and ``00127`` become ``0127``."""
-    return F.when(code.rlike(r"\A[0-9]+\z"), zero_pad(F.ltrim(code, F.lit("0")), CODE_WIDTH)).otherwise(code)
+    as_number = zero_pad(F.regexp_replace(code, "^0+", ""), CODE_WIDTH)
+    return F.when(code.rlike(r"\A[0-9]+\z"), as_number).otherwise(code)
 
 
 def clean_codes(rows: DataFrame) -> DataFrame:
@@ -47,7 +48,7 @@ def clean_codes(rows: DataFrame) -> DataFrame:
 
 
 def enrich(records: DataFrame, codes: DataFrame) -> DataFrame:
-    """Add category, description and ``is_index`` from a cleaned list, which is read once, now.
+    """Add category, description and ``is_index`` from a cleaned list.
 
     Codes are looked up verbatim. A miss is ``UNKNOWN`` and no index crime. The records may be a stream.
     """

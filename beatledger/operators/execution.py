@@ -39,13 +39,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Freeze the lookup side of a join, measure it, and mark it for broadcast only if it is within the limit.
+    """Measure the lookup side of a join, and mark it for broadcast only if it is within the limit.
 
-    A larger side is joined by shuffle, where adaptive execution splits hot keys.
+    A larger side is joined by shuffle, where adaptive execution splits hot keys. Measuring computes the rows, so
+    ``materialize`` costly ones first.
     """
-    frozen = materialize(rows)
-    size = frozen.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(frozen) if size <= limit_bytes else frozen
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(rows) if size <= limit_bytes else rows
 
 
 def overall(rows: DataFrame, aggregate: Column) -> Column:
@@ -58,3 +58,10 @@ def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     columns = StructType.fromDDL(schema)
     values = list(zip(*rows)) or [()] * len(columns)
     return spark.createDataFrame(pa.table(list(map(list, values)), names=columns.names), columns)
+
+
+def read_parquet_or_empty(spark: SparkSession, paths: Sequence[str], schema: str, **options: bool) -> DataFrame:
+    """Read the paths by the schema. With none, give an empty relation, which the optimizer removes from plans."""
+    if not paths:
+        return constant_rows(spark, [], schema)
+    return spark.read.schema(schema).options(**options).parquet(*paths)

@@ -1,6 +1,7 @@
 """CSV exports: which files count, binding each file's columns by its own header, and judging every line."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from beatledger.functions.formats import split_cells, unquote
 from beatledger.functions.measures import percentage
-from beatledger.operators.execution import broadcast_if_small, constant_rows, with_column_once
+from beatledger.operators.execution import broadcast_if_small, constant_rows, materialize, with_column_once
 from beatledger.operators.ordering import with_total_before
 from beatledger.operators.records import OK, loader_verdict, unless_malformed, with_typed_fields
 from beatledger.schemas import RECORD_COLUMNS, RECORD_FIELDS, RecordField
@@ -88,16 +89,17 @@ class Exports:
     def from_lines(cls, lines: DataFrame) -> Self:
         """Take the exports out of a table of ``file_name``, ``line_no`` and ``line_text``."""
         selected = lines.where(is_export(F.col("file_name")))
-        files = broadcast_if_small(
+        files = materialize(
             summarise_files(selected).withColumn("layout", header_layout(F.col("header"))).drop("header")
         )
-        data_lines = selected.join(files, "file_name").where(F.col("line_no") > F.col("header_no"))
+        data_lines = selected.join(broadcast_if_small(files), "file_name").where(F.col("line_no") > F.col("header_no"))
         return cls(
             files.select("file_name", "data_lines"), data_lines.select("file_name", "line_no", "line_text", "layout")
         )
 
+    @cached_property
     def judged(self) -> DataFrame:
-        """Give every data line its typed fields and a ``verdict``: ``ok``, or why the loader skips it."""
+        """Every data line with its typed fields and a ``verdict``: ``ok``, or why the loader skips it."""
         cells = F.col("cells")
         typed = with_typed_fields(
             with_column_once(self.lines, "cells", split_cells(F.col("line_text"))),
@@ -109,15 +111,15 @@ class Exports:
 
     def well_formed(self) -> DataFrame:
         """Give the typed record of every line that can be read, valid or not."""
-        return self.judged().where("well_formed").select("file_name", "line_no", *RECORD_COLUMNS)
+        return self.judged.where("well_formed").select("file_name", "line_no", *RECORD_COLUMNS)
 
     def accepted(self) -> DataFrame:
         """Give the records that pass the loader's rules."""
-        return self.judged().where(F.col("verdict") == OK).select("file_name", "line_no", *RECORD_COLUMNS)
+        return self.judged.where(F.col("verdict") == OK).select("file_name", "line_no", *RECORD_COLUMNS)
 
     def rejected(self) -> DataFrame:
         """Give the skipped lines unchanged, with their place and the reason."""
-        skipped = self.judged().where(F.col("verdict") != OK)
+        skipped = self.judged.where(F.col("verdict") != OK)
         return skipped.select("file_name", "line_no", F.col("verdict").alias("reason"), "line_text")
 
     def audit(self) -> DataFrame:

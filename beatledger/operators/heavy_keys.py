@@ -1,13 +1,17 @@
-"""Finding the keys that hold a large share of all rows, in one pass and without a shuffle of the keys."""
+"""Keys that hold a large share of all rows: finding them without a shuffle, and joining on them."""
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatledger.session import parallelism
+
 # The sketch's error is at most 3.5 / counters of all rows, so this keeps it well below the share being looked for.
 _COUNTERS_PER_HEAVY_KEY = 10
+_SLICES_PER_TASK = 8
+_MOST_SLICES = 20_000
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -22,3 +26,24 @@ def heavy_key_hashes(keys: Sequence[str], share: float) -> Column:
     most = math.ceil(1 / share)
     top = F.call_function("approx_top_k", key_hash(keys), F.lit(2 * most), F.lit(_COUNTERS_PER_HEAVY_KEY * most))
     return F.filter(top, lambda entry: entry["count"] >= F.count("*") * share)["item"]
+
+
+def slice_count(spark: SparkSession) -> int:
+    """Tell into how many even slices to think of a table as cut. A key is hot if it holds more than one slice."""
+    return min(_SLICES_PER_TASK * parallelism(spark), _MOST_SLICES)
+
+
+def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+    """Inner-join so that each hot key of ``rows`` is spread over all tasks, by a hash of ``spread_by``.
+
+    Only the hot keys' rows of ``other`` are repeated. Finding those keys takes one more pass over ``rows``. Adaptive
+    execution cannot be relied on for this: it leaves a join alone if one side comes straight from an aggregation.
+    """
+    slices = slice_count(rows.sparkSession)
+    hot_hashes = rows.agg(heavy_key_hashes(keys, 1 / slices)).first()[0]
+    if not hot_hashes:
+        return rows.join(other, list(keys))
+    salts = F.when(key_hash(keys).isin(hot_hashes), slices).otherwise(1)
+    spread = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [*keys, "_salt"]).drop("_salt")

@@ -25,8 +25,9 @@ class Clusters:
 
 def seed_centres(points: DataFrame, count: int, tolerance: float, attempts: int = 1) -> list[list[float]]:
     """Fit MLlib's k-means from several seeds and return the best centres. Pass a summary if the points are many."""
-    if points.isEmpty():
-        return []
+    distinct = points.select("features").distinct().take(count + 1)
+    if len(distinct) <= count:
+        return [row.features for row in distinct]
     estimator = KMeans(k=count, weightCol="weight", tol=tolerance, maxIter=40)
     vectors = points.withColumn("features", array_to_vector(F.col("features")))
     models = [estimator.setSeed(attempt).fit(vectors) for attempt in range(attempts)]

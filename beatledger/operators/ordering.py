@@ -14,11 +14,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from beatledger.operators.execution import materialize
-from beatledger.operators.heavy_keys import heavy_key_hashes, key_hash
-from beatledger.session import parallelism
+from beatledger.operators.heavy_keys import heavy_key_hashes, key_hash, slice_count
 
-_SLICES_PER_TASK = 4
-_MOST_SLICES = 40_000
 _SLICE = "_slice"
 _UNCUT = -1
 
@@ -103,7 +100,7 @@ class OrderedGroups:
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: str):
-        slices = min(_SLICES_PER_TASK * parallelism(rows.sparkSession), _MOST_SLICES)
+        slices = slice_count(rows.sparkSession)
         fractions = [cut / slices for cut in range(1, slices)]
         hot_hashes, cuts = rows.agg(
             heavy_key_hashes(keys, 1 / slices), F.percentile_approx(F.col(order).cast("double"), fractions, 4 * slices)

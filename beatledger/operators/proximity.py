@@ -12,10 +12,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatledger.functions.geo import chord_metres, earth_position
+from beatledger.functions.geo import ADDRESS, chord_metres, earth_position
 from beatledger.functions.times import MICROS_PER_HOUR
 from beatledger.operators.components import connected_components, relabel
-from beatledger.operators.execution import materialize
+from beatledger.operators.execution import broadcast_if_small, materialize
+from beatledger.operators.heavy_keys import salted_join
 
 _SPACE = ("x", "y", "z")
 _AXES = (*_SPACE, "t")
@@ -49,65 +50,74 @@ class Reach:
 
 def as_points(incidents: DataFrame, kind: str) -> DataFrame:
     """Merge located incidents of one ``kind`` at the same place and time into a point with an ``incident_count``."""
-    points = incidents.groupBy(kind, "latitude", "longitude", "event_time").agg(F.count("*").alias("incident_count"))
+    points = incidents.groupBy(kind, *ADDRESS, "event_time").agg(F.count("*").alias("incident_count"))
     return materialize(points)
 
 
-def near_repeats(points: DataFrame, kind: str, reach: Reach) -> DataFrame:
-    """Keep the ``as_points`` that have a strictly earlier point of their kind within reach.
+def unpreceded(points: DataFrame, kind: str, reach: Reach) -> DataFrame:
+    """Keep the ``as_points`` that have no strictly earlier point of their kind within reach.
 
-    Only the earliest points of a cell need a search. So a point is compared with a bounded number of cells' openers,
-    however many incidents there are around it.
+    Only a cell's earliest points, its openers, can be such. So a point is compared with the openers of a bounded number
+    of cells, however many incidents there are around it.
     """
     placed = _placed(points, reach)
     in_cell = Window.partitionBy(kind, *_cell_columns()).orderBy("t")
-    openers = placed.withColumn("rank", F.rank().over(in_cell)).where(F.col("rank") == 1).select(*points.columns, *_AXES)
+    ranked = placed.withColumn("rank", F.rank().over(in_cell))
+    openers = materialize(ranked.where(F.col("rank") == 1).select(*points.columns))
 
-    earlier = placed.select(_home_block(kind, reach, F.col), F.struct(kind, *_AXES).alias("other"))
     other = F.col("other")
+    earlier = placed.select(_home_block(kind, reach, F.col), F.struct(kind, *_AXES).alias("other"))
+    probes = _probes(_placed(openers, reach), kind, reach, low=F.col, high=F.col)
     preceded = (
-        _probes(openers, kind, reach, low=F.col, high=F.col)
-        .join(earlier, "block")
+        salted_join(earlier, probes, ["block"], spread_by=["other"])
         .where((other[kind] == F.col(kind)) & (other["t"] < F.col("t")))
         .where(reach.covers(lambda axis: F.col(axis) - other[axis]))
     )
-    role = F.col("role")
-    roles = [
-        rows.select(*points.columns, F.lit(number).alias("role"))
-        for number, rows in enumerate([points, openers, preceded])
-    ]
-    furthest_role = roles[0].union(roles[1]).union(roles[2]).groupBy(*points.columns).agg(F.max(role).alias("role"))
-    return furthest_role.where(role != 1).drop("role")
+    return openers.join(preceded.select(*points.columns).distinct(), points.columns, "left_anti")
 
 
 def link_series(incidents: DataFrame, kind: str, reach: Reach) -> DataFrame:
-    """Add ``series_seq``: the lowest ``seq`` among the incidents of its kind that an incident reaches by any chain.
+    """Keep the incidents that reach another of their kind, and describe the series that such links chain together.
+
+    The added columns are ``series_seq`` (its lowest ``seq``), ``series_size``, ``series_start`` and ``series_end``.
 
     Each cell is one node. Two cells are linked at once if one chosen incident of each is within reach. Their incidents
-    are compared in full only if the cells might touch and are not yet connected, which is rare where incidents are dense.
+    are compared in full only if the cells might touch and are not yet connected, which is rare where they are crowded.
     """
     cell_key = [kind, *_cell_columns()]
-    placed = materialize(_placed(incidents, reach))
-    point = F.struct(*_AXES)
+    placed = _placed(materialize(incidents), reach)
+
+    def per_axis(aggregate: Callable[[str], Column]) -> Column:
+        return F.struct(*(aggregate(axis).alias(axis) for axis in _AXES))
+
     cells = materialize(
         placed.groupBy(*cell_key).agg(
             F.min("seq").alias("node"),
-            F.struct(*(F.min(axis).alias(axis) for axis in _AXES)).alias("low"),
-            F.struct(*(F.max(axis).alias(axis) for axis in _AXES)).alias("high"),
-            F.min_by(point, "t").alias("earliest"),
-            F.max_by(point, "t").alias("latest"),
+            F.count("*").alias("size"),
+            per_axis(F.min).alias("low"),
+            per_axis(F.max).alias("high"),
+            per_axis(lambda axis: F.min_by(axis, "t")).alias("earliest"),
+            per_axis(lambda axis: F.max_by(axis, "t")).alias("latest"),
         )
     )
     pairs = materialize(_touching_cells(cells, kind, reach))
     surely = materialize(connected_components(pairs.where("is_sure")))
 
     unsure = pairs.where(~F.col("is_sure")).withColumns({"later": F.col("a"), "earlier": F.col("b")})
-    apart = relabel(relabel(unsure, "a", surely), "b", surely).where(F.col("a") != F.col("b"))
-    members = placed.join(cells.select(*cell_key, "node"), cell_key)
-    also = connected_components(_linked_pairs(apart, members, reach))
-
-    labelled = relabel(relabel(members, "node", surely), "node", also)
-    return labelled.select(*incidents.columns, F.col("node").alias("series_seq"))
+    apart = materialize(relabel(relabel(unsure, "a", surely), "b", surely).where(F.col("a") != F.col("b")))
+    involved = cells.join(apart.select(F.explode(F.array("later", "earlier")).alias("node")), "node", "left_semi")
+    members = salted_join(placed, involved.select(*cell_key, "node"), cell_key, spread_by=["seq"])
+    also = broadcast_if_small(connected_components(_linked_pairs(apart, members, reach)))
+
+    labelled = relabel(relabel(cells, "node", surely), "node", also).withColumnRenamed("node", "series_seq")
+    labelled = materialize(labelled.select(*cell_key, "series_seq", "size", "low", "high"))
+    spans = labelled.groupBy("series_seq").agg(
+        F.sum("size").alias("series_size"),
+        F.timestamp_micros(F.min("low.t")).alias("series_start"),
+        F.timestamp_micros(F.max("high.t")).alias("series_end"),
+    )
+    in_series = salted_join(labelled, spans.where(F.col("series_size") > 1), ["series_seq"], spread_by=cell_key)
+    return salted_join(placed, in_series, cell_key, spread_by=["seq"]).select(*incidents.columns, *spans.columns)
 
 
 def _cell_columns() -> list[str]:
@@ -158,10 +168,8 @@ def _linked_pairs(pairs: DataFrame, members: DataFrame, reach: Reach) -> DataFra
 
     The times at one address of a cell span less than the reach, so its first and last time stand for all of them.
     """
-    involved = pairs.select(F.explode(F.array("later", "earlier")).alias("node"))
     addresses = (
-        members.join(involved, "node", "left_semi")
-        .groupBy("node", *_SPACE)
+        members.groupBy("node", *_SPACE)
         .agg(F.min("t").alias("first"), F.max("t").alias("last"))
         .select("node", F.struct(*_SPACE, "first", "last").alias("address"))
     )

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.functions.formats import is_readable, read_value
+from beatledger.functions.formats import READERS
 from beatledger.functions.geo import COORDINATE_LIMITS, in_range, is_located
 from beatledger.functions.text import is_blank
 from beatledger.functions.times import parse_instant
@@ -19,12 +19,12 @@ MALFORMED = "malformed"
 def with_typed_fields(rows: DataFrame, text_of: Callable[[RecordField], Column], intact: Column) -> DataFrame:
     """Add the nine record columns from their text, and ``well_formed``: intact, with every field readable."""
     texts = rows.withColumns({field.column: text_of(field) for field in RECORD_FIELDS})
-    well_formed = intact
+    well_formed, values = intact, {}
     for field in RECORD_FIELDS:
-        well_formed &= is_readable(F.col(field.column), field.sql_type)
-    return with_column_once(texts, "well_formed", well_formed).withColumns(
-        {field.column: read_value(F.col(field.column), field.sql_type) for field in RECORD_FIELDS}
-    )
+        if reader := READERS.get(field.sql_type):
+            values[field.column], is_readable = reader(F.col(field.column))
+            well_formed &= is_readable
+    return with_column_once(texts, "well_formed", well_formed).withColumns(values)
 
 
 def loader_verdict() -> Column:

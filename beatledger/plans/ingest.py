@@ -14,7 +14,6 @@ from beatledger.operators.messages import assign_event_times
 from beatledger.operators.records import validate, with_event_time
 from beatledger.plans import inputs
 from beatledger.session import work_folder
-from beatledger.sources.code_file import read_code_file
 from beatledger.sources.export_folder import read_export_folder
 from beatledger.sources.tables import read_table
 from beatledger.sources.topics import FolderTopic
@@ -64,7 +63,7 @@ def event_time_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def code_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the offence-code file as a lookup table with one row per normalised code."""
-    return read_code_file(spark, inputs.code_file(spark, data_dir))
+    return inputs.code_file(spark, data_dir).load(spark)
 
 
 def incident_enrich(spark: SparkSession, data_dir: str) -> DataFrame:

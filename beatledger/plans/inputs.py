@@ -7,8 +7,9 @@ from beatledger.operators.codes import clean_codes, enrich, split_code_lines
 from beatledger.operators.exports import Exports
 from beatledger.operators.records import countable, current_located
 from beatledger.schemas import ALERT_FORMAT, ROLLUP_FORMAT, ResultFormat
-from beatledger.session import work_folder
+from beatledger.session import parallelism, work_folder
 from beatledger.sinks.text_files import write_text_files
+from beatledger.sources.code_file import CodeFile
 from beatledger.sources.tables import read_table, table_path
 from beatledger.sources.topics import FolderTopic
 from beatledger.storage import StoragePath
@@ -61,14 +62,16 @@ def topic(spark: SparkSession, data_dir: str, name: str = "incident_messages") -
 def export_folder(spark: SparkSession, data_dir: str) -> str:
     """Restore the stored lines, unchanged, to the folder of files that they record, and give its path."""
     folder = work_folder(spark, "exports")
-    write_text_files(read_table(spark, data_dir, "incident_lines"), folder)
+    write_text_files(read_table(spark, data_dir, "incident_lines"), folder, parallelism(spark))
     return folder
 
 
-def code_file(spark: SparkSession, data_dir: str) -> str:
-    """Restore the stored code lines, unchanged, to the file that they record, and give its path."""
+def code_file(spark: SparkSession, data_dir: str) -> CodeFile:
+    """Restore the stored code lines, unchanged, to the file that they record."""
     folder = StoragePath(spark, work_folder(spark, "codes"))
     lines = read_table(spark, data_dir, "code_lines").withColumn("file_name", F.lit(_CODE_FILE_NAME))
-    if not write_text_files(lines, str(folder)):
-        (folder / _CODE_FILE_NAME).write_text("")
-    return str(folder / _CODE_FILE_NAME)
+    write_text_files(lines, str(folder), tasks=1)
+    restored = folder / _CODE_FILE_NAME
+    if not restored.exists():
+        restored.write_text("")
+    return CodeFile(str(restored))

@@ -1,9 +1,7 @@
 """Where incidents happen: hot spots, repeat addresses and series."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from beatledger.functions.text import is_blank
 from beatledger.operators.codes import enrich
 from beatledger.operators.records import current_located, dated, located
 from beatledger.plans import inputs
@@ -47,5 +45,4 @@ def near_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chain incidents of one offence code that lie within 200 metres and a day of each other into series."""
-    incidents = current_located(inputs.records(spark, data_dir), "seq", "iucr")
-    return repeats.series(incidents.where(~is_blank(F.col("iucr"))))
+    return repeats.series(current_located(inputs.records(spark, data_dir), "seq", "iucr"))

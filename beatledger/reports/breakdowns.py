@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from beatledger.functions.measures import ROLLUP_COUNTS, rollup_counts, summed, total_crimes
 from beatledger.functions.text import is_blank
 from beatledger.functions.times import utc_year
-from beatledger.operators.execution import materialize, overall
+from beatledger.operators.execution import broadcast_if_small, materialize, overall
 from beatledger.operators.records import with_plain_flags
 from beatledger.operators.rollups import GROUP_COLUMNS
 
@@ -58,7 +58,7 @@ def location_quotients(records: DataFrame) -> DataFrame:
     counts = materialize(area_category_counts(records))
     city = counts.groupBy("primary_description").agg(F.sum("total_crimes").alias("city_crimes"))
     return (
-        counts.join(city, "primary_description")
+        counts.join(broadcast_if_small(city), "primary_description")
         .select(
             *counts.columns,
             (F.col("total_crimes") / F.sum("total_crimes").over(Window.partitionBy("com_area"))).alias("area_share"),

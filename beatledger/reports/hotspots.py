@@ -7,7 +7,8 @@ from beatledger.functions.geo import CELL_COLUMNS, cell_number, cell_steps, map_
 from beatledger.functions.measures import total_crimes
 from beatledger.functions.times import month_label, utc_month
 from beatledger.operators.components import connected_components, relabel
-from beatledger.operators.execution import materialize, overall
+from beatledger.operators.execution import broadcast_if_small, materialize, overall
+from beatledger.operators.heavy_keys import salted_join
 from beatledger.operators.ordering import OrderedGroups, running_count
 
 
@@ -53,7 +54,7 @@ def regions(incidents: DataFrame, busy_factor: int = 2) -> DataFrame:
         F.count("*").alias("region_cells"),
         F.sum("total_crimes").alias("region_crimes"),
     )
-    return members.join(totals, "region").drop("region")
+    return salted_join(members, totals, ["region"], spread_by=CELL_COLUMNS).drop("region")
 
 
 def hit_rates(incidents: DataFrame, one_in: int = 20) -> DataFrame:
@@ -72,7 +73,7 @@ def hit_rates(incidents: DataFrame, one_in: int = 20) -> DataFrame:
     predicted = (
         OrderedGroups(cells, ["month"], "standing")
         .scan(cells, place=running_count())
-        .join(quotas, "month")
+        .join(broadcast_if_small(quotas), "month")
         .where(F.col("place") <= F.col("quota"))
         .select(F.add_months("month", 1).alias("month"), *CELL_COLUMNS, F.lit(True).alias("is_hot"))
     )

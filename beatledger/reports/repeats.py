@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatledger.functions.geo import ADDRESS
 from beatledger.functions.measures import summed
+from beatledger.functions.text import is_blank
 from beatledger.functions.times import WEEK_DAYS, plus_days, window_number, year_month
 from beatledger.operators.execution import materialize, overall
 from beatledger.operators.heavy_keys import heavy_key_hashes, key_hash
-from beatledger.operators.proximity import Reach, as_points, link_series, near_repeats
+from beatledger.operators.proximity import Reach, as_points, link_series, unpreceded
 
-ADDRESS = ("latitude", "longitude")
 NEAR_REPEAT_REACH = Reach(metres=200, hours=7 * 24)
 SERIES_REACH = Reach(metres=200, hours=24)
 
@@ -84,24 +85,19 @@ def category_pairs(incidents: DataFrame) -> DataFrame:
 def near_repeat_rates(incidents: DataFrame, reach: Reach = NEAR_REPEAT_REACH) -> DataFrame:
     """Give, per month and category, the share of enriched incidents that closely follow another of their category."""
     points = as_points(incidents, "primary_description")
-    repeats = near_repeats(points, "primary_description", reach)
+    count = F.col("incident_count")
+    others = unpreceded(points, "primary_description", reach).withColumn("near_repeats", -count)
     return (
-        points.withColumnRenamed("incident_count", "total_crimes")
-        .unionByName(repeats.withColumnRenamed("incident_count", "near_repeats"), allowMissingColumns=True)
+        points.withColumns({"total_crimes": count, "near_repeats": count})
+        .unionByName(others, allowMissingColumns=True)
         .groupBy(year_month("event_time").alias("year_month"), "primary_description")
         .agg(*summed("total_crimes", "near_repeats"))
-        .fillna(0)
         .withColumn("rate", F.col("near_repeats") / F.col("total_crimes"))
     )
 
 
 def series(incidents: DataFrame, reach: Reach = SERIES_REACH) -> DataFrame:
     """List the incidents that chain with others of their offence code, each with the size and span of its series."""
-    linked = link_series(incidents.select("incident_id", "seq", "iucr", "event_time", *ADDRESS), "iucr", reach)
-    members = materialize(linked.select("incident_id", "series_seq", "event_time"))
-    spans = members.groupBy("series_seq").agg(
-        F.count("*").alias("series_size"),
-        F.min("event_time").alias("series_start"),
-        F.max("event_time").alias("series_end"),
-    )
-    return members.join(spans.where(F.col("series_size") > 1), "series_seq").select("incident_id", *spans.columns)
+    linking = ("seq", "iucr", "event_time", *ADDRESS)
+    coded = incidents.where(~is_blank(F.col("iucr"))).select("incident_id", *linking)
+    return link_series(coded, "iucr", reach).drop(*linking)

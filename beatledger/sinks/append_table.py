@@ -6,6 +6,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from beatledger.operators.execution import read_parquet_or_empty
 from beatledger.storage import StoragePath
 
 
@@ -44,9 +45,9 @@ class AppendTable:
         rows.write.parquet(str(draft))
         draft.rename(self._folder(batch))
 
-    def read(self, schema: StructType | str) -> DataFrame:
+    def read(self, schema: str) -> DataFrame:
         paths = [str(self._path)] if self._path.exists() else []
-        return self._spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
+        return read_parquet_or_empty(self._spark, paths, schema, recursiveFileLookup=True)
 
     def read_batch(self, batch: Batch, schema: StructType | str) -> DataFrame:
         return self._spark.read.schema(schema).parquet(str(self._folder(batch)))

@@ -20,10 +20,10 @@ MAX_CONNECTIONS = 16
 
 
 class UpsertStatements:
-    """The SQL for one kind of result: MySQL's own upsert for a MySQL or MariaDB URL, and standard ``MERGE`` else."""
+    """The SQL for one kind of result: MySQL's own upsert for a MySQL URL, and otherwise standard ``MERGE``."""
 
     def __init__(self, url: str, result: ResultFormat):
-        self._mysql = url.startswith(("jdbc:mysql:", "jdbc:mariadb:"))
+        self._mysql = url.startswith("jdbc:mysql:")
         self._result = result
         self._types = {
             "id": f"VARCHAR({MAX_KEY_LENGTH})",
@@ -39,9 +39,12 @@ class UpsertStatements:
         mark = "`" if self._mysql else '"'
         return mark + name.replace(mark, 2 * mark) + mark
 
-    def create(self, table: str) -> str:
+    def create(self, table: str, keyed: bool = True) -> str:
         columns = ", ".join(f"{self.quote(name)} {sql_type} NOT NULL" for name, sql_type in self._types.items())
-        return f"CREATE TABLE {self.quote(table)} ({columns}, PRIMARY KEY ({self.quote('id')}))"
+        key = f", PRIMARY KEY ({self.quote('id')})" if keyed else ""
+        # MySQL's default collation would take keys that differ in case or accents for the same.
+        verbatim = " COLLATE utf8mb4_0900_bin" if self._mysql else ""
+        return f"CREATE TABLE {self.quote(table)} ({columns}{key}){verbatim}"
 
     def merge(self, table: str, staging: str) -> str:
         old, new = self.quote(table), self.quote(staging)
@@ -55,8 +58,9 @@ class UpsertStatements:
             insert_order: is_earlier,
             write_order: is_later,
         }
+        owner = f"{old}." if self._mysql else ""
         changes = ", ".join(
-            f"{name} = CASE WHEN {condition} THEN {new}.{name} ELSE {old}.{name} END"
+            f"{owner}{name} = CASE WHEN {condition} THEN {new}.{name} ELSE {old}.{name} END"
             for name, condition in conditions.items()
         )
         names = ", ".join(map(self.quote, self._types))
@@ -90,14 +94,13 @@ class JdbcServingTable(ServingTable):
             self._execute(self._sql.create(name))
 
     def upsert(self, updates: DataFrame) -> None:
-        staging = f"{self._name}_staging_{uuid.uuid4().hex[:12]}"
-        self._execute(self._sql.create(staging))
-        try:
+        quote = self._sql.quote
+        with self._staging_table(keyed=False) as received, self._staging_table(keyed=True) as distinct:
             writer = collapse_updates(updates, self.result).write.option("numPartitions", MAX_CONNECTIONS)
-            writer.jdbc(self._url, self._sql.quote(staging), "append", self._properties)
-            self._execute(self._sql.merge(self._name, staging))
-        finally:
-            self._execute(f"DROP TABLE {self._sql.quote(staging)}")
+            writer.jdbc(self._url, quote(received), "append", self._properties)
+            # A task whose executor is lost just after its commit runs again, and writes its rows twice.
+            self._execute(f"INSERT INTO {quote(distinct)} SELECT DISTINCT * FROM {quote(received)}")
+            self._execute(self._sql.merge(self._name, distinct))
 
     def read_with_orders(self) -> DataFrame:
         return self._spark.read.jdbc(self._url, self._sql.quote(self._name), properties=self._properties)
@@ -111,6 +114,15 @@ class JdbcServingTable(ServingTable):
         with self._connect() as connection, closing(connection.createStatement()) as statement:
             statement.executeUpdate(sql)
 
+    @contextmanager
+    def _staging_table(self, keyed: bool) -> Iterator[str]:
+        name = f"{self._name}_staging_{uuid.uuid4().hex[:12]}"
+        self._execute(self._sql.create(name, keyed))
+        try:
+            yield name
+        finally:
+            self._execute(f"DROP TABLE {self._sql.quote(name)}")
+
     @contextmanager
     def _connect(self) -> Iterator[JavaObject]:
         java = self._spark._jvm.java

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from beatledger.operators.execution import cached
+from beatledger.operators.execution import cached, read_parquet_or_empty
 from beatledger.session import parallelism
 from beatledger.sinks.append_table import Batch
 from beatledger.storage import StoragePath
@@ -49,7 +49,7 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, bucket_by: Column | str):
         self._spark = spark
         self._path = StoragePath(spark, path)
-        self._schema = StructType.fromDDL(schema)
+        self._schema = schema
         self._bucket_by = bucket_by
         self._written: set[str] = set()
         self._recent: deque[_Version] = deque(maxlen=VERSIONS_KEPT)
@@ -88,12 +88,13 @@ class KeyedTable:
         return _Version(**json.loads((versions / names[-1]).read_text()))
 
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(f"{self._path}/{folder}" for folder in folders))
+        return read_parquet_or_empty(self._spark, [f"{self._path}/{folder}" for folder in folders], self._schema)
 
     def _write(self, rows: DataFrame, bucket: Column) -> dict[str, str]:
         name = f"data/{uuid.uuid4().hex}"
         target = self._path / name
-        fixed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self._schema), bucket)
+        columns = StructType.fromDDL(self._schema)
+        fixed = rows.select(*(F.col(column.name).cast(column.dataType) for column in columns), bucket)
         fixed.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(str(target))
         self._written.add(name)
         return {bucket_name: f"{name}/{bucket_name}" for bucket_name in target.names()}

@@ -8,23 +8,22 @@ from pyspark.sql import DataFrame
 from beatledger.storage import StoragePath
 
 
-def write_text_files(lines: DataFrame, folder: str) -> list[str]:
-    """Write ``line_text`` in ``line_no`` order to one file per ``file_name``, and return the names in order.
+def write_text_files(lines: DataFrame, folder: str, tasks: int) -> None:
+    """Write ``line_text`` in ``line_no`` order under each ``file_name``. Each name appears whole.
 
-    Files are written in parallel, each by one task that streams and spills, and each appears whole.
+    The lines are shared evenly among the tasks, however large one file is. A file that several tasks had a share in
+    becomes a folder of their pieces.
     """
     target = StoragePath(lines.sparkSession, folder)
     draft = target / f"_draft-{uuid.uuid4().hex}"
-    ordered = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-    ordered.select("file_name", "line_text").write.option("maxRecordsPerFile", 0).partitionBy("file_name").text(
-        str(draft)
-    )
+    ordered = lines.repartitionByRange(tasks, "file_name", "line_no").sortWithinPartitions("file_name", "line_no")
+    ordered.select("file_name", "line_text").write.partitionBy("file_name").text(str(draft))
 
-    names = {unquote(partition.removeprefix("file_name=")): draft / partition for partition in draft.names()}
-    for name, partition in sorted(names.items()):
+    for partition in draft.names():
+        name = unquote(partition.removeprefix("file_name="))
         if "/" in name:
             raise ValueError(f"A file name cannot hold a slash: {name!r}")
-        (written,) = partition.names()
-        (partition / written).rename(target / name)
+        written = draft / partition
+        pieces = written.names()
+        (written / pieces[0] if len(pieces) == 1 else written).rename(target / name)
     draft.remove()
-    return sorted(names)

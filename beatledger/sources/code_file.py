@@ -1,6 +1,7 @@
 """The offence-code CSV file."""
 
 import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +13,22 @@ from beatledger.storage import StoragePath
 logger = logging.getLogger(__name__)
 
 
-def read_code_file(spark: SparkSession, path: str, honour_quotes: bool = True) -> DataFrame:
-    """Load the file now, as a cleaned list that later edits to the file do not affect.
+@dataclass(frozen=True)
+class CodeFile:
+    """Where the file is, and how to split it; see ``split_code_lines`` for ``honour_quotes``."""
 
-    A missing or unreadable file is an error: without it every incident would silently count as ``UNKNOWN``.
-    """
-    if not StoragePath(spark, path).is_file():
-        raise FileNotFoundError(f"No offence-code file at {path}")
-    text = spark.read.schema("content string").text(path, wholetext=True)
-    lines = text.select(F.posexplode(F.split("content", r"\r?\n")).alias("line_no", "line_text"))
-    codes = materialize(clean_codes(split_code_lines(lines, honour_quotes)))
-    logger.info("Loaded %d offence codes from %s", codes.count(), path)
-    return codes
+    path: str
+    honour_quotes: bool = True
+
+    def load(self, spark: SparkSession) -> DataFrame:
+        """Read the file now, as a cleaned list that later edits to the file do not affect.
+
+        A missing or unreadable file is an error: without it every incident would silently count as ``UNKNOWN``.
+        """
+        if not StoragePath(spark, self.path).is_file():
+            raise FileNotFoundError(f"No offence-code file at {self.path}")
+        text = spark.read.schema("content string").text(self.path, wholetext=True)
+        lines = text.select(F.posexplode(F.split("content", r"\r?\n")).alias("line_no", "line_text"))
+        codes = materialize(clean_codes(split_code_lines(lines, self.honour_quotes)))
+        logger.info("Loaded %d offence codes from %s", codes.count(), self.path)
+        return codes

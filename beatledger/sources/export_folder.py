@@ -1,76 +1,77 @@
 """A folder of CSV exports, read at once or watched as a stream.
 
-Files are scanned as splittable text, because each file binds its columns by its own header and Spark's CSV reader binds
-by position. Lines get their numbers from one summary row per file block, so they are never sorted or shuffled.
+An export lies directly in the folder. It is a file or, where it was too large for one writer, a folder of ``part-*``
+pieces that are read in order as one file.
+
+Exports are scanned as splittable text, because each binds its columns by its own header and Spark's CSV reader binds by
+position. Lines get their numbers from one summary row per block, so they are never shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from beatledger.operators.execution import broadcast_if_small
+from beatledger.operators.execution import broadcast_if_small, materialize
 from beatledger.operators.exports import EXPORT_PREFIX, Exports, header_layout, is_export
 from beatledger.operators.ordering import rows_before
 from beatledger.storage import StoragePath
 
+_BLOCK = ["path", "block_start"]
 _SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def read_export_folder(spark: SparkSession, folder: str, skip_unreadable: bool = False) -> Exports:
-    """Read the exports that lie directly in the folder. An unreadable file is an error unless ``skip_unreadable``."""
+    """Read the exports in the folder. An unreadable file is an error unless ``skip_unreadable``."""
     # Blocks and lines are scanned apart and must be split alike, but by default splits follow the live executor count.
     if spark.conf.get(_SPLIT_COUNT_SETTING, None) is None:
         spark.conf.set(_SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
-    reader = spark.read.options(**_reader_options(spark, folder, skip_unreadable))
-    return bind_headers(_with_origin(reader.text(folder)))
+    text = _scan(spark.read.option("ignoreCorruptFiles", skip_unreadable), StoragePath(spark, folder))
+    return bind_headers(text, folder)
 
 
-def watch_export_folder(spark: SparkSession, folder: str, skip_unreadable: bool = False) -> DataFrame:
+def watch_export_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the text of exports as they land. Pass each micro-batch to ``bind_headers``."""
     # By default a file copied in with an old modification time would be ignored.
-    reader = spark.readStream.options(**_reader_options(spark, folder, skip_unreadable), maxFileAge="36500d")
-    return _with_origin(reader.text(folder))
+    return _scan(spark.readStream.option("maxFileAge", "36500d"), StoragePath(spark, folder))
 
 
-def bind_headers(text: DataFrame) -> Exports:
-    """Number the lines of whole, freshly scanned files from 1, and give each data line the layout of its header."""
+def bind_headers(text: DataFrame, folder: str) -> Exports:
+    """Number the lines of whole, freshly scanned exports from 1, and give each data line the layout of its header."""
     scanned = text.withColumn("scan_id", F.monotonically_increasing_id())
-    in_file = Window.partitionBy("file_name").orderBy("block_start")
-    blocks = broadcast_if_small(
-        scanned.groupBy("file_name", "block_start")
+    encoded_name = _export_name(StoragePath(text.sparkSession, folder))
+    in_file = Window.partitionBy("file_name").orderBy(F.length("path"), *_BLOCK)
+    lines_before = F.zeroifnull(F.sum("line_count").over(rows_before(in_file)))
+    blocks = materialize(
+        scanned.groupBy(*_BLOCK)
         .agg(
             F.min("scan_id").alias("first_id"),
             F.min_by("line_text", "scan_id").alias("first_line"),
             F.count("*").alias("line_count"),
         )
-        .select(
-            "file_name",
-            "block_start",
-            "line_count",
-            F.url_decode(F.replace("file_name", F.lit("+"), F.lit("%2B"))).alias("plain_name"),
-            (F.zeroifnull(F.sum("line_count").over(rows_before(in_file))) + 1 - F.col("first_id")).alias("id_shift"),
-            F.first("first_line").over(in_file).alias("header"),
-        )
-        .withColumn("layout", header_layout(F.col("header")))
-        .drop("header")
+        .withColumn("file_name", F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))))
+        .withColumns({"id_shift": lines_before + 1 - F.col("first_id"), "header": F.first("first_line").over(in_file)})
+        .select(*_BLOCK, "file_name", "line_count", "id_shift", header_layout(F.col("header")).alias("layout"))
     )
-    file_name = F.col("plain_name").alias("file_name")
     line_no = (F.col("scan_id") + F.col("id_shift")).alias("line_no")
-    lines = scanned.join(blocks, ["file_name", "block_start"]).select(file_name, line_no, "line_text", "layout")
+    lines = scanned.join(broadcast_if_small(blocks), _BLOCK).select("file_name", line_no, "line_text", "layout")
     return Exports(
-        files=blocks.groupBy(file_name).agg((F.sum("line_count") - 1).alias("data_lines")),
+        files=blocks.groupBy("file_name").agg((F.sum("line_count") - 1).alias("data_lines")),
         lines=lines.where(F.col("line_no") > 1),
     )
 
 
-def _reader_options(spark: SparkSession, folder: str, skip_unreadable: bool) -> dict[str, str | bool]:
-    if not StoragePath(spark, folder).is_folder():
+def _scan(reader: DataFrameReader | DataStreamReader, folder: StoragePath) -> DataFrame:
+    if not folder.is_folder():
         raise FileNotFoundError(f"No export folder at {folder}")
-    return {"pathGlobFilter": f"{EXPORT_PREFIX}*", "ignoreCorruptFiles": skip_unreadable}
-
-
-def _with_origin(text: DataFrame) -> DataFrame:
+    text = reader.options(pathGlobFilter=f"{EXPORT_PREFIX}*", recursiveFileLookup=True).text(str(folder))
     return text.select(
-        "_metadata.file_name",
+        F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block_start"),
         F.col("value").alias("line_text"),
-    ).where(is_export(F.col("file_name")))
+    ).where(is_export(_export_name(folder)))
+
+
+def _export_name(folder: StoragePath) -> Column:
+    """Take the name in ``path`` that follows the folder's. It is still encoded as in a URI."""
+    position = folder.full_name().rstrip("/").count("/") + 2
+    return F.substring_index(F.substring_index("path", "/", position), "/", -1)

@@ -1,5 +1,6 @@
 """Names, listings and renames on whatever file system Spark reads. Table data never passes through here."""
 
+import copy
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -9,7 +10,6 @@ class StoragePath:
     """A file or folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -17,7 +17,9 @@ class StoragePath:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> Self:
-        return type(self)(self._spark, f"{self}/{name}")
+        child = copy.copy(self)
+        child._path = self._path.suffix(f"/{name}")
+        return child
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -28,6 +30,10 @@ class StoragePath:
     def is_folder(self) -> bool:
         return self._files.isDirectory(self._path)
 
+    def full_name(self) -> str:
+        """Give the absolute path with its scheme, in the form that Spark reports."""
+        return self._files.makeQualified(self._path).toString()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 

@@ -1,12 +1,15 @@
 """Live patterns at one address, which is an exact latitude and longitude."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from beatledger.functions.times import SECONDS_PER_HOUR, period_number, plus_hours
+from beatledger.functions.geo import ADDRESS
+from beatledger.functions.times import MICROS_PER_HOUR
+from beatledger.operators.followups import followup_pairs
 from beatledger.operators.messages import well_formed_records
 from beatledger.operators.records import dated, identified, located
-from beatledger.sinks.append_table import AppendTable
+from beatledger.sinks.append_table import AppendTable, Batch
 from beatledger.sources.topics import Topic
 from beatledger.streaming.incidents import with_grace
 from beatledger.streaming.run import LARGE_STATE, StreamRun
@@ -19,6 +22,10 @@ FOLLOWUP_SCHEMA = (
     "first_seq bigint, next_seq bigint, latitude double, longitude double, "
     "first_time timestamp, next_time timestamp, first_arrest boolean"
 )
+_SEEN_SCHEMA = (
+    "seq bigint, incident_id string, event_time timestamp, arrest boolean, latitude double, longitude double, "
+    "batch bigint"
+)
 
 
 def start_bursts(
@@ -27,7 +34,7 @@ def start_bursts(
     """Append each burst once it has closed. A gap of more than ``quiet_hours`` ends a burst."""
     bursts = (
         with_grace(dated(located(well_formed_records(source.read_stream()))))
-        .groupBy("latitude", "longitude", F.session_window("event_time", f"{quiet_hours} hours"))
+        .groupBy(*ADDRESS, F.session_window("event_time", f"{quiet_hours} hours"))
         .agg(
             F.min("event_time").alias("burst_start"),
             F.max("event_time").alias("burst_end"),
@@ -43,44 +50,28 @@ def start_bursts(
 
 
 def start_domestic_followups(
-    source: Topic, target: AppendTable, run: StreamRun, within_hours: int = 72, max_delay_days: int = 366
+    source: Topic, target: AppendTable, run: StreamRun, within_hours: int = 72
 ) -> StreamingQuery:
     """Append a pair for each domestic incident and each later one at its address, as soon as both have arrived.
 
-    Reports can come months late and the pairs matter singly, so messages wait ``max_delay_days`` for their partners.
-    The join key includes the period, so even at a hot address a message only meets those near it in time.
+    The messages wait in a table beside the checkpoint, of which a batch reads only the times near its own. A join of
+    two streams would have to drop reports that come very late, and would compare all copies of a repeated message.
     """
     domestic = identified(dated(located(well_formed_records(source.read_stream())))).where("domestic")
-    period = period_number("event_time", within_hours * SECONDS_PER_HOUR)
-    watermarked = with_grace(domestic, max_delay_days)
-    firsts = watermarked.select(
-        "latitude",
-        "longitude",
-        F.explode(F.array(period, period + 1)).alias("period"),
-        F.col("seq").alias("first_seq"),
-        F.col("incident_id").alias("first_id"),
-        F.col("event_time").alias("first_time"),
-        F.col("arrest").alias("first_arrest"),
-    )
-    nexts = watermarked.select(
-        F.col("latitude").alias("next_latitude"),
-        F.col("longitude").alias("next_longitude"),
-        period.alias("next_period"),
-        F.col("seq").alias("next_seq"),
-        F.col("incident_id").alias("next_id"),
-        F.col("event_time").alias("next_time"),
-    )
-    follows = [
-        *(F.col(name) == F.col(f"next_{name}") for name in ("latitude", "longitude", "period")),
-        F.col("first_id") != F.col("next_id"),
-        F.col("next_time") > F.col("first_time"),
-        # Spark reads from this bound when to drop state. The spare hour allows for daylight saving in the session.
-        F.col("next_time") <= F.col("first_time") + F.expr(f"INTERVAL {within_hours + 1} HOURS"),
-    ]
-    pairs = (
-        firsts.join(nexts, follows)
-        .where(F.col("next_time") <= plus_hours("first_time", within_hours))
-        .select("first_seq", "next_seq", "latitude", "longitude", "first_time", "next_time", "first_arrest")
-    )
-    settings = {**LARGE_STATE, "spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-    return run.start(pairs, target.append, settings=settings)
+    seen = AppendTable(domestic.sparkSession, f"{run.checkpoint}/seen")
+
+    def publish(arrivals: DataFrame, batch: Batch) -> None:
+        seen.append(arrivals.withColumn("batch", F.lit(batch.number).cast("bigint")), batch)
+        new = seen.read_batch(batch, _SEEN_SCHEMA)
+        first, last = new.agg(F.unix_micros(F.min("event_time")), F.unix_micros(F.max("event_time"))).first()
+        if first is None:
+            return
+        reach = within_hours * MICROS_PER_HOUR
+        is_near = F.col("event_time").between(*(F.timestamp_micros(F.lit(end)) for end in (first - reach, last + reach)))
+        nearby = seen.read(_SEEN_SCHEMA).where(is_near).withColumn("is_new", F.col("batch") == batch.number)
+        pairs = followup_pairs(nearby, within_hours).withColumnsRenamed(
+            {"first_event_time": "first_time", "next_event_time": "next_time"}
+        )
+        target.append(pairs.select("first_seq", "next_seq", *ADDRESS, "first_time", "next_time", "first_arrest"), batch)
+
+    return run.start(domestic.select("seq", "incident_id", "event_time", "arrest", *ADDRESS), publish)

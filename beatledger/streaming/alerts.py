@@ -10,6 +10,7 @@ from beatledger.operators.envelopes import alert_messages, window_order
 from beatledger.operators.execution import cached
 from beatledger.sinks.append_table import AppendTable, Batch
 from beatledger.sinks.keyed_table import KeyedTable, replace_by
+from beatledger.sources.code_file import CodeFile
 from beatledger.sources.topics import Topic
 from beatledger.streaming.incidents import incident_stream, with_grace
 from beatledger.streaming.run import StreamRun
@@ -21,7 +22,7 @@ TRANSITION_SCHEMA = (
 
 def start_final_alerts(
     source: Topic,
-    code_file: str,
+    code_file: CodeFile,
     target: Topic,
     run: StreamRun,
     rule: AlertRule = STANDARD_RULE,
@@ -39,7 +40,7 @@ def start_final_alerts(
 
 
 def start_alert_transitions(
-    source: Topic, code_file: str, target: AppendTable, run: StreamRun, rule: AlertRule = STANDARD_RULE
+    source: Topic, code_file: CodeFile, target: AppendTable, run: StreamRun, rule: AlertRule = STANDARD_RULE
 ) -> StreamingQuery:
     """Append a row when a closed window takes a district into the alert state or out of it.
 
@@ -60,7 +61,7 @@ def start_alert_transitions(
     return run.start(shares, publish)
 
 
-def _closed_shares(source: Topic, code_file: str, days: int, slide_days: int | None = None) -> DataFrame:
+def _closed_shares(source: Topic, code_file: CodeFile, days: int, slide_days: int | None = None) -> DataFrame:
     window = F.window("event_time", f"{days} days", f"{slide_days or days} days")
     counts = with_grace(incident_stream(source, code_file)).groupBy(window, "district").agg(*share_counts())
     return with_share(counts.withColumn("window_start", F.col("window.start")), days).select(*ALERT_COLUMNS)

@@ -10,6 +10,7 @@ from beatledger.operators.envelopes import alert_messages, rollup_messages
 from beatledger.operators.execution import cached
 from beatledger.operators.rollups import GROUP_COLUMNS, ROLLUP_DAYS, with_labels
 from beatledger.sinks.append_table import Batch
+from beatledger.sources.code_file import CodeFile
 from beatledger.sources.topics import Topic
 from beatledger.streaming.incidents import closing_time, incident_stream, with_grace
 from beatledger.streaming.rollups import publish_order, running_aggregates
@@ -18,7 +19,7 @@ from beatledger.streaming.run import Emit, StreamRun
 
 def start_analytics(
     source: Topic,
-    code_file: str,
+    code_file: CodeFile,
     rollup_topic: Topic,
     alert_topic: Topic,
     emit: Emit | str,

@@ -15,6 +15,7 @@ from beatledger.operators.records import latest_per_incident
 from beatledger.operators.rollups import MONTH_KEY
 from beatledger.sinks.append_table import AppendTable, Batch
 from beatledger.sinks.keyed_table import KeyedTable
+from beatledger.sources.code_file import CodeFile
 from beatledger.sources.topics import Topic
 from beatledger.streaming.incidents import incident_stream
 from beatledger.streaming.run import StreamRun
@@ -30,7 +31,7 @@ def corrected_counts_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, f"{_MONTH_KEY_SCHEMA}, {ROLLUP_COUNTS_SCHEMA}", bucket_by="year_month")
 
 
-def start_corrected_rollups(source: Topic, code_file: str, counts: KeyedTable, run: StreamRun) -> StreamingQuery:
+def start_corrected_rollups(source: Topic, code_file: CodeFile, counts: KeyedTable, run: StreamRun) -> StreamingQuery:
     """Keep a ``corrected_counts_table`` current. A correction moves its incident, and an emptied group is removed."""
     incidents = incident_stream(source, code_file).withColumn("year_month", year_month("event_time"))
     journal = AppendTable(incidents.sparkSession, f"{run.checkpoint}/journal")

@@ -19,11 +19,12 @@ from beatledger.operators.alerts import (
     with_share,
 )
 from beatledger.operators.envelopes import alert_messages
-from beatledger.operators.execution import cached
+from beatledger.operators.execution import broadcast_if_small, cached
 from beatledger.operators.lateness import is_late
 from beatledger.operators.ordering import OrderedGroups, max_before, running_count
 from beatledger.sinks.append_table import Batch
 from beatledger.sinks.keyed_table import KeyedTable
+from beatledger.sources.code_file import CodeFile
 from beatledger.sources.topics import Topic
 from beatledger.streaming.incidents import incident_stream
 from beatledger.streaming.run import StreamRun
@@ -35,7 +36,7 @@ _PROGRESS = (*SHARE_COUNTS, "newest_time")
 
 
 def start_early_alerts(
-    source: Topic, code_file: str, target: Topic, run: StreamRun, rule: AlertRule = STANDARD_RULE
+    source: Topic, code_file: CodeFile, target: Topic, run: StreamRun, rule: AlertRule = STANDARD_RULE
 ) -> StreamingQuery:
     """Publish alerts as soon as a message raises them, as envelopes keyed by district. They are never withdrawn.
 
@@ -58,19 +59,21 @@ def start_early_alerts(
 def _replay(arrivals: DataFrame, open_windows: DataFrame, rule: AlertRule) -> DataFrame:
     """Apply the arrivals in order, and give each window that they reach with its new counts and its last alert."""
     districts = OrderedGroups(arrivals, ["district"], "seq")
-    stream_times = open_windows.groupBy("district").agg(F.max("newest_time").alias("stored_time"))
+    stored = open_windows.groupBy("district").agg(
+        F.max("newest_time").alias("stored_time"),
+        F.map_from_entries(F.collect_list(F.struct("window_start", F.struct(*SHARE_COUNTS)))).alias("stored_counts"),
+    )
     on_time = (
         districts.scan(arrivals, batch_time=max_before("event_time"))
-        .join(stream_times, "district", "left")
+        .join(broadcast_if_small(stored), "district", "left")
         .withColumn("stream_time", F.greatest("batch_time", "stored_time"))
         .where(~is_late(rule.days))
+        .withColumn("before", F.col("stored_counts")[F.col("window_start")])
     )
     counted = (
-        districts.scan(on_time, ["window_start"], added_index=running_count("is_index"), added=running_count())
-        .join(open_windows, list(SHARE_KEY), "left")
-        .withColumn("fbi_index_crimes", F.zeroifnull("fbi_index_crimes") + F.col("added_index"))
-        .withColumn("total_crimes", F.zeroifnull("total_crimes") + F.col("added"))
-        .withColumn("newest_time", F.col("event_time"))
+        districts.scan(on_time, ["window_start"], fbi_index_crimes=running_count("is_index"), total_crimes=running_count())
+        .withColumns({name: F.zeroifnull(F.col("before")[name]) + F.col(name) for name in SHARE_COUNTS})
+        .withColumnRenamed("event_time", "newest_time")
     )
     alert_seq = F.when(rule.fires(), F.col("seq"))
     last_alert = F.struct(*(F.max_by(name, alert_seq).alias(name) for name in ("seq", *SHARE_COUNTS)))

@@ -6,14 +6,14 @@ from beatledger.operators.codes import enrich
 from beatledger.operators.lateness import GRACE_DAYS
 from beatledger.operators.messages import well_formed_records
 from beatledger.operators.records import countable
-from beatledger.sources.code_file import read_code_file
+from beatledger.sources.code_file import CodeFile
 from beatledger.sources.topics import Topic
 
 
-def incident_stream(source: Topic, code_file: str) -> DataFrame:
+def incident_stream(source: Topic, code_file: CodeFile) -> DataFrame:
     """Stream the topic's countable incidents, enriched from the code file as it is now. Bad messages are dropped."""
     messages = source.read_stream()
-    return enrich(countable(well_formed_records(messages)), read_code_file(messages.sparkSession, code_file))
+    return enrich(countable(well_formed_records(messages)), code_file.load(messages.sparkSession))
 
 
 def with_grace(incidents: DataFrame, days: int = GRACE_DAYS) -> DataFrame:

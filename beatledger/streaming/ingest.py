@@ -20,7 +20,7 @@ def start_folder_watch(spark: SparkSession, folder: str, target: AppendTable, ru
     """Append the accepted records of each export that lands in the folder, exactly once. Files must land whole."""
 
     def append(text: DataFrame, batch: Batch) -> None:
-        target.append(with_event_time(bind_headers(text).accepted()), batch)
+        target.append(with_event_time(bind_headers(text, folder).accepted()), batch)
 
     return run.start(watch_export_folder(spark, folder), append)
 

@@ -12,6 +12,7 @@ from beatledger.operators.serving import serving_value
 from beatledger.schemas import ROLLUP_FORMAT
 from beatledger.sinks.append_table import AppendTable, Batch
 from beatledger.sinks.serving_table import ServingTable
+from beatledger.sources.code_file import CodeFile
 from beatledger.sources.topics import Topic
 from beatledger.streaming.incidents import closing_time, incident_stream, with_grace
 from beatledger.streaming.run import Emit, StreamRun
@@ -29,7 +30,7 @@ def publish_order(emit: Emit) -> Column:
     return F.col("last_seq") if emit is Emit.EARLY else window_order()
 
 
-def start_rollups(source: Topic, code_file: str, target: Topic, emit: Emit, run: StreamRun) -> StreamingQuery:
+def start_rollups(source: Topic, code_file: CodeFile, target: Topic, emit: Emit, run: StreamRun) -> StreamingQuery:
     """Publish 30-day rollups as envelopes keyed by their ``id``."""
 
     def publish(rollups: DataFrame, batch: Batch) -> None:
@@ -38,7 +39,7 @@ def start_rollups(source: Topic, code_file: str, target: Topic, emit: Emit, run:
     return run.start(_live_rollups(source, code_file), publish, emit.output_mode)
 
 
-def start_rollup_table(source: Topic, code_file: str, table: ServingTable, run: StreamRun) -> StreamingQuery:
+def start_rollup_table(source: Topic, code_file: CodeFile, table: ServingTable, run: StreamRun) -> StreamingQuery:
     """Upsert running rollups straight into their serving table. Of windows that share a key, the last changed wins."""
     rollups = _live_rollups(
         source,
@@ -56,7 +57,7 @@ def start_rollup_table(source: Topic, code_file: str, table: ServingTable, run:
     return run.start(updates, lambda changed, _: table.upsert(changed), Emit.EARLY.output_mode)
 
 
-def start_month_rollups(source: Topic, code_file: str, target: AppendTable, run: StreamRun) -> StreamingQuery:
+def start_month_rollups(source: Topic, code_file: CodeFile, target: AppendTable, run: StreamRun) -> StreamingQuery:
     """Append the counts of each calendar month once, when event time is a day past its end."""
     incidents = with_grace(incident_stream(source, code_file)).withColumn("month", utc_month("event_time"))
     months = (
@@ -68,7 +69,7 @@ def start_month_rollups(source: Topic, code_file: str, target: AppendTable, run:
     return run.start(months, target.append)
 
 
-def _live_rollups(source: Topic, code_file: str, *further: Column) -> DataFrame:
+def _live_rollups(source: Topic, code_file: CodeFile, *further: Column) -> DataFrame:
     groups = with_grace(incident_stream(source, code_file)).groupBy(
         F.window("event_time", f"{ROLLUP_DAYS} days"), *GROUP_COLUMNS
     )

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from beatledger.schemas import TABLE_SCHEMAS
 from beatledger.sources.tables import table_path
@@ -20,9 +19,9 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Require the same columns, types and rows, in any row order. Doubles may differ in their last digits."""
-    found, wanted = _plain(actual.toArrow()), _plain(expected)
+    found, wanted = _plain(actual), _plain(expected)
     assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in wanted.schema]
     assert found.num_rows == wanted.num_rows
     for name in found.column_names:
