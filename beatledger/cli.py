@@ -6,11 +6,9 @@ BEATLEDGER_DB_USER and BEATLEDGER_DB_PASSWORD.
 
 import inspect
 import logging
-import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from beatledger.jobs.backfill import backfill_serving_tables
@@ -18,23 +16,21 @@ from beatledger.jobs.load import load_folder
 from beatledger.operators.alerts import STANDARD_RULE, AlertRule
 from beatledger.operators.serving import monitor_report
 from beatledger.plans.catalog import all_queries
-from beatledger.schemas import ALERT_FORMAT, ROLLUP_FORMAT, ResultFormat
+from beatledger.schemas import ALERT_FORMAT, ROLLUP_FORMAT
 from beatledger.session import build_session
 from beatledger.sinks.append_table import AppendTable
-from beatledger.sinks.jdbc import JdbcServingTable
-from beatledger.sinks.serving_table import ParquetServingTable, ServingTable
+from beatledger.sinks.destinations import open_serving_table
 from beatledger.sources.code_file import CodeFile
 from beatledger.sources.topics import open_topic
 from beatledger.streaming.analytics import start_analytics
 from beatledger.streaming.ingest import start_folder_watch
+from beatledger.streaming.launch import JOBS, Launch
 from beatledger.streaming.run import Emit, StreamRun
 from beatledger.streaming.table_writer import start_table_writer
 
 RESULTS = {result.name: result for result in (ROLLUP_FORMAT, ALERT_FORMAT)}
 SHOWN_ROWS = 100
 
-_LOGIN_VARIABLES = {"user": "BEATLEDGER_DB_USER", "password": "BEATLEDGER_DB_PASSWORD"}
-
 
 def load(options: Namespace) -> None:
     """Validate a folder of CSV exports and publish its records to the incident topic."""
@@ -57,24 +53,32 @@ def analyse(options: Namespace) -> None:
     _await(start_analytics(source, options.code_file, rollups, alerts, options.emit, _stream_run(options), options.rule))
 
 
+def stream(options: Namespace) -> None:
+    """Run a single job on the incident topic."""
+    spark = build_session()
+    source = open_topic(spark, options.source)
+    launch = Launch(spark, source, options.output, _stream_run(options), options.code_file, options.rule)
+    _await(JOBS[options.job](launch))
+
+
 def serve(options: Namespace) -> None:
     """Upsert a result topic into its serving table."""
     spark = build_session()
-    table = _serving_table(spark, options.tables, RESULTS[options.result])
+    table = open_serving_table(spark, options.tables, RESULTS[options.result])
     _await(start_table_writer(open_topic(spark, options.topic), table, _stream_run(options)))
 
 
 def monitor(options: Namespace) -> None:
     """Show the row count and the five newest rows of each serving table."""
     spark = build_session()
-    tables = {result: _serving_table(spark, options.tables, result).read() for result in RESULTS.values()}
+    tables = {result: open_serving_table(spark, options.tables, result).read() for result in RESULTS.values()}
     monitor_report(tables).orderBy("table_name", "place").show(truncate=False)
 
 
 def backfill(options: Namespace) -> None:
     """Fill both serving tables straight from a folder of CSV exports."""
     spark = build_session()
-    rollups, alerts = (_serving_table(spark, options.tables, result) for result in RESULTS.values())
+    rollups, alerts = (open_serving_table(spark, options.tables, result) for result in RESULTS.values())
     audit = backfill_serving_tables(spark, options.folder, options.code_file, rollups, alerts, options.rule)
     audit.orderBy("file_name").show(SHOWN_ROWS, truncate=False)
 
@@ -129,6 +133,11 @@ def build_parser() -> ArgumentParser:
     command.add_argument("alerts", metavar="ALERT_TOPIC")
     command.add_argument("--emit", choices=list(Emit), required=True, help="after every change, or once per window")
 
+    command = add_command(stream, alerting, streaming)
+    command.add_argument("job", choices=JOBS)
+    command.add_argument("source", metavar="INCIDENT_TOPIC")
+    command.add_argument("output", metavar="OUTPUT")
+
     command = add_command(serve, streaming)
     command.add_argument("result", choices=RESULTS)
     command.add_argument("topic", metavar="TOPIC")
@@ -167,14 +176,6 @@ def _stream_run(options: Namespace) -> StreamRun:
     return StreamRun(options.checkpoint, options.interval)
 
 
-def _serving_table(spark: SparkSession, location: str, result: ResultFormat) -> ServingTable:
-    name = f"{result.name}s"
-    if not location.startswith("jdbc:"):
-        return ParquetServingTable(spark, f"{location}/{name}", result)
-    login = {key: os.environ[variable] for key, variable in _LOGIN_VARIABLES.items() if variable in os.environ}
-    return JdbcServingTable(spark, location, name, result, login)
-
-
 def _await(running: StreamingQuery) -> None:
     try:
         running.awaitTermination()

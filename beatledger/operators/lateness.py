@@ -26,6 +26,11 @@ def is_late(window_days: int, grace_days: int = GRACE_DAYS, time: str = "event_t
     return F.coalesce(closes_at <= F.col("stream_time"), F.lit(False))
 
 
+def drop_late(incidents: DataFrame, window_days: int, grace_days: int = GRACE_DAYS) -> DataFrame:
+    """Keep the countable incidents that arrived in time for their window of this length."""
+    return with_stream_time(incidents).where(~is_late(window_days, grace_days)).select(*incidents.columns)
+
+
 def late_records(incidents: DataFrame, alert_days: int = STANDARD_RULE.days, grace_days: int = GRACE_DAYS) -> DataFrame:
     """List the countable incidents that come too late for their alert window, their rollup window or both."""
     return (

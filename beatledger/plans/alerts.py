@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from beatledger.operators.alerts import STANDARD_RULE, AlertRule, find_alerts, index_shares, with_city_share
-from beatledger.operators.lateness import late_records
+from beatledger.operators.lateness import drop_late, late_records
 from beatledger.plans import inputs
 from beatledger.reports import alert_tuning, trends
 
@@ -13,6 +13,11 @@ def district_alerts(spark: SparkSession, data_dir: str, rule: AlertRule = STANDA
     return find_alerts(inputs.enriched_incidents(spark, data_dir), rule)
 
 
+def alerts_within_grace(spark: SparkSession, data_dir: str, rule: AlertRule = STANDARD_RULE) -> DataFrame:
+    """Give the alerts as a live run would have raised them, without the records that came too late."""
+    return find_alerts(drop_late(inputs.enriched_incidents(spark, data_dir), rule.days), rule)
+
+
 def district_index_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each district's weekly share of index crimes beside that of the whole city."""
     return with_city_share(index_shares(inputs.enriched_incidents(spark, data_dir)))

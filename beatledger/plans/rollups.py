@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from beatledger.jobs.distinct_counts import IncidentSketches
 from beatledger.jobs.incremental_rollup import IncrementalRollup
 from beatledger.operators.codes import enrich
-from beatledger.operators.rollups import key_collisions, month_rollup, running_rollup, window_rollup
+from beatledger.operators.lateness import drop_late
+from beatledger.operators.rollups import ROLLUP_DAYS, key_collisions, month_rollup, running_rollup, window_rollup
 from beatledger.plans import inputs
 from beatledger.reports import breakdowns, trends
 from beatledger.session import work_folder
@@ -17,6 +18,11 @@ def category_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return window_rollup(inputs.enriched_incidents(spark, data_dir)).drop("id")
 
 
+def rollup_within_grace(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the 30-day counts as a live run would have made them, without the records that came too late."""
+    return window_rollup(drop_late(inputs.enriched_incidents(spark, data_dir), ROLLUP_DAYS))
+
+
 def calendar_month_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the same four counts per true calendar month, category and district."""
     return month_rollup(inputs.enriched_incidents(spark, data_dir))

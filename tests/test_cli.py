@@ -1,6 +1,7 @@
 import pytest
 
 from beatledger import cli
+from beatledger.streaming.launch import JOBS
 from tests.samples import EXPORT_TEXT
 
 
@@ -44,6 +45,14 @@ def test_watch_loads_what_has_landed(spark, run, tmp_path, exports):
     assert spark.read.parquet(str(tmp_path / "table" / "*")).count() == 8
 
 
+@pytest.mark.parametrize("job", JOBS)
+def test_every_single_job_starts(run, tmp_path, code_file, job):
+    topic, checkpoint = tmp_path / "incidents", tmp_path / "checkpoint"
+    topic.mkdir()
+    run("stream", job, topic, tmp_path / "output", "--codes", code_file.path, "--checkpoint", checkpoint)
+    assert checkpoint.is_dir()
+
+
 def test_queries_are_listed_and_run_by_name(spark, run, tmp_path, data_dirs):
     assert "district_alerts:Find" in run("queries")
     run("query", "alert_parameter_sweep", data_dirs["realistic"], "--output", tmp_path / "result")
