@@ -1,7 +1,7 @@
 """Incident-report analytics on Spark.
 
-A TOPIC is kafka://host:port/name or a folder. TABLES is a JDBC URL or a folder; a database login is read from
-BEATLEDGER_DB_USER and BEATLEDGER_DB_PASSWORD.
+A TOPIC is kafka://host:port/name or a folder, with any options of Spark's source after a question mark. TABLES is a
+JDBC URL or a folder; a database login is read from BEATLEDGER_DB_USER and BEATLEDGER_DB_PASSWORD.
 """
 
 import inspect
@@ -14,13 +14,14 @@ from pyspark.sql.streaming import StreamingQuery
 from beatledger.jobs.backfill import backfill_serving_tables
 from beatledger.jobs.load import load_folder
 from beatledger.operators.alerts import STANDARD_RULE, AlertRule
-from beatledger.operators.serving import monitor_report
+from beatledger.operators.serving import monitor_report, newest_rows
 from beatledger.plans.catalog import all_queries
 from beatledger.schemas import ALERT_FORMAT, ROLLUP_FORMAT
 from beatledger.session import build_session
 from beatledger.sinks.append_table import AppendTable
 from beatledger.sinks.destinations import open_serving_table
 from beatledger.sources.code_file import CodeFile
+from beatledger.sources.export_folder import ExportFolder
 from beatledger.sources.topics import open_topic
 from beatledger.streaming.analytics import start_analytics
 from beatledger.streaming.ingest import start_folder_watch
@@ -36,21 +37,24 @@ def load(options: Namespace) -> None:
     """Validate a folder of CSV exports and publish its records to the incident topic."""
     spark = build_session()
     topic = open_topic(spark, options.topic)
-    audit = load_folder(spark, options.folder, topic, options.quarantine, options.skip_unreadable)
+    audit = load_folder(spark, ExportFolder(options.folder, options.skip_unreadable), topic, options.quarantine)
     audit.orderBy("file_name").show(SHOWN_ROWS, truncate=False)
 
 
 def watch(options: Namespace) -> None:
     """Append the records of each export that lands in a folder to a Parquet table."""
     spark = build_session()
-    _await(start_folder_watch(spark, options.folder, AppendTable(spark, options.table), _stream_run(options)))
+    table = AppendTable(spark, options.table)
+    _await(start_folder_watch(spark, ExportFolder(options.folder), table, _stream_run(options)))
 
 
 def analyse(options: Namespace) -> None:
     """Publish rollups and alerts from the incident topic."""
     spark = build_session()
     source, rollups, alerts = (open_topic(spark, topic) for topic in (options.source, options.rollups, options.alerts))
-    _await(start_analytics(source, options.code_file, rollups, alerts, options.emit, _stream_run(options), options.rule))
+    _await(
+        start_analytics(source, options.code_file, rollups, alerts, options.emit, _stream_run(options), options.rule)
+    )
 
 
 def stream(options: Namespace) -> None:
@@ -73,13 +77,17 @@ def monitor(options: Namespace) -> None:
     spark = build_session()
     tables = {result: open_serving_table(spark, options.tables, result).read() for result in RESULTS.values()}
     monitor_report(tables).orderBy("table_name", "place").show(truncate=False)
+    if options.all_columns:
+        for result, table in tables.items():
+            newest_rows(table, result).show(truncate=False)
 
 
 def backfill(options: Namespace) -> None:
     """Fill both serving tables straight from a folder of CSV exports."""
     spark = build_session()
     rollups, alerts = (open_serving_table(spark, options.tables, result) for result in RESULTS.values())
-    audit = backfill_serving_tables(spark, options.folder, options.code_file, rollups, alerts, options.rule)
+    folder = ExportFolder(options.folder)
+    audit = backfill_serving_tables(spark, folder, options.code_file, rollups, alerts, options.rule)
     audit.orderBy("file_name").show(SHOWN_ROWS, truncate=False)
 
 
@@ -101,10 +109,12 @@ def queries(options: Namespace) -> None:
 def build_parser() -> ArgumentParser:
     streaming = ArgumentParser(add_help=False)
     streaming.add_argument("--checkpoint", required=True, help="shared folder for this job's positions and state")
-    streaming.add_argument("--interval", help="keep running at this pace, like '10 seconds'; by default, catch up and stop")
+    streaming.add_argument(
+        "--interval", help="keep running at this pace, like '10 seconds'; by default, catch up and stop"
+    )
 
     alerting = ArgumentParser(add_help=False)
-    alerting.add_argument("--codes", required=True, help="the offence-code CSV file")
+    alerting.add_argument("--codes", default="offence-codes.csv", help="the offence-code CSV file")
     alerting.add_argument("--ignore-quotes", action="store_true", help="split the code file at every comma")
     alerting.add_argument("--days", type=int, default=STANDARD_RULE.days, help="length of an alert window")
     alerting.add_argument("--threshold", type=float, default=STANDARD_RULE.threshold, help="percent of index crimes")
@@ -143,7 +153,9 @@ def build_parser() -> ArgumentParser:
     command.add_argument("topic", metavar="TOPIC")
     command.add_argument("tables", metavar="TABLES")
 
-    add_command(monitor).add_argument("tables", metavar="TABLES")
+    command = add_command(monitor)
+    command.add_argument("tables", metavar="TABLES")
+    command.add_argument("--all-columns", action="store_true", help="also show the newest rows in full")
 
     command = add_command(backfill, alerting)
     command.add_argument("folder", metavar="FOLDER")

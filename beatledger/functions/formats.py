@@ -1,4 +1,4 @@
-"""Reading CSV lines, JSON objects, flags and numbers as strictly as the feeds are specified.
+"""CSV lines, JSON objects, flags and numbers, read and written as strictly as the feeds are specified.
 
 Spark's readers are more forgiving than the feeds allow: its CSV reader cannot tell an empty cell from a missing one and
 repairs broken quotes, its JSON reader ignores text after the object, and its casts accept ``yes`` and ``1.5d``.
@@ -42,6 +42,15 @@ def sole_object(parsed: Column) -> Column:
     return F.when(parsed["broken"].isNull() & (F.size(parsed["values"]) == 1), parsed["values"][0])
 
 
+def plain_decimal(number: Column) -> Column:
+    """Write a double below ten million in its shortest digits, without the exponent that Spark gives a small one."""
+    text = number.cast("string")
+    digits = F.regexp_replace(text, r"\A-|\.|0?E.*", "")
+    zeros = F.repeat(F.lit("0"), F.substring_index(text, "E-", -1).cast("int") - 1)
+    whole = F.when(number < 0, "-0.").otherwise("0.")
+    return F.when(text.contains("E-"), F.concat(whole, zeros, digits)).otherwise(text)
+
+
 def read_flag(text: Column) -> tuple[Column, Column]:
     """Give the flag that the text spells, and whether it spells one. Empty or missing text is false."""
     is_true = F.coalesce(text.isin(*TRUE_SPELLINGS), F.lit(False))

@@ -45,6 +45,15 @@ def neighbourhood() -> Column:
     return cell_steps([(dy, dx) for dy in (-1, 0, 1) for dx in (-1, 0, 1)])
 
 
+def stepped_cell() -> list[Column]:
+    """Give ``cell_y`` and ``cell_x`` of the cell that a row's step leads to."""
+    return [(F.col("cell_y") + F.col("dy")).alias("cell_y"), (F.col("cell_x") + F.col("dx")).alias("cell_x")]
+
+
+def is_own_cell() -> Column:
+    return (F.col("dy") == 0) & (F.col("dx") == 0)
+
+
 def earth_position() -> dict[str, Column]:
     """Give ``x``, ``y`` and ``z`` in metres from the earth's centre, where the poles and the date line are ordinary."""
     latitude, longitude = F.radians("latitude"), F.radians("longitude")

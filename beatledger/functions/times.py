@@ -8,7 +8,6 @@ SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = SECONDS_PER_HOUR * MICROS_PER_SECOND
-MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
 _INSTANT_SHAPE = r"\A\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}Z\z"
 

@@ -36,10 +36,10 @@ class IncidentArchive:
         judged = validate(records).withColumn("reason", reason)
 
         accepted = enrich(judged.where(F.col("reason").isNull()), codes)
-        monthly = accepted.withColumn("year_month", year_month("event_time")).select(*_INCIDENT_COLUMNS, *_ADDED_COLUMNS)
+        monthly = accepted.withColumn("year_month", year_month("event_time"))
         # Rebalancing gathers a month into few files, and spreads a month that is too large for one task.
-        writer = monthly.hint("rebalance", "year_month").write.partitionBy("year_month")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._table, mode="overwrite")
+        writer = monthly.select(*_INCIDENT_COLUMNS, *_ADDED_COLUMNS).hint("rebalance", "year_month").write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self._table, "overwrite", partitionBy="year_month")
 
         rejected = judged.where(F.col("reason").isNotNull()).select(*_INCIDENT_COLUMNS, "reason")
         rejected.join(self.quarantined(), "seq", "left_anti").write.parquet(self._quarantine, mode="append")
@@ -69,7 +69,9 @@ class IncidentArchive:
                 F.max("last_time").alias("last_time"),
             )
         )
-        rejects = self.quarantined().agg(F.lit(QUARANTINE_LABEL).alias("year_month"), F.count("*").alias("record_count"))
+        rejects = self.quarantined().agg(
+            F.lit(QUARANTINE_LABEL).alias("year_month"), F.count("*").alias("record_count")
+        )
         return months.unionByName(rejects, allowMissingColumns=True)
 
     def _read(self, path: str, added_columns: str) -> DataFrame:

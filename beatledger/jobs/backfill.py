@@ -15,7 +15,7 @@ from beatledger.operators.rollups import window_rollup
 from beatledger.operators.serving import serving_value
 from beatledger.sinks.serving_table import ServingTable
 from beatledger.sources.code_file import CodeFile
-from beatledger.sources.export_folder import read_export_folder
+from beatledger.sources.export_folder import ExportFolder
 
 _COUNTED_COLUMNS = (
     "file_name",
@@ -31,7 +31,7 @@ _COUNTED_COLUMNS = (
 
 def backfill_serving_tables(
     spark: SparkSession,
-    folder: str,
+    folder: ExportFolder,
     code_file: CodeFile,
     rollup_table: ServingTable,
     alert_table: ServingTable,
@@ -42,7 +42,7 @@ def backfill_serving_tables(
     Nothing is dropped as late. Where windows share a key the latest wins. Running it again leaves the same tables.
     """
     codes = code_file.load(spark)
-    exports = read_export_folder(spark, folder)
+    exports = folder.read(spark)
     with cached(enrich(countable(exports.accepted()), codes).select(*_COUNTED_COLUMNS)) as incidents:
         rollups = window_rollup(incidents, arrival=line_order())
         _upsert_windows(rollup_table, rollups.withColumn("write_order", window_order()))

@@ -11,20 +11,18 @@ from beatledger.operators.exports import AUDIT_TOTAL, Exports
 from beatledger.operators.messages import encode_records
 from beatledger.operators.ordering import with_total_before
 from beatledger.sinks.append_table import Batch
-from beatledger.sources.export_folder import read_export_folder
+from beatledger.sources.export_folder import ExportFolder
 from beatledger.sources.topics import Topic
 
 logger = logging.getLogger(__name__)
 
 
-def load_folder(
-    spark: SparkSession, folder: str, topic: Topic, quarantine: str | None = None, skip_unreadable: bool = False
-) -> DataFrame:
+def load_folder(spark: SparkSession, folder: ExportFolder, topic: Topic, quarantine: str | None = None) -> DataFrame:
     """Publish every accepted record of the folder as a keyed JSON message, and return the audit per file and in total.
 
     Bad lines are counted and skipped, and added to the ``quarantine`` folder if one is named.
     """
-    exports = read_export_folder(spark, folder, skip_unreadable)
+    exports = folder.read(spark)
     topic.publish(export_messages(exports, topic.next_seq()), Batch.one_off())
     if quarantine:
         quarantine_lines(exports, quarantine)

@@ -21,10 +21,11 @@ _SECTORS = (256, 512, 1024, 2048, 4096, 8192, 16384, 16384, 16384, 16384)
 _RING_GROWTH = 1.025
 _MAX_CUTS = 1000
 _CENTRE = ("centre_latitude", "centre_longitude")
+_MOVED_SCHEMA = "district string, centre_latitude double, centre_longitude double, lower_bound double"
 
 
 def median_centres(incidents: DataFrame, tolerance_degrees: float = 1e-5) -> DataFrame:
-    """Give each district of located incidents a point whose mean distance to them is within the tolerance of the least."""
+    """Give each district a point whose mean distance to its located incidents is within the tolerance of the least."""
     points = incidents.where(F.col("district").isNotNull()).select("district", "latitude", "longitude")
     # Clamping makes the mean of equal values exactly that value.
     means = [F.least(F.greatest(F.avg(name), F.min(name)), F.max(name)) for name in ("latitude", "longitude")]
@@ -63,7 +64,7 @@ def _improve(points: DataFrame, centres: DataFrame, sectors: int, precision: flo
         .groupBy("district", *_CENTRE, ring, sector)
         .agg(F.avg("dy").alias("dy"), F.avg("dx").alias("dx"), F.count("*").alias("weight"))
         .groupBy("district")
-        .applyInPandas(move_centre, "district string, centre_latitude double, centre_longitude double, lower_bound double")
+        .applyInPandas(move_centre, _MOVED_SCHEMA)
     )
 
 

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatledger.functions.geo import CELL_COLUMNS, map_cell, neighbourhood
+from beatledger.functions.geo import CELL_COLUMNS, is_own_cell, map_cell, neighbourhood, stepped_cell
 from beatledger.functions.measures import summed
 from beatledger.functions.times import SECONDS_PER_HOUR, WEEK_DAYS, period_number
 from beatledger.operators.execution import broadcast_if_small, materialize, overall
@@ -73,13 +73,12 @@ def fit_contagion(incidents: DataFrame, rows_per_shard: int = ROWS_PER_SHARD) ->
 
 def _spread(counts: DataFrame, *keys: str) -> DataFrame:
     """Count, for each cell in or beside which something happened, the incidents ``here`` and in ``adjacent`` cells."""
-    is_own = (F.col("dy") == 0) & (F.col("dx") == 0)
     return (
         counts.select("*", neighbourhood())
-        .groupBy(*keys, (F.col("cell_y") + F.col("dy")).alias("cell_y"), (F.col("cell_x") + F.col("dx")).alias("cell_x"))
+        .groupBy(*keys, *stepped_cell())
         .agg(
-            F.sum(F.when(is_own, F.col("crimes")).otherwise(0)).alias("here"),
-            F.sum(F.when(is_own, 0).otherwise(F.col("crimes"))).alias("adjacent"),
+            F.sum(F.when(is_own_cell(), F.col("crimes")).otherwise(0)).alias("here"),
+            F.sum(F.when(is_own_cell(), 0).otherwise(F.col("crimes"))).alias("adjacent"),
         )
     )
 

@@ -122,7 +122,9 @@ class _TileScanner:
         cube[rows, columns, np.searchsorted(self._weeks, counts["week"])] = counts["crimes"]
 
         in_use = self._shares > 0
-        chance = np.array([self._best(dealt)["score"].max(axis=(0, 1))[in_use] for dealt in self._deal(cube, top, left)])
+        chance = np.array(
+            [self._best(dealt)["score"].max(axis=(0, 1))[in_use] for dealt in self._deal(cube, top, left)]
+        )
         deals, weeks = np.indices(chance.shape)
         by_chance = {"deal": deals.ravel(), "week": self._weeks[in_use][weeks.ravel()], "score": chance.ravel()}
 

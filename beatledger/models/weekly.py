@@ -93,7 +93,7 @@ def predict_alerts(incidents: DataFrame, test_from: date, rule: AlertRule = STAN
 
 
 def _gapless_weeks(incidents: DataFrame, days: int, test_from: date, *counts: Column) -> DataFrame:
-    """Count per district in every window from its first to the input's last complete one, and mark those ``is_past``."""
+    """Count per district in every window from its first to the last complete one, and mark the ``is_past`` ones."""
     counted = materialize(incidents.groupBy("district", window_number("event_time", days).alias("week")).agg(*counts))
     open_week = overall(counted, F.max("week"))
     blanks = (

@@ -42,5 +42,8 @@ def area_types(records: DataFrame, types: int = 4, attempts: int = 3) -> DataFra
     exact = 1e-12
     found = settle_centres(areas, seed_centres(areas, types, exact, attempts), types, exact)
     return areas.withColumn("nearest", nearest_centre(found.centres)).select(
-        "com_area", F.col("weight").alias("total_crimes"), F.col("nearest.cluster").alias("cluster_id"), "nearest.distance"
+        "com_area",
+        F.col("weight").alias("total_crimes"),
+        F.col("nearest.cluster").alias("cluster_id"),
+        "nearest.distance",
     )

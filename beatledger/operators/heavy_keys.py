@@ -25,7 +25,7 @@ def heavy_key_hashes(keys: Sequence[str], share: float) -> Column:
     """
     most = math.ceil(1 / share)
     top = F.call_function("approx_top_k", key_hash(keys), F.lit(2 * most), F.lit(_COUNTERS_PER_HEAVY_KEY * most))
-    return F.filter(top, lambda entry: entry["count"] >= F.count("*") * share)["item"]
+    return F.filter(top, lambda entry: entry["count"] >= F.floor(F.count("*") * share))["item"]
 
 
 def slice_count(spark: SparkSession) -> int:

@@ -34,17 +34,14 @@ def repeat_counts(records: DataFrame) -> DataFrame:
     """Split the countable records of each month and district into originals, resends and corrections.
 
     Equal records collapse to one, and all but that one are resends. Of an ID's distinct records the earliest is the
-    original and the others are corrections. Both steps are aggregations, so a much-repeated ID shrinks before a shuffle.
+    original and the others are corrections. Both are aggregations, so a much-repeated ID shrinks before a shuffle.
     """
     fields = ["event_time" if name == "date_text" else name for name in RECORD_COLUMNS]
-    distinct = (
-        with_plain_flags(countable(identified(records)))
-        .groupBy(*fields)
-        .agg(F.min("seq").alias("seq"), F.count("*").alias("copies"))
-        .select("incident_id", "seq", "copies", F.struct(utc_month("event_time").alias("month"), "district").alias("at"))
+    reports = with_plain_flags(countable(identified(records))).withColumn("month", utc_month("event_time"))
+    tallies = reports.groupBy("month", *fields).agg(
+        F.count("*").alias("record_count"), (F.count("*") - 1).alias("resends")
     )
-    firsts = distinct.groupBy("incident_id").agg(F.min_by("at", "seq").alias("at"))
-    tallies = distinct.select("at.*", F.col("copies").alias("record_count"), (F.col("copies") - 1).alias("resends"))
+    firsts = reports.groupBy("incident_id").agg(F.min_by(F.struct("month", "district"), "seq").alias("at"))
     surplus = F.col("record_count") - F.col("originals")
     return (
         tallies.unionByName(firsts.select("at.*", F.lit(1).alias("originals")), allowMissingColumns=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.functions.formats import parse_json_values, sole_object
+from beatledger.functions.formats import parse_json_values, plain_decimal, sole_object
 from beatledger.functions.times import parse_instant
 from beatledger.operators.execution import materialize, with_column_once
 from beatledger.operators.ordering import OrderedGroups, max_before
@@ -27,8 +27,13 @@ def with_body(messages: DataFrame, fields: str) -> DataFrame:
 
 def encode_records(records: DataFrame) -> DataFrame:
     """Add ``msg_key`` and ``msg_value``: the routing key, and all nine fields as JSON with nulls written out."""
-    body = F.struct(*(F.col(field.column).alias(field.wire_name) for field in RECORD_FIELDS))
-    return records.withColumns({"msg_key": routing_key(), "msg_value": F.to_json(body, {"ignoreNullFields": "false"})})
+    coordinates = [field for field in RECORD_FIELDS if field.sql_type == "double"]
+    others = F.struct(*(F.col(field.column).alias(field.wire_name) for field in RECORD_FIELDS[: -len(coordinates)]))
+    # The object is reopened for the coordinates, which ``to_json`` would write with an exponent near zero.
+    parts = [F.btrim(F.to_json(others, {"ignoreNullFields": "false"}), F.lit("}"))]
+    for field in coordinates:
+        parts += [F.lit(f',"{field.wire_name}":'), F.coalesce(plain_decimal(F.col(field.column)), F.lit("null"))]
+    return records.withColumns({"msg_key": routing_key(), "msg_value": F.concat(*parts, F.lit("}"))})
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

@@ -153,12 +153,14 @@ def _touching_cells(cells: DataFrame, kind: str, reach: Reach) -> DataFrame:
         _home_block(kind, reach, low.getField), F.struct(kind, "node", "low", "high", "latest").alias("other")
     )
     begins_before = (other.low.t < low.t) | ((other.low.t == low.t) & (other.node < F.col("node")))
+    touches = reach.covers(
+        lambda axis: F.greatest(low[axis] - other.high[axis], other.low[axis] - high[axis], F.lit(0))
+    )
     is_sure = reach.covers(lambda axis: F.abs(F.col("earliest")[axis] - other.latest[axis]))
     return (
         _probes(cells, kind, reach, low.getField, high.getField)
         .join(homes, "block")
-        .where((other[kind] == F.col(kind)) & begins_before)
-        .where(reach.covers(lambda axis: F.greatest(low[axis] - other.high[axis], other.low[axis] - high[axis], F.lit(0))))
+        .where((other[kind] == F.col(kind)) & begins_before & touches)
         .select(F.col("node").alias("a"), other.node.alias("b"), is_sure.alias("is_sure"))
     )
 

@@ -17,6 +17,7 @@ from beatledger.operators.ordering import OrderedGroups, previous_row
 from beatledger.schemas import PayloadField, ResultFormat
 
 ORDER_COLUMNS = ("insert_order", "write_order")
+NEWEST_ROWS = 5
 
 
 def serving_value(field: PayloadField) -> Column:
@@ -68,25 +69,30 @@ def apply_updates(stored: DataFrame, updates: DataFrame, result: ResultFormat) -
     )
 
 
-def monitor_report(tables: Mapping[ResultFormat, DataFrame], newest: int = 5) -> DataFrame:
+def newest_rows(table: DataFrame, result: ResultFormat, count: int = NEWEST_ROWS) -> DataFrame:
+    """Give the rows that were first inserted most recently; ties go to the lower ``id``."""
+    return table.orderBy(F.desc(result.inserted_at), "id").limit(count)
+
+
+def monitor_report(tables: Mapping[ResultFormat, DataFrame], newest: int = NEWEST_ROWS) -> DataFrame:
     """Give each serving table's row count at place 0, and its most recently inserted rows from place 1."""
     return reduce(DataFrame.unionByName, (_monitor_table(rows, result, newest) for result, rows in tables.items()))
 
 
 def _monitor_table(table: DataFrame, result: ResultFormat, newest: int) -> DataFrame:
-    first_seen = F.col(result.inserted_at).alias("first_seen")
-    rows = materialize(table.select("id", "district", F.col("total_crimes").cast("bigint"), first_seen))
+    rows = materialize(table.select("id", "district", F.col("total_crimes").cast("bigint"), result.inserted_at))
     size = rows.agg(F.lit(0).alias("place"), F.count("*").alias("record_count"))
-    entry = F.struct((-F.unix_micros("first_seen")).alias("age"), *rows.columns)
+    entry = F.struct((-F.unix_micros(result.inserted_at)).alias("age"), *rows.columns)
     leaders = (
-        rows.orderBy(F.desc("first_seen"), "id")
-        .limit(newest)
+        newest_rows(rows, result, newest)
         .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
         .select(F.posexplode("entries"))
         .select((F.col("pos") + 1).alias("place"), "col.*")
     )
-    return size.unionByName(leaders, allowMissingColumns=True).select(
-        F.lit(result.title).alias("table_name"), "place", "record_count", *rows.columns
+    return (
+        size.unionByName(leaders, allowMissingColumns=True)
+        .select(F.lit(result.title).alias("table_name"), "place", "record_count", *rows.columns)
+        .withColumnRenamed(result.inserted_at, "first_seen")
     )
 
 

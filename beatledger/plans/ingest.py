@@ -14,7 +14,6 @@ from beatledger.operators.messages import assign_event_times
 from beatledger.operators.records import validate, with_event_time
 from beatledger.plans import inputs
 from beatledger.session import work_folder
-from beatledger.sources.export_folder import read_export_folder
 from beatledger.sources.tables import read_table
 from beatledger.sources.topics import FolderTopic
 
@@ -33,7 +32,7 @@ def input_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read every well-formed line of the exports as a typed record, each file by its own header."""
-    return read_export_folder(spark, inputs.export_folder(spark, data_dir)).well_formed().drop("line_no")
+    return inputs.export_folder(spark, data_dir).read(spark).well_formed().drop("line_no")
 
 
 def csv_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +52,8 @@ def incident_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode every incident message, and keep those that the analytics cannot use as dead letters."""
-    return decode_with_dead_letters(read_table(spark, data_dir, "incident_messages"), work_folder(spark, "dead-letters"))
+    messages = read_table(spark, data_dir, "incident_messages")
+    return decode_with_dead_letters(messages, work_folder(spark, "dead-letters"))
 
 
 def event_time_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,8 +69,9 @@ def code_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def incident_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every archived record its event time, category, description and index flag."""
     enriched = enrich(with_event_time(inputs.records(spark, data_dir)), inputs.codes(spark, data_dir))
-    return enriched.withColumn("year_month", year_month("event_time")).select(
-        "seq", "district", "iucr", "event_time", "year_month", "primary_description", "secondary_description", "is_index"
+    month = year_month("event_time").alias("year_month")
+    return enriched.select(
+        "seq", "district", "iucr", "event_time", month, "primary_description", "secondary_description", "is_index"
     )
 
 

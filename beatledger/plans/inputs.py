@@ -10,6 +10,7 @@ from beatledger.schemas import ALERT_FORMAT, ROLLUP_FORMAT, ResultFormat
 from beatledger.session import parallelism, work_folder
 from beatledger.sinks.text_files import write_text_files
 from beatledger.sources.code_file import CodeFile
+from beatledger.sources.export_folder import ExportFolder
 from beatledger.sources.tables import read_table, table_path
 from beatledger.sources.topics import FolderTopic
 from beatledger.storage import StoragePath
@@ -59,11 +60,11 @@ def topic(spark: SparkSession, data_dir: str, name: str = "incident_messages") -
     return FolderTopic(spark, table_path(data_dir, name))
 
 
-def export_folder(spark: SparkSession, data_dir: str) -> str:
-    """Restore the stored lines, unchanged, to the folder of files that they record, and give its path."""
+def export_folder(spark: SparkSession, data_dir: str) -> ExportFolder:
+    """Restore the stored lines, unchanged, to the folder of files that they record."""
     folder = work_folder(spark, "exports")
     write_text_files(read_table(spark, data_dir, "incident_lines"), folder, parallelism(spark))
-    return folder
+    return ExportFolder(folder, line_separator="\n")
 
 
 def code_file(spark: SparkSession, data_dir: str) -> CodeFile:

@@ -66,8 +66,8 @@ def alert_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def comma_split_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where index counts and alerts differ if the code file is split at every comma, ignoring its quotes."""
-    legacy = inputs.revised_codes(spark, data_dir, honour_quotes=False)
-    both = code_changes.alerts_under_both(inputs.incidents(spark, data_dir), legacy, inputs.revised_codes(spark, data_dir))
+    legacy, quoted = inputs.revised_codes(spark, data_dir, honour_quotes=False), inputs.revised_codes(spark, data_dir)
+    both = code_changes.alerts_under_both(inputs.incidents(spark, data_dir), legacy, quoted)
     return both.where(F.col("old_index_crimes") != F.col("new_index_crimes")).select(
         *SHARE_KEY,
         "total_crimes",

@@ -81,7 +81,9 @@ def folder_to_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def serving_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the row count and the five newest rows of the serving table that each result topic leads to."""
     topics = inputs.result_messages(spark, data_dir)
-    return monitor_report({result: collapse_updates(message_updates(topics[result], result), result) for result in topics})
+    return monitor_report(
+        {result: collapse_updates(message_updates(topics[result], result), result) for result in topics}
+    )
 
 
 def envelope_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,9 @@
 WITH items AS (
     SELECT *, count(*) OVER (PARTITION BY category) AS baskets, count(DISTINCT basket) OVER () AS all_baskets
-    FROM (SELECT DISTINCT (latitude, longitude, week_start) AS basket, primary_description AS category FROM mapped_incidents)
+    FROM (
+        SELECT DISTINCT (latitude, longitude, week_start) AS basket, primary_description AS category
+        FROM mapped_incidents
+    )
 )
 SELECT
     a.category AS category_a, b.category AS category_b,

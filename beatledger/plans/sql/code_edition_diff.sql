@@ -3,7 +3,8 @@ SELECT
     CASE
         WHEN earlier.is_index IS NULL THEN 'added'
         WHEN later.is_index IS NULL THEN 'dropped'
-        WHEN earlier.primary_description <> later.primary_description OR earlier.is_index <> later.is_index THEN 'changed'
+        WHEN earlier.primary_description <> later.primary_description OR earlier.is_index <> later.is_index
+            THEN 'changed'
     END AS change_kind,
     earlier.primary_description AS old_category,
     later.primary_description AS new_category,

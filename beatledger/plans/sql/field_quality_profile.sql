@@ -1,8 +1,9 @@
 WITH fields AS (
     SELECT
         strftime(timed.received_at, '%Y-%m') AS received_month,
-        unnest(['incident_id', 'date_text', 'iucr', 'district', 'com_area', 'arrest', 'domestic', 'latitude', 'longitude'])
-            AS field_name,
+        unnest([
+            'incident_id', 'date_text', 'iucr', 'district', 'com_area', 'arrest', 'domestic', 'latitude', 'longitude'
+        ]) AS field_name,
         unnest([raw.incident_id, raw.date_text, raw.iucr, raw.district, raw.com_area]) AS content,
         unnest([NULL, NULL, NULL, NULL, NULL, raw.arrest::DOUBLE, raw.domestic::DOUBLE, raw.latitude, raw.longitude])
             AS amount,

@@ -1,7 +1,8 @@
 WITH neighbourhoods AS (
     SELECT cell.*, count(*) AS w, sum(near.total_crimes)::BIGINT AS nearby_crimes
     FROM map_cells cell
-    JOIN map_cells near ON near.cell_y BETWEEN cell.cell_y - 1 AND cell.cell_y + 1 AND abs(near.cell_x - cell.cell_x) <= 1
+    JOIN map_cells near
+        ON near.cell_y BETWEEN cell.cell_y - 1 AND cell.cell_y + 1 AND abs(near.cell_x - cell.cell_x) <= 1
     GROUP BY ALL
 )
 SELECT

@@ -8,5 +8,6 @@ SELECT
         WHEN bad_longitude THEN 'bad_longitude'
         ELSE 'ok'
     END AS loader_verdict,
-    CASE WHEN district IS NULL THEN 'no_district' WHEN event_time IS NULL THEN 'bad_date' ELSE 'ok' END AS analytics_verdict
+    CASE WHEN district IS NULL THEN 'no_district' WHEN event_time IS NULL THEN 'bad_date' ELSE 'ok' END
+        AS analytics_verdict
 FROM timed_records

@@ -26,9 +26,12 @@ SELECT
     coalesce(latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180, false) AS is_located,
     CASE
         WHEN body IS NULL
-            OR false IN [regexp_full_match(t, '|true|True|TRUE|false|False|FALSE') FOR t IN [v['Arrest'], v['Domestic']]]
             OR false IN [
-                regexp_full_match(t, '|NaN|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') FOR t IN [v['Latitude'], v['Longitude']]
+                regexp_full_match(t, '|true|True|TRUE|false|False|FALSE') FOR t IN [v['Arrest'], v['Domestic']]
+            ]
+            OR false IN [
+                regexp_full_match(t, '|NaN|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                FOR t IN [v['Latitude'], v['Longitude']]
             ]
             THEN 'malformed'
         WHEN district IS NULL THEN 'no_district'

@@ -1,5 +1,6 @@
 """The streaming jobs, each run over the stored feed until it has caught up. The result is read back from its output."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,7 @@ from beatledger.plans import inputs
 from beatledger.schemas import ALERT_FORMAT, ROLLUP_FORMAT
 from beatledger.session import work_folder
 from beatledger.sinks.append_table import AppendTable, Batch
+from beatledger.sources.code_file import CodeFile
 from beatledger.sources.results import published_alerts, published_rollups
 from beatledger.sources.topics import FolderTopic
 from beatledger.storage import StoragePath
@@ -76,14 +78,11 @@ def analytics_app_restart(spark: SparkSession, data_dir: str, restart_day: date
         source.publish(feed.read().where(arrived), Batch.one_off())
         start_analytics(source, code_file, rollup_topic, alert_topic, Emit.FINAL, run).awaitTermination()
 
-    columns = ["result", "window_start", "district", "primary_description", "total_crimes", "index_crimes"]
-    rollups = published_rollups(rollup_topic).withColumns(
-        {"result": F.lit(ROLLUP_FORMAT.name), "index_crimes": F.col("fbi_index_count")}
-    )
-    alerts = published_alerts(alert_topic).withColumns(
-        {"result": F.lit(ALERT_FORMAT.name), "index_crimes": F.col("fbi_index_crimes"), "primary_description": F.lit("ALL")}
-    )
-    return rollups.select(*columns).union(alerts.select(*columns))
+    columns = ["window_start", "district", "primary_description", "total_crimes"]
+    rollups = published_rollups(rollup_topic).select(F.lit(ROLLUP_FORMAT.name), *columns, "fbi_index_count")
+    alerts = published_alerts(alert_topic).withColumn("primary_description", F.lit("ALL"))
+    results = rollups.union(alerts.select(F.lit(ALERT_FORMAT.name), *columns, "fbi_index_crimes"))
+    return results.toDF("result", *columns, "index_crimes")
 
 
 def calendar_month_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,15 +101,15 @@ def corrected_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def folder_watch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder while the exports land in two deliveries, with a restart between, and give the loaded records."""
-    outbox = StoragePath(spark, inputs.export_folder(spark, data_dir))
-    watched = StoragePath(spark, work_folder(spark, "watched"))
+    exports = inputs.export_folder(spark, data_dir)
+    outbox, watched = StoragePath(spark, exports.path), StoragePath(spark, work_folder(spark, "watched"))
     watched.make_folder()
     table, run = _new_table(spark, "loaded-records"), _new_run(spark)
     names = outbox.names()
     for delivery in (names[: len(names) // 2], names[len(names) // 2 :]):
         for name in delivery:
             (outbox / name).rename(watched / name)
-        start_folder_watch(spark, str(watched), table, run).awaitTermination()
+        start_folder_watch(spark, replace(exports, path=str(watched)), table, run).awaitTermination()
     loaded = table.read(LOADED_SCHEMA)
     return loaded.select("file_name", "incident_id", "event_time", "iucr", "district", "arrest", "domestic")
 
@@ -150,7 +149,7 @@ def topic_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-def _feed(spark: SparkSession, data_dir: str) -> tuple[FolderTopic, str]:
+def _feed(spark: SparkSession, data_dir: str) -> tuple[FolderTopic, CodeFile]:
     return inputs.topic(spark, data_dir), inputs.code_file(spark, data_dir)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatledger.functions.measures import percentage, share_counts, summed
-from beatledger.functions.times import SECONDS_PER_DAY, window_number, window_start
+from beatledger.functions.times import SECONDS_PER_DAY, window_number
 from beatledger.operators.alerts import (
     SHARE_COUNTS,
     SHARE_KEY,

@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.functions.geo import CELL_COLUMNS, cell_number, cell_steps, map_cell, neighbourhood
+from beatledger.functions.geo import (
+    CELL_COLUMNS,
+    cell_number,
+    cell_steps,
+    is_own_cell,
+    map_cell,
+    neighbourhood,
+    stepped_cell,
+)
 from beatledger.functions.measures import total_crimes
 from beatledger.functions.times import month_label, utc_month
 from beatledger.operators.components import connected_components, relabel
@@ -14,13 +22,14 @@ from beatledger.operators.ordering import OrderedGroups, running_count
 
 def cell_scores(incidents: DataFrame) -> DataFrame:
     """Score each non-empty cell of enriched incidents by the Getis-Ord Gi* statistic over it and its neighbours."""
-    cells = materialize(incidents.groupBy(*map_cell()).agg(total_crimes(), F.count_if("is_index").alias("index_crimes")))
-    is_own = (F.col("dy") == 0) & (F.col("dx") == 0)
+    cells = materialize(
+        incidents.groupBy(*map_cell()).agg(total_crimes(), F.count_if("is_index").alias("index_crimes"))
+    )
     nearby = (
         cells.select("*", neighbourhood())
-        .groupBy((F.col("cell_y") + F.col("dy")).alias("cell_y"), (F.col("cell_x") + F.col("dx")).alias("cell_x"))
+        .groupBy(*stepped_cell())
         .agg(
-            *(F.sum(F.when(is_own, F.col(name))).alias(name) for name in ("total_crimes", "index_crimes")),
+            *(F.sum(F.when(is_own_cell(), F.col(name))).alias(name) for name in ("total_crimes", "index_crimes")),
             F.sum("total_crimes").alias("nearby_crimes"),
             F.count("*").alias("nearby_cells"),
         )
@@ -43,9 +52,8 @@ def regions(incidents: DataFrame, busy_factor: int = 2) -> DataFrame:
     busy = cells.where(is_busy).withColumn("region", cell_number(cell_y, cell_x))
 
     onward = busy.select("*", cell_steps([(0, 1), (1, -1), (1, 0), (1, 1)]))
-    touching = onward.select(
-        F.col("region").alias("a"), cell_number(cell_y + F.col("dy"), cell_x + F.col("dx")).alias("b")
-    ).join(busy.select(F.col("region").alias("b")), "b")
+    steps = onward.select("region", cell_number(*stepped_cell())).toDF("a", "b")
+    touching = steps.join(busy.select("region").toDF("b"), "b")
 
     members = materialize(relabel(busy, "region", connected_components(touching)))
     totals = members.groupBy("region").agg(

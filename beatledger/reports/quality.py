@@ -85,7 +85,7 @@ def reconcile_feeds(exported: DataFrame, received: DataFrame) -> DataFrame:
 
 
 def delay_quantiles(incidents: DataFrame, rank_error: float = 0.0005) -> DataFrame:
-    """Estimate the seconds from event to receipt, per district and (as a null district) over all, by bounded sketches."""
+    """Estimate the seconds from event to receipt with bounded sketches, per district and, as a null one, over all."""
     delay = micros_between("event_time", "received_at") / MICROS_PER_SECOND
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("delay", list(quantiles.values()), int(1 / rank_error))

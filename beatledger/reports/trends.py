@@ -39,7 +39,9 @@ def volume_spikes(incidents: DataFrame, baseline_weeks: int = 12, min_score: flo
 def year_over_year(incidents: DataFrame) -> DataFrame:
     """Compare each month's enriched incidents per category and district with those twelve months before."""
     months = materialize(incidents.groupBy(utc_month("event_time").alias("month"), *GROUP_COLUMNS).agg(total_crimes()))
-    a_year_on = months.withColumn("month", F.add_months("month", 12)).withColumnRenamed("total_crimes", "previous_crimes")
+    a_year_on = months.select(
+        F.add_months("month", 12).alias("month"), *GROUP_COLUMNS, F.col("total_crimes").alias("previous_crimes")
+    )
     span = overall(months, F.struct(F.add_months(F.min("month"), 12).alias("first"), F.max("month").alias("last")))
     change = percentage(F.col("total_crimes") - F.col("previous_crimes"), "previous_crimes")
     return (

@@ -7,6 +7,8 @@ Exports are scanned as splittable text, because each binds its columns by its ow
 position. Lines get their numbers from one summary row per block, so they are never shuffled.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -14,64 +16,70 @@ from pyspark.sql.streaming import DataStreamReader
 from beatledger.operators.execution import broadcast_if_small, materialize
 from beatledger.operators.exports import EXPORT_PREFIX, Exports, header_layout, is_export
 from beatledger.operators.ordering import rows_before
-from beatledger.storage import StoragePath
+from beatledger.storage import ANY_FILE_AGE, StoragePath
 
 _BLOCK = ["path", "block_start"]
 _SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
 
 
-def read_export_folder(spark: SparkSession, folder: str, skip_unreadable: bool = False) -> Exports:
-    """Read the exports in the folder. An unreadable file is an error unless ``skip_unreadable``."""
-    # Blocks and lines are scanned apart and must be split alike, but by default splits follow the live executor count.
-    if spark.conf.get(_SPLIT_COUNT_SETTING, None) is None:
-        spark.conf.set(_SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
-    text = _scan(spark.read.option("ignoreCorruptFiles", skip_unreadable), StoragePath(spark, folder))
-    return bind_headers(text, folder)
-
+@dataclass(frozen=True)
+class ExportFolder:
+    """Where the exports are, and how to read them.
 
-def watch_export_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Stream the text of exports as they land. Pass each micro-batch to ``bind_headers``."""
-    # By default a file copied in with an old modification time would be ignored.
-    return _scan(spark.readStream.option("maxFileAge", "36500d"), StoragePath(spark, folder))
+    A missing folder is an error, and so is an unreadable file unless ``skip_unreadable``. Lines end in LF, CR or both,
+    unless a ``line_separator`` is given.
+    """
 
+    path: str
+    skip_unreadable: bool = False
+    line_separator: str | None = None
 
-def bind_headers(text: DataFrame, folder: str) -> Exports:
-    """Number the lines of whole, freshly scanned exports from 1, and give each data line the layout of its header."""
-    scanned = text.withColumn("scan_id", F.monotonically_increasing_id())
-    encoded_name = _export_name(StoragePath(text.sparkSession, folder))
-    in_file = Window.partitionBy("file_name").orderBy(F.length("path"), *_BLOCK)
-    lines_before = F.zeroifnull(F.sum("line_count").over(rows_before(in_file)))
-    blocks = materialize(
-        scanned.groupBy(*_BLOCK)
-        .agg(
-            F.min("scan_id").alias("first_id"),
-            F.min_by("line_text", "scan_id").alias("first_line"),
-            F.count("*").alias("line_count"),
-        )
-        .withColumn("file_name", F.url_decode(F.replace(encoded_name, F.lit("+"), F.lit("%2B"))))
-        .withColumns({"id_shift": lines_before + 1 - F.col("first_id"), "header": F.first("first_line").over(in_file)})
-        .select(*_BLOCK, "file_name", "line_count", "id_shift", header_layout(F.col("header")).alias("layout"))
-    )
-    line_no = (F.col("scan_id") + F.col("id_shift")).alias("line_no")
-    lines = scanned.join(broadcast_if_small(blocks), _BLOCK).select("file_name", line_no, "line_text", "layout")
-    return Exports(
-        files=blocks.groupBy("file_name").agg((F.sum("line_count") - 1).alias("data_lines")),
-        lines=lines.where(F.col("line_no") > 1),
-    )
+    def read(self, spark: SparkSession) -> Exports:
+        # Blocks and lines are scanned apart and must be split alike, but by default splits follow the executor count.
+        if spark.conf.get(_SPLIT_COUNT_SETTING, None) is None:
+            spark.conf.set(_SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
+        return self.bind_headers(self._scan(spark, spark.read))
 
+    def watch(self, spark: SparkSession) -> DataFrame:
+        """Stream the text of exports as they land. Pass each micro-batch to ``bind_headers``."""
+        return self._scan(spark, spark.readStream.options(**ANY_FILE_AGE))
 
-def _scan(reader: DataFrameReader | DataStreamReader, folder: StoragePath) -> DataFrame:
-    if not folder.is_folder():
-        raise FileNotFoundError(f"No export folder at {folder}")
-    text = reader.options(pathGlobFilter=f"{EXPORT_PREFIX}*", recursiveFileLookup=True).text(str(folder))
-    return text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line_text"),
-    ).where(is_export(_export_name(folder)))
+    def bind_headers(self, text: DataFrame) -> Exports:
+        """Number the lines of whole, freshly scanned exports from 1, and give each data line its header's layout."""
+        scanned = text.withColumn("scan_id", F.monotonically_increasing_id())
+        in_file = Window.partitionBy("file_name").orderBy(F.length("path"), *_BLOCK)
+        first_line_no = F.zeroifnull(F.sum("line_count").over(rows_before(in_file))) + 1
+        blocks = materialize(
+            scanned.groupBy(*_BLOCK)
+            .agg(
+                F.min("scan_id").alias("first_id"),
+                F.min_by("line_text", "scan_id").alias("first_line"),
+                F.count("*").alias("line_count"),
+            )
+            .withColumn("file_name", F.url_decode(F.replace(self._name(text.sparkSession), F.lit("+"), F.lit("%2B"))))
+            .withColumns({"id_shift": first_line_no - F.col("first_id"), "header": F.first("first_line").over(in_file)})
+            .select(*_BLOCK, "file_name", "line_count", "id_shift", header_layout(F.col("header")).alias("layout"))
+        )
+        line_no = (F.col("scan_id") + F.col("id_shift")).alias("line_no")
+        lines = scanned.join(broadcast_if_small(blocks), _BLOCK).select("file_name", line_no, "line_text", "layout")
+        return Exports(
+            files=blocks.groupBy("file_name").agg((F.sum("line_count") - 1).alias("data_lines")),
+            lines=lines.where(F.col("line_no") > 1),
+        )
 
+    def _scan(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        if not StoragePath(spark, self.path).is_folder():
+            raise FileNotFoundError(f"No export folder at {self.path}")
+        text = reader.option("ignoreCorruptFiles", self.skip_unreadable).text(
+            self.path, lineSep=self.line_separator, pathGlobFilter=f"{EXPORT_PREFIX}*", recursiveFileLookup=True
+        )
+        return text.select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("block_start"),
+            F.col("value").alias("line_text"),
+        ).where(is_export(self._name(spark)))
 
-def _export_name(folder: StoragePath) -> Column:
-    """Take the name in ``path`` that follows the folder's. It is still encoded as in a URI."""
-    position = folder.full_name().rstrip("/").count("/") + 2
-    return F.substring_index(F.substring_index("path", "/", position), "/", -1)
+    def _name(self, spark: SparkSession) -> Column:
+        """Take the name in ``path`` that follows this folder's. It is still encoded as in a URI."""
+        position = StoragePath(spark, self.path).full_name().rstrip("/").count("/") + 2
+        return F.substring_index(F.substring_index("path", "/", position), "/", -1)

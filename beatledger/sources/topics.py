@@ -1,17 +1,18 @@
 """Topics of keyed messages, in Kafka or in a folder that stands in for it.
 
 Both kinds read as ``seq``, ``received_at``, ``msg_partition``, ``msg_key`` and ``msg_value``. ``seq`` orders the
-messages of one key.
+messages of one key. Options, such as a limit on the size of a micro-batch, are passed on to Spark.
 """
 
 from abc import ABC, abstractmethod
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.schemas import MESSAGE_SCHEMA
 from beatledger.sinks.append_table import AppendTable, Batch
-from beatledger.storage import StoragePath
+from beatledger.storage import ANY_FILE_AGE, StoragePath
 
 KAFKA_SCHEME = "kafka://"
 FOLDER_PARTITIONS = 3
@@ -34,8 +35,9 @@ class Topic(ABC):
 class FolderTopic(Topic):
     """A topic kept as Parquet. A batch appears whole and only once, and further columns are kept, like headers."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, **options: str):
         self._spark = spark
+        self.options = options
         self._path = StoragePath(spark, path)
         self._table = AppendTable(spark, path)
 
@@ -49,8 +51,8 @@ class FolderTopic(Topic):
         # A file stream takes a single file only as a pattern.
         parent, _, name = str(self._path).rpartition("/")
         location = f"{parent}/{{{name}}}" if self._path.is_file() else str(self._path)
-        reader = self._spark.readStream.schema(MESSAGE_SCHEMA).options(recursiveFileLookup=True, maxFileAge="36500d")
-        return reader.parquet(location)
+        reader = self._spark.readStream.schema(MESSAGE_SCHEMA).options(**ANY_FILE_AGE | self.options)
+        return reader.parquet(location, recursiveFileLookup=True)
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         stamps = {
@@ -67,18 +69,17 @@ class FolderTopic(Topic):
 class KafkaTopic(Topic):
     """A Kafka topic, with at-least-once delivery. Needs Spark's ``spark-sql-kafka`` package."""
 
-    def __init__(self, spark: SparkSession, servers: str, name: str):
+    def __init__(self, spark: SparkSession, servers: str, name: str, **options: str):
         self._spark = spark
-        self.servers = servers
         self.name = name
+        self.options = {"kafka.bootstrap.servers": servers, **options}
 
     def read_stream(self) -> DataFrame:
-        reader = self._spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        return from_kafka_rows(reader.options(subscribe=self.name, startingOffsets="earliest").load())
+        reader = self._spark.readStream.format("kafka").options(subscribe=self.name, startingOffsets="earliest")
+        return from_kafka_rows(reader.options(**self.options).load())
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:
-        writer = to_kafka_rows(messages).write.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        writer.option("kafka.enable.idempotence", True).option("topic", self.name).save()
+        to_kafka_rows(messages).write.format("kafka").options(topic=self.name, **self.options).save()
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
@@ -99,10 +100,12 @@ def to_kafka_rows(messages: DataFrame) -> DataFrame:
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """Open ``kafka://host:port[,host:port]/topic``, or else a folder."""
-    if not address.startswith(KAFKA_SCHEME):
-        return FolderTopic(spark, address)
-    servers, _, name = address.removeprefix(KAFKA_SCHEME).partition("/")
+    """Open ``kafka://host:port[,host:port]/topic``, or else a folder. Either may end in ``?option=value&...``."""
+    location, _, query = address.partition("?")
+    options = dict(parse_qsl(query))
+    if not location.startswith(KAFKA_SCHEME):
+        return FolderTopic(spark, location, **options)
+    servers, _, name = location.removeprefix(KAFKA_SCHEME).partition("/")
     if not servers or not name:
-        raise ValueError(f"A Kafka address looks like kafka://host:port/topic, not {address}")
-    return KafkaTopic(spark, servers, name)
+        raise ValueError(f"A Kafka address looks like kafka://host:port/topic, not {location}")
+    return KafkaTopic(spark, servers, name, **options)

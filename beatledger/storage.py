@@ -5,6 +5,9 @@ from typing import Self
 
 from pyspark.sql import SparkSession
 
+# By default a file stream ignores a file that is copied in with a modification time over a week old.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 class StoragePath:
     """A file or folder on HDFS, an object store or a local disk."""

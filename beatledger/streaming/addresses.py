@@ -67,7 +67,9 @@ def start_domestic_followups(
         if first is None:
             return
         reach = within_hours * MICROS_PER_HOUR
-        is_near = F.col("event_time").between(*(F.timestamp_micros(F.lit(end)) for end in (first - reach, last + reach)))
+        is_near = F.col("event_time").between(
+            *(F.timestamp_micros(F.lit(end)) for end in (first - reach, last + reach))
+        )
         nearby = seen.read(_SEEN_SCHEMA).where(is_near).withColumn("is_new", F.col("batch") == batch.number)
         pairs = followup_pairs(nearby, within_hours).withColumnsRenamed(
             {"first_event_time": "first_time", "next_event_time": "next_time"}

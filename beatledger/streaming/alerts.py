@@ -12,7 +12,7 @@ from beatledger.sinks.append_table import AppendTable, Batch
 from beatledger.sinks.keyed_table import KeyedTable, replace_by
 from beatledger.sources.code_file import CodeFile
 from beatledger.sources.topics import Topic
-from beatledger.streaming.incidents import incident_stream, with_grace
+from beatledger.streaming.incidents import WINDOW_BOUNDS, in_windows, incident_stream
 from beatledger.streaming.run import StreamRun
 
 TRANSITION_SCHEMA = (
@@ -62,9 +62,8 @@ def start_alert_transitions(
 
 
 def _closed_shares(source: Topic, code_file: CodeFile, days: int, slide_days: int | None = None) -> DataFrame:
-    window = F.window("event_time", f"{days} days", f"{slide_days or days} days")
-    counts = with_grace(incident_stream(source, code_file)).groupBy(window, "district").agg(*share_counts())
-    return with_share(counts.withColumn("window_start", F.col("window.start")), days).select(*ALERT_COLUMNS)
+    groups = in_windows(incident_stream(source, code_file), days, slide_days).groupBy(*WINDOW_BOUNDS, "district")
+    return with_share(groups.agg(*share_counts()), days).select(*ALERT_COLUMNS)
 
 
 def _transitions(closed: DataFrame, states: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from beatledger.operators.rollups import GROUP_COLUMNS, ROLLUP_DAYS, with_labels
 from beatledger.sinks.append_table import Batch
 from beatledger.sources.code_file import CodeFile
 from beatledger.sources.topics import Topic
-from beatledger.streaming.incidents import closing_time, incident_stream, with_grace
+from beatledger.streaming.incidents import WINDOW_BOUNDS, incident_stream, with_bounds, with_grace
 from beatledger.streaming.rollups import publish_order, running_aggregates
 from beatledger.streaming.run import Emit, StreamRun
 
@@ -33,13 +33,12 @@ def start_analytics(
     ``start_early_alerts`` judges it after every message.
     """
     emit = Emit(emit)
-    incidents = with_grace(incident_stream(source, code_file))
     both_windows = F.array(_window(ROLLUP_DAYS, F.col("primary_description")), _window(rule.days, F.lit(None)))
+    incidents = with_grace(incident_stream(source, code_file)).select("*", F.inline(both_windows))
     groups = (
-        incidents.withColumn("period", F.explode(both_windows))
-        .withColumns({"window_start": F.col("period.start"), "primary_description": F.col("period.category")})
-        .select("*", closing_time(incidents, F.col("period.end")))
-        .groupBy("window_start", "window_end", *GROUP_COLUMNS)
+        with_bounds(incidents, F.col("start"), F.col("end"))
+        .withColumn("primary_description", F.col("category"))
+        .groupBy(*WINDOW_BOUNDS, *GROUP_COLUMNS)
         .agg(*running_aggregates())
     )
 

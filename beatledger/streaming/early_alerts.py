@@ -70,8 +70,9 @@ def _replay(arrivals: DataFrame, open_windows: DataFrame, rule: AlertRule) -> Da
         .where(~is_late(rule.days))
         .withColumn("before", F.col("stored_counts")[F.col("window_start")])
     )
+    in_batch = {"fbi_index_crimes": running_count("is_index"), "total_crimes": running_count()}
     counted = (
-        districts.scan(on_time, ["window_start"], fbi_index_crimes=running_count("is_index"), total_crimes=running_count())
+        districts.scan(on_time, within=["window_start"], **in_batch)
         .withColumns({name: F.zeroifnull(F.col("before")[name]) + F.col(name) for name in SHARE_COUNTS})
         .withColumnRenamed("event_time", "newest_time")
     )

@@ -1,6 +1,7 @@
-"""The decoded incident stream that the windowed jobs share."""
+"""The decoded incident stream, and the windows that close by its event time."""
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from beatledger.operators.codes import enrich
 from beatledger.operators.lateness import GRACE_DAYS
@@ -9,6 +10,8 @@ from beatledger.operators.records import countable
 from beatledger.sources.code_file import CodeFile
 from beatledger.sources.topics import Topic
 
+WINDOW_BOUNDS = ("window_start", "closes_after")
+
 
 def incident_stream(source: Topic, code_file: CodeFile) -> DataFrame:
     """Stream the topic's countable incidents, enriched from the code file as it is now. Bad messages are dropped."""
@@ -21,10 +24,19 @@ def with_grace(incidents: DataFrame, days: int = GRACE_DAYS) -> DataFrame:
     return incidents.withWatermark("event_time", f"{days} days")
 
 
-def closing_time(watermarked: DataFrame, end: Column) -> Column:
-    """Make the end of a period a grouping key, ``window_end``, that closes by the watermark on ``event_time``.
+def in_windows(incidents: DataFrame, days: int, slide_days: int | None = None) -> DataFrame:
+    """Put incidents in epoch-aligned windows with the standard grace. Group the result by ``WINDOW_BOUNDS``."""
+    window = F.window("event_time", f"{days} days", f"{slide_days or days} days")
+    return with_bounds(with_grace(incidents).withColumn("window", window), F.col("window.start"), F.col("window.end"))
+
+
+def with_bounds(watermarked: DataFrame, start: Column, end: Column) -> DataFrame:
+    """Add the ``WINDOW_BOUNDS`` of any period, so that grouping by them closes it by the watermark on ``event_time``.
 
     ``F.window`` only knows periods of one fixed length. Handing on the event time's metadata, as it does, gives any
     other period the same treatment of late rows, final output and state.
     """
-    return end.alias("window_end", metadata=watermarked.schema["event_time"].metadata)
+    # A watermark starts at 1970, so an earlier period would be late even in the first batch.
+    closes_after = F.greatest(end, F.timestamp_seconds(F.lit(1)))
+    metadata = watermarked.schema["event_time"].metadata
+    return watermarked.select("*", start.alias("window_start"), closes_after.alias("closes_after", metadata=metadata))

@@ -8,7 +8,7 @@ from beatledger.operators.messages import DECODED_COLUMNS, well_formed_records
 from beatledger.operators.records import countable, identified, with_event_time
 from beatledger.schemas import RECORD_SCHEMA
 from beatledger.sinks.append_table import AppendTable, Batch
-from beatledger.sources.export_folder import bind_headers, watch_export_folder
+from beatledger.sources.export_folder import ExportFolder
 from beatledger.sources.topics import Topic
 from beatledger.streaming.run import LARGE_STATE, StreamRun
 
@@ -16,13 +16,15 @@ LOADED_SCHEMA = f"file_name string, line_no bigint, {RECORD_SCHEMA}, event_time
 DISTINCT_SCHEMA = RECORD_SCHEMA.replace("date_text string", "event_time timestamp")
 
 
-def start_folder_watch(spark: SparkSession, folder: str, target: AppendTable, run: StreamRun) -> StreamingQuery:
+def start_folder_watch(
+    spark: SparkSession, folder: ExportFolder, target: AppendTable, run: StreamRun
+) -> StreamingQuery:
     """Append the accepted records of each export that lands in the folder, exactly once. Files must land whole."""
 
     def append(text: DataFrame, batch: Batch) -> None:
-        target.append(with_event_time(bind_headers(text, folder).accepted()), batch)
+        target.append(with_event_time(folder.bind_headers(text).accepted()), batch)
 
-    return run.start(watch_export_folder(spark, folder), append)
+    return run.start(folder.watch(spark), append)
 
 
 def start_resend_filter(source: Topic, target: AppendTable, run: StreamRun) -> StreamingQuery:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from beatledger.functions.measures import ROLLUP_COUNTS, ROLLUP_COUNTS_SCHEMA, rollup_counts
-from beatledger.functions.times import month_label, utc_midnight, utc_month
+from beatledger.functions.times import utc_midnight, utc_month, year_month
 from beatledger.operators.envelopes import rollup_messages, window_order
 from beatledger.operators.rollups import GROUP_COLUMNS, ROLLUP_DAYS, with_labels
 from beatledger.operators.serving import serving_value
@@ -14,7 +14,7 @@ from beatledger.sinks.append_table import AppendTable, Batch
 from beatledger.sinks.serving_table import ServingTable
 from beatledger.sources.code_file import CodeFile
 from beatledger.sources.topics import Topic
-from beatledger.streaming.incidents import closing_time, incident_stream, with_grace
+from beatledger.streaming.incidents import WINDOW_BOUNDS, in_windows, incident_stream, with_bounds, with_grace
 from beatledger.streaming.run import Emit, StreamRun
 
 MONTH_SCHEMA = f"year_month string, primary_description string, district string, {ROLLUP_COUNTS_SCHEMA}"
@@ -59,18 +59,17 @@ def start_rollup_table(source: Topic, code_file: CodeFile, table: ServingTable,
 
 def start_month_rollups(source: Topic, code_file: CodeFile, target: AppendTable, run: StreamRun) -> StreamingQuery:
     """Append the counts of each calendar month once, when event time is a day past its end."""
-    incidents = with_grace(incident_stream(source, code_file)).withColumn("month", utc_month("event_time"))
+    month = utc_month("event_time")
+    bounds = utc_midnight(month), utc_midnight(F.add_months(month, 1))
     months = (
-        incidents.select("*", closing_time(incidents, utc_midnight(F.add_months("month", 1))))
-        .groupBy("window_end", "month", *GROUP_COLUMNS)
+        with_bounds(with_grace(incident_stream(source, code_file)), *bounds)
+        .groupBy(*WINDOW_BOUNDS, *GROUP_COLUMNS)
         .agg(*rollup_counts())
-        .select(month_label(F.col("month")).alias("year_month"), *GROUP_COLUMNS, *ROLLUP_COUNTS)
+        .select(year_month("window_start").alias("year_month"), *GROUP_COLUMNS, *ROLLUP_COUNTS)
     )
     return run.start(months, target.append)
 
 
 def _live_rollups(source: Topic, code_file: CodeFile, *further: Column) -> DataFrame:
-    groups = with_grace(incident_stream(source, code_file)).groupBy(
-        F.window("event_time", f"{ROLLUP_DAYS} days"), *GROUP_COLUMNS
-    )
-    return with_labels(groups.agg(*running_aggregates(), *further).withColumn("window_start", F.col("window.start")))
+    groups = in_windows(incident_stream(source, code_file), ROLLUP_DAYS).groupBy(*WINDOW_BOUNDS, *GROUP_COLUMNS)
+    return with_labels(groups.agg(*running_aggregates(), *further))

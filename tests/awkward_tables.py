@@ -16,7 +16,9 @@ from beatledger.sources.tables import table_path
 from tests.samples import CODE_FILE_TEXT, HEADER, alert_text, arrow_table, as_json, date_text, rollup_text, utc
 
 DISTRICTS = ["7"] * 10 + ["1", "1", "2", "2", "07", "7.0", " 7", "000", "0.0", "", None, "süd", "Süd", "A_1", "😀", "￮"]
-CODES = ["0110"] * 6 + ["0486"] * 3 + ["0820", "0915", "041A", "041a", "110", " 0110", "", None, "70215", "0300", "0301"]
+CODES = ["0110", "0110", "0486"] * 3 + [
+    "0820", "0915", "041A", "041a", "110", " 0110", "", None, "70215", "0300", "0301"
+]
 PLACES = [(41.88, -87.63)] * 8 + [
     *[(41.88 + step / 700, -87.63) for step in range(1, 9)],
     (0.0, 0.0),
@@ -144,13 +146,16 @@ def _lines(chance: random.Random) -> list[dict]:
 
 
 def _messages(chance: random.Random) -> list[dict]:
+    def value(fields: dict) -> str | None:
+        return as_json(fields).replace("NaN", '"NaN"') if chance.random() < 0.9 else chance.choice(BAD_MESSAGES)
+
     return [
         {
             "seq": fields["seq"],
             "received_at": fields["received_at"],
             "msg_partition": chance.choice([0, 0, 1, 2]),
             "msg_key": fields["district"],
-            "msg_value": as_json(fields).replace("NaN", '"NaN"') if chance.random() < 0.9 else chance.choice(BAD_MESSAGES),
+            "msg_value": value(fields),
         }
         for fields in _records(chance, 1500)
     ]

@@ -69,7 +69,9 @@ def record(time: str | datetime = "2023-01-15 10:00", **changes) -> dict:
 
 def sample_records() -> list[dict]:
     """Give the records of ``EXPORT_TEXT``."""
-    readers = {"string": str, "boolean": lambda text: text == "True", "double": lambda text: float(text) if text else None}
+    readers = {
+        "string": str, "boolean": lambda text: text == "True", "double": lambda text: float(text) if text else None
+    }
     return [
         {field.column: readers[field.sql_type](line[field.wire_name]) for field in RECORD_FIELDS}
         for line in csv.DictReader(EXPORT_TEXT.splitlines())
@@ -86,12 +88,16 @@ def envelope_text(**payload) -> str:
 
 def rollup_text(**changes) -> str:
     counts = {"total_crimes": 3, "arrest_count": 1, "domestic_count": 0, "fbi_index_count": 2}
-    return envelope_text(**{"year_month": "2023-01", "primary_description": "THEFT", "district": "1", **counts, **changes})
+    return envelope_text(
+        **{"year_month": "2023-01", "primary_description": "THEFT", "district": "1", **counts, **changes}
+    )
 
 
 def alert_text(**changes) -> str:
     window = {"window_start": "2023-01-12T00:00:00Z", "window_end": "2023-01-19T00:00:00Z", "district": "1"}
-    return envelope_text(**{**window, "fbi_index_crimes": 2, "total_crimes": 3, "fbi_percentage": 2 / 3 * 100, **changes})
+    return envelope_text(
+        **{**window, "fbi_index_crimes": 2, "total_crimes": 3, "fbi_percentage": 2 / 3 * 100, **changes}
+    )
 
 
 def in_arrival_order(entries: Iterable[dict], first_seq: int = 1) -> list[dict]:

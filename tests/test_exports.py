@@ -8,7 +8,7 @@ from beatledger.jobs.load import load_folder
 from beatledger.schemas import TABLE_SCHEMAS
 from beatledger.session import session_settings
 from beatledger.sinks.text_files import write_text_files
-from beatledger.sources.export_folder import read_export_folder
+from beatledger.sources.export_folder import ExportFolder
 from beatledger.sources.topics import FolderTopic
 from tests.samples import EXPORT_TEXT, HEADER, frame, rows
 
@@ -46,14 +46,14 @@ def test_each_line_gets_the_first_verdict_that_applies(spark, folder):
         HEADER: "malformed",
     }
     (folder / "part-0.csv").write_text("\n".join([HEADER, *verdicts]))
-    assert dict(rows(read_export_folder(spark, str(folder)).judged, "line_text", "verdict")) == verdicts
+    assert dict(rows(ExportFolder(str(folder)).read(spark).judged, "line_text", "verdict")) == verdicts
 
 
 def test_each_file_is_bound_by_its_own_header(spark, folder):
     (folder / "part-a.csv").write_bytes(f'"District",Note,Date,ID\r\n7,x,{DATE},1\r\n'.encode())
     (folder / "part-b +é.csv").write_text(f"ID,District,Date,District\n2,first,{DATE},\n3,first,{DATE}\n")
     (folder / "part-c.csv.gz").write_bytes(gzip.compress(f'ID,Date,District\n4,{DATE},"a,""b"""\n'.encode()))
-    assert rows(read_export_folder(spark, str(folder)).accepted(), "file_name", "incident_id", "district", "arrest") == [
+    assert rows(ExportFolder(str(folder)).read(spark).accepted(), "file_name", "incident_id", "district", "arrest") == [
         ("part-a.csv", "1", "7", False),
         ("part-b +é.csv", "2", "", False),
         ("part-b +é.csv", "3", None, False),
@@ -64,7 +64,7 @@ def test_each_file_is_bound_by_its_own_header(spark, folder):
 def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, folder):
     (folder / "part-0.csv").write_text("Date,ID\n" + "".join(f"{DATE},{number}\n" for number in range(2, 500)))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        numbered = rows(read_export_folder(spark, str(folder)).accepted(), "line_no", "incident_id")
+        numbered = rows(ExportFolder(str(folder)).read(spark).accepted(), "line_no", "incident_id")
     assert numbered == [(number, str(number)) for number in range(2, 500)]
 
 
@@ -72,21 +72,21 @@ def test_a_folder_without_exports_gives_no_messages(spark, folder, topic):
     (folder / "older").mkdir()
     for name in ("_SUCCESS", ".part-0.crc", "part-IUCR.csv", "Part-1.csv", "other.csv", "older/part-0.csv"):
         (folder / name).write_text(EXPORT_TEXT)
-    assert rows(load_folder(spark, str(folder), topic)) == [("TOTAL", 0, 0, None)]
+    assert rows(load_folder(spark, ExportFolder(str(folder)), topic)) == [("TOTAL", 0, 0, None)]
     assert topic.read().isEmpty()
 
 
 def test_a_missing_folder_is_an_error(spark, tmp_path, topic):
     with pytest.raises(FileNotFoundError):
-        load_folder(spark, str(tmp_path / "absent"), topic)
+        load_folder(spark, ExportFolder(str(tmp_path / "absent")), topic)
 
 
 def test_an_unreadable_file_is_skipped_only_on_request(spark, folder):
     (folder / "part-0.csv").write_text(EXPORT_TEXT)
     (folder / "part-1.csv.gz").write_text("made up for the test: this is not compressed")
     with pytest.raises(Py4JJavaError, match="FAILED_READ_FILE"):
-        read_export_folder(spark, str(folder))
-    assert read_export_folder(spark, str(folder), skip_unreadable=True).accepted().count() == 8
+        ExportFolder(str(folder)).read(spark)
+    assert ExportFolder(str(folder), skip_unreadable=True).read(spark).accepted().count() == 8
 
 
 def test_loading_keeps_file_and_line_order_and_reports_what_it_skipped(spark, tmp_path, folder, topic):
@@ -95,8 +95,8 @@ def test_loading_keeps_file_and_line_order_and_reports_what_it_skipped(spark, tm
     (folder / "part-1.csv").write_text(f"{HEADER}\na,{DATE},0110,True,,7,é,38.250,\n")
     (folder / "part-3.csv").write_text(HEADER)
 
-    audit = load_folder(spark, str(folder), topic, quarantine=str(tmp_path / "quarantine"))
-    load_folder(spark, str(folder), topic)
+    audit = load_folder(spark, ExportFolder(str(folder)), topic, quarantine=str(tmp_path / "quarantine"))
+    load_folder(spark, ExportFolder(str(folder)), topic)
 
     values = [value for _, value in rows(topic.read(), "seq", "msg_value")]
     assert [json.loads(value)["ID"] for value in values] == list("abcdabcd")
@@ -122,7 +122,7 @@ def test_a_large_export_is_written_in_pieces_and_read_back_as_one(spark, folder)
     stored = frame(spark, lines[::-1], TABLE_SCHEMAS["incident_lines"])
     write_text_files(stored, str(folder), tasks=3)
     assert len(list((folder / "part-0 a=b.csv").glob("part-*"))) == 3
-    assert rows(read_export_folder(spark, str(folder)).lines, *stored.columns) == rows(stored)[1:]
+    assert rows(ExportFolder(str(folder)).read(spark).lines, *stored.columns) == rows(stored)[1:]
 
 
 def test_a_stored_file_name_cannot_lead_out_of_the_folder(spark, folder):

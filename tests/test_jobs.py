@@ -10,7 +10,7 @@ from beatledger.operators.codes import enrich
 from beatledger.operators.records import countable
 from beatledger.schemas import ALERT_FORMAT, RECORD_COLUMNS, ROLLUP_FORMAT
 from beatledger.sinks.serving_table import ParquetServingTable
-from beatledger.sources.export_folder import read_export_folder
+from beatledger.sources.export_folder import ExportFolder
 from tests.samples import EXPORT_TEXT, HEADER, record, records_frame, rows, sample_records, utc
 
 
@@ -20,7 +20,7 @@ def test_a_backfill_can_be_repeated_and_extended(spark, tmp_path, code_file):
     alerts = ParquetServingTable(spark, str(tmp_path / "alerts"), ALERT_FORMAT)
 
     def backfill():
-        backfill_serving_tables(spark, str(tmp_path), code_file, rollups, alerts)
+        backfill_serving_tables(spark, ExportFolder(str(tmp_path)), code_file, rollups, alerts)
         return rows(rollups.read()), rows(alerts.read())
 
     first_run = backfill()
@@ -63,9 +63,11 @@ def test_merging_an_export_again_changes_no_field(spark, tmp_path):
     (tmp_path / "part-0.csv").write_text(EXPORT_TEXT)
     same, corrected, *_ = sample_records()
     table = CurrentIncidents(spark, str(tmp_path / "table"))
-    table.seed(records_frame(spark, [same | {"domestic": None}, corrected | {"com_area": None}, record(incident_id="0")]))
+    table.seed(
+        records_frame(spark, [same | {"domestic": None}, corrected | {"com_area": None}, record(incident_id="0")])
+    )
 
-    exports = read_export_folder(spark, str(tmp_path))
+    exports = ExportFolder(str(tmp_path)).read(spark)
     table.merge_exports(exports)
     outcomes = rows(table.read(), "incident_id", "outcome")
     assert outcomes[:4] == [("0", "untouched"), ("1", "same"), ("2", "updated"), ("3", "inserted")]

@@ -33,12 +33,20 @@ def test_records_survive_encoding_and_decoding(spark):
     assert {key for (key,) in rows(messages, "msg_key")} == {"1", "12", odd["incident_id"]}
 
 
+def test_coordinates_are_written_as_plain_decimals(spark):
+    texts = ["90.0", "-0.0", "0.001", "0.0005", "-0.000102", "0.00000010000001"]
+    encoded = encode_records(records_frame(spark, [record(com_area="}", longitude=float(text)) for text in texts]))
+    endings = [value.partition('"ComArea":')[2] for _, value in rows(encoded, "seq", "msg_value")]
+    assert endings == [f'"}}","Latitude":41.88,"Longitude":{text}}}' for text in texts]
+
+
 def test_each_message_gets_the_first_status_that_applies(spark):
     # The broken messages are made up for the test.
     valid = as_json(record())
-    malformed = [None, "", "null", "[]", f"[{valid}]", valid[:-5], f"{valid} x", f"{valid},{valid}", valid.replace('"', "'")]
+    malformed = [None, "", "null", "[]", f"[{valid}]", valid[:-5], f"{valid} x", f"{valid},{valid}"]
     statuses = {
         **dict.fromkeys(malformed, "malformed"),
+        valid.replace('"', "'"): "malformed",
         as_json(record(arrest="yes")): "malformed",
         as_json(record(domestic=1)): "malformed",
         as_json(record(latitude=True)): "malformed",
@@ -59,7 +67,9 @@ def test_each_message_gets_the_first_status_that_applies(spark):
 def test_dead_letters_are_stored_unchanged(spark, tmp_path):
     messages = with_values(spark, [as_json(record()), "{made up", "{}"])
     decoded = decode_with_dead_letters(messages, str(tmp_path))
-    assert rows(decoded, "seq", "status", "arrest") == [(1, "ok", False), (2, "malformed", None), (3, "no_district", False)]
+    assert rows(decoded, "seq", "status", "arrest") == [
+        (1, "ok", False), (2, "malformed", None), (3, "no_district", False)
+    ]
     letters = spark.read.parquet(str(tmp_path / "*"))
     assert rows(letters, *MESSAGE_COLUMNS) == rows(messages)[1:]
     assert rows(letters, "status") == [("malformed",), ("no_district",)]
@@ -107,7 +117,9 @@ def test_an_unsound_message_is_quarantined_once_and_unchanged(spark, tmp_path):
 
 
 def test_kafka_rows_keep_the_order_of_each_key(spark):
-    messages = messages_frame(spark, [{"seq": -seq, "msg_key": str(seq % 3), "msg_value": str(-seq)} for seq in range(30)])
+    messages = messages_frame(
+        spark, [{"seq": -seq, "msg_key": str(seq % 3), "msg_value": str(-seq)} for seq in range(30)]
+    )
     as_stored = to_kafka_rows(messages).select(
         F.col("key").cast("binary"),
         F.col("value").cast("binary"),
@@ -122,8 +134,9 @@ def test_kafka_rows_keep_the_order_of_each_key(spark):
 
 
 def test_an_address_names_a_kafka_topic_or_a_folder(spark, tmp_path):
-    kafka = open_topic(spark, "kafka://one:9092,two:9092/incidents")
-    assert (kafka.servers, kafka.name) == ("one:9092,two:9092", "incidents")
+    kafka = open_topic(spark, "kafka://one:9092,two:9092/incidents?maxOffsetsPerTrigger=500")
+    assert kafka.name == "incidents"
+    assert kafka.options == {"kafka.bootstrap.servers": "one:9092,two:9092", "maxOffsetsPerTrigger": "500"}
     assert isinstance(open_topic(spark, str(tmp_path)), FolderTopic)
     with pytest.raises(ValueError):
         open_topic(spark, "kafka://one:9092")

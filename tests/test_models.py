@@ -36,7 +36,9 @@ def test_the_arrest_model_beats_the_base_rate(spark, data_dirs):
 
     incidents = inputs.incidents(spark, data_dirs["realistic"])
     is_past = F.col("date_text") < "2024"
-    base_rate, later = incidents.agg(F.count_if(is_past & F.col("arrest")) / F.count_if(is_past), F.count_if(~is_past)).first()
+    base_rate, later = incidents.agg(
+        F.count_if(is_past & F.col("arrest")) / F.count_if(is_past), F.count_if(~is_past)
+    ).first()
     scored = models.arrest_model(spark, data_dirs["realistic"]).toPandas()
     assert len(scored) == later
     assert log_loss(scored["probability"]) <= 0.9 * log_loss(base_rate)
@@ -78,7 +80,8 @@ def test_alert_risk_beats_the_base_rate(spark, data_root):
     earlier = index_shares(inputs.enriched_incidents(spark, data_dir)).where(F.col("window_start") < utc("2024-01-04"))
     base_rate = earlier.agg(F.avg((F.col("fbi_percentage") > 60).cast("int"))).first()[0]
     risks = models.alert_risk_model(spark, data_dir).toPandas()
-    assert ((risks["probability"] - risks["alerted"]) ** 2).mean() <= 0.95 * ((base_rate - risks["alerted"]) ** 2).mean()
+    error, base_error = (((chance - risks["alerted"]) ** 2).mean() for chance in (risks["probability"], base_rate))
+    assert error <= 0.95 * base_error
 
 
 @pytest.mark.parametrize(("predict", "column"), [(forecast_volumes, "forecast"), (predict_alerts, "probability")])
@@ -99,7 +102,8 @@ def test_weekly_predictions_cover_empty_weeks_but_not_the_open_one(spark, codes)
     incidents = enrich(countable(records_frame(spark, records)), codes)
     first, second = utc("2024-01-04"), utc("2024-01-11")
     assert rows(forecast_volumes(incidents, first.date()).drop("forecast")) == [("1", first, 0), ("1", second, 0)]
-    assert rows(predict_alerts(incidents, first.date()).drop("probability")) == [("1", first, False), ("new", second, False)]
+    risks = predict_alerts(incidents, first.date())
+    assert rows(risks.drop("probability")) == [("1", first, False), ("new", second, False)]
 
 
 def test_median_centres_of_shapes_with_a_known_median(spark):
@@ -112,9 +116,12 @@ def test_median_centres_of_shapes_with_a_known_median(spark):
         "whole globe": ([*cloud, *(cloud * -0.3)], (0, 0)),
     }
     records = [
-        record(district=name, latitude=float(y), longitude=float(x)) for name, (points, _) in shapes.items() for y, x in points
+        record(district=name, latitude=float(y), longitude=float(x))
+        for name, (points, _) in shapes.items()
+        for y, x in points
     ]
-    found = {name: rest for name, *rest in rows(median_centres(records_frame(spark, [*records, record(district=None)])))}
+    centres = median_centres(records_frame(spark, [*records, record(district=None)]))
+    found = {name: rest for name, *rest in rows(centres)}
     assert found.keys() == shapes.keys()
     assert found["one point"] == [3, 0.1, 0.7, 0.0]
     for name, (points, median) in shapes.items():
@@ -126,9 +133,9 @@ def test_median_centres_of_shapes_with_a_known_median(spark):
 
 
 def test_median_centres_match_a_long_run_of_weiszfeld_steps(spark, data_dirs):
-    records = located(inputs.records(spark, data_dirs["realistic"])).select("district", "latitude", "longitude").toPandas()
+    records = located(inputs.records(spark, data_dirs["realistic"])).select("district", "latitude", "longitude")
     found = dict(rows(models.district_median_centres(spark, data_dirs["realistic"]), "district", "mean_distance"))
-    for district, group in records.groupby("district"):
+    for district, group in records.toPandas().groupby("district"):
         points = group[["latitude", "longitude"]].to_numpy()
         centre = np.median(points, axis=0)
         for _ in range(300):

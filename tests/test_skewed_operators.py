@@ -44,7 +44,8 @@ def lowest_reachable(edges):
 
 def within_reach(a, b):
     lat_a, lon_a, lat_b, lon_b = (math.radians(point[name]) for point in (a, b) for name in ("latitude", "longitude"))
-    haversine = math.sin((lat_a - lat_b) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_a - lon_b) / 2) ** 2
+    north, east = math.sin((lat_a - lat_b) / 2), math.sin((lon_a - lon_b) / 2)
+    haversine = north**2 + math.cos(lat_a) * math.cos(lat_b) * east**2
     return (
         a["kind"] == b["kind"]
         and abs(a["event_time"] - b["event_time"]) <= timedelta(hours=REACH.hours)
@@ -56,8 +57,12 @@ def within_reach(a, b):
 def test_scans_equal_a_loop_over_each_group(spark, hot_share):
     chance = random.Random(1)
     entries = [
-        {"key": "hot" if chance.random() < hot_share else str(chance.randrange(300)), "seq": seq**5 - 10**9, "value": value}
-        for seq, value in enumerate(chance.choices(range(-50, 50), k=1500))
+        {
+            "key": "hot" if chance.random() < hot_share else str(chance.randrange(300)),
+            "seq": seq**5 - 10**9,
+            "value": chance.randrange(-50, 50),
+        }
+        for seq in range(1_500)
     ]
     source = frame(spark, chance.sample(entries, len(entries)), "key string, seq bigint, value bigint")
     scanned = OrderedGroups(source, ["key"], "seq").scan(
@@ -118,7 +123,8 @@ def test_components_of_long_chains_hubs_and_loops(spark, edges_per_task):
         (2**62 + 1, 2**62 + 2),
     ]
     source = frame(spark, [{"a": a, "b": b} for a, b in edges], "a bigint, b bigint")
-    assert rows(connected_components(source, edges_per_task), "node", "component") == sorted(lowest_reachable(edges).items())
+    components = connected_components(source, edges_per_task)
+    assert rows(components, "node", "component") == sorted(lowest_reachable(edges).items())
 
 
 @pytest.fixture(scope="module")

@@ -11,6 +11,7 @@ from beatledger.schemas import ROLLUP_FORMAT
 from beatledger.sinks.append_table import AppendTable, Batch
 from beatledger.sinks.serving_table import ParquetServingTable
 from beatledger.sources.code_file import CodeFile
+from beatledger.sources.export_folder import ExportFolder
 from beatledger.sources.results import published_alerts, published_rollups
 from beatledger.sources.topics import FolderTopic
 from beatledger.streaming.addresses import BURST_SCHEMA, FOLLOWUP_SCHEMA, start_bursts, start_domestic_followups
@@ -91,6 +92,11 @@ def test_early_rollups_publish_changes_and_drop_what_is_late(feed, code_file, to
     ]
 
 
+def test_nothing_in_a_backlog_is_late_however_old(feed, code_file, topic):
+    feed.deliver(partial(start_rollups, feed.topic, code_file, topic, Emit.FINAL), [record(), record("1900-01-01")])
+    assert rows(published_rollups(topic), "window_start", "id") == [(utc("1899-12-09"), "1900-01_HOMICIDE_1")]
+
+
 def test_a_final_alert_waits_for_the_grace_period_and_comes_once(feed, code_file, topic):
     start = partial(start_final_alerts, feed.topic, code_file, topic, rule=AlertRule(days=1, threshold=40))
     feed.deliver(start, [record("2023-01-12 10:00"), other("2023-01-13 23:59")])
@@ -119,7 +125,8 @@ def test_early_alerts_do_not_depend_on_batch_boundaries(feed, code_file, topic,
         waiting = waiting[size:]
     published = rows(published_alerts(topic), "seq", *ALERT_COUNTS)
     assert len(set(published)) == len(published)
-    assert {window: counts for _, window, *counts in published} == {utc("2023-01-12"): [2, 3], utc("2023-01-19"): [2, 2]}
+    last_alerts = {window: counts for _, window, *counts in published}
+    assert last_alerts == {utc("2023-01-12"): [2, 3], utc("2023-01-19"): [2, 2]}
 
 
 def test_the_application_keeps_open_windows_across_a_restart(spark, tmp_path, feed, code_file, topic):
@@ -230,7 +237,7 @@ def test_topic_health_counts_a_repeated_batch_once(spark, tmp_path, feed):
 def test_a_watched_folder_loads_each_file_once(spark, tmp_path, feed, table):
     folder = tmp_path / "watched"
     folder.mkdir()
-    start = partial(start_folder_watch, spark, str(folder), table)
+    start = partial(start_folder_watch, spark, ExportFolder(str(folder)), table)
     (folder / "part-0.csv").write_text(EXPORT_TEXT)
     feed.run(start)
     (folder / "part-1.csv").write_text("Date,ID\nsome day,9\n")

@@ -96,7 +96,9 @@ def test_the_last_message_wins_and_the_first_dates_the_row_in_any_order_of_batch
         ("b", 3, Decimal("60.63"), utc("2023-01-02")),
     ]
     report = monitor_report({ALERT_FORMAT: stored}, newest=1)
-    assert rows(report, "table_name", "place", "record_count", "id") == [("Anomalies", 0, 2, None), ("Anomalies", 1, None, "b")]
+    assert rows(report, "table_name", "place", "record_count", "id") == [
+        ("Anomalies", 0, 2, None), ("Anomalies", 1, None, "b")
+    ]
 
 
 def test_the_mysql_upsert_changes_the_orders_last():
