@@ -38,6 +38,8 @@ def load(options: Namespace) -> None:
     spark = build_session()
     topic = open_topic(spark, options.topic)
     audit = load_folder(spark, ExportFolder(options.folder, options.skip_unreadable), topic, options.quarantine)
+    if options.audit:
+        audit.write.parquet(options.audit)
     audit.orderBy("file_name").show(SHOWN_ROWS, truncate=False)
 
 
@@ -130,6 +132,7 @@ def build_parser() -> ArgumentParser:
     command = add_command(load)
     command.add_argument("folder", metavar="FOLDER")
     command.add_argument("topic", metavar="TOPIC")
+    command.add_argument("--audit", help="new folder for the counts of every file")
     command.add_argument("--quarantine", help="folder for the skipped lines")
     command.add_argument("--skip-unreadable", action="store_true", help="skip a file that cannot be read")
 

@@ -7,7 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.operators.execution import cached
+from beatledger.operators.execution import materialize
 
 Scorer = Callable[[DataFrame], DataFrame]
 
@@ -20,14 +20,13 @@ def fit_classifier(examples: DataFrame, prior_variance: float) -> Scorer:
     Coefficients have a normal prior with the given variance, so rare values shrink towards no effect while the penalty
     fades as examples grow. Probabilities lie strictly between 0 and 1.
     """
-    with cached(examples):
-        weight = F.col("weight")
-        total, positives = examples.agg(F.sum(weight), F.sum(weight * F.col("label"))).fillna(0).first()
-        if positives in (0, total):
-            return lambda rows: rows.withColumn("probability", F.lit((positives + 1) / (total + 2)))
-        model = LogisticRegression(
-            weightCol="weight", regParam=1 / (prior_variance * total), standardization=False, maxIter=30, tol=1e-4
-        ).fit(examples)
+    examples = materialize(examples.select("features", "label", "weight"))
+    total, positives = examples.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("label"))).fillna(0).first()
+    if positives in (0, total):
+        return lambda rows: rows.withColumn("probability", F.lit((positives + 1) / (total + 2)))
+    model = LogisticRegression(
+        weightCol="weight", regParam=1 / (prior_variance * total), standardization=False, maxIter=30, tol=1e-4
+    ).fit(examples)
 
     chance = vector_to_array(F.col("probability"))[1]
     bounded = F.least(F.greatest(chance, F.lit(_LEAST_PROBABILITY)), F.lit(1 - _LEAST_PROBABILITY))

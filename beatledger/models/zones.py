@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from beatledger.functions.geo import map_cell
 from beatledger.functions.measures import summed
 from beatledger.operators.execution import constant_rows, materialize, overall
-from beatledger.operators.kmeans import nearest_centre, seed_centres, settle_centres
+from beatledger.operators.kmeans import costliest_points, nearest_centre, rough_centres, settle_centres
 from beatledger.reports.breakdowns import area_category_counts
 
 _ZONE_SCHEMA = "zone_id int, centre_latitude double, centre_longitude double, incident_count bigint"
@@ -20,12 +20,12 @@ def service_zones(incidents: DataFrame, zones: int = 20, tolerance_degrees: floa
     centroid = F.array(F.avg("latitude"), F.avg("longitude")).alias("features")
     cells = materialize(incidents.groupBy(*map_cell()).agg(centroid, F.count("*").alias("weight")))
     points = incidents.select(F.array("latitude", "longitude").alias("features"), F.lit(1).alias("weight"))
-    found = settle_centres(points, seed_centres(cells, zones, tolerance_degrees / 2), zones, tolerance_degrees)
+    found = settle_centres(points, rough_centres(cells, zones, tolerance_degrees / 2), zones, tolerance_degrees)
     rows = [(zone, *centre, weight) for zone, (centre, weight) in enumerate(zip(found.centres, found.weights))]
     return constant_rows(incidents.sparkSession, rows, _ZONE_SCHEMA)
 
 
-def area_types(records: DataFrame, types: int = 4, attempts: int = 3) -> DataFrame:
+def area_types(records: DataFrame, types: int = 4) -> DataFrame:
     """Cluster community areas by each category's share of their enriched records, weighting areas by size.
 
     ``distance`` is from an area's mix to the mean mix of its type, so a large one marks an unusual area.
@@ -39,8 +39,7 @@ def area_types(records: DataFrame, types: int = 4, attempts: int = 3) -> DataFra
         .withColumn("categories", overall(counts, F.sort_array(F.collect_set("primary_description"))))
         .select("com_area", F.col("total_crimes").alias("weight"), shares.alias("features"))
     )
-    exact = 1e-12
-    found = settle_centres(areas, seed_centres(areas, types, exact, attempts), types, exact)
+    found = settle_centres(areas, costliest_points(areas, types), types, tolerance=1e-12)
     return areas.withColumn("nearest", nearest_centre(found.centres)).select(
         "com_area",
         F.col("weight").alias("total_crimes"),

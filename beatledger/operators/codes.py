@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from beatledger.functions.formats import split_cells, unquote
 from beatledger.functions.text import trim, zero_pad
-from beatledger.operators.execution import broadcast_if_small, overall
+from beatledger.operators.execution import broadcast_if_small
 
 UNKNOWN_CATEGORY = "UNKNOWN"
 INDEX_FLAG = "I"
@@ -14,18 +14,15 @@ CODE_CELLS = ("iucr", "primary_description", "secondary_description", "index_cod
 
 
 def split_code_lines(lines: DataFrame, honour_quotes: bool = True) -> DataFrame:
-    """Split the lines of a code file, less its header, into the four cells by position.
+    """Split the data lines of a code file into the four cells by position.
 
     With ``honour_quotes`` off every comma splits, so a quoted comma pushes the index flag out of its cell. That is only
     of use to reproduce figures that were made that way.
     """
     text = F.col("line_text")
     cells = F.transform(split_cells(text), unquote) if honour_quotes else F.split(text, ",")
-    return (
-        lines.where(F.col("line_no") > overall(lines, F.min("line_no")))
-        .select("line_no", cells.alias("cells"))
-        .select("line_no", *(F.get("cells", position).alias(name) for position, name in enumerate(CODE_CELLS)))
-    )
+    split = lines.select("line_no", cells.alias("cells"))
+    return split.select("line_no", *(F.get("cells", position).alias(name) for position, name in enumerate(CODE_CELLS)))
 
 
 def normalise_code(code: Column) -> Column:

@@ -13,11 +13,7 @@ from beatledger.schemas import ALERT_FORMAT, ROLLUP_FORMAT, PayloadField, Result
 MAX_KEY_LENGTH = 255
 MAX_PERCENTAGE = 999.99
 
-# A JSON integer beyond 64 bits is read as a decimal of 19 to 38 digits.
-_INTEGER_KIND = r"BIGINT|DECIMAL\((?:19|[23]\d),0\)"
-# For each declared type: the type it is read as, and the variant types that are of its JSON kind.
 _READ_AS = {"string": "string", "int32": "bigint", "int64": "bigint", "float": "double"}
-_JSON_KINDS = {"string": "STRING", "int32": _INTEGER_KIND, "int64": _INTEGER_KIND, "float": "BIGINT|DECIMAL|DOUBLE"}
 
 
 def envelope(result: ResultFormat, **overrides: Column) -> Column:
@@ -91,7 +87,12 @@ def _raw(field: PayloadField) -> Column:
 
 
 def _is_of_kind(field: PayloadField) -> Column:
-    return _raw(field).isNotNull() & F.schema_of_variant(_raw(field)).rlike(rf"\A(?:{_JSON_KINDS[field.wire_type]})")
+    kind = F.coalesce(F.schema_of_variant(_raw(field)), F.lit("VOID"))
+    if field.wire_type == "string":
+        return kind == "STRING"
+    # A JSON integer beyond 64 bits is read as a decimal of 19 to 38 digits.
+    other_kinds = r"\A(?:DECIMAL|DOUBLE)" if field.wire_type == "float" else r"\ADECIMAL\((?:19|[23]\d),0\)"
+    return (kind == "BIGINT") | kind.rlike(other_kinds)
 
 
 def _fits_table(field: PayloadField) -> Column:

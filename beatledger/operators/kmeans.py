@@ -23,16 +23,30 @@ class Clusters:
     weights: list[int]
 
 
-def seed_centres(points: DataFrame, count: int, tolerance: float, attempts: int = 1) -> list[list[float]]:
-    """Fit MLlib's k-means from several seeds and return the best centres. Pass a summary if the points are many."""
+def rough_centres(points: DataFrame, count: int, tolerance: float) -> list[list[float]]:
+    """Give starting centres from MLlib's k-means. Pass a summary if the points are many."""
     distinct = points.select("features").distinct().take(count + 1)
     if len(distinct) <= count:
         return [row.features for row in distinct]
-    estimator = KMeans(k=count, weightCol="weight", tol=tolerance, maxIter=40)
     vectors = points.withColumn("features", array_to_vector(F.col("features")))
-    models = [estimator.setSeed(attempt).fit(vectors) for attempt in range(attempts)]
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return [centre.tolist() for centre in best.clusterCenters()]
+    model = KMeans(k=count, weightCol="weight", tol=tolerance, maxIter=40, seed=0).fit(vectors)
+    return [centre.tolist() for centre in model.clusterCenters()]
+
+
+def costliest_points(points: DataFrame, count: int) -> list[list[float]]:
+    """Give a few starting centres, one per pass: the heaviest point, then each time the one that adds most to the cost.
+
+    MLlib's seeding ignores weights, and so spends centres on tiny, noisy points.
+    """
+    centres: list[list[float]] = []
+    cost = F.col("weight")
+    while len(centres) < count:
+        costliest = points.select(cost.alias("cost"), "features").orderBy(F.desc("cost"), "features").first()
+        if costliest is None or costliest.cost == 0:
+            break
+        centres.append(costliest.features)
+        cost = F.col("weight") * nearest_centre(centres)["distance"] ** 2
+    return centres
 
 
 def settle_centres(points: DataFrame, centres: list[list[float]], count: int, tolerance: float) -> Clusters:

@@ -19,9 +19,10 @@ from beatledger.sources.topics import FolderTopic
 
 
 def folder_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the folder of CSV exports into a topic, and give the keyed JSON messages that were published."""
+    """Load the folder of CSV exports into a topic, store the audit, and give the keyed JSON messages as published."""
     topic = FolderTopic(spark, work_folder(spark, "incident-topic"))
-    load_folder(spark, inputs.export_folder(spark, data_dir), topic)
+    audit = load_folder(spark, inputs.export_folder(spark, data_dir), topic)
+    audit.write.parquet(work_folder(spark, "load-audit"))
     return topic.read("file_name string").select("file_name", "msg_key", "msg_value")
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.operators.codes import clean_codes, enrich, split_code_lines
+from beatledger.operators.execution import materialize, overall
 from beatledger.operators.exports import Exports
 from beatledger.operators.records import countable, current_located
 from beatledger.schemas import ALERT_FORMAT, ROLLUP_FORMAT, ResultFormat
@@ -25,12 +26,14 @@ def records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned code list that is kept with the archive."""
-    return clean_codes(read_table(spark, data_dir, "offence_codes"))
+    return materialize(clean_codes(read_table(spark, data_dir, "offence_codes")))
 
 
 def revised_codes(spark: SparkSession, data_dir: str, honour_quotes: bool = True) -> DataFrame:
     """The cleaned code list that goes with the live feeds."""
-    return clean_codes(split_code_lines(read_table(spark, data_dir, "code_lines"), honour_quotes))
+    lines = read_table(spark, data_dir, "code_lines")
+    data_lines = lines.where(F.col("line_no") > overall(lines, F.min("line_no")))
+    return materialize(clean_codes(split_code_lines(data_lines, honour_quotes)))
 
 
 def incidents(spark: SparkSession, data_dir: str) -> DataFrame:

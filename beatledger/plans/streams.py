@@ -23,7 +23,12 @@ from beatledger.streaming.analytics import start_analytics
 from beatledger.streaming.corrections import corrected_counts_table, start_corrected_rollups
 from beatledger.streaming.early_alerts import start_early_alerts
 from beatledger.streaming.ingest import DISTINCT_SCHEMA, LOADED_SCHEMA, start_folder_watch, start_resend_filter
-from beatledger.streaming.monitoring import SilenceMonitor, start_topic_health, topic_health_table
+from beatledger.streaming.monitoring import (
+    SILENCE_SCHEMA,
+    start_silence_notices,
+    start_topic_health,
+    topic_health_table,
+)
 from beatledger.streaming.rollups import MONTH_SCHEMA, start_month_rollups, start_rollups
 from beatledger.streaming.run import Emit, StreamRun
 
@@ -137,9 +142,9 @@ def domestic_followup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_silence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the districts that sent nothing for over three days, which no rollup or alert would show."""
-    monitor = SilenceMonitor(spark, work_folder(spark, "reporting-spans"))
-    monitor.start(inputs.topic(spark, data_dir), _new_run(spark)).awaitTermination()
-    return monitor.silences()
+    table = _new_table(spark, "silences")
+    start_silence_notices(inputs.topic(spark, data_dir), table, _new_run(spark)).awaitTermination()
+    return table.read(SILENCE_SCHEMA)
 
 
 def topic_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:

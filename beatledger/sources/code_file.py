@@ -29,6 +29,6 @@ class CodeFile:
             raise FileNotFoundError(f"No offence-code file at {self.path}")
         text = spark.read.schema("content string").text(self.path, wholetext=True)
         lines = text.select(F.posexplode(F.split("content", r"\r?\n")).alias("line_no", "line_text"))
-        codes = materialize(clean_codes(split_code_lines(lines, self.honour_quotes)))
+        codes = materialize(clean_codes(split_code_lines(lines.where(F.col("line_no") > 0), self.honour_quotes)))
         logger.info("Loaded %d offence codes from %s", codes.count(), self.path)
         return codes

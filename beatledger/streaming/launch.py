@@ -17,7 +17,7 @@ from beatledger.streaming.alerts import start_alert_transitions, start_final_ale
 from beatledger.streaming.corrections import corrected_counts_table, start_corrected_rollups
 from beatledger.streaming.early_alerts import start_early_alerts
 from beatledger.streaming.ingest import start_resend_filter
-from beatledger.streaming.monitoring import SilenceMonitor, start_topic_health, topic_health_table
+from beatledger.streaming.monitoring import start_silence_notices, start_topic_health, topic_health_table
 from beatledger.streaming.rollups import start_month_rollups, start_rollup_table, start_rollups
 from beatledger.streaming.run import Emit, StreamRun
 
@@ -72,7 +72,7 @@ class Launch:
         return start_domestic_followups(self.source, self._table(), self.run)
 
     def silences(self) -> StreamingQuery:
-        return SilenceMonitor(self.spark, self.output).start(self.source, self.run)
+        return start_silence_notices(self.source, self._table(), self.run)
 
     def topic_health(self) -> StreamingQuery:
         return start_topic_health(self.source, topic_health_table(self.spark, self.output), self.run)

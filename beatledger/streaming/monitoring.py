@@ -1,7 +1,7 @@
 """Watching the feed itself: its volume and quality, and districts that fall silent.
 
-Both jobs go by time of receipt and count every message however late, so they keep their state in their tables and need
-no watermark.
+Both jobs go by time of receipt and count every message however late, so they keep their state in tables and need no
+watermark.
 """
 
 from functools import partial
@@ -16,14 +16,16 @@ from beatledger.operators.execution import overall
 from beatledger.operators.messages import decode_messages, well_formed_records
 from beatledger.operators.ordering import rows_before, rows_so_far
 from beatledger.operators.records import MALFORMED, OK
-from beatledger.sinks.append_table import Batch
+from beatledger.sinks.append_table import AppendTable, Batch
 from beatledger.sinks.keyed_table import KeyedTable, reduce_by
 from beatledger.sources.topics import Topic
 from beatledger.streaming.run import StreamRun
 
 SLOW_HOURS = 24
 SILENCE_HOURS = 72
+SILENCE_SCHEMA = "district string, silent_from timestamp, silent_until timestamp"
 
+_SPAN_SCHEMA = "district string, first_seen timestamp, last_seen timestamp"
 _STATUSES = (MALFORMED, "no_district", "bad_date", OK)
 _HEALTH_COUNTS = ("message_count", "value_bytes", *(f"{status}_count" for status in _STATUSES), "slow_count")
 
@@ -50,34 +52,31 @@ def start_topic_health(source: Topic, table: KeyedTable, run: StreamRun) -> Stre
     return run.start(source.read_stream(), add)
 
 
-class SilenceMonitor:
-    """Tracks the spans in which each district reported without a gap of more than ``hours``."""
+def start_silence_notices(
+    source: Topic, target: AppendTable, run: StreamRun, hours: int = SILENCE_HOURS
+) -> StreamingQuery:
+    """Append a notice as soon as a district has sent nothing for more than ``hours``, and another when it resumes.
 
-    def __init__(self, spark: SparkSession, path: str, hours: int = SILENCE_HOURS):
-        self._hours = hours
-        self._spans = KeyedTable(spark, path, "district string, first_seen timestamp, last_seen timestamp", "district")
+    The first has no ``silent_until``. The state, beside the checkpoint, is each district's spans of steady reporting.
+    """
+    records = well_formed_records(source.read_stream()).where(F.col("district").isNotNull())
+    spans = KeyedTable(records.sparkSession, f"{run.checkpoint}/spans", _SPAN_SCHEMA, "district")
 
-    def start(self, source: Topic, run: StreamRun) -> StreamingQuery:
-        """Keep the spans current from the topic."""
+    def publish(reports: DataFrame, batch: Batch) -> None:
+        # No silence fits inside one period, so only the first and last time in each are needed.
+        periods = reports.groupBy("district", period_number("received_at", hours * SECONDS_PER_HOUR).alias("period"))
+        seen = periods.agg(F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"))
+        spans.merge(seen.drop("period"), partial(_join_spans, hours=hours))
+        target.append(_silences(spans.read(), hours).subtract(target.read(SILENCE_SCHEMA)), batch)
 
-        def add(reports: DataFrame, _: Batch) -> None:
-            # No silence fits inside one period, so only the first and last time in each are needed.
-            period = period_number("received_at", self._hours * SECONDS_PER_HOUR).alias("period")
-            spans = reports.groupBy("district", period).agg(
-                F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen")
-            )
-            self._spans.merge(spans.drop("period"), partial(_join_spans, hours=self._hours))
+    return run.start(records.select("district", "received_at"), publish)
 
-        records = well_formed_records(source.read_stream())
-        return run.start(records.where(F.col("district").isNotNull()).select("district", "received_at"), add)
 
-    def silences(self) -> DataFrame:
-        """Give the silences as of the last micro-batch. One that still lasts has no ``silent_until``."""
-        spans = self._spans.read()
-        resumed = F.lead("first_seen").over(Window.partitionBy("district").orderBy("first_seen"))
-        gaps = spans.select("district", F.col("last_seen").alias("silent_from"), resumed.alias("silent_until"))
-        until = F.coalesce("silent_until", overall(spans, F.max("last_seen")))
-        return gaps.where(until > plus_hours("silent_from", self._hours))
+def _silences(spans: DataFrame, hours: int) -> DataFrame:
+    resumed = F.lead("first_seen").over(Window.partitionBy("district").orderBy("first_seen"))
+    gaps = spans.select("district", F.col("last_seen").alias("silent_from"), resumed.alias("silent_until"))
+    until = F.coalesce("silent_until", overall(spans, F.max("last_seen")))
+    return gaps.where(until > plus_hours("silent_from", hours))
 
 
 def _join_spans(stored: DataFrame, new: DataFrame, hours: int) -> DataFrame:

@@ -179,7 +179,7 @@ def test_each_area_is_nearest_to_the_mean_of_its_own_type(spark, data_dirs):
     assert found["total_crimes"].tolist() == weights.tolist()
     assert distances(mixes, centres).argmin(axis=1).tolist() == types.tolist()
     assert found["distance"].to_numpy() == pytest.approx(distances(mixes, centres).min(axis=1))
-    assert weights @ found["distance"] ** 2 <= 0.8 * (weights @ from_overall**2)
+    assert weights @ found["distance"] ** 2 <= 0.35 * (weights @ from_overall**2)
 
 
 def scattered_records(spark, hours, points):

@@ -20,7 +20,12 @@ from beatledger.streaming.analytics import start_analytics
 from beatledger.streaming.corrections import corrected_counts_table, start_corrected_rollups
 from beatledger.streaming.early_alerts import start_early_alerts
 from beatledger.streaming.ingest import DISTINCT_SCHEMA, LOADED_SCHEMA, start_folder_watch, start_resend_filter
-from beatledger.streaming.monitoring import SilenceMonitor, start_topic_health, topic_health_table
+from beatledger.streaming.monitoring import (
+    SILENCE_SCHEMA,
+    start_silence_notices,
+    start_topic_health,
+    topic_health_table,
+)
 from beatledger.streaming.rollups import MONTH_SCHEMA, start_month_rollups, start_rollup_table, start_rollups
 from beatledger.streaming.run import Emit, StreamRun
 from tests.samples import EXPORT_TEXT, OTHER_CODE, as_json, messages_frame, record, rows, utc
@@ -214,16 +219,16 @@ def test_a_followup_is_paired_once_whichever_message_comes_first(feed, table):
     assert rows(table.read(FOLLOWUP_SCHEMA), "first_seq", "next_seq") == [(101, 1)]
 
 
-def test_a_silence_is_reported_while_it_lasts(spark, tmp_path, feed):
+def test_a_silence_is_reported_while_it_lasts(feed, table):
     def report(district, day):
         return record(district=district, received_at=utc(f"2023-01-{day}"))
 
-    monitor = SilenceMonitor(spark, str(tmp_path / "spans"))
-    start = partial(monitor.start, feed.topic)
+    start = partial(start_silence_notices, feed.topic, table)
+    begun = ("1", utc("2023-01-01"), None)
     feed.deliver(start, [report("1", "01"), report("2", "02"), report("2", "05")])
-    assert rows(monitor.silences()) == [("1", utc("2023-01-01"), None)]
+    assert rows(table.read(SILENCE_SCHEMA)) == [begun]
     feed.deliver(start, [report("1", "08")], crash_first=True)
-    assert rows(monitor.silences()) == [("1", utc("2023-01-01"), utc("2023-01-08"))]
+    assert rows(table.read(SILENCE_SCHEMA)) == [begun, ("1", utc("2023-01-01"), utc("2023-01-08"))]
 
 
 def test_topic_health_counts_a_repeated_batch_once(spark, tmp_path, feed):
