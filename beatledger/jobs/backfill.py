@@ -10,23 +10,16 @@ from beatledger.operators.codes import enrich
 from beatledger.operators.envelopes import window_order
 from beatledger.operators.execution import cached
 from beatledger.operators.exports import line_order
-from beatledger.operators.records import countable
+from beatledger.operators.records import OK, countable, with_event_time
 from beatledger.operators.rollups import window_rollup
 from beatledger.operators.serving import serving_value
 from beatledger.sinks.serving_table import ServingTable
 from beatledger.sources.code_file import CodeFile
 from beatledger.sources.export_folder import ExportFolder
 
-_COUNTED_COLUMNS = (
-    "file_name",
-    "line_no",
-    "event_time",
-    "district",
-    "primary_description",
-    "arrest",
-    "domestic",
-    "is_index",
-)
+# A backfill's updates are ordered from here, so that any message of a live topic overwrites them.
+_BEFORE_ALL_MESSAGES = -(2**62)
+_USED_COLUMNS = ("file_name", "line_no", "verdict", "event_time", "iucr", "district", "arrest", "domestic")
 
 
 def backfill_serving_tables(
@@ -39,34 +32,36 @@ def backfill_serving_tables(
 ) -> DataFrame:
     """Validate, enrich, roll up and alert, upsert both tables, and return the audit of the folder.
 
-    Nothing is dropped as late. Where windows share a key the latest wins. Running it again leaves the same tables.
+    Nothing is dropped as late. Where windows share a key the latest wins, and a row that a live job has written stays
+    as it is. Running it again leaves the same tables.
     """
     codes = code_file.load(spark)
     exports = folder.read(spark)
-    with cached(enrich(countable(exports.accepted()), codes).select(*_COUNTED_COLUMNS)) as incidents:
-        rollups = window_rollup(incidents, arrival=line_order())
-        _upsert_windows(rollup_table, rollups.withColumn("write_order", window_order()))
+    write_order = _BEFORE_ALL_MESSAGES + window_order()
+    with cached(with_event_time(exports.judged).select(*_USED_COLUMNS)) as lines:
+        incidents = enrich(countable(lines.where(F.col("verdict") == OK)), codes)
+        _upsert(rollup_table, window_rollup(incidents, arrival=line_order()).withColumn("write_order", write_order))
 
-        alerts = find_alerts(incidents, rule).withColumns({"id": F.col("district"), "write_order": window_order()})
+        alerts = find_alerts(incidents, rule).withColumns({"id": F.col("district"), "write_order": write_order})
         bounds = {name: window_bound_text(name) for name in ("window_start", "window_end")}
-        _upsert_windows(alert_table, alerts.withColumns(bounds))
-    return report_audit(exports)
+        _upsert(alert_table, alerts.withColumns(bounds))
+        return report_audit(exports, lines.where(F.col("verdict") != OK))
 
 
 def read_backfilled(table: ServingTable) -> DataFrame:
-    """Read a backfilled table with ``window_start`` as the time at which each row's window began."""
-    rows = table.read_with_orders().withColumn("window_start", F.timestamp_seconds("write_order"))
-    return rows.drop("insert_order", "write_order")
+    """Read a table that only backfills have written, with ``window_start`` as the time when each row's window began."""
+    start = F.timestamp_seconds(F.col("write_order") - _BEFORE_ALL_MESSAGES)
+    return table.read_with_orders().withColumn("window_start", start).drop("insert_order", "write_order")
 
 
-def _upsert_windows(table: ServingTable, results: DataFrame) -> None:
-    now = F.current_timestamp()
+def _upsert(table: ServingTable, results: DataFrame) -> None:
+    inserted_at = table.result.inserted_at
     table.upsert(
-        results.select(
+        results.join(table.read().select("id", inserted_at), "id", "left").select(
             "id",
             *map(serving_value, table.result.fields),
-            now.alias(table.result.inserted_at),
-            F.unix_micros(now).alias("insert_order"),
+            F.coalesce(inserted_at, F.current_timestamp()).alias(inserted_at),
+            F.lit(_BEFORE_ALL_MESSAGES).alias("insert_order"),
             "write_order",
         )
     )

@@ -23,23 +23,21 @@ def load_folder(spark: SparkSession, folder: ExportFolder, topic: Topic, quarant
     Bad lines are counted and skipped, and added to the ``quarantine`` folder if one is named.
     """
     exports = folder.read(spark)
-    topic.publish(export_messages(exports, topic.next_seq()), Batch.one_off())
-    if quarantine:
-        quarantine_lines(exports, quarantine)
-    return report_audit(exports)
+    topic.publish(export_messages(exports), Batch.one_off())
+    return report_audit(exports, quarantine_lines(exports, quarantine) if quarantine else exports.rejected())
 
 
-def export_messages(exports: Exports, first_seq: int = 0) -> DataFrame:
+def export_messages(exports: Exports) -> DataFrame:
     """Encode the accepted records. ``seq`` is a line's place in the whole folder, so it keeps file and line order."""
     offsets = with_total_before(exports.files, "lines_before", F.col("data_lines") + 1, "file_name")
     placed = exports.accepted().join(broadcast_if_small(offsets), "file_name")
-    seq = (first_seq + F.col("lines_before") + F.col("line_no")).alias("seq")
+    seq = (F.col("lines_before") + F.col("line_no")).alias("seq")
     return encode_records(placed).select(seq, "file_name", "msg_key", "msg_value")
 
 
-def report_audit(exports: Exports) -> DataFrame:
+def report_audit(exports: Exports, rejected: DataFrame) -> DataFrame:
     """Compute the audit of a load and log its total."""
-    audit = materialize(exports.audit())
+    audit = materialize(exports.audit(rejected))
     total = audit.where(F.col("file_name") == AUDIT_TOTAL).first()
     logger.info("Accepted %d records and skipped %d; success rate: %s", total.sent, total.skipped, total.success_rate)
     return audit

@@ -18,14 +18,15 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
-def heavy_key_hashes(keys: Sequence[str], share: float) -> Column:
-    """Aggregate to the ``key_hash`` of every key with at least this share of the rows, and perhaps of a few less.
+def heavy_keys(keys: Sequence[str], share: float) -> Column:
+    """Aggregate to a map from ``key_hash`` to estimated count, with every key that has at least this share of the rows.
 
-    A frequent-items sketch does the counting, so both its memory and the result are bounded by ``1 / share``.
+    A frequent-items sketch does the counting, so both its memory and the result are bounded by ``1 / share``. A few
+    keys with slightly fewer rows may be included.
     """
     most = math.ceil(1 / share)
     top = F.call_function("approx_top_k", key_hash(keys), F.lit(2 * most), F.lit(_COUNTERS_PER_HEAVY_KEY * most))
-    return F.filter(top, lambda entry: entry["count"] >= F.floor(F.count("*") * share))["item"]
+    return F.map_from_entries(F.filter(top, lambda entry: entry["count"] >= F.floor(F.count("*") * share)))
 
 
 def slice_count(spark: SparkSession) -> int:
@@ -34,16 +35,20 @@ def slice_count(spark: SparkSession) -> int:
 
 
 def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Inner-join so that each hot key of ``rows`` is spread over all tasks, by a hash of ``spread_by``.
+    """Inner-join with each hot key of ``rows`` spread over as many tasks as it has slices, by a hash of ``spread_by``.
 
     Only the hot keys' rows of ``other`` are repeated. Finding those keys takes one more pass over ``rows``. Adaptive
     execution cannot be relied on for this: it leaves a join alone if one side comes straight from an aggregation.
     """
     slices = slice_count(rows.sparkSession)
-    hot_hashes = rows.agg(heavy_key_hashes(keys, 1 / slices)).first()[0]
-    if not hot_hashes:
+    total, counts = rows.agg(F.count("*"), heavy_keys(keys, 1 / slices)).first()
+    slice_rows = math.ceil(total / slices)
+    hot = {hashed: math.ceil(count / slice_rows) for hashed, count in counts.items() if count > slice_rows}
+    if not hot:
         return rows.join(other, list(keys))
-    salts = F.when(key_hash(keys).isin(hot_hashes), slices).otherwise(1)
+
+    salts_by_hash = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
+    salts = F.when(key_hash(keys).isin(list(hot)), salts_by_hash[key_hash(keys)]).otherwise(1)
     spread = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     repeated = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [*keys, "_salt"]).drop("_salt")

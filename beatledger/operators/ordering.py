@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from beatledger.operators.execution import materialize
-from beatledger.operators.heavy_keys import heavy_key_hashes, key_hash, slice_count
+from beatledger.operators.heavy_keys import heavy_keys, key_hash, slice_count
 
 _SLICE = "_slice"
 _UNCUT = -1
@@ -102,12 +102,12 @@ class OrderedGroups:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: str):
         slices = slice_count(rows.sparkSession)
         fractions = [cut / slices for cut in range(1, slices)]
-        hot_hashes, cuts = rows.agg(
-            heavy_key_hashes(keys, 1 / slices), F.percentile_approx(F.col(order).cast("double"), fractions, 4 * slices)
+        hot_keys, cuts = rows.agg(
+            heavy_keys(keys, 1 / slices), F.percentile_approx(F.col(order).cast("double"), fractions, 4 * slices)
         ).first()
         self._keys = list(keys)
         self._order = order
-        self._hot_hashes = hot_hashes
+        self._hot_hashes = list(hot_keys)
         self._cuts = sorted(set(cuts or []))
 
     def scan(self, rows: DataFrame, within: Sequence[str] = (), **measures: Measure) -> DataFrame:

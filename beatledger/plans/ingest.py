@@ -43,7 +43,8 @@ def csv_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the sent and skipped lines of each export and of all together, with the success rate."""
-    return inputs.exports(spark, data_dir).audit()
+    exports = inputs.exports(spark, data_dir)
+    return exports.audit(exports.rejected())
 
 
 def incident_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,8 +79,8 @@ def analytics_app_restart(spark: SparkSession, data_dir: str, restart_day: date
     feed, code_file = _feed(spark, data_dir)
     run = _new_run(spark)
     before_restart = utc_date("received_at") < restart_day
-    for arrived in (before_restart, ~before_restart):
-        source.publish(feed.read().where(arrived), Batch.one_off())
+    for delivery, arrived in enumerate([before_restart, ~before_restart]):
+        source.publish(feed.read().where(arrived), Batch("feed", delivery))
         start_analytics(source, code_file, rollup_topic, alert_topic, Emit.FINAL, run).awaitTermination()
 
     columns = ["window_start", "district", "primary_description", "total_crimes"]

@@ -49,7 +49,7 @@ def regions(incidents: DataFrame, busy_factor: int = 2) -> DataFrame:
     cells = materialize(incidents.groupBy(*map_cell()).agg(total_crimes()))
     cell_y, cell_x = map(F.col, CELL_COLUMNS)
     is_busy = F.col("total_crimes") >= overall(cells, busy_factor * F.avg("total_crimes"))
-    busy = cells.where(is_busy).withColumn("region", cell_number(cell_y, cell_x))
+    busy = materialize(cells.where(is_busy).withColumn("region", cell_number(cell_y, cell_x)))
 
     onward = busy.select("*", cell_steps([(0, 1), (1, -1), (1, 0), (1, 1)]))
     steps = onward.select("region", cell_number(*stepped_cell())).toDF("a", "b")

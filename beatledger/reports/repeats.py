@@ -8,7 +8,7 @@ from beatledger.functions.measures import summed
 from beatledger.functions.text import is_blank
 from beatledger.functions.times import WEEK_DAYS, plus_days, window_number, year_month
 from beatledger.operators.execution import materialize, overall
-from beatledger.operators.heavy_keys import heavy_key_hashes, key_hash
+from beatledger.operators.heavy_keys import heavy_keys, key_hash
 from beatledger.operators.proximity import Reach, as_points, link_series, unpreceded
 
 NEAR_REPEAT_REACH = Reach(metres=200, hours=7 * 24)
@@ -47,9 +47,9 @@ def frequent_addresses(incidents: DataFrame, min_share: float = 0.001) -> DataFr
 
     A sketch proposes a bounded set of candidates, and a second pass counts just those exactly.
     """
-    total, candidates = incidents.agg(F.count("*"), heavy_key_hashes(ADDRESS, min_share)).first()
+    total, candidates = incidents.agg(F.count("*"), heavy_keys(ADDRESS, min_share)).first()
     return (
-        incidents.where(key_hash(ADDRESS).isin(candidates))
+        incidents.where(key_hash(ADDRESS).isin(list(candidates)))
         .groupBy(*ADDRESS)
         .agg(F.count("*").alias("count_estimate"), F.lit(total).cast("bigint").alias("located_total"))
         .where(F.col("count_estimate") / F.col("located_total") >= min_share)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from beatledger.operators.execution import read_parquet_or_empty
-from beatledger.storage import StoragePath
+from beatledger.storage import StoragePath, draft_name
 
 
 class Batch(NamedTuple):
@@ -41,7 +41,7 @@ class AppendTable:
             # A stateful stream saves its state only while its batch is computed, even if the rows are not needed.
             rows.write.format("noop").mode("append").save()
             return
-        draft = self._path / f"_draft-{uuid.uuid4().hex}"
+        draft = self._path / draft_name()
         rows.write.parquet(str(draft))
         draft.rename(self._folder(batch))
 

@@ -41,7 +41,7 @@ class KeyedTable:
     """Rows with a fixed schema, hashed into buckets by ``bucket_by``, which must be equal for rows of one key.
 
     A merge writes new copies of the buckets that it touches and then commits them, together with the batch's identity,
-    by renaming one small version file. So a stop leaves the table as it was before or after the merge, and a replayed
+    as one small version file. So a stop leaves the table as it was before or after the merge, and a replayed
     batch is recognised. Bucketing by period keeps a live batch to the few buckets of recent periods. One writer at a
     time is supported.
     """
@@ -102,9 +102,7 @@ class KeyedTable:
     def _commit(self, base: _Version, folders: dict[str, str], batch: Batch | None) -> None:
         applied = base.applied | ({batch.writer: batch.number} if batch else {})
         version = _Version(base.bucket_count, base.number + 1, folders, applied)
-        draft = self._path / f"versions/_draft-{uuid.uuid4().hex}"
-        draft.write_text(json.dumps(asdict(version)))
-        draft.rename(self._path / version.file_name)
+        (self._path / version.file_name).write_text(json.dumps(asdict(version)))
         self._written.add(version.file_name)
         self._recent.append(version)
         self._remove_own_superseded()

@@ -1,11 +1,10 @@
 """Writing stored lines back out as the named files that they came from."""
 
-import uuid
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 
-from beatledger.storage import StoragePath
+from beatledger.storage import StoragePath, draft_name
 
 
 def write_text_files(lines: DataFrame, folder: str, tasks: int) -> None:
@@ -15,7 +14,7 @@ def write_text_files(lines: DataFrame, folder: str, tasks: int) -> None:
     becomes a folder of their pieces.
     """
     target = StoragePath(lines.sparkSession, folder)
-    draft = target / f"_draft-{uuid.uuid4().hex}"
+    draft = target / draft_name()
     ordered = lines.repartitionByRange(tasks, "file_name", "line_no").sortWithinPartitions("file_name", "line_no")
     ordered.select("file_name", "line_text").write.partitionBy("file_name").text(str(draft))
 

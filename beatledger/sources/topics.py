@@ -27,10 +27,6 @@ class Topic(ABC):
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         """Publish ``msg_key`` and ``msg_value`` so that readers see the messages of a key in ``seq`` order."""
 
-    def next_seq(self) -> int:
-        """Give the lowest ``seq`` that places a new message after all published ones."""
-        return 0
-
 
 class FolderTopic(Topic):
     """A topic kept as Parquet. A batch appears whole and only once, and further columns are kept, like headers."""
@@ -60,10 +56,16 @@ class FolderTopic(Topic):
             "msg_partition": F.pmod(F.hash("msg_key"), F.lit(FOLDER_PARTITIONS)),
         }
         missing = {name: stamp for name, stamp in stamps.items() if name not in messages.columns}
-        self._table.append(messages.withColumns(missing), batch)
-
-    def next_seq(self) -> int:
-        return self.read().agg(F.zeroifnull(F.max("seq") + 1)).first()[0]
+        seq = F.col("seq") + self._first_seq(batch.writer)
+        self._table.append(messages.withColumns({"seq": seq, **missing}), batch)
+
+    def _first_seq(self, writer: str) -> int:
+        """Place a writer's messages after all that were there when it began, and remember that across its restarts."""
+        note = self._path / f"_writers/{writer}"
+        if not note.exists():
+            highest = self.read().agg(F.max("seq")).first()[0] if self._path.names() else None
+            note.write_text("0" if highest is None else str(highest + 1))
+        return int(note.read_text())
 
 
 class KafkaTopic(Topic):

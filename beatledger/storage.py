@@ -1,14 +1,22 @@
 """Names, listings and renames on whatever file system Spark reads. Table data never passes through here."""
 
 import copy
+import uuid
+from contextlib import closing
 from typing import Self
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 # By default a file stream ignores a file that is copied in with a modification time over a week old.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 
+def draft_name() -> str:
+    """Give a fresh name that Spark's readers ignore, to write under until the result can be renamed into place."""
+    return f"_draft-{uuid.uuid4().hex}"
+
+
 class StoragePath:
     """A file or folder on HDFS, an object store or a local disk."""
 
@@ -20,9 +28,7 @@ class StoragePath:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> Self:
-        child = copy.copy(self)
-        child._path = self._path.suffix(f"/{name}")
-        return child
+        return self._at(self._path.suffix(f"/{name}"))
 
     def exists(self) -> bool:
         return self._files.exists(self._path)
@@ -48,19 +54,15 @@ class StoragePath:
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self) -> str:
-        stream = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def write_text(self, text: str) -> None:
-        """Create the file; it is an error if it exists."""
-        stream = self._files.create(self._path, False)
-        try:
+        """Create the file, which appears whole. It is an error if it exists."""
+        draft = self._at(self._path.getParent().suffix(f"/{draft_name()}"))
+        with closing(self._files.create(draft._path, False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
+        draft.rename(self)
 
     def rename(self, target: Self) -> None:
         """Move this entry to a name that must still be free."""
@@ -71,3 +73,8 @@ class StoragePath:
 
     def remove(self) -> None:
         self._files.delete(self._path, True)
+
+    def _at(self, path: JavaObject) -> Self:
+        other = copy.copy(self)
+        other._path = path
+        return other

@@ -2,6 +2,9 @@
 
 Each micro-batch appends to a journal: +1 for a report that now stands, and -1 for the report that it replaces. Those
 entries are then added to the counts. Both steps are skipped if the batch has been through them, so a retry is safe.
+
+The last report is the one with the highest ``seq``. Kafka's offsets only order one partition, so there the topic must
+be keyed by incident ID.
 """
 
 from pyspark.sql import DataFrame, SparkSession

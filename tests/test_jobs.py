@@ -8,10 +8,21 @@ from beatledger.jobs.current_incidents import CurrentIncidents
 from beatledger.jobs.incremental_rollup import IncrementalRollup
 from beatledger.operators.codes import enrich
 from beatledger.operators.records import countable
+from beatledger.operators.serving import message_updates
 from beatledger.schemas import ALERT_FORMAT, RECORD_COLUMNS, ROLLUP_FORMAT
 from beatledger.sinks.serving_table import ParquetServingTable
 from beatledger.sources.export_folder import ExportFolder
-from tests.samples import EXPORT_TEXT, HEADER, record, records_frame, rows, sample_records, utc
+from tests.samples import (
+    EXPORT_TEXT,
+    HEADER,
+    alert_text,
+    messages_frame,
+    record,
+    records_frame,
+    rows,
+    sample_records,
+    utc,
+)
 
 
 def test_a_backfill_can_be_repeated_and_extended(spark, tmp_path, code_file):
@@ -44,6 +55,22 @@ def test_a_backfill_can_be_repeated_and_extended(spark, tmp_path, code_file):
     assert rows(rollups.read(), "id", "created_at") == insert_times
 
 
+def test_live_messages_outrank_a_backfill_whichever_comes_first(spark, tmp_path, code_file):
+    def write_live(district):
+        message = {"msg_key": district, "msg_value": alert_text(total_crimes=99)}
+        alerts.upsert(message_updates(messages_frame(spark, [message]), ALERT_FORMAT))
+
+    (tmp_path / "part-0.csv").write_text(EXPORT_TEXT)
+    rollups = ParquetServingTable(spark, str(tmp_path / "rollups"), ROLLUP_FORMAT)
+    alerts = ParquetServingTable(spark, str(tmp_path / "alerts"), ALERT_FORMAT)
+    write_live("1")
+    backfill_serving_tables(spark, ExportFolder(str(tmp_path)), code_file, rollups, alerts)
+    backfilled_at = dict(rows(alerts.read(), "id", "detected_at"))["12"]
+    write_live("12")
+    stored = rows(alerts.read(), "id", "total_crimes", "detected_at")
+    assert stored == [("1", 99, utc("2023-03-01")), ("12", 99, backfilled_at)]
+
+
 def test_rewriting_a_month_of_the_archive_leaves_the_others(spark, tmp_path, codes):
     archive = IncidentArchive(spark, str(tmp_path))
     records = records_frame(spark, [*sample_records(), record(district=None), record(latitude=float("nan"))])

@@ -51,11 +51,12 @@ class Feed:
         self.topic = FolderTopic(spark, str(folder / "incidents"))
         self._spark = spark
         self._checkpoint = str(folder / "checkpoint")
-        self._first_seqs = count(1, 100)
+        self._deliveries = count()
 
     def deliver(self, start, records, crash_first=False):
         messages = [fields | {"msg_value": as_json(fields)} for fields in records]
-        self.topic.publish(messages_frame(self._spark, messages, next(self._first_seqs)).coalesce(1), Batch.one_off())
+        number = next(self._deliveries)
+        self.topic.publish(messages_frame(self._spark, messages, 100 * number + 1).coalesce(1), Batch("feed", number))
         self.run(start, crash_first)
 
     def run(self, start, crash_first=False):
