@@ -1,191 +1,81 @@
-"""Exact searches for incidents that are close in both place and time, without comparing all pairs in a busy spot.
+"""A grid for exact searches in place and time that do not compare all pairs in a busy spot.
 
-Space and time are cut into *cells* so small that any two incidents in one are within reach of each other. Most
-questions are settled inside a cell by an aggregate. Cells are grouped into larger *blocks*, which are the join keys
-for what remains.
+Space and time are cut into *cells* so small that any two incidents in one are within reach of each other, so most
+questions are settled inside a cell by an aggregate. Cells are grouped into larger *blocks*, which are the join keys for
+what remains. Only incidents of one *kind*, such as a category, can be near each other.
 """
 
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.functions.geo import ADDRESS, chord_metres, earth_position
+from beatledger.functions.geo import chord_metres, earth_position
 from beatledger.functions.times import MICROS_PER_HOUR
-from beatledger.operators.components import connected_components, relabel
-from beatledger.operators.execution import broadcast_if_small, materialize
-from beatledger.operators.heavy_keys import salted_join
 
-_SPACE = ("x", "y", "z")
-_AXES = (*_SPACE, "t")
+SPACE = ("x", "y", "z")
+AXES = (*SPACE, "t")
+
+# Gives one value for each of the axes, such as a position or a gap.
+PerAxis = Callable[[str], Column]
+
 # Larger blocks mean fewer copies of each probe but more candidates in each; these sizes balance the two costs.
 _CELLS_PER_BLOCK = {"x": 7, "y": 7, "z": 7, "t": 2}
 
 
 @dataclass(frozen=True)
 class Reach:
-    """At most ``metres`` apart along the earth's surface, and at most ``hours`` apart in time."""
+    """Equal in the column ``kind``, at most ``metres`` apart on the earth's surface, and at most ``hours`` apart."""
 
+    kind: str
     metres: float
     hours: int
 
-    def extent(self, axis: str) -> float:
-        return self.hours * MICROS_PER_HOUR if axis == "t" else chord_metres(self.metres)
-
-    def cell(self, axis: str, value: Column) -> Column:
+    @property
+    def micros(self) -> int:
+        return self.hours * MICROS_PER_HOUR
+
+    @property
+    def square_key(self) -> list[str]:
+        """The columns that name a cell's place, at any time."""
+        return [self.kind, *(f"cell_{axis}" for axis in SPACE)]
+
+    @property
+    def cell_key(self) -> list[str]:
+        return [*self.square_key, "cell_t"]
+
+    def place(self, incidents: DataFrame) -> DataFrame:
+        """Give located, dated incidents a column for each of the ``AXES``, and their ``cell_key``."""
+        positioned = incidents.withColumns({**earth_position(), "t": F.unix_micros("event_time")})
+        return positioned.withColumns({f"cell_{axis}": self._cell(axis, F.col(axis)) for axis in AXES})
+
+    def covers(self, gap: PerAxis) -> Column:
+        """Tell whether two things of one kind with these gaps between them are within reach."""
+        in_space = sum(gap(axis) * gap(axis) for axis in SPACE) <= chord_metres(self.metres) ** 2
+        return (gap("t") <= self.micros) & in_space
+
+    def home_block(self, position: PerAxis) -> Column:
+        """Hash a position's ``block`` into one join key. A collision only adds candidates, for the join to reject."""
+        return F.xxhash64(self.kind, *(self._block(axis, position(axis)) for axis in AXES)).alias("block")
+
+    def probe(self, rows: DataFrame, low: PerAxis, high: PerAxis) -> DataFrame:
+        """Repeat each row for every ``block`` that may hold something within reach of its box, and no later than it."""
+        parts = [f"block_{axis}" for axis in AXES]
+        for part, axis in zip(parts, AXES):
+            first = self._block(axis, low(axis) - self._extent(axis))
+            last = self._block(axis, high(axis) + (0 if axis == "t" else self._extent(axis)))
+            rows = rows.withColumn(part, F.explode(F.sequence(first, last)))
+        return rows.withColumn("block", F.xxhash64(self.kind, *parts)).drop(*parts)
+
+    def _extent(self, axis: str) -> float:
+        return self.micros if axis == "t" else chord_metres(self.metres)
+
+    def _cell(self, axis: str, value: Column) -> Column:
         # A cube's diagonal is sqrt(3) sides long; a little less leaves room for floating-point error.
-        side = self.extent(axis) * 0.999 / (1 if axis == "t" else math.sqrt(3))
+        side = self._extent(axis) * 0.999 / (1 if axis == "t" else math.sqrt(3))
         return F.floor(value / side)
 
-    def block(self, axis: str, value: Column) -> Column:
-        return F.floor(self.cell(axis, value) / _CELLS_PER_BLOCK[axis])
-
-    def covers(self, gap: Callable[[str], Column]) -> Column:
-        """Tell whether two things with the given gap along each axis are within reach."""
-        in_space = sum(gap(axis) * gap(axis) for axis in _SPACE) <= chord_metres(self.metres) ** 2
-        return (gap("t") <= self.extent("t")) & in_space
-
-
-def as_points(incidents: DataFrame, kind: str) -> DataFrame:
-    """Merge located incidents of one ``kind`` at the same place and time into a point with an ``incident_count``."""
-    points = incidents.groupBy(kind, *ADDRESS, "event_time").agg(F.count("*").alias("incident_count"))
-    return materialize(points)
-
-
-def unpreceded(points: DataFrame, kind: str, reach: Reach) -> DataFrame:
-    """Keep the ``as_points`` that have no strictly earlier point of their kind within reach.
-
-    Only a cell's earliest points, its openers, can be such. So a point is compared with the openers of a bounded number
-    of cells, however many incidents there are around it.
-    """
-    placed = _placed(points, reach)
-    in_cell = Window.partitionBy(kind, *_cell_columns()).orderBy("t")
-    ranked = placed.withColumn("rank", F.rank().over(in_cell))
-    openers = materialize(ranked.where(F.col("rank") == 1).select(*points.columns))
-
-    other = F.col("other")
-    earlier = placed.select(_home_block(kind, reach, F.col), F.struct(kind, *_AXES).alias("other"))
-    probes = _probes(_placed(openers, reach), kind, reach, low=F.col, high=F.col)
-    preceded = (
-        salted_join(earlier, probes, ["block"], spread_by=["other"])
-        .where((other[kind] == F.col(kind)) & (other["t"] < F.col("t")))
-        .where(reach.covers(lambda axis: F.col(axis) - other[axis]))
-    )
-    return openers.join(preceded.select(*points.columns).distinct(), points.columns, "left_anti")
-
-
-def link_series(incidents: DataFrame, kind: str, reach: Reach) -> DataFrame:
-    """Keep the incidents that reach another of their kind, and describe the series that such links chain together.
-
-    The added columns are ``series_seq`` (its lowest ``seq``), ``series_size``, ``series_start`` and ``series_end``.
-
-    Each cell is one node. Two cells are linked at once if one chosen incident of each is within reach. Their incidents
-    are compared in full only if the cells might touch and are not yet connected, which is rare where they are crowded.
-    """
-    cell_key = [kind, *_cell_columns()]
-    placed = _placed(materialize(incidents), reach)
-
-    def per_axis(aggregate: Callable[[str], Column]) -> Column:
-        return F.struct(*(aggregate(axis).alias(axis) for axis in _AXES))
-
-    cells = materialize(
-        placed.groupBy(*cell_key).agg(
-            F.min("seq").alias("node"),
-            F.count("*").alias("size"),
-            per_axis(F.min).alias("low"),
-            per_axis(F.max).alias("high"),
-            per_axis(lambda axis: F.min_by(axis, "t")).alias("earliest"),
-            per_axis(lambda axis: F.max_by(axis, "t")).alias("latest"),
-        )
-    )
-    pairs = materialize(_touching_cells(cells, kind, reach))
-    surely = materialize(connected_components(pairs.where("is_sure")))
-
-    unsure = pairs.where(~F.col("is_sure")).withColumns({"later": F.col("a"), "earlier": F.col("b")})
-    apart = materialize(relabel(relabel(unsure, "a", surely), "b", surely).where(F.col("a") != F.col("b")))
-    involved = cells.join(apart.select(F.explode(F.array("later", "earlier")).alias("node")), "node", "left_semi")
-    members = salted_join(placed, involved.select(*cell_key, "node"), cell_key, spread_by=["seq"])
-    also = broadcast_if_small(connected_components(_linked_pairs(apart, members, reach)))
-
-    labelled = relabel(relabel(cells, "node", surely), "node", also).withColumnRenamed("node", "series_seq")
-    labelled = materialize(labelled.select(*cell_key, "series_seq", "size", "low", "high"))
-    spans = labelled.groupBy("series_seq").agg(
-        F.sum("size").alias("series_size"),
-        F.timestamp_micros(F.min("low.t")).alias("series_start"),
-        F.timestamp_micros(F.max("high.t")).alias("series_end"),
-    )
-    in_series = salted_join(labelled, spans.where(F.col("series_size") > 1), ["series_seq"], spread_by=cell_key)
-    return salted_join(placed, in_series, cell_key, spread_by=["seq"]).select(*incidents.columns, *spans.columns)
-
-
-def _cell_columns() -> list[str]:
-    return [f"cell_{axis}" for axis in _AXES]
-
-
-def _placed(incidents: DataFrame, reach: Reach) -> DataFrame:
-    positioned = incidents.withColumns({**earth_position(), "t": F.unix_micros("event_time")})
-    return positioned.withColumns({name: reach.cell(axis, F.col(axis)) for name, axis in zip(_cell_columns(), _AXES)})
-
-
-def _home_block(kind: str, reach: Reach, position: Callable[[str], Column]) -> Column:
-    """Hash a block into one join key. A collision only adds candidates, which the exact conditions then reject."""
-    return F.xxhash64(kind, *(reach.block(axis, position(axis)) for axis in _AXES)).alias("block")
-
-
-def _probes(
-    rows: DataFrame, kind: str, reach: Reach, low: Callable[[str], Column], high: Callable[[str], Column]
-) -> DataFrame:
-    """Repeat each row for every block that may hold something within reach of its box, and no later than it."""
-    for axis in _AXES:
-        ahead = 0 if axis == "t" else reach.extent(axis)
-        blocks = F.sequence(reach.block(axis, low(axis) - reach.extent(axis)), reach.block(axis, high(axis) + ahead))
-        rows = rows.withColumn(f"block_{axis}", F.explode(blocks))
-    parts = [f"block_{axis}" for axis in _AXES]
-    return rows.withColumn("block", F.xxhash64(kind, *parts)).drop(*parts)
-
-
-def _touching_cells(cells: DataFrame, kind: str, reach: Reach) -> DataFrame:
-    """Pair each cell ``a`` with the cells ``b`` that begin before it and whose bounding boxes are within reach."""
-    low, high, other = F.col("low"), F.col("high"), F.col("other")
-    homes = cells.select(
-        _home_block(kind, reach, low.getField), F.struct(kind, "node", "low", "high", "latest").alias("other")
-    )
-    begins_before = (other.low.t < low.t) | ((other.low.t == low.t) & (other.node < F.col("node")))
-    touches = reach.covers(
-        lambda axis: F.greatest(low[axis] - other.high[axis], other.low[axis] - high[axis], F.lit(0))
-    )
-    is_sure = reach.covers(lambda axis: F.abs(F.col("earliest")[axis] - other.latest[axis]))
-    return (
-        _probes(cells, kind, reach, low.getField, high.getField)
-        .join(homes, "block")
-        .where((other[kind] == F.col(kind)) & begins_before & touches)
-        .select(F.col("node").alias("a"), other.node.alias("b"), is_sure.alias("is_sure"))
-    )
-
-
-def _linked_pairs(pairs: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
-    """Keep the pairs of a ``later`` and an ``earlier`` cell that have two incidents within reach.
-
-    The times at one address of a cell span less than the reach, so its first and last time stand for all of them.
-    """
-    addresses = (
-        members.groupBy("node", *_SPACE)
-        .agg(F.min("t").alias("first"), F.max("t").alias("last"))
-        .select("node", F.struct(*_SPACE, "first", "last").alias("address"))
-    )
-    here, there = F.col("here"), F.col("there")
-
-    def gap(axis: str) -> Column:
-        if axis == "t":
-            return F.greatest(here["first"] - there["last"], there["first"] - here["last"])
-        return here[axis] - there[axis]
-
-    return (
-        pairs.join(addresses.toDF("later", "here"), "later")
-        .join(addresses.toDF("earlier", "there"), "earlier")
-        .where(reach.covers(gap))
-        .select("a", "b")
-        .distinct()
-    )
+    def _block(self, axis: str, value: Column) -> Column:
+        return F.floor(self._cell(axis, value) / _CELLS_PER_BLOCK[axis])

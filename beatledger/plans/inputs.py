@@ -78,4 +78,4 @@ def code_file(spark: SparkSession, data_dir: str) -> CodeFile:
     restored = folder / _CODE_FILE_NAME
     if not restored.exists():
         restored.write_text("")
-    return CodeFile(str(restored))
+    return CodeFile(str(restored), allow_empty=True)

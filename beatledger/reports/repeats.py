@@ -9,10 +9,12 @@ from beatledger.functions.text import is_blank
 from beatledger.functions.times import WEEK_DAYS, plus_days, window_number, year_month
 from beatledger.operators.execution import materialize, overall
 from beatledger.operators.heavy_keys import heavy_keys, key_hash
-from beatledger.operators.proximity import Reach, as_points, link_series, unpreceded
+from beatledger.operators.near_repeats import as_points, unpreceded
+from beatledger.operators.proximity import Reach
+from beatledger.operators.series import link_series
 
-NEAR_REPEAT_REACH = Reach(metres=200, hours=7 * 24)
-SERIES_REACH = Reach(metres=200, hours=24)
+NEAR_REPEAT_REACH = Reach("primary_description", metres=200, hours=7 * 24)
+SERIES_REACH = Reach("iucr", metres=200, hours=24)
 
 
 def repeat_addresses(incidents: DataFrame, quick_days: int = 30) -> DataFrame:
@@ -84,9 +86,9 @@ def category_pairs(incidents: DataFrame) -> DataFrame:
 
 def near_repeat_rates(incidents: DataFrame, reach: Reach = NEAR_REPEAT_REACH) -> DataFrame:
     """Give, per month and category, the share of enriched incidents that closely follow another of their category."""
-    points = as_points(incidents, "primary_description")
+    points = as_points(incidents, reach)
     count = F.col("incident_count")
-    others = unpreceded(points, "primary_description", reach).withColumn("near_repeats", -count)
+    others = unpreceded(points, reach).withColumn("near_repeats", -count)
     return (
         points.withColumns({"total_crimes": count, "near_repeats": count})
         .unionByName(others, allowMissingColumns=True)
@@ -98,6 +100,6 @@ def near_repeat_rates(incidents: DataFrame, reach: Reach = NEAR_REPEAT_REACH) ->
 
 def series(incidents: DataFrame, reach: Reach = SERIES_REACH) -> DataFrame:
     """List the incidents that chain with others of their offence code, each with the size and span of its series."""
-    linking = ("seq", "iucr", "event_time", *ADDRESS)
-    coded = incidents.where(~is_blank(F.col("iucr"))).select("incident_id", *linking)
-    return link_series(coded, "iucr", reach).drop(*linking)
+    linking = ("seq", reach.kind, "event_time", *ADDRESS)
+    coded = incidents.where(~is_blank(F.col(reach.kind))).select("incident_id", *linking)
+    return link_series(coded, reach).drop(*linking)

@@ -19,16 +19,21 @@ class CodeFile:
 
     path: str
     honour_quotes: bool = True
+    allow_empty: bool = False
 
     def load(self, spark: SparkSession) -> DataFrame:
         """Read the file now, as a cleaned list that later edits to the file do not affect.
 
-        A missing or unreadable file is an error: without it every incident would silently count as ``UNKNOWN``.
+        A missing or unreadable file is an error, and so is one without a single code unless ``allow_empty``: every
+        incident would silently count as ``UNKNOWN``, and nothing would ever alert.
         """
         if not StoragePath(spark, self.path).is_file():
             raise FileNotFoundError(f"No offence-code file at {self.path}")
         text = spark.read.schema("content string").text(self.path, wholetext=True)
         lines = text.select(F.posexplode(F.split("content", r"\r?\n")).alias("line_no", "line_text"))
         codes = materialize(clean_codes(split_code_lines(lines.where(F.col("line_no") > 0), self.honour_quotes)))
-        logger.info("Loaded %d offence codes from %s", codes.count(), self.path)
+        count = codes.count()
+        if not count and not self.allow_empty:
+            raise ValueError(f"No offence codes in {self.path}")
+        logger.info("Loaded %d offence codes from %s", count, self.path)
         return codes

@@ -32,7 +32,7 @@ def test_ignoring_quotes_loses_the_flag_after_a_quoted_comma(spark, code_file):
     assert rows(codes.where("is_index"), "iucr") == [("0110",), ("041A",), ("0820",)]
 
 
-def test_the_code_file_is_read_once_and_must_exist(spark, tmp_path, caplog):
+def test_the_code_file_is_read_once_and_must_hold_codes(spark, tmp_path, caplog):
     path = tmp_path / "codes.csv"
     with pytest.raises(FileNotFoundError):
         CodeFile(str(path)).load(spark)
@@ -42,6 +42,8 @@ def test_the_code_file_is_read_once_and_must_exist(spark, tmp_path, caplog):
     path.write_text("")
     assert codes.count() == 5
     assert "Loaded 5 offence codes" in caplog.text
+    with pytest.raises(ValueError, match="No offence codes"):
+        CodeFile(str(path)).load(spark)
 
 
 def test_a_30_day_window_is_labelled_by_its_first_record(incidents):

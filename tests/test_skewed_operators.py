@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from beatledger.operators.components import connected_components
 from beatledger.operators.heavy_keys import salted_join
+from beatledger.operators.near_repeats import as_points, unpreceded
 from beatledger.operators.ordering import (
     OrderedGroups,
     first_value,
@@ -20,11 +21,12 @@ from beatledger.operators.ordering import (
     running_sum,
     with_total_before,
 )
-from beatledger.operators.proximity import Reach, as_points, link_series, unpreceded
+from beatledger.operators.proximity import Reach
+from beatledger.operators.series import link_series
 from beatledger.session import session_settings
 from tests.samples import frame, rows, utc
 
-REACH = Reach(metres=200, hours=24)
+REACH = Reach("kind", metres=200, hours=24)
 
 
 def lowest_reachable(edges):
@@ -158,12 +160,31 @@ def test_unpreceded_points_equal_a_comparison_of_all_pairs(spark, scattered):
         for point in scattered
         if not any(other["event_time"] < point["event_time"] and within_reach(point, other) for other in scattered)
     ]
-    found = rows(unpreceded(as_points(as_frame(spark, scattered), "kind"), "kind", REACH), *columns, "incident_count")
+    found = rows(unpreceded(as_points(as_frame(spark, scattered), REACH), REACH), *columns, "incident_count")
     assert [row[:-1] for row in found for _ in range(row[-1])] == sorted(expected)
     assert 0 < len(expected) < len(scattered)
 
 
 def test_series_equal_a_comparison_of_all_pairs(spark, scattered):
     labels = lowest_reachable((a["seq"], b["seq"]) for a, b in combinations(scattered, 2) if within_reach(a, b))
-    found = rows(link_series(as_frame(spark, scattered), "kind", REACH), "seq", "series_seq")
+    found = rows(link_series(as_frame(spark, scattered), REACH), "seq", "series_seq")
     assert found == sorted(labels.items())
+
+
+@pytest.mark.parametrize(("gap_metres", "sizes"), [(199.9, [600]), (200.1, [300, 300])])
+def test_two_crowds_are_one_series_only_if_their_nearest_incidents_link(spark, gap_metres, sizes):
+    # In each crowd the incident nearest to the other is neither the first nor the last.
+    degrees_per_metre = math.degrees(1 / 6_371_000)
+    points = [
+        {
+            "seq": 1_000 * side + step,
+            "kind": "a",
+            "latitude": 41.88 + side * (gap_metres / 2 + step / 20) * degrees_per_metre,
+            "longitude": -87.63,
+            "event_time": utc("2023-03-01") + timedelta(seconds=(step + 150) % 300),
+        }
+        for side in (-1, 1)
+        for step in range(300)
+    ]
+    found = link_series(as_frame(spark, points), REACH).select("series_seq", "series_size").distinct()
+    assert [size for _, size in rows(found)] == sizes
