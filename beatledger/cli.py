@@ -1,7 +1,8 @@
 """Incident-report analytics on Spark.
 
 A TOPIC is kafka://host:port/name or a folder, with any options of Spark's source after a question mark. TABLES is a
-JDBC URL or a folder; a database login is read from BEATLEDGER_DB_USER and BEATLEDGER_DB_PASSWORD.
+JDBC URL or a folder; a database login is read from BEATLEDGER_DB_USER and BEATLEDGER_DB_PASSWORD. RECORDS is Parquet
+data in the layout of the incidents table.
 """
 
 import inspect
@@ -9,19 +10,27 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from beatledger.jobs.archive import IncidentArchive
 from beatledger.jobs.backfill import backfill_serving_tables
+from beatledger.jobs.current_incidents import CurrentIncidents
+from beatledger.jobs.incremental_rollup import IncrementalRollup
 from beatledger.jobs.load import load_folder
 from beatledger.operators.alerts import STANDARD_RULE, AlertRule
+from beatledger.operators.codes import enrich
+from beatledger.operators.records import countable
 from beatledger.operators.serving import monitor_report, newest_rows
 from beatledger.plans.catalog import all_queries
 from beatledger.schemas import ALERT_FORMAT, ROLLUP_FORMAT
 from beatledger.session import build_session
 from beatledger.sinks.append_table import AppendTable
 from beatledger.sinks.destinations import open_serving_table
+from beatledger.sinks.keyed_table import read_keyed_table
 from beatledger.sources.code_file import CodeFile
 from beatledger.sources.export_folder import ExportFolder
+from beatledger.sources.tables import read_records
 from beatledger.sources.topics import open_topic
 from beatledger.streaming.analytics import start_analytics
 from beatledger.streaming.ingest import start_folder_watch
@@ -33,73 +42,95 @@ RESULTS = {result.name: result for result in (ROLLUP_FORMAT, ALERT_FORMAT)}
 SHOWN_ROWS = 100
 
 
-def load(options: Namespace) -> None:
+def load(options: Namespace) -> DataFrame:
     """Validate a folder of CSV exports and publish its records to the incident topic."""
     spark = build_session()
-    topic = open_topic(spark, options.topic)
-    audit = load_folder(spark, ExportFolder(options.folder, options.skip_unreadable), topic, options.quarantine)
-    if options.audit:
-        audit.write.parquet(options.audit)
-    audit.orderBy("file_name").show(SHOWN_ROWS, truncate=False)
+    folder = ExportFolder(options.folder, options.skip_unreadable)
+    return load_folder(spark, folder, open_topic(spark, options.topic), options.quarantine).orderBy("file_name")
 
 
-def watch(options: Namespace) -> None:
-    """Append the records of each export that lands in a folder to a Parquet table."""
-    spark = build_session()
-    table = AppendTable(spark, options.table)
-    _await(start_folder_watch(spark, ExportFolder(options.folder), table, _stream_run(options)))
-
-
-def analyse(options: Namespace) -> None:
+def analyse(options: Namespace) -> StreamingQuery:
     """Publish rollups and alerts from the incident topic."""
     spark = build_session()
-    source, rollups, alerts = (open_topic(spark, topic) for topic in (options.source, options.rollups, options.alerts))
-    _await(
-        start_analytics(source, options.code_file, rollups, alerts, options.emit, _stream_run(options), options.rule)
+    source, rollups, alerts = (
+        open_topic(spark, address) for address in (options.incident_topic, options.rollup_topic, options.alert_topic)
     )
+    return start_analytics(source, _code_file(options), rollups, alerts, options.emit, _run(options), options.rule)
 
 
-def stream(options: Namespace) -> None:
-    """Run a single job on the incident topic."""
-    spark = build_session()
-    source = open_topic(spark, options.source)
-    launch = Launch(spark, source, options.output, _stream_run(options), options.code_file, options.rule)
-    _await(JOBS[options.job](launch))
-
-
-def serve(options: Namespace) -> None:
+def serve(options: Namespace) -> StreamingQuery:
     """Upsert a result topic into its serving table."""
     spark = build_session()
     table = open_serving_table(spark, options.tables, RESULTS[options.result])
-    _await(start_table_writer(open_topic(spark, options.topic), table, _stream_run(options)))
+    return start_table_writer(open_topic(spark, options.topic), table, _run(options))
 
 
-def monitor(options: Namespace) -> None:
+def monitor(options: Namespace) -> DataFrame:
     """Show the row count and the five newest rows of each serving table."""
     spark = build_session()
     tables = {result: open_serving_table(spark, options.tables, result).read() for result in RESULTS.values()}
-    monitor_report(tables).orderBy("table_name", "place").show(truncate=False)
-    if options.all_columns:
-        for result, table in tables.items():
-            newest_rows(table, result).show(truncate=False)
+    if options.in_full:
+        result = RESULTS[options.in_full]
+        return newest_rows(tables[result], result)
+    return monitor_report(tables).orderBy("table_name", "place")
 
 
-def backfill(options: Namespace) -> None:
+def backfill(options: Namespace) -> DataFrame:
     """Fill both serving tables straight from a folder of CSV exports."""
     spark = build_session()
-    rollups, alerts = (open_serving_table(spark, options.tables, result) for result in RESULTS.values())
-    folder = ExportFolder(options.folder)
-    audit = backfill_serving_tables(spark, folder, options.code_file, rollups, alerts, options.rule)
-    audit.orderBy("file_name").show(SHOWN_ROWS, truncate=False)
+    tables = [open_serving_table(spark, options.tables, result) for result in (ROLLUP_FORMAT, ALERT_FORMAT)]
+    audit = backfill_serving_tables(spark, ExportFolder(options.folder), _code_file(options), *tables, options.rule)
+    return audit.orderBy("file_name")
+
+
+def watch(options: Namespace) -> StreamingQuery:
+    """Append the records of each export that lands in a folder to a table."""
+    spark = build_session()
+    table = AppendTable(spark, options.destination)
+    return start_folder_watch(spark, ExportFolder(options.folder), table, _run(options))
+
+
+def stream(options: Namespace) -> StreamingQuery:
+    """Run a single job on the incident topic."""
+    spark = build_session()
+    source = open_topic(spark, options.incident_topic)
+    launch = Launch(spark, source, options.destination, _run(options), _code_file(options), options.rule)
+    return JOBS[options.job](launch)
+
+
+def archive(options: Namespace) -> DataFrame:
+    """Store records in the monthly archive, replacing the months that they fall in."""
+    spark = build_session()
+    target = IncidentArchive(spark, options.destination)
+    target.write(read_records(spark, options.records), _code_file(options).load(spark))
+    return target.summary().orderBy("year_month")
+
+
+def merge(options: Namespace) -> DataFrame:
+    """Merge a folder of CSV exports into the table of current incidents."""
+    spark = build_session()
+    table = CurrentIncidents(spark, options.destination)
+    if options.seed:
+        table.seed(read_records(spark, options.seed))
+    table.merge_exports(ExportFolder(options.folder).read(spark))
+    return table.read().groupBy("outcome").count()
+
+
+def refresh(options: Namespace) -> None:
+    """Add the counts of one load of records to a stored rollup, unless that load is already in it."""
+    spark = build_session()
+    incidents = enrich(countable(read_records(spark, options.records)), _code_file(options).load(spark))
+    IncrementalRollup(spark, options.destination).add_load(incidents, options.load)
+
 
+def show(options: Namespace) -> DataFrame:
+    """Read the current rows of a table that a job merges into."""
+    return read_keyed_table(build_session(), options.folder)
 
-def query(options: Namespace) -> None:
-    """Run a ready-made query over a data folder, and show its result or write it as Parquet."""
-    result = all_queries()[options.name](build_session(), options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(SHOWN_ROWS, truncate=60)
+
+def query(options: Namespace) -> DataFrame:
+    """Run a ready-made query over a data folder."""
+    return all_queries()[options.name](build_session(), options.data_dir)
 
 
 def queries(options: Namespace) -> None:
@@ -109,90 +140,75 @@ def queries(options: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
-    streaming = ArgumentParser(add_help=False)
+    reporting, streaming, coding, alerting = (ArgumentParser(add_help=False) for _ in range(4))
+    reporting.add_argument("--output", help=f"write all rows to this new Parquet folder; by default, show {SHOWN_ROWS}")
     streaming.add_argument("--checkpoint", required=True, help="shared folder for this job's positions and state")
-    streaming.add_argument(
-        "--interval", help="keep running at this pace, like '10 seconds'; by default, catch up and stop"
-    )
-
-    alerting = ArgumentParser(add_help=False)
-    alerting.add_argument("--codes", default="offence-codes.csv", help="the offence-code CSV file")
-    alerting.add_argument("--ignore-quotes", action="store_true", help="split the code file at every comma")
+    streaming.add_argument("--interval", help="keep running at a pace like '10 seconds'; by default, catch up and stop")
+    coding.add_argument("--codes", default="offence-codes.csv", help="the offence-code CSV file")
+    coding.add_argument("--ignore-quotes", action="store_true", help="split the code file at every comma")
     alerting.add_argument("--days", type=int, default=STANDARD_RULE.days, help="length of an alert window")
     alerting.add_argument("--threshold", type=float, default=STANDARD_RULE.threshold, help="percent of index crimes")
 
     parser = ArgumentParser(prog="beatledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    choices = {"result": RESULTS, "job": JOBS, "name": all_queries()}
 
-    def add_command(run: Callable[[Namespace], None], *shared: ArgumentParser) -> ArgumentParser:
+    def add_command(run: Callable, positionals: str, *shared: ArgumentParser) -> ArgumentParser:
         added = commands.add_parser(run.__name__, help=run.__doc__, description=run.__doc__, parents=shared)
+        for name in positionals.split():
+            listed = "one of %(choices)s" if name in choices else None
+            added.add_argument(name, choices=choices.get(name), metavar=name.upper(), help=listed)
         added.set_defaults(run=run)
         return added
 
-    command = add_command(load)
-    command.add_argument("folder", metavar="FOLDER")
-    command.add_argument("topic", metavar="TOPIC")
-    command.add_argument("--audit", help="new folder for the counts of every file")
+    command = add_command(load, "folder topic", reporting)
     command.add_argument("--quarantine", help="folder for the skipped lines")
     command.add_argument("--skip-unreadable", action="store_true", help="skip a file that cannot be read")
-
-    command = add_command(watch, streaming)
-    command.add_argument("folder", metavar="FOLDER")
-    command.add_argument("table", metavar="TABLE_FOLDER")
-
-    command = add_command(analyse, alerting, streaming)
-    command.add_argument("source", metavar="INCIDENT_TOPIC")
-    command.add_argument("rollups", metavar="ROLLUP_TOPIC")
-    command.add_argument("alerts", metavar="ALERT_TOPIC")
+    command = add_command(analyse, "incident_topic rollup_topic alert_topic", coding, alerting, streaming)
     command.add_argument("--emit", choices=list(Emit), required=True, help="after every change, or once per window")
-
-    command = add_command(stream, alerting, streaming)
-    command.add_argument("job", choices=JOBS)
-    command.add_argument("source", metavar="INCIDENT_TOPIC")
-    command.add_argument("output", metavar="OUTPUT")
-
-    command = add_command(serve, streaming)
-    command.add_argument("result", choices=RESULTS)
-    command.add_argument("topic", metavar="TOPIC")
-    command.add_argument("tables", metavar="TABLES")
-
-    command = add_command(monitor)
-    command.add_argument("tables", metavar="TABLES")
-    command.add_argument("--all-columns", action="store_true", help="also show the newest rows in full")
-
-    command = add_command(backfill, alerting)
-    command.add_argument("folder", metavar="FOLDER")
-    command.add_argument("tables", metavar="TABLES")
-
-    command = add_command(query)
-    command.add_argument("name", choices=all_queries(), metavar="NAME")
-    command.add_argument("data_dir", metavar="DATA_DIR")
-    command.add_argument("--output", help="new folder for the whole result")
-
-    add_command(queries)
+    add_command(serve, "result topic tables", streaming)
+    command = add_command(monitor, "tables", reporting)
+    command.add_argument("--in-full", choices=RESULTS, help="show all columns of this table's newest rows")
+    add_command(backfill, "folder tables", coding, alerting, reporting)
+    add_command(watch, "folder destination", streaming)
+    add_command(stream, "job incident_topic destination", coding, alerting, streaming)
+    add_command(archive, "records destination", coding, reporting)
+    command = add_command(merge, "folder destination", reporting)
+    command.add_argument("--seed", metavar="RECORDS", help="first store the last of these records for each ID")
+    command = add_command(refresh, "records destination", coding)
+    command.add_argument("--load", type=int, required=True, help="a number for this load, such as its date")
+    add_command(show, "folder", reporting)
+    add_command(query, "name data_dir", reporting)
+    add_command(queries, "")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = build_parser()
     options = parser.parse_args(arguments)
-    if "codes" in options:
-        options.code_file = CodeFile(options.codes, honour_quotes=not options.ignore_quotes)
+    if "threshold" in options:
         try:
             options.rule = AlertRule(options.days, options.threshold)
         except ValueError as error:
             parser.error(str(error))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    options.run(options)
 
+    match options.run(options):
+        case StreamingQuery() as running:
+            try:
+                running.awaitTermination()
+            finally:
+                running.stop()
+        case DataFrame() as report if options.output:
+            report.write.parquet(options.output)
+        case DataFrame() as report:
+            report.show(SHOWN_ROWS, truncate=60)
 
-def _stream_run(options: Namespace) -> StreamRun:
-    return StreamRun(options.checkpoint, options.interval)
 
+def _code_file(options: Namespace) -> CodeFile:
+    return CodeFile(options.codes, honour_quotes=not options.ignore_quotes)
 
-def _await(running: StreamingQuery) -> None:
-    try:
-        running.awaitTermination()
-    finally:
-        running.stop()
+
+def _run(options: Namespace) -> StreamRun:
+    return StreamRun(options.checkpoint, options.interval)

@@ -48,7 +48,8 @@ def find_clusters(incidents: DataFrame, settings: ScanSettings = ScanSettings())
     """List the significant clusters of located, dated incidents. Of candidates that overlap, the strongest is kept."""
     week = window_number("event_time", WEEK_DAYS).alias("week")
     counts = materialize(incidents.groupBy(*map_cell(), week).agg(F.count("*").alias("crimes")))
-    scanner = _TileScanner(dict(counts.groupBy("week").agg(F.sum("crimes")).collect()), settings)
+    weekly_totals = dict(counts.groupBy("week").agg(F.sum("crimes")).collect())
+    scanner = _TileScanner(weekly_totals, settings)
     tiles = _in_tiles(counts, max(settings.radii)).groupBy("tile_y", "tile_x")
     scanned = materialize(tiles.applyInPandas(lambda tile, rows: scanner.scan(tile, rows), _SCAN_SCHEMA))
 

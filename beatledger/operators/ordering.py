@@ -152,6 +152,7 @@ class OrderedGroups:
 def with_total_before(rows: DataFrame, name: str, amount: Column, order: str) -> DataFrame:
     """Add the sum of ``amount`` over all rows that sort before this one, without a single-partition window."""
     ranged = materialize(rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id()))
+    # One row per task.
     totals = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
     offsets = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
     in_range = F.sum(amount).over(rows_before(Window.partitionBy("_range").orderBy(order)))

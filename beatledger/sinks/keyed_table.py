@@ -4,7 +4,8 @@ import json
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterable
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,11 +25,17 @@ VERSIONS_KEPT = 20
 class _Version:
     """One committed state: the folder of each bucket, and the last batch applied by each writer."""
 
+    schema: str
     bucket_count: int
     number: int = 0
     folders: dict[str, str] = field(default_factory=dict)
     applied: dict[str, int] = field(default_factory=dict)
 
+    @classmethod
+    def latest(cls, table: StoragePath) -> Self | None:
+        names = (table / "versions").names()
+        return cls(**json.loads((table / f"versions/{names[-1]}").read_text())) if names else None
+
     @property
     def file_name(self) -> str:
         return f"versions/{self.number:012d}.json"
@@ -74,6 +81,7 @@ class KeyedTable:
             self._commit(version, self._write(combine(self._read_folders([]), changes), bucket), batch)
             return
         with cached(changes):
+            # One row per bucket at most.
             touched = {f"bucket={row.bucket}" for row in changes.select(bucket).distinct().collect()}
             if touched:
                 stored = self._read_folders(folder for name, folder in version.folders.items() if name in touched)
@@ -81,11 +89,10 @@ class KeyedTable:
                 self._commit(version, untouched | self._write(combine(stored, changes), bucket), batch)
 
     def _current(self) -> _Version:
-        versions = self._path / "versions"
-        names = versions.names()
-        if not names:
-            return _Version(bucket_count=parallelism(self._spark))
-        return _Version(**json.loads((versions / names[-1]).read_text()))
+        version = _Version.latest(self._path) or _Version(self._schema, bucket_count=parallelism(self._spark))
+        if version.schema != self._schema:
+            raise ValueError(f"The table at {self._path} has other columns: {version.schema}")
+        return version
 
     def _read_folders(self, folders: Iterable[str]) -> DataFrame:
         return read_parquet_or_empty(self._spark, [f"{self._path}/{folder}" for folder in folders], self._schema)
@@ -101,7 +108,7 @@ class KeyedTable:
 
     def _commit(self, base: _Version, folders: dict[str, str], batch: Batch | None) -> None:
         applied = base.applied | ({batch.writer: batch.number} if batch else {})
-        version = _Version(base.bucket_count, base.number + 1, folders, applied)
+        version = replace(base, number=base.number + 1, folders=folders, applied=applied)
         (self._path / version.file_name).write_text(json.dumps(asdict(version)))
         self._written.add(version.file_name)
         self._recent.append(version)
@@ -116,6 +123,14 @@ class KeyedTable:
         self._written &= in_use
 
 
+def read_keyed_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read the current rows of any ``KeyedTable`` by its path alone."""
+    version = _Version.latest(StoragePath(spark, path))
+    if version is None:
+        raise FileNotFoundError(f"No keyed table at {path}")
+    return read_parquet_or_empty(spark, [f"{path}/{folder}" for folder in version.folders.values()], version.schema)
+
+
 def reduce_by(keys: Iterable[str], *aggregates: Column) -> Combine:
     """Combine stored rows and changes by aggregating them together, per key."""
     return lambda stored, changes: stored.unionByName(changes).groupBy(*keys).agg(*aggregates)

@@ -12,3 +12,8 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table by its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+
+
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet data from anywhere in the layout of the ``incidents`` table."""
+    return spark.read.schema(TABLE_SCHEMAS["incidents"]).parquet(path)

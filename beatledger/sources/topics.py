@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.schemas import MESSAGE_SCHEMA
+from beatledger.session import parallelism
 from beatledger.sinks.append_table import AppendTable, Batch
 from beatledger.storage import ANY_FILE_AGE, StoragePath
 
@@ -77,8 +78,9 @@ class KafkaTopic(Topic):
         self.options = {"kafka.bootstrap.servers": servers, **options}
 
     def read_stream(self) -> DataFrame:
-        reader = self._spark.readStream.format("kafka").options(subscribe=self.name, startingOffsets="earliest")
-        return from_kafka_rows(reader.options(**self.options).load())
+        # Without ``minPartitions`` each Kafka partition, however hot, would be decoded by a single task.
+        defaults = {"subscribe": self.name, "startingOffsets": "earliest", "minPartitions": parallelism(self._spark)}
+        return from_kafka_rows(self._spark.readStream.format("kafka").options(**defaults | self.options).load())
 
     def publish(self, messages: DataFrame, batch: Batch) -> None:
         to_kafka_rows(messages).write.format("kafka").options(topic=self.name, **self.options).save()

@@ -1,8 +1,12 @@
+import re
+from pathlib import Path
+
 import pytest
 
 from beatledger import cli
+from beatledger.plans.catalog import all_queries
 from beatledger.streaming.launch import JOBS
-from tests.samples import EXPORT_TEXT
+from tests.samples import EXPORT_TEXT, record, records_frame
 
 
 @pytest.fixture
@@ -33,6 +37,7 @@ def test_load_analyse_serve_and_monitor(run, tmp_path, exports, code_file):
     report = run("monitor", tables)
     assert "|Aggregates|0|5|" in report and "|Anomalies|0|2|" in report
     assert "|2023-01_HOMICIDE_1|1|2|" in report
+    assert "|12|2023-01-19T00:00:00Z|2023-01-26T00:00:00Z|12|1|1|100.00|" in run("monitor", tables, "--in-full=alert")
 
 
 def test_a_backfill_that_ignores_quotes_loses_an_alert(run, tmp_path, exports, code_file):
@@ -45,6 +50,15 @@ def test_watch_loads_what_has_landed(spark, run, tmp_path, exports):
     assert spark.read.parquet(str(tmp_path / "table" / "*")).count() == 8
 
 
+def test_stored_records_can_be_archived_merged_into_and_rolled_up(spark, run, tmp_path, exports, code_file):
+    records = tmp_path / "records"
+    records_frame(spark, [record(incident_id="0"), record(district=None)]).write.parquet(str(records))
+    assert "|quarantine|1|" in run("archive", records, tmp_path / "archive", "--codes", code_file.path)
+    assert "|inserted|7|" in run("merge", exports, tmp_path / "current", "--seed", records)
+    run("refresh", records, tmp_path / "rollup", "--load=20230301", "--codes", code_file.path)
+    assert "|HOMICIDE|1|1|0|0|1|20230301|20230301|" in run("show", tmp_path / "rollup")
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_every_single_job_starts(run, tmp_path, code_file, job):
     topic, checkpoint = tmp_path / "incidents", tmp_path / "checkpoint"
@@ -59,6 +73,11 @@ def test_queries_are_listed_and_run_by_name(spark, run, tmp_path, data_dirs):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 20
 
 
+def test_the_documentation_lists_every_query():
+    listed = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs" / "queries.md").read_text(), re.MULTILINE)
+    assert listed == list(all_queries())
+
+
 @pytest.mark.parametrize("mistake", ["--days=0", "--threshold=120", "--emit=soon"])
 def test_bad_arguments_stop_the_command(run, mistake):
     with pytest.raises(SystemExit) as stop:

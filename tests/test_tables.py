@@ -8,7 +8,7 @@ from beatledger.schemas import ALERT_FORMAT, ROLLUP_FORMAT
 from beatledger.sinks import keyed_table
 from beatledger.sinks.append_table import AppendTable, Batch
 from beatledger.sinks.jdbc import JdbcServingTable, UpsertStatements
-from beatledger.sinks.keyed_table import KeyedTable, reduce_by
+from beatledger.sinks.keyed_table import KeyedTable, read_keyed_table, reduce_by
 from beatledger.sinks.serving_table import ParquetServingTable
 from tests.samples import alert_text, frame, messages_frame, rows, utc
 
@@ -51,6 +51,13 @@ def test_a_merge_happens_once_and_whole(spark, tmp_path):
     assert rows(reopened.read()) == [("a", 11), ("b", 2), ("c", 3)]
 
 
+def test_the_columns_of_a_table_are_fixed(spark, tmp_path):
+    KeyedTable(spark, str(tmp_path), SCHEMA, "key").merge(amounts(spark, a=1), add_up)
+    with pytest.raises(ValueError, match="other columns"):
+        KeyedTable(spark, str(tmp_path), "key string, amount double", "key").merge(amounts(spark, a=1), add_up)
+    assert rows(read_keyed_table(spark, str(tmp_path))) == [("a", 1)]
+
+
 def test_a_merge_rewrites_only_the_buckets_that_it_touches(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), SCHEMA, "key")
     table.merge(amounts(spark, **{f"key{number}": 1 for number in range(40)}), add_up)
