@@ -7,6 +7,7 @@ repairs broken quotes, its JSON reader ignores text after the object, and its ca
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The only spellings of a flag that the feeds may use.
 TRUE_SPELLINGS = ("true", "True", "TRUE")
 FALSE_SPELLINGS = ("false", "False", "FALSE")
 

@@ -1,5 +1,7 @@
 """The monthly archive: validated, enriched incidents, stored so that later jobs read only the months they need."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from beatledger.operators.codes import enrich
 from beatledger.operators.execution import read_parquet_or_empty
 from beatledger.operators.records import OK, validate
 from beatledger.schemas import RECORD_COLUMNS, TABLE_SCHEMAS
-from beatledger.storage import StoragePath
+from beatledger.storage import StoragePath, draft_name
 
 QUARANTINE_LABEL = "quarantine"
 
@@ -23,26 +25,28 @@ _ADDED_COLUMNS = {
 
 
 class IncidentArchive:
-    """A table partitioned by ``year_month`` under ``<path>/incidents``, and its rejects under ``<path>/quarantine``."""
+    """A plain Parquet table partitioned by ``year_month`` under ``<path>/incidents``.
+
+    Rejected records go to ``<path>/quarantine``. A month that is written again is kept under ``<path>/replaced``, so
+    that a mistaken load can be undone.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._table = f"{path}/incidents"
-        self._quarantine = f"{path}/quarantine"
+        self._root = StoragePath(spark, path)
+        self._table = self._root / "incidents"
+        self._quarantine = self._root / "quarantine"
 
     def write(self, records: DataFrame, codes: DataFrame) -> None:
         """Replace the months that these records fall in, leaving the others, and quarantine each new reject once."""
         reason = F.coalesce(F.nullif("loader_verdict", F.lit(OK)), F.nullif("analytics_verdict", F.lit(OK)))
         judged = validate(records).withColumn("reason", reason)
 
-        accepted = enrich(judged.where(F.col("reason").isNull()), codes)
-        monthly = accepted.withColumn("year_month", year_month("event_time"))
-        # Rebalancing gathers a month into few files, and spreads a month that is too large for one task.
-        writer = monthly.select(*_INCIDENT_COLUMNS, *_ADDED_COLUMNS).hint("rebalance", "year_month").write
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self._table, "overwrite", partitionBy="year_month")
+        accepted = judged.where(F.col("reason").isNull()).withColumn("year_month", year_month("event_time"))
+        self._replace_months(enrich(accepted, codes).select(*_INCIDENT_COLUMNS, *_ADDED_COLUMNS))
 
         rejected = judged.where(F.col("reason").isNotNull()).select(*_INCIDENT_COLUMNS, "reason")
-        rejected.join(self.quarantined(), "seq", "left_anti").write.parquet(self._quarantine, mode="append")
+        rejected.join(self.quarantined(), "seq", "left_anti").write.parquet(str(self._quarantine), mode="append")
 
     def read(self) -> DataFrame:
         return self._read(self._table, ", ".join(f"{name} {sql_type}" for name, sql_type in _ADDED_COLUMNS.items()))
@@ -74,6 +78,20 @@ class IncidentArchive:
         )
         return months.unionByName(rejects, allowMissingColumns=True)
 
-    def _read(self, path: str, added_columns: str) -> DataFrame:
-        paths = [path] if StoragePath(self._spark, path).exists() else []
+    def _replace_months(self, rows: DataFrame) -> None:
+        draft = self._root / draft_name()
+        # Rebalancing gathers a month into few files, and spreads a month that is too large for one task.
+        rows.hint("rebalance", "year_month").write.partitionBy("year_month").parquet(str(draft))
+
+        replaced = self._root / f"replaced/{datetime.now(UTC):%Y%m%dT%H%M%S.%fZ}"
+        self._table.make_folder()
+        for month in draft.names():
+            if (self._table / month).exists():
+                replaced.make_folder()
+                (self._table / month).rename(replaced / month)
+            (draft / month).rename(self._table / month)
+        draft.remove()
+
+    def _read(self, folder: StoragePath, added_columns: str) -> DataFrame:
+        paths = [str(folder)] if folder.names() else []
         return read_parquet_or_empty(self._spark, paths, f"{TABLE_SCHEMAS['incidents']}, {added_columns}")

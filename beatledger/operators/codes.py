@@ -7,6 +7,7 @@ from beatledger.functions.formats import split_cells, unquote
 from beatledger.functions.text import trim, zero_pad
 from beatledger.operators.execution import broadcast_if_small
 
+# The category of an unlisted code, the flag that marks an index crime, and the least digits of a numeric code.
 UNKNOWN_CATEGORY = "UNKNOWN"
 INDEX_FLAG = "I"
 CODE_WIDTH = 4

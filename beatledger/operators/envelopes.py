@@ -10,6 +10,7 @@ from beatledger.operators.execution import with_column_once
 from beatledger.operators.messages import with_body
 from beatledger.schemas import ALERT_FORMAT, ROLLUP_FORMAT, PayloadField, ResultFormat
 
+# The limits of a serving table's key and percentage columns.
 MAX_KEY_LENGTH = 255
 MAX_PERCENTAGE = 999.99
 

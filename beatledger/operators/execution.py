@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from beatledger.session import shared_folder
 
 BROADCAST_LIMIT_BYTES = 512 * 2**20
+MOST_SKETCHES = 4_096
 
 
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
@@ -65,3 +66,8 @@ def read_parquet_or_empty(spark: SparkSession, paths: Sequence[str], schema: str
     if not paths:
         return constant_rows(spark, [], schema)
     return spark.read.schema(schema).options(**options).parquet(*paths)
+
+
+def for_sketching(rows: DataFrame) -> DataFrame:
+    """Bound the number of tasks of a very large scan, because each sends a whole sketch to the one that merges them."""
+    return rows.coalesce(MOST_SKETCHES)

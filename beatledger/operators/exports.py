@@ -14,8 +14,10 @@ from beatledger.operators.ordering import with_total_before
 from beatledger.operators.records import OK, loader_verdict, unless_malformed, with_typed_fields
 from beatledger.schemas import RECORD_COLUMNS, RECORD_FIELDS, RecordField
 
+# An export's name begins with the prefix; a name with the mark is a list of offence codes.
 EXPORT_PREFIX = "part-"
 CODE_LIST_MARK = "iucr"
+
 AUDIT_TOTAL = "TOTAL"
 
 

@@ -6,12 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatledger.operators.execution import for_sketching
 from beatledger.session import parallelism
 
 # The sketch's error is at most 3.5 / counters of all rows, so this keeps it well below the share being looked for.
 _COUNTERS_PER_HEAVY_KEY = 10
 _SLICES_PER_TASK = 8
-_MOST_SLICES = 20_000
+_MOST_SLICES = 4_096
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -41,7 +42,7 @@ def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_b
     execution cannot be relied on for this: it leaves a join alone if one side comes straight from an aggregation.
     """
     slices = slice_count(rows.sparkSession)
-    total, counts = rows.agg(F.count("*"), heavy_keys(keys, 1 / slices)).first()
+    total, counts = for_sketching(rows).agg(F.count("*"), heavy_keys(keys, 1 / slices)).first()
     slice_rows = math.ceil(total / slices)
     hot = {hashed: math.ceil(count / slice_rows) for hashed, count in counts.items() if count > slice_rows}
     if not hot:

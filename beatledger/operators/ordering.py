@@ -13,7 +13,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from beatledger.operators.execution import materialize
+from beatledger.operators.execution import for_sketching, materialize
 from beatledger.operators.heavy_keys import heavy_keys, key_hash, slice_count
 
 _SLICE = "_slice"
@@ -102,7 +102,7 @@ class OrderedGroups:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: str):
         slices = slice_count(rows.sparkSession)
         fractions = [cut / slices for cut in range(1, slices)]
-        hot_keys, cuts = rows.agg(
+        hot_keys, cuts = for_sketching(rows).agg(
             heavy_keys(keys, 1 / slices), F.percentile_approx(F.col(order).cast("double"), fractions, 4 * slices)
         ).first()
         self._keys = list(keys)

@@ -54,7 +54,7 @@ def collapse_updates(updates: DataFrame, result: ResultFormat) -> DataFrame:
 
 
 def apply_updates(stored: DataFrame, updates: DataFrame, result: ResultFormat) -> DataFrame:
-    """Merge collapsed updates into stored rows. On equal orders the new values and the stored insert time stay."""
+    """Merge updates into stored rows. On equal orders the new values and the stored insert time stay."""
     insert = [result.inserted_at, "insert_order"]
     values = [name for name in stored.columns if name not in ("id", *insert)]
     return (

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from beatledger.functions.geo import COORDINATE_LIMITS, in_range
 from beatledger.functions.text import ascii_lower, is_blank, trim
 from beatledger.functions.times import MICROS_PER_SECOND, micros_between, month_label, utc_date, utc_month
-from beatledger.operators.execution import materialize, overall
+from beatledger.operators.execution import for_sketching, materialize, overall
 from beatledger.operators.exports import line_order
 from beatledger.operators.records import identified, with_event_time
 from beatledger.schemas import RECORD_FIELDS, RecordField
@@ -90,7 +90,7 @@ def delay_quantiles(incidents: DataFrame, rank_error: float = 0.0005) -> DataFra
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     estimates = F.percentile_approx("delay", list(quantiles.values()), int(1 / rank_error))
     return (
-        incidents.select("district", delay.alias("delay"))
+        for_sketching(incidents.select("district", delay.alias("delay")))
         .rollup("district")
         .agg(
             F.count("*").alias("record_count"),

@@ -7,7 +7,7 @@ from beatledger.functions.geo import ADDRESS
 from beatledger.functions.measures import summed
 from beatledger.functions.text import is_blank
 from beatledger.functions.times import WEEK_DAYS, plus_days, window_number, year_month
-from beatledger.operators.execution import materialize, overall
+from beatledger.operators.execution import for_sketching, materialize, overall
 from beatledger.operators.heavy_keys import heavy_keys, key_hash
 from beatledger.operators.near_repeats import as_points, unpreceded
 from beatledger.operators.proximity import Reach
@@ -49,7 +49,7 @@ def frequent_addresses(incidents: DataFrame, min_share: float = 0.001) -> DataFr
 
     A sketch proposes a bounded set of candidates, and a second pass counts just those exactly.
     """
-    total, candidates = incidents.agg(F.count("*"), heavy_keys(ADDRESS, min_share)).first()
+    total, candidates = for_sketching(incidents).agg(F.count("*"), heavy_keys(ADDRESS, min_share)).first()
     return (
         incidents.where(key_hash(ADDRESS).isin(list(candidates)))
         .groupBy(*ADDRESS)

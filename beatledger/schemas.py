@@ -12,6 +12,7 @@ class RecordField(NamedTuple):
     sql_type: str
 
 
+# The fields of an incident record, in the order of a standard header.
 RECORD_FIELDS = (
     RecordField("ID", "incident_id", "string"),
     RecordField("Date", "date_text", "string"),
@@ -72,6 +73,7 @@ class ResultFormat:
         return [field.name for field in self.fields]
 
 
+# The two results as their consumers know them: payload fields in order, and the limits of the serving columns.
 ROLLUP_FORMAT = ResultFormat(
     name="rollup",
     title="Aggregates",

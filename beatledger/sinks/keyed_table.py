@@ -19,6 +19,7 @@ from beatledger.storage import StoragePath
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 VERSIONS_KEPT = 20
+MOST_BUCKETS = 4_096
 
 
 @dataclass(frozen=True)
@@ -89,7 +90,7 @@ class KeyedTable:
                 self._commit(version, untouched | self._write(combine(stored, changes), bucket), batch)
 
     def _current(self) -> _Version:
-        version = _Version.latest(self._path) or _Version(self._schema, bucket_count=parallelism(self._spark))
+        version = _Version.latest(self._path) or _Version(self._schema, min(parallelism(self._spark), MOST_BUCKETS))
         if version.schema != self._schema:
             raise ValueError(f"The table at {self._path} has other columns: {version.schema}")
         return version

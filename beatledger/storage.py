@@ -72,6 +72,7 @@ class StoragePath:
             raise OSError(f"Could not rename {self} to {target}")
 
     def remove(self) -> None:
+        """Delete this entry. It is only for what the caller has itself just written, under a name of its own."""
         self._files.delete(self._path, True)
 
     def _at(self, path: JavaObject) -> Self:

@@ -82,6 +82,7 @@ def test_rewriting_a_month_of_the_archive_leaves_the_others(spark, tmp_path, cod
     archive.write(records_frame(spark, [record("2023-02-01"), record("2023-02-28"), record(incident_id="")], 20), codes)
     assert rows(archive.summary(), "year_month", "record_count") == [("2023-01", 7), ("2023-02", 2), ("quarantine", 3)]
     assert rows(archive.quarantined(), "seq", "reason") == [(9, "no_district"), (10, "bad_latitude"), (22, "blank_id")]
+    assert rows(spark.read.parquet(str(max((tmp_path / "replaced").iterdir()))), "seq") == [(8,)]
     february = archive.read().where("year_month = '2023-02'").select(F.input_file_name())
     assert all("year_month=2023-02" in name for (name,) in rows(february))
 
