@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,12 +57,12 @@ def find_clusters(incidents: DataFrame, settings: ScanSettings = ScanSettings())
     by_chance = scanned.where(F.col("deal") != _OBSERVED).groupBy("deal", "week").agg(F.max("score").alias("score"))
     as_high = F.size(F.filter("chance_scores", lambda score: score >= F.col("score")))
     significant = (
-        scanned.where(F.col("deal") == _OBSERVED)
+        materialize(_strongest(scanned.where(F.col("deal") == _OBSERVED)))
         .withColumn("chance_scores", overall(by_chance, F.collect_list("score")))
         .withColumn("p_value", (as_high + 1) / (F.size("chance_scores") + 1))
         .where(F.col("p_value") <= settings.max_p_value)
     )
-    return _strongest(significant).select(
+    return significant.select(
         start_of_window(F.col("week") + 1 - F.col("weeks"), WEEK_DAYS).alias("cluster_start"),
         start_of_window(F.col("week") + 1, WEEK_DAYS).alias("cluster_end"),
         ((F.col("cell_y") + 0.5) / CELLS_PER_DEGREE).alias("centre_latitude"),
@@ -87,7 +88,7 @@ def _in_tiles(counts: DataFrame, margin: int) -> DataFrame:
 
 def _strongest(candidates: DataFrame) -> DataFrame:
     """Keep the candidates that beat all others in every cell and week that they cover."""
-    candidate = F.struct("score", "week", "cell_y", "cell_x", "radius", "weeks", "observed", "expected", "p_value")
+    candidate = F.struct("score", "week", "cell_y", "cell_x", "radius", "weeks", "observed", "expected")
     radius = F.col("radius")
     return (
         candidates.withColumn("y", F.explode(F.sequence(F.col("cell_y") - radius, F.col("cell_y") + radius)))
@@ -115,7 +116,7 @@ class _TileScanner:
         self._deals = math.ceil(settings.random_weeks / max(len(weekly_totals), 1))
 
     def scan(self, tile: tuple[int, int], counts: pd.DataFrame) -> pd.DataFrame:
-        """Give the tile's best score in each random week, and the real candidates that could be significant."""
+        """Give the tile's best score in each random week, and the real local peaks that could be significant."""
         top, left = (int(number) * _TILE_CELLS for number in tile)
         side = _TILE_CELLS + 2 * self._margin
         cube = np.zeros((side, side, len(self._weeks)), np.int64)
@@ -132,7 +133,8 @@ class _TileScanner:
         # What is not significant against this tile's random weeks cannot be against those of the whole map.
         bar = np.quantile(chance, 1 - self._settings.max_p_value, method="lower")
         best = self._best(cube)
-        at = np.nonzero((best["score"] >= bar) & (best["score"] > 0) & in_use)
+        around = sliding_window_view(np.pad(best["score"], ((1, 1), (1, 1), (0, 0))), (3, 3), axis=(0, 1))
+        at = np.nonzero((best["score"] >= around.max(axis=(3, 4)).clip(bar)) & (best["score"] > 0) & in_use)
         place = {"deal": _OBSERVED, "cell_y": top + at[0], "cell_x": left + at[1], "week": self._weeks[at[2]]}
         real = pd.DataFrame(place | {name: values[at] for name, values in best.items()})
         return pd.concat([real, pd.DataFrame(by_chance).reindex(columns=real.columns, fill_value=0)])
