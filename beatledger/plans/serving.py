@@ -1,11 +1,13 @@
 """Getting results out: envelopes, serving tables, and checks on both."""
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.jobs.backfill import backfill_serving_tables, read_backfilled
+from beatledger.jobs.load import load_folder
 from beatledger.jobs.quarantine import quarantine_envelopes
 from beatledger.operators.alerts import find_alerts
 from beatledger.operators.envelopes import alert_messages, rollup_messages, window_order
@@ -15,10 +17,12 @@ from beatledger.plans import inputs
 from beatledger.schemas import ALERT_FORMAT, ROLLUP_FORMAT, ResultFormat
 from beatledger.session import work_folder
 from beatledger.sinks.append_table import Batch
-from beatledger.sinks.serving_table import ParquetServingTable
+from beatledger.sinks.destinations import open_serving_table
+from beatledger.sinks.serving_table import ServingTable
 from beatledger.sources.topics import FolderTopic
+from beatledger.streaming.analytics import start_analytics
 from beatledger.streaming.rollups import start_rollup_table
-from beatledger.streaming.run import StreamRun
+from beatledger.streaming.run import Emit, StreamRun
 from beatledger.streaming.table_writer import start_table_writer
 
 
@@ -52,30 +56,32 @@ def alert_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_to_rollup_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the rollup serving table live straight from the incident topic, and give the table."""
     folder = work_folder(spark, "live-rollup-table")
-    table = ParquetServingTable(spark, f"{folder}/table", ROLLUP_FORMAT)
+    table = open_serving_table(spark, folder, ROLLUP_FORMAT)
     run = StreamRun(f"{folder}/checkpoint")
     start_rollup_table(inputs.topic(spark, data_dir), inputs.code_file(spark, data_dir), table, run).awaitTermination()
     return table.read()
 
 
 def folder_to_serving_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole system over the folder of exports, and give the rows of both serving tables."""
-    folder = work_folder(spark, "serving-tables")
-    rollups = ParquetServingTable(spark, f"{folder}/rollups", ROLLUP_FORMAT)
-    alerts = ParquetServingTable(spark, f"{folder}/alerts", ALERT_FORMAT)
-    exports, codes = inputs.export_folder(spark, data_dir), inputs.code_file(spark, data_dir)
-    backfill_serving_tables(spark, exports, codes, rollups, alerts)
-
-    def labelled(table: ParquetServingTable, index_count: str) -> DataFrame:
-        rows = read_backfilled(table).withColumnRenamed(index_count, "index_crimes")
-        return rows.withColumn("table_name", F.lit(table.result.title))
-
-    counts = ("total_crimes", "index_crimes", "arrest_count", "domestic_count")
-    return (
-        labelled(rollups, "fbi_index_count")
-        .unionByName(labelled(alerts, "fbi_index_crimes"), allowMissingColumns=True)
-        .select("table_name", "id", "window_start", *(F.col(name).cast("bigint") for name in counts))
-    )
+    """Run the whole system over the folder of exports as one batch job, and give the rows of both serving tables."""
+    tables = _new_tables(spark)
+    backfill_serving_tables(spark, inputs.export_folder(spark, data_dir), inputs.code_file(spark, data_dir), *tables)
+    return _stacked({table.result: read_backfilled(table) for table in tables}, "window_start")
+
+
+def folder_to_tables_through_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the loader, the early analytics and the table writers, joined by topics, and give both serving tables."""
+    folder = work_folder(spark, "live-system")
+    incidents, *results = (FolderTopic(spark, f"{folder}/{name}") for name in ("incidents", "rollups", "alerts"))
+    load_folder(spark, inputs.export_folder(spark, data_dir), incidents)
+
+    run = StreamRun(f"{folder}/checkpoints/analytics")
+    start_analytics(incidents, inputs.code_file(spark, data_dir), *results, Emit.EARLY, run).awaitTermination()
+
+    tables = _new_tables(spark)
+    for topic, table in zip(results, tables):
+        start_table_writer(topic, table, StreamRun(f"{folder}/checkpoints/{table.result.name}")).awaitTermination()
+    return _stacked({table.result: table.read() for table in tables})
 
 
 def serving_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +106,23 @@ def stale_result_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _write_table(spark: SparkSession, data_dir: str, result: ResultFormat) -> DataFrame:
     folder = work_folder(spark, f"{result.name}-table")
-    table = ParquetServingTable(spark, f"{folder}/table", result)
+    table = open_serving_table(spark, folder, result)
     source = inputs.topic(spark, data_dir, f"{result.name}_messages")
     start_table_writer(source, table, StreamRun(f"{folder}/checkpoint")).awaitTermination()
     return table.read()
+
+
+def _new_tables(spark: SparkSession) -> list[ServingTable]:
+    folder = work_folder(spark, "serving-tables")
+    return [open_serving_table(spark, folder, result) for result in (ROLLUP_FORMAT, ALERT_FORMAT)]
+
+
+def _stacked(tables: Mapping[ResultFormat, DataFrame], *columns: str) -> DataFrame:
+    """Put the rows of both serving tables under each other, with the given columns and their counts."""
+    common_names = {"fbi_index_count": "index_crimes", "fbi_index_crimes": "index_crimes"}
+    rollups, alerts = (
+        rows.withColumnsRenamed(common_names).withColumn("table_name", F.lit(result.title))
+        for result, rows in tables.items()
+    )
+    counts = (F.col(name).cast("bigint") for name in ("total_crimes", "index_crimes", "arrest_count", "domestic_count"))
+    return rollups.unionByName(alerts, allowMissingColumns=True).select("table_name", "id", *columns, *counts)

@@ -1,29 +1,3 @@
-WITH kept AS (
-    SELECT l.*, coalesce(c.primary_description, 'UNKNOWN') AS category, coalesce(c.is_index, false) AS is_index
-    FROM judged_lines l
-    LEFT JOIN cleaned_codes c ON c.edition = 'revised' AND c.iucr = l.iucr
-    WHERE verdict = 'ok' AND event_time IS NOT NULL AND district IS NOT NULL
-),
-results AS (
-    SELECT
-        'Aggregates' AS table_name,
-        concat_ws('_', strftime(first(event_time ORDER BY file_name, line_no), '%Y-%m'), category, district) AS id,
-        time_bucket(INTERVAL 30 DAY, event_time, TIMESTAMP '1970-01-01') AS window_start,
-        count(*) AS total_crimes,
-        count(*) FILTER (is_index) AS index_crimes,
-        count(*) FILTER (arrest) AS arrest_count,
-        count(*) FILTER (domestic) AS domestic_count
-    FROM kept
-    GROUP BY window_start, category, district
-    UNION ALL BY NAME
-    SELECT
-        'Anomalies' AS table_name,
-        district AS id,
-        time_bucket(INTERVAL 7 DAY, event_time, TIMESTAMP '1970-01-01') AS window_start,
-        count(*) AS total_crimes,
-        count(*) FILTER (is_index) AS index_crimes
-    FROM kept
-    GROUP BY window_start, district
-    HAVING index_crimes / total_crimes * 100 > 60
-)
-SELECT * FROM results QUALIFY window_start = max(window_start) OVER (PARTITION BY table_name, id)
+SELECT * EXCLUDE (last_place, fits)
+FROM export_results
+QUALIFY window_start = max(window_start) OVER (PARTITION BY table_name, id)

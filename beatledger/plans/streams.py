@@ -73,6 +73,13 @@ def alert_transition_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(TRANSITION_SCHEMA)
 
 
+def analytics_app_early(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run early rollups and alerts together, and give what they publish for the backlog, open windows included."""
+    rollup_topic, alert_topic = _new_topic(spark, "rollups"), _new_topic(spark, "alerts")
+    start_analytics(*_feed(spark, data_dir), rollup_topic, alert_topic, Emit.EARLY, _new_run(spark)).awaitTermination()
+    return _both_results(rollup_topic, alert_topic)
+
+
 def analytics_app_restart(spark: SparkSession, data_dir: str, restart_day: date = RESTART_DAY) -> DataFrame:
     """Run final rollups and alerts on the feed up to a day, stop, resume with the rest, and give all results."""
     source, rollup_topic, alert_topic = (_new_topic(spark, name) for name in ("incidents", "rollups", "alerts"))
@@ -82,12 +89,7 @@ def analytics_app_restart(spark: SparkSession, data_dir: str, restart_day: date
     for delivery, arrived in enumerate([before_restart, ~before_restart]):
         source.publish(feed.read().where(arrived), Batch("feed", delivery))
         start_analytics(source, code_file, rollup_topic, alert_topic, Emit.FINAL, run).awaitTermination()
-
-    columns = ["window_start", "district", "primary_description", "total_crimes"]
-    rollups = published_rollups(rollup_topic).select(F.lit(ROLLUP_FORMAT.name), *columns, "fbi_index_count")
-    alerts = published_alerts(alert_topic).withColumn("primary_description", F.lit("ALL"))
-    results = rollups.union(alerts.select(F.lit(ALERT_FORMAT.name), *columns, "fbi_index_crimes"))
-    return results.toDF("result", *columns, "index_crimes")
+    return _both_results(rollup_topic, alert_topic)
 
 
 def calendar_month_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,6 +178,14 @@ def _stream_rollups(spark: SparkSession, data_dir: str, emit: Emit) -> FolderTop
     return topic
 
 
+def _both_results(rollup_topic: FolderTopic, alert_topic: FolderTopic) -> DataFrame:
+    columns = ["window_start", "district", "primary_description", "total_crimes"]
+    rollups = published_rollups(rollup_topic).select(F.lit(ROLLUP_FORMAT.name), *columns, "fbi_index_count")
+    alerts = published_alerts(alert_topic).withColumn("primary_description", F.lit("ALL"))
+    results = rollups.union(alerts.select(F.lit(ALERT_FORMAT.name), *columns, "fbi_index_crimes"))
+    return results.toDF("result", *columns, "index_crimes")
+
+
 def _last_published(updates: DataFrame, key: tuple[str, ...]) -> DataFrame:
     last = F.max_by(F.struct(*updates.drop("seq").columns), "seq").alias("last")
     return updates.groupBy(*key).agg(last).select("last.*")
