@@ -20,13 +20,18 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def heavy_keys(keys: Sequence[str], share: float) -> Column:
-    """Aggregate to a map from ``key_hash`` to estimated count, with every key that has at least this share of the rows.
+    """Aggregate to the ``heavy_values`` of a key of several columns, by its ``key_hash``."""
+    return heavy_values(key_hash(keys), share)
+
+
+def heavy_values(value: Column, share: float) -> Column:
+    """Aggregate to a map from value to estimated count, with every value that has at least this share of the rows.
 
     A frequent-items sketch does the counting, so both its memory and the result are bounded by ``1 / share``. A few
-    keys with slightly fewer rows may be included.
+    values with slightly fewer rows may be included.
     """
     most = math.ceil(1 / share)
-    top = F.call_function("approx_top_k", key_hash(keys), F.lit(2 * most), F.lit(_COUNTERS_PER_HEAVY_KEY * most))
+    top = F.call_function("approx_top_k", value, F.lit(2 * most), F.lit(_COUNTERS_PER_HEAVY_KEY * most))
     return F.map_from_entries(F.filter(top, lambda entry: entry["count"] >= F.floor(F.count("*") * share)))
 
 

@@ -1,11 +1,11 @@
 """Telling the incidents that closely follow another from those that do not, on the grid of ``proximity``."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatledger.functions.geo import ADDRESS
-from beatledger.operators.execution import materialize
-from beatledger.operators.heavy_keys import salted_join
+from beatledger.operators.execution import for_sketching, materialize
+from beatledger.operators.heavy_keys import heavy_values, salted_join, slice_count
 from beatledger.operators.proximity import AXES, Reach
 
 
@@ -25,10 +25,11 @@ def unpreceded(points: DataFrame, reach: Reach) -> DataFrame:
     openers = materialize(_openers(placed, reach).select(*points.columns))
 
     other = F.col("other")
-    others = placed.select(reach.home_block(F.col), F.struct(reach.kind, *AXES).alias("other"))
-    probes = reach.probe(reach.place(openers), low=F.col, high=F.col)
+    own_tier, earlier_tiers = _tiers(placed, reach)
+    others = placed.select(reach.home_block(F.col), own_tier.alias("tier"), F.struct(reach.kind, *AXES).alias("other"))
+    probes = reach.probe(reach.place(openers).withColumn("tier", F.explode(earlier_tiers)), low=F.col, high=F.col)
     preceded = (
-        salted_join(others, probes, ["block"], spread_by=["other"])
+        salted_join(others, probes, ["block", "tier"], spread_by=["other"])
         .where((other["t"] < F.col("t")) & (other[reach.kind] == F.col(reach.kind)))
         .where(reach.covers(lambda axis: F.col(axis) - other[axis]))
     )
@@ -42,3 +43,18 @@ def _openers(placed: DataFrame, reach: Reach) -> DataFrame:
     just_before = Window.partitionBy(*reach.square_key).orderBy("t").rangeBetween(-reach.micros, -1)
     earliest = placed.withColumn("rank", rank).where(F.col("rank") == 1)
     return earliest.withColumn("before", F.count("*").over(just_before)).where(F.col("before") == 0)
+
+
+def _tiers(placed: DataFrame, reach: Reach) -> tuple[Column, Column]:
+    """Give the part of the join key that keeps the points of one crowded instant from being compared with each other.
+
+    Such an instant, typically a placeholder date, is a tier of its own, which only later points look into. All other
+    times share tier 0. The columns are a point's own tier and the array of those that it must search.
+    """
+    time, common = F.col("t"), F.lit(0).cast("bigint")
+    crowded = list(for_sketching(placed).agg(heavy_values(time, 1 / slice_count(placed.sparkSession))).first()[0])
+    if not crowded:
+        return common, F.array(common)
+    instants = F.lit(crowded).cast("array<bigint>")
+    just_before = F.filter(instants, lambda instant: (time - instant).between(1, reach.micros))
+    return F.when(time.isin(crowded), time).otherwise(common), F.array_append(just_before, common)

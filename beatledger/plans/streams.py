@@ -146,7 +146,8 @@ def district_silence_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the districts that sent nothing for over three days, which no rollup or alert would show."""
     table = _new_table(spark, "silences")
     start_silence_notices(inputs.topic(spark, data_dir), table, _new_run(spark)).awaitTermination()
-    return table.read(SILENCE_SCHEMA)
+    notices = table.read(SILENCE_SCHEMA).groupBy("district", "silent_from")
+    return notices.agg(F.min("silent_until").alias("silent_until"))
 
 
 def topic_health_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from beatledger.functions.geo import ADDRESS
-from beatledger.functions.times import MICROS_PER_HOUR
+from beatledger.functions.times import plus_hours
 from beatledger.operators.followups import followup_pairs
 from beatledger.operators.messages import well_formed_records
 from beatledger.operators.records import dated, identified, located
@@ -62,14 +62,11 @@ def start_domestic_followups(
 
     def publish(arrivals: DataFrame, batch: Batch) -> None:
         seen.append(arrivals.withColumn("batch", F.lit(batch.number).cast("bigint")), batch)
-        new = seen.read_batch(batch, _SEEN_SCHEMA)
-        first, last = new.agg(F.unix_micros(F.min("event_time")), F.unix_micros(F.max("event_time"))).first()
-        if first is None:
+        bounds = plus_hours(F.min("event_time"), -within_hours), plus_hours(F.max("event_time"), within_hours)
+        micros = seen.read_batch(batch, _SEEN_SCHEMA).agg(*map(F.unix_micros, bounds)).first()
+        if None in tuple(micros):
             return
-        reach = within_hours * MICROS_PER_HOUR
-        is_near = F.col("event_time").between(
-            *(F.timestamp_micros(F.lit(end)) for end in (first - reach, last + reach))
-        )
+        is_near = F.col("event_time").between(*(F.timestamp_micros(F.lit(bound)) for bound in micros))
         nearby = seen.read(_SEEN_SCHEMA).where(is_near).withColumn("is_new", F.col("batch") == batch.number)
         pairs = followup_pairs(nearby, within_hours).withColumnsRenamed(
             {"first_event_time": "first_time", "next_event_time": "next_time"}

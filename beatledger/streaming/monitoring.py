@@ -57,7 +57,8 @@ def start_silence_notices(
 ) -> StreamingQuery:
     """Append a notice as soon as a district has sent nothing for more than ``hours``, and another when it resumes.
 
-    The first has no ``silent_until``. The state, beside the checkpoint, is each district's spans of steady reporting.
+    The first has no ``silent_until``, and neither is ever withdrawn. The state, kept beside the checkpoint, is each
+    district's spans of steady reporting.
     """
     records = well_formed_records(source.read_stream()).where(F.col("district").isNotNull())
     spans = KeyedTable(records.sparkSession, f"{run.checkpoint}/spans", _SPAN_SCHEMA, "district")

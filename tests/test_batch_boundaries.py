@@ -15,6 +15,7 @@ from tests.comparing import assert_same_table, connect
     ("query", "arrival_order"),
     [
         (streams.alert_stream_early, (0, 1, 2)),
+        (streams.district_silence_stream, (0, 1, 2)),
         (streams.corrected_rollup_stream, (1, 2, 0)),
         (streams.resend_dedup_stream, (1, 2, 0)),
         (streams.domestic_followup_stream, (1, 2, 0)),

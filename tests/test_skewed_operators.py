@@ -131,7 +131,7 @@ def test_components_of_long_chains_hubs_and_loops(spark, edges_per_task):
 
 @pytest.fixture(scope="module")
 def scattered():
-    """Sparse and dense patches, some across the date line and around a pole, and one hot address."""
+    """Sparse and dense patches, some across the date line and around a pole, with a hot address and hot times."""
     chance = random.Random(3)
     patches = [(41.88, -87.63, 0.006, 0.008), (0, 0, 0.002, 0.002), (-20, 180, 0.004, 0.004), (89.997, 0, 0.003, 180)]
     points = []
