@@ -45,7 +45,10 @@ class ScanSettings:
     seed: int = 0
 
 
-def find_clusters(incidents: DataFrame, settings: ScanSettings = ScanSettings()) -> DataFrame:
+STANDARD_SCAN = ScanSettings()
+
+
+def find_clusters(incidents: DataFrame, settings: ScanSettings = STANDARD_SCAN) -> DataFrame:
     """List the significant clusters of located, dated incidents. Of candidates that overlap, the strongest is kept."""
     week = window_number("event_time", WEEK_DAYS).alias("week")
     counts = materialize(incidents.groupBy(*map_cell(), week).agg(F.count("*").alias("crimes")))
@@ -117,6 +120,9 @@ class _TileScanner:
 
     def scan(self, tile: tuple[int, int], counts: pd.DataFrame) -> pd.DataFrame:
         """Give the tile's best score in each random week, and the real local peaks that could be significant."""
+        if counts["crimes"].sum() < 2:
+            # Stray coordinates make many such tiles, and a lone incident is never a cluster.
+            return pd.DataFrame()
         top, left = (int(number) * _TILE_CELLS for number in tile)
         side = _TILE_CELLS + 2 * self._margin
         cube = np.zeros((side, side, len(self._weeks)), np.int64)
