@@ -7,6 +7,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Stored messages compress so well that Spark's least split of 4 MB can hold 100,000 of them and leave most cores idle.
+SMALL_SPLITS = {"spark.sql.files.openCostInBytes": str(512 * 2**10)}
+
 
 def build_session(name: str = "beatledger") -> SparkSession:
     """Open a session for the command line. Master, memory and partitions come from ``spark-submit``."""
@@ -14,6 +17,7 @@ def build_session(name: str = "beatledger") -> SparkSession:
         SparkSession.builder.appName(name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config(map=SMALL_SPLITS)
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Recording the Python call site of every column expression triples the time to build a plan.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")

@@ -7,7 +7,7 @@ from enum import StrEnum
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from beatledger.session import parallelism, session_settings
+from beatledger.session import SMALL_SPLITS, parallelism, session_settings
 from beatledger.sinks.append_table import Batch
 
 BatchHandler = Callable[[DataFrame, Batch], None]
@@ -57,6 +57,7 @@ class StreamRun:
             handle(batch_rows, Batch(spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number))
 
         defaults = {
+            **SMALL_SPLITS,
             "spark.sql.shuffle.partitions": str(parallelism(spark)),
             # Allowing for chained stateful operators would let late rows in for one batch after their window closed.
             "spark.sql.streaming.statefulOperator.allowMultiple": "false",
