@@ -14,36 +14,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.operators.execution import materialize
-from beatledger.session import parallelism
 
-EDGES_PER_TASK = 2_000_000
+EDGES_PER_TASK = 500_000
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give each ``node`` of the edges between bigints ``a`` and ``b`` its ``component``: the lowest node it reaches."""
-    return _label(edges, edges_per_task, parallelism(edges.sparkSession))
-
-
-def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their components. A node without edges stands for itself."""
-    labels = components.select(F.col("node").alias(column), F.col("component").alias("_component"))
-    return rows.join(labels, column, "left").withColumn(column, F.coalesce("_component", column)).drop("_component")
-
-
-def _label(edges: DataFrame, edges_per_task: int, min_tasks: int) -> DataFrame:
     ordered = materialize(edges.select(F.least("a", "b").alias("component"), F.greatest("a", "b").alias("node")))
-    edge_count = ordered.count()
-    if edge_count == 0:
+    tasks = math.ceil(ordered.count() / edges_per_task)
+    if tasks == 0:
         return ordered
-    tasks = max(min_tasks, math.ceil(edge_count / edges_per_task))
-    shares = ordered.repartitionByRange(tasks, "component", "node")
+    shares = ordered.repartitionByRange(tasks, "component", "node") if tasks > 1 else ordered.repartition(1)
     stars = materialize(shares.mapInPandas(_contract, "node bigint, component bigint"))
     if tasks == 1:
         return stars
 
     lowest = stars.groupBy("node").agg(F.min("component").alias("component"))
     bridges = stars.toDF("node", "a").join(lowest.toDF("node", "b"), "node").where(F.col("a") != F.col("b"))
-    return relabel(lowest, "component", _label(bridges.select("a", "b").distinct(), edges_per_task, min_tasks=1))
+    bridged = connected_components(bridges.select("a", "b").distinct(), edges_per_task)
+    return materialize(relabel(lowest, "component", bridged))
+
+
+def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their components. A node without edges stands for itself."""
+    labels = components.select(F.col("node").alias(column), F.col("component").alias("_component"))
+    return rows.join(labels, column, "left").withColumn(column, F.coalesce("_component", column)).drop("_component")
 
 
 def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from beatledger.session import shared_folder
 
-BROADCAST_LIMIT_BYTES = 512 * 2**20
+BROADCAST_LIMIT_BYTES = 64 * 2**20
 MOST_SKETCHES = 4_096
 
 
