@@ -91,12 +91,6 @@ def mix_sources(
     )
 
 
-def repeat_copies(mixed: DataFrame) -> DataFrame:
-    """Turn the result of ``mix_sources`` into the mixed corpus: each row as often as it is taken."""
-    copies = F.array_repeat(F.struct("*").dropFields(*_ADDED), F.col("copies"))
-    return mixed.select(F.inline(copies))
-
-
 def source_targets[Key](
     sizes: Mapping[Key, int], weights: Mapping[Key, float], budget: Fraction, most_copies: int
 ) -> dict[Key, Fraction]:

@@ -1,37 +1,30 @@
 """Ready-made corpus queries. Each takes ``(spark, data_dir)`` and applies one operator to a whole stored table."""
 
-from itertools import cycle
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatledger.llm.mixing import mix_sources
-from beatledger.llm.packing import document_examples, pack_examples
+from beatledger.llm import recipe
+from beatledger.llm.near_dedup import group_near_duplicates
 from beatledger.llm.quality_rules import BASE_RULES, apply_rules
+from beatledger.llm.recipe import read_corpus_table
 from beatledger.llm.search import nearest_embeddings
+from beatledger.llm.sentence_dedup import remove_repeated_passages
 from beatledger.llm.sharding import assign_shards
 from beatledger.llm.token_store import TokenStore
 from beatledger.session import work_folder
-from beatledger.sources.tables import table_path
-
-MOST_SOURCES = 1_000_000
-
-
-def _read(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Judge every document by the threshold table, and tell those that fail even the two base rules."""
     base_failed = F.arrays_overlap("broken_rules", F.lit([rule.name for rule in BASE_RULES]))
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    judged = apply_rules(_read(spark, data_dir))
+    judged = apply_rules(read_corpus_table(spark, data_dir))
     return judged.select("doc_id", *counts, base_failed.alias("base_failed"), "kept")
 
 
 def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the documents into 24 shards of equal bytes. A new shard count moves every cut, so no growth is promised."""
-    return assign_shards(_read(spark, data_dir).select("doc_id", "text"), shards=24).select(
+    return assign_shards(read_corpus_table(spark, data_dir).select("doc_id", "text"), shards=24).select(
         "doc_id",
         "size",
         F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
@@ -44,39 +37,59 @@ def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words the standard mix takes from each document."""
-    documents = _read(spark, data_dir).select("doc_id", "text", "source")
-    names = documents.select("source").distinct().limit(MOST_SOURCES + 1).toArrow()["source"].to_pylist()
-    if len(names) > MOST_SOURCES:
-        raise ValueError(f"A mix can weigh at most {MOST_SOURCES:,} sources.")
-    weights = dict(zip(sorted(names, key=lambda name: (name is None, name)), cycle((1, 2, 3))))
-    taken = F.col("size") * F.col("copies")
-    return mix_sources(documents, weights).select("doc_id", "size", "source_size", "target", taken.alias("taken"))
+    mixed = recipe.standard_mix(read_corpus_table(spark, data_dir).select("doc_id", "text", "source"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's chance of being toxic, by a model that saw none of the held-out third of the labels."""
+    documents = read_corpus_table(spark, data_dir)
+    scored = recipe.toxicity_model(documents, data_dir).apply(documents)
+    return _predictions(scored, "toxicity", recipe.TOXIC_FROM, recipe.held_out_of_toxicity())
 
 
 def top_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten greatest inner products for every hundredth embedding among all the others."""
-    return nearest_embeddings(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+    return nearest_embeddings(read_corpus_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, k=10)
+
+
+def passage_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's text without the passages that came earlier in the corpus, and what was cut."""
+    removed_bytes = F.aggregate("removed", F.lit(0).cast("long"), lambda total, cut: total + cut["end"] - cut["start"])
+    return remove_repeated_passages(read_corpus_table(spark, data_dir).select("doc_id", "text")).withColumns(
+        {"removed_bytes": removed_bytes, "changed": F.size("removed") > 0}
+    )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack the documents into sequences of 1,024 tokens, and give each piece's place and checksum."""
-    return pack_examples(document_examples(_read(spark, data_dir)), fill_gaps_from=16).select(
-        F.col("example_id").alias("doc_id"),
-        "start",
-        "length",
-        _ids_checksum(),
-        F.col("example_tokens").alias("doc_tokens"),
-        "sequence_id",
-        "offset",
-    )
+    pieces = recipe.standard_packing(read_corpus_table(spark, data_dir))
+    return pieces.select("doc_id", "start", "length", _ids_checksum(), "doc_tokens", "sequence_id", "offset")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document's chance of being good, by a model that saw none of the held-out fifth of the labels."""
+    documents = read_corpus_table(spark, data_dir)
+    scored = recipe.quality_model(documents, data_dir).apply(documents)
+    return _predictions(scored, "quality", recipe.GOOD_FROM, recipe.held_out_of_quality())
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its group of near copies: five-word shingles with a Jaccard index of 0.75 or more."""
+    return group_near_duplicates(read_corpus_table(spark, data_dir))
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the documents to a token store, and give each one's place and checksum as read back from the files."""
     store = TokenStore(spark, work_folder(spark, "tokens"))
-    store.write(_read(spark, data_dir))
+    store.write(read_corpus_table(spark, data_dir))
     return store.documents().select("doc_id", "start", "n_tokens", _ids_checksum())
 
 
+def _predictions(scored: DataFrame, chance: str, threshold: float, held_out: Column) -> DataFrame:
+    predicted = (F.col(chance) >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", held_out.alias("held_out"), F.col(chance).alias("score"), predicted)
+
+
 def _ids_checksum() -> Column:
     return F.crc32("ids").alias("ids_crc32")

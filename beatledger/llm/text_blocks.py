@@ -9,6 +9,8 @@ import pyarrow.compute as pc
 
 BLOCK_BYTES = 2**20
 
+# What a row costs besides its text, such as its signature.
+_ROW_BYTES = 256
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([2 ** (8 * count) - 1 for count in range(9)], np.uint64)
 
@@ -49,13 +51,17 @@ class TextBlock:
         return self.runs(~is_space(self.data))
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], most_bytes: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut batches by the size of their ``text``, so that the arrays made from one stay small. No text is cut."""
     for batch in batches:
-        for rows in slices(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + 64, most_bytes):
+        for rows in slices(pc.binary_length(batch["text"]).fill_null(0).to_numpy() + _ROW_BYTES, BLOCK_BYTES):
             yield batch[rows]
 
 
+def small_blocks(texts: pa.Array) -> Iterator[TextBlock]:
+    return (TextBlock(batch["text"]) for batch in small_batches([pa.record_batch({"text": texts})]))
+
+
 def slices(sizes: np.ndarray, most: int) -> Iterator[slice]:
     """Cut items into consecutive slices whose sizes pass ``most`` by less than one item."""
     firsts = np.flatnonzero(np.diff(bounds_of(sizes)[:-1] // most, prepend=-1)).tolist()
