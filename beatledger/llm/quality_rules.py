@@ -28,10 +28,8 @@ class Rule:
     most: float | None = None
 
     def broken(self, counts: Column) -> Column:
-        value, unit = counts[self.count], F.lit(1) if self.per is None else counts[self.per]
-        below = F.lit(False) if self.least is None else value < unit * self.least
-        above = F.lit(False) if self.most is None else value > unit * self.most
-        return below | above
+        value = counts[self.count] if self.per is None else F.try_divide(counts[self.count], counts[self.per])
+        return F.coalesce((value < F.lit(self.least)) | (value > F.lit(self.most)), F.lit(False))
 
 
 BASE_RULES = (
@@ -97,11 +95,11 @@ def _repeated_words(words: Column) -> Column:
     tagged = F.transform(firsts, lambda word, at: F.concat_ws(" ", word, words[at + 1], words[at + 2], at))
 
     def covered(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            window = F.concat(F.substring_index(entry, " ", 3), F.lit(" "))
             return F.get(ordered, at - 1).startswith(window) | F.get(ordered, at + 1).startswith(window)
 
-        twins = F.filter(ordered, lambda entry, at: has_twin(F.concat(F.substring_index(entry, " ", 3), F.lit(" ")), at))
-        places = F.transform(twins, lambda entry: F.substring_index(entry, " ", -1).cast("int"))
+        places = F.transform(F.filter(ordered, has_twin), lambda entry: F.substring_index(entry, " ", -1).cast("int"))
         return F.size(F.array_distinct(F.flatten(F.transform(places, lambda at: F.array(at, at + 1, at + 2)))))
 
     return let(F.sort_array(tagged), covered)

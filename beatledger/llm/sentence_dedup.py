@@ -138,7 +138,8 @@ class _Runs:
         range_bounds = np.searchsorted(starts, block.offsets)
         offsets = block.offsets - np.arange(len(block) + 1) - bounds_of(ends - starts)[range_bounds]
         buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(block.data[kept])]
-        ranges = pa.StructArray.from_arrays([starts, ends], ["start", "end"])
+        origins = np.repeat(block.offsets[:-1], np.diff(range_bounds))
+        ranges = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
         return pa.StructArray.from_arrays(
             [
                 pa.Array.from_buffers(pa.binary(), len(block), buffers),

@@ -69,8 +69,9 @@ class Lexicon:
             scores[at[listed]] = np.maximum(scores[at[listed]], np.rint(self.log_odds[entries[listed]] * _UNIT))
 
         sums, hits = bounds_of(scores), np.flatnonzero(scores > 0)
-        rises = np.column_stack([sums[hits], sums[hits + 1], words.starts[hits], words.ends[hits]]).tolist()
         bounds = np.searchsorted(hits, words.bounds).tolist()
+        places = np.stack([words.starts[hits], words.ends[hits]]) - np.repeat(block.offsets[:-1], np.diff(bounds))
+        rises = np.column_stack([sums[hits], sums[hits + 1], *places]).tolist()
         segments = [
             [(found.start, found.end, (found.high - found.low) / _UNIT) for found in maximal_segments(rises[first:end])]
             for first, end in zip(bounds, bounds[1:])
