@@ -8,21 +8,19 @@ mixture of densities, each of which adds up to about one over the whole map and
 * six for knock-on incidents: after one in the same cell or in an adjacent one, with one of three delays.
 
 The weights of the knock-on densities add up to the branching ratio, the mean number of incidents that one triggers
-directly. Spark derives the densities with range frames over hourly counts, so no incidents are paired. The weights are
-fitted by expectation-maximisation on shards of bounded size, and a category's shards are averaged.
+directly. Spark derives the densities with range frames over hourly counts, so no incidents are paired. Each category
+gets one maximum-likelihood fit over all its incidents.
 """
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatledger.functions.geo import CELL_COLUMNS, is_own_cell, map_cell, neighbourhood, stepped_cell
 from beatledger.functions.measures import summed
 from beatledger.functions.times import SECONDS_PER_HOUR, WEEK_DAYS, period_number
-from beatledger.operators.execution import broadcast_if_small, materialize, overall
-
-ROWS_PER_SHARD = 250_000
+from beatledger.models.mixtures import MixtureFit, fit_mixtures
+from beatledger.operators.execution import broadcast_if_small, constant_rows, materialize, overall
 
 _CELLS_PER_DEGREE = 500
 _HOURS_PER_WEEK = 24 * WEEK_DAYS
@@ -31,11 +29,14 @@ _DELAYS = ((1, 24), (25, 72), (73, _HOURS_PER_WEEK))
 _RINGS = {"here": 1, "adjacent": 8}
 _KNOCK_ON = [(ring, first, last) for ring in _RINGS for first, last in _DELAYS]
 _BACKGROUNDS = 2
-_MAX_STEPS = 500
-_FIT_SCHEMA = "primary_description string, incident_count bigint, knock_on array<double>, log_likelihood_gain double"
+_DENSITIES = _BACKGROUNDS + len(_KNOCK_ON)
+_REPORT_SCHEMA = (
+    "primary_description string, incident_count bigint, background_incidents double, triggered_incidents double, "
+    "branching_ratio double, same_cell_share double, mean_delay_hours double, log_likelihood_gain double"
+)
 
 
-def fit_contagion(incidents: DataFrame, rows_per_shard: int = ROWS_PER_SHARD) -> DataFrame:
+def fit_contagion(incidents: DataFrame) -> DataFrame:
     """Fit the model to located, dated, enriched incidents, one per ID, and give one row per category.
 
     ``log_likelihood_gain`` compares the fit with one of the background alone; a few units may be chance.
@@ -44,31 +45,23 @@ def fit_contagion(incidents: DataFrame, rows_per_shard: int = ROWS_PER_SHARD) ->
     counts = materialize(
         incidents.groupBy("primary_description", *map_cell(_CELLS_PER_DEGREE), hour).agg(F.count("*").alias("crimes"))
     )
-    categories = counts.groupBy("primary_description").agg(
-        F.sum("crimes").alias("category_crimes"), F.ceil(F.count("*") / rows_per_shard).alias("shards")
-    )
-    shard = F.pmod(F.xxhash64(*CELL_COLUMNS, "hour"), F.col("shards")).alias("shard")
-    fits = (
-        _exposures(counts)
-        .join(broadcast_if_small(categories), "primary_description")
-        .select("primary_description", shard, F.col("here").alias("crimes"), *_densities())
-        .groupBy("primary_description", "shard")
-        .applyInPandas(_fit_shard, _FIT_SCHEMA)
-    )
+    categories = materialize(counts.groupBy("primary_description").agg(F.sum("crimes").alias("category_crimes")))
+    exposures = _exposures(counts).join(broadcast_if_small(categories), "primary_description")
+    # The code list bounds the number of categories.
+    totals = dict(categories.collect())
+    observed = materialize(exposures.select("primary_description", "here", *_densities()))
+    fits = fit_mixtures(observed, list(totals), [_DENSITIES, _BACKGROUNDS])
+    report = ((name, *_describe(totals[name], fits[name, _DENSITIES], fits[name, _BACKGROUNDS])) for name in totals)
+    return constant_rows(incidents.sparkSession, report, _REPORT_SCHEMA)
 
-    triggered = [F.sum(F.col("knock_on")[position]) for position in range(len(_KNOCK_ON))]
-    in_same_cell = sum(count for count, (ring, _, _) in zip(triggered, _KNOCK_ON) if ring == "here")
-    hours_waited = sum(count * (first + last) / 2 for count, (_, first, last) in zip(triggered, _KNOCK_ON))
-    total, knock_on = F.sum("incident_count"), sum(triggered)
-    return fits.groupBy("primary_description").agg(
-        *summed("incident_count"),
-        (total - knock_on).alias("background_incidents"),
-        knock_on.alias("triggered_incidents"),
-        (knock_on / total).alias("branching_ratio"),
-        F.try_divide(in_same_cell, knock_on).alias("same_cell_share"),
-        F.try_divide(hours_waited, knock_on).alias("mean_delay_hours"),
-        *summed("log_likelihood_gain"),
-    )
+
+def _describe(total: int, whole: MixtureFit, background: MixtureFit) -> tuple:
+    knock_on = whole.weights[_BACKGROUNDS:]
+    ratio = knock_on.sum()
+    traits = np.array([(ring == "here", (first + last) / 2) for ring, first, last in _KNOCK_ON])
+    same_cell_share, mean_delay = knock_on @ traits / ratio if ratio else (None, None)
+    gain = max(whole.log_likelihood - background.log_likelihood, 0.0)
+    return total, total * (1 - ratio), total * ratio, ratio, same_cell_share, mean_delay, gain
 
 
 def _spread(counts: DataFrame, *keys: str) -> DataFrame:
@@ -115,22 +108,3 @@ def _densities() -> list[Column]:
         for position, (ring, first, last) in enumerate(_KNOCK_ON)
     ]
     return [density.alias(f"density_{number}") for number, density in enumerate(backgrounds + knock_on)]
-
-
-def _fit_shard(rows: pd.DataFrame) -> pd.DataFrame:
-    densities, crimes = rows.filter(like="density_").to_numpy(), rows["crimes"].to_numpy()
-    weights, likelihood = mixture_weights(densities, crimes)
-    _, background_likelihood = mixture_weights(densities[:, :_BACKGROUNDS], crimes)
-    knock_on = weights[_BACKGROUNDS:] * crimes.sum()
-    gain = max(likelihood - background_likelihood, 0.0)
-    return pd.DataFrame([(rows["primary_description"].iloc[0], crimes.sum(), knock_on, gain)])
-
-
-def mixture_weights(densities: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, float]:
-    """Fit the weights of a mixture of known densities, given as one column each, and return its log-likelihood too."""
-    weights = np.full(densities.shape[1], 1 / densities.shape[1])
-    for _ in range(_MAX_STEPS):
-        earlier, weights = weights, weights * ((counts / (densities @ weights)) @ densities) / counts.sum()
-        if np.abs(weights - earlier).max() < 1e-6:
-            break
-    return weights, counts @ np.log(densities @ weights)

@@ -6,8 +6,8 @@ from frames that end one week before the predicted one, so no prediction sees it
 
 from datetime import date
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,14 +18,16 @@ from beatledger.operators.alerts import STANDARD_RULE, AlertRule
 from beatledger.operators.execution import materialize, overall
 
 _IN_TIME = ("district", "week")
-_MIN_TRAINING_ROWS = 100
+# How far a forecast's weight is expected to lie from its starting value before any week has been seen.
+_WEIGHT_SPREAD = 0.5
 
 
 def forecast_volumes(incidents: DataFrame, test_from: date) -> DataFrame:
     """Forecast the number of countable incidents, for each district that had any before ``test_from``.
 
     A district's own recent count is noisy, whereas its share of the city is steady and the city's total shows the
-    season. A linear regression weighs forecasts of both kinds. With too little history the first of them stands alone.
+    season. A ridge regression weighs forecasts of both kinds. It starts from the first of them alone, and moves away
+    from that as far as the history supports.
     """
 
     def own(weeks: int) -> Column:
@@ -37,7 +39,7 @@ def forecast_volumes(incidents: DataFrame, test_from: date) -> DataFrame:
     def share_of_city(share: str, level: str) -> Column:
         return F.zeroifnull(F.try_divide(F.col(share), city(share))) * city(level)
 
-    candidates = F.array(
+    forecasts = (
         share_of_city("year", "fortnight"),
         share_of_city("quarter", "fortnight"),
         share_of_city("year", "quarter"),
@@ -47,19 +49,13 @@ def forecast_volumes(incidents: DataFrame, test_from: date) -> DataFrame:
         _gapless_weeks(incidents, WEEK_DAYS, test_from, total_crimes())
         .withColumns({"fortnight": own(2), "quarter": own(13), "year": own(52), "is_known": _past(F.max("is_past"))})
         .where(F.col("year").isNotNull())
-        .withColumn("candidates", candidates)
-    ).withColumn("features", array_to_vector(F.col("candidates")))
-
-    training = weeks.where("is_past")
+        .withColumn("candidates", F.array(*forecasts))
+    )
+    weights = _blend(weeks.where("is_past"), len(forecasts))
+    blended = sum(weight * F.col("candidates")[place] for place, weight in enumerate(weights))
+    forecast = F.greatest(blended, F.lit(0.0)).alias("forecast")
     tested = weeks.where(~F.col("is_past") & F.col("is_known"))
-    size, variance = training.agg(F.count("*"), F.var_pop("total_crimes")).first()
-    if size >= _MIN_TRAINING_ROWS and variance > 0:
-        blend = LinearRegression(labelCol="total_crimes", fitIntercept=False, regParam=0.01, solver="normal")
-        predicted = blend.fit(training).transform(tested)
-    else:
-        predicted = tested.withColumn("prediction", F.col("candidates")[0])
-    forecast = F.greatest("prediction", F.lit(0.0)).alias("forecast")
-    return predicted.select("district", "window_start", "total_crimes", forecast)
+    return tested.select("district", "window_start", "total_crimes", forecast)
 
 
 def predict_alerts(incidents: DataFrame, test_from: date, rule: AlertRule = STANDARD_RULE) -> DataFrame:
@@ -92,6 +88,18 @@ def predict_alerts(incidents: DataFrame, test_from: date, rule: AlertRule = STAN
     return score(weeks.where(~F.col("is_past"))).select("district", "window_start", "alerted", "probability")
 
 
+def _blend(training: DataFrame, count: int) -> list[float]:
+    """Weigh the ``candidates`` by a ridge regression on what the first of them leaves unexplained."""
+    candidates = [F.col("candidates")[place] for place in range(count)]
+    residual = F.col("total_crimes") - candidates[0]
+    products = (F.zeroifnull(F.sum(one * other)) for one in candidates for other in (*candidates, residual))
+    noise, *sums = training.agg(F.zeroifnull(F.avg(residual * residual)), *products).first()
+    system = np.reshape(sums, (count, count + 1))
+    # Counts are whole numbers, so even a perfect fit leaves the variance of rounding.
+    penalty = (noise + 1 / 12) / _WEIGHT_SPREAD**2
+    return (np.eye(count)[0] + np.linalg.solve(system[:, :-1] + penalty * np.eye(count), system[:, -1])).tolist()
+
+
 def _gapless_weeks(incidents: DataFrame, days: int, test_from: date, *counts: Column) -> DataFrame:
     """Count per district in every window from its first to the last complete one, and mark the ``is_past`` ones."""
     counted = materialize(incidents.groupBy("district", window_number("event_time", days).alias("week")).agg(*counts))

@@ -3,6 +3,7 @@
 from datetime import date, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from beatledger.models.arrests import score_arrests
 from beatledger.models.centres import median_centres
 from beatledger.models.contagion import fit_contagion
 from beatledger.models.districts import predict_districts
+from beatledger.models.mixtures import fit_mixtures
 from beatledger.models.outbreaks import find_clusters
 from beatledger.models.weekly import forecast_volumes, predict_alerts
 from beatledger.models.zones import service_zones
@@ -75,6 +77,15 @@ def test_the_forecast_beats_repeating_last_week(spark, data_root, scale):
     assert error <= 0.8 * naive_error
 
 
+def test_the_forecast_learns_from_a_short_history_too(spark):
+    # Week n has n incidents. The mean of the last two weeks alone would forecast 28.5 for week 30.
+    weeks = [utc("2023-01-05") + timedelta(weeks=number) for number in range(1, 32) for _ in range(number)]
+    week_30 = utc("2023-01-05") + timedelta(weeks=30)
+    forecasts = forecast_volumes(countable(records_frame(spark, map(record, weeks))), week_30.date())
+    [(count, forecast)] = rows(forecasts, "total_crimes", "forecast")
+    assert count == 30 and abs(forecast - 30) < 1
+
+
 def test_alert_risk_beats_the_base_rate(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     earlier = index_shares(inputs.enriched_incidents(spark, data_dir)).where(F.col("window_start") < utc("2024-01-04"))
@@ -209,8 +220,23 @@ def test_a_planted_outbreak_is_found_but_a_busy_place_or_week_is_not(spark):
     assert len(others) <= 2
 
 
-@pytest.mark.parametrize("rows_per_shard", [1_000, 100_000])
-def test_contagion_recovers_a_planted_share_of_knock_on_incidents(spark, rows_per_shard):
+def test_a_mixture_is_one_fit_per_group_however_its_rows_are_divided(spark):
+    chance = np.random.default_rng(3)
+    counts, densities = chance.integers(1, 4, 3_000), chance.exponential(1, (3_000, 4)) ** 2 * (1, 0.8, 0.05, 0)
+    weights = np.full(4, 1 / 4)
+    for _ in range(2_000):
+        weights *= (counts / (densities @ weights)) @ densities / counts.sum()
+
+    observed = spark.createDataFrame(pd.DataFrame({"name": "a", "count": counts, **dict(zip("wxyz", densities.T))}))
+    for partitions in (1, 7):
+        fit = fit_mixtures(observed.repartition(partitions), ["a"], [4])["a", 4]
+        assert fit.weights == pytest.approx(weights, abs=1e-6)
+        assert fit.log_likelihood == pytest.approx(counts @ np.log(densities @ weights), abs=1e-3)
+    with pytest.raises(ArithmeticError, match="converge"):
+        fit_mixtures(observed, ["a"], [4], most_passes=1)
+
+
+def test_contagion_recovers_a_planted_share_of_knock_on_incidents(spark):
     chance = np.random.default_rng(2)
     addresses = chance.uniform(41, 41.2, (500, 2))
 
@@ -220,7 +246,7 @@ def test_contagion_recovers_a_planted_share_of_knock_on_incidents(spark, rows_pe
         points = np.concatenate([points, points[:knock_on] + chance.normal(0, 0.0004, (knock_on, 2))])
         return scattered_records(spark, hours, points).withColumn("primary_description", F.lit(name))
 
-    fitted = fit_contagion(category("catching", 900).union(category("steady", 0)), rows_per_shard)
+    fitted = fit_contagion(category("catching", 900).union(category("steady", 0)))
     catching, steady = fitted.orderBy("primary_description").collect()
     assert (catching.incident_count, steady.incident_count) == (3_000, 2_100)
     assert catching.branching_ratio == pytest.approx(0.3, abs=0.04)
