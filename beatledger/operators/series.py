@@ -1,10 +1,12 @@
 """Series: the incidents that reach each other through a chain of links of any length.
 
 All incidents in a cell of the ``proximity`` grid are linked, so each cell is one node of a graph. Two cells are linked
-at once if one chosen incident of each is within reach. Their addresses are compared in full only if the cells might
-touch and are not connected otherwise, which is rare just where cells are crowded.
+at once if one chosen incident of each is within reach. Cells that might touch and are not connected otherwise are
+split into ever smaller boxes, until the boxes' least and greatest distances settle the question.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from beatledger.operators.execution import broadcast_if_small, materialize
 from beatledger.operators.heavy_keys import salted_join
 from beatledger.operators.proximity import AXES, SPACE, PerAxis, Reach
 
+_LEAF_ADDRESSES = 32
+_PARTS_PER_AXIS = 4
+
 
 def link_series(incidents: DataFrame, reach: Reach) -> DataFrame:
     """Keep the located, dated incidents that reach another, and describe the series of each.
@@ -55,7 +60,7 @@ def _summarise_cells(placed: DataFrame, reach: Reach) -> DataFrame:
 def _connect_cells(cells: DataFrame, placed: DataFrame, reach: Reach) -> DataFrame:
     """Give the ``component`` of each cell's ``node`` that is linked with another."""
     pairs = materialize(_touching_cells(cells, reach))
-    surely = materialize(connected_components(pairs.where("is_sure")))
+    surely = connected_components(pairs.where("is_sure"))
 
     unsure = pairs.where(~F.col("is_sure")).withColumns({"smaller": F.col("a"), "larger": F.col("b")})
     apart = materialize(relabel(relabel(unsure, "a", surely), "b", surely).where(F.col("a") != F.col("b")))
@@ -90,20 +95,63 @@ def _touching_cells(cells: DataFrame, reach: Reach) -> DataFrame:
 def _linked_pairs(pairs: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
     """Keep the pairs of a ``smaller`` and a ``larger`` cell that have two incidents within reach.
 
-    The times at one address of a cell span less than the reach, so its first and last time stand for all of them.
+    Only pairs of boxes that the edge of the reach passes through are split further. The times in one cell span less
+    than the reach, so a box's first and last time stand for all of them and only space is ever split.
     """
-    addresses = materialize(
-        members.groupBy("node", *SPACE)
-        .agg(F.min("t").alias("first"), F.max("t").alias("last"))
-        .select("node", F.struct(*SPACE, "first", "last").alias("address"))
-    )
-    here, there = F.col("here"), F.col("there")
+    here, there, ends = F.col("here"), F.col("there"), ["smaller", "larger"]
 
-    def gap(axis: str) -> Column:
-        if axis == "t":
-            return F.greatest(here["first"] - there["last"], there["first"] - here["last"])
-        return here[axis] - there[axis]
+    def least_gap(axis: str) -> Column:
+        return F.greatest(here.low[axis] - there.high[axis], there.low[axis] - here.high[axis], F.lit(0))
 
-    for cell, address in (("smaller", "here"), ("larger", "there")):
-        pairs = salted_join(addresses.toDF(cell, address), pairs, [cell], spread_by=[address])
-    return pairs.where(reach.covers(gap)).select("a", "b").distinct()
+    def deciding_gap(axis: str) -> Column:
+        widest = F.greatest(here.high[axis] - there.low[axis], there.high[axis] - here.low[axis])
+        return least_gap(axis) if axis == "t" else widest
+
+    addresses = materialize(
+        members.groupBy(_box(F.col("node")).alias("box"), *SPACE).agg(F.min("t").alias("first"), F.max("t").alias("last"))
+    )
+    pairs, links = pairs.select("a", "b", *(_box(F.col(end)).alias(end) for end in ends)), []
+    while True:
+        addresses = materialize(_split_boxes(addresses))
+        parts = materialize(
+            addresses.groupBy("parent", "box").agg(*_corners()).select("parent", F.struct("box", "low", "high"))
+        )
+        for end, side in zip(ends, ("here", "there")):
+            pairs = salted_join(parts.toDF(end, side), pairs, [end], spread_by=[side])
+        pairs = materialize(
+            pairs.where(reach.covers(least_gap))
+            .select("a", "b", here.box, there.box, reach.covers(deciding_gap))
+            .toDF("a", "b", *ends, "is_sure")
+        )
+        links.append(pairs.where("is_sure").select("a", "b").distinct())
+        pairs = materialize(pairs.where(~F.col("is_sure")).join(links[-1], ["a", "b"], "left_anti"))
+        if pairs.isEmpty():
+            return reduce(DataFrame.union, links)
+        addresses = addresses.join(pairs.select(F.explode(F.array(*ends)).alias("box")), "box", "left_semi")
+
+
+def _box(node: Column, *place: Column) -> Column:
+    """Name a box within a cell. Should two names collide, their union is still a box of that cell."""
+    return F.struct(node.alias("node"), F.xxhash64(node, *place).alias("path"))
+
+
+def _corners() -> list[Column]:
+    return [
+        F.struct(*(extreme(axis).alias(axis) for axis in SPACE), extreme(time).alias("t")).alias(corner)
+        for corner, extreme, time in (("low", F.min, "first"), ("high", F.max, "last"))
+    ]
+
+
+def _split_boxes(addresses: DataFrame) -> DataFrame:
+    """Make each address's ``box`` its ``parent``, and put it in a part of that. A small box falls into addresses."""
+    boxes = materialize(addresses.groupBy("box").agg(F.count("*").alias("size"), *_corners()))
+    low, high, box = F.col("low"), F.col("high"), F.col("box")
+    side = F.greatest(*(high[axis] - low[axis] for axis in SPACE))
+    place = (
+        F.when(F.col("size") <= _LEAF_ADDRESSES, F.col(axis)).otherwise(
+            F.floor((F.col(axis) - low[axis]) / side * _PARTS_PER_AXIS)
+        )
+        for axis in SPACE
+    )
+    part = _box(box.node, box.path, *place).alias("box")
+    return addresses.join(boxes, "box").select(box.alias("parent"), part, *SPACE, "first", "last")

@@ -9,6 +9,7 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
+from beatledger.operators import series
 from beatledger.operators.components import connected_components
 from beatledger.operators.heavy_keys import salted_join
 from beatledger.operators.near_repeats import as_points, unpreceded
@@ -188,3 +189,24 @@ def test_two_crowds_are_one_series_only_if_their_nearest_incidents_link(spark, g
     ]
     found = link_series(as_frame(spark, points), REACH).select("series_seq", "series_size").distinct()
     assert [size for _, size in rows(found)] == sizes
+
+
+@pytest.mark.parametrize(("nearest_metres", "sizes"), [(202, [20_000, 20_000]), (199.9, [40_000])])
+def test_two_long_rows_of_addresses_are_settled_without_comparing_them_all(spark, monkeypatch, nearest_metres, sizes):
+    def point(side, step):
+        along, across = step / 200, side * (nearest_metres if step == 7_777 else 202)
+        north, east = (math.degrees((along + sign * across) / math.sqrt(2) / 6_371_000) for sign in (1, -1))
+        time = utc("2023-03-01") + timedelta(seconds=step)
+        return {"seq": 2 * step + side, "kind": "a", "latitude": north, "longitude": east, "event_time": time}
+
+    def counting_join(*arguments, **options):
+        joined = salted_join(*arguments, **options)
+        joined_rows.append(joined.count())
+        return joined
+
+    joined_rows = []
+    monkeypatch.setattr(series, "salted_join", counting_join)
+    points = as_frame(spark, [point(side, step) for side in (0, 1) for step in range(20_000)])
+    found = link_series(points, REACH).select("series_seq", "series_size").distinct()
+    assert [size for _, size in rows(found)] == sizes
+    assert sum(joined_rows) < 10 * 40_000
