@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from beatledger.jobs.archive import IncidentArchive
 from beatledger.jobs.backfill import backfill_serving_tables
 from beatledger.jobs.current_incidents import CurrentIncidents
+from beatledger.jobs.dead_letters import replay_dead_letters
 from beatledger.jobs.incremental_rollup import IncrementalRollup
 from beatledger.jobs.load import load_folder
 from beatledger.operators.alerts import STANDARD_RULE, AlertRule
@@ -23,20 +24,22 @@ from beatledger.operators.codes import enrich
 from beatledger.operators.records import countable
 from beatledger.operators.serving import monitor_report, newest_rows
 from beatledger.plans.catalog import all_queries
-from beatledger.schemas import ALERT_FORMAT, ROLLUP_FORMAT
+from beatledger.schemas import ALERT_FORMAT, ROLLUP_FORMAT, ResultFormat
 from beatledger.session import build_session
 from beatledger.sinks.append_table import AppendTable
 from beatledger.sinks.destinations import open_serving_table
 from beatledger.sinks.keyed_table import read_keyed_table
+from beatledger.sinks.serving_table import ServingTable
 from beatledger.sources.code_file import CodeFile
 from beatledger.sources.export_folder import ExportFolder
 from beatledger.sources.tables import read_records
 from beatledger.sources.topics import open_topic
 from beatledger.streaming.analytics import start_analytics
+from beatledger.streaming.handover import start_handover
 from beatledger.streaming.ingest import start_folder_watch
 from beatledger.streaming.launch import JOBS, Launch
-from beatledger.streaming.run import Emit, StreamRun
-from beatledger.streaming.table_writer import start_table_writer
+from beatledger.streaming.run import Emit, Service, StreamRun
+from beatledger.streaming.table_writer import TableWriterService, start_table_writer
 
 RESULTS = {result.name: result for result in (ROLLUP_FORMAT, ALERT_FORMAT)}
 SHOWN_ROWS = 100
@@ -55,20 +58,30 @@ def analyse(options: Namespace) -> StreamingQuery:
     source, rollups, alerts = (
         open_topic(spark, address) for address in (options.incident_topic, options.rollup_topic, options.alert_topic)
     )
-    return start_analytics(source, _code_file(options), rollups, alerts, options.emit, _run(options), options.rule)
+    return start_analytics(
+        source, _code_file(options), rollups, alerts, options.emit, _run(options), options.rule, options.fallback_times
+    )
 
 
 def serve(options: Namespace) -> StreamingQuery:
     """Upsert a result topic into its serving table."""
+    table = _serving_table(options, RESULTS[options.result])
+    return start_table_writer(open_topic(build_session(), options.topic), table, _run(options))
+
+
+def write(options: Namespace) -> Service:
+    """Upsert both result topics as one service, with a quarantine and a daily ledger in the folder BOOKS."""
     spark = build_session()
-    table = open_serving_table(spark, options.tables, RESULTS[options.result])
-    return start_table_writer(open_topic(spark, options.topic), table, _run(options))
+    routes = {
+        options.rollup_table: (open_topic(spark, options.rollup_topic), ROLLUP_FORMAT),
+        options.alert_table: (open_topic(spark, options.alert_topic), ALERT_FORMAT),
+    }
+    return TableWriterService(spark, options.tables, routes, options.books).start(_run(options))
 
 
 def monitor(options: Namespace) -> DataFrame:
     """Show the row count and the five newest rows of each serving table."""
-    spark = build_session()
-    tables = {result: open_serving_table(spark, options.tables, result).read() for result in RESULTS.values()}
+    tables = {result: _serving_table(options, result).read() for result in RESULTS.values()}
     if options.in_full:
         result = RESULTS[options.in_full]
         return newest_rows(tables[result], result)
@@ -77,9 +90,10 @@ def monitor(options: Namespace) -> DataFrame:
 
 def backfill(options: Namespace) -> DataFrame:
     """Fill both serving tables straight from a folder of CSV exports."""
-    spark = build_session()
-    tables = [open_serving_table(spark, options.tables, result) for result in (ROLLUP_FORMAT, ALERT_FORMAT)]
-    audit = backfill_serving_tables(spark, ExportFolder(options.folder), _code_file(options), *tables, options.rule)
+    tables = [_serving_table(options, result) for result in (ROLLUP_FORMAT, ALERT_FORMAT)]
+    audit = backfill_serving_tables(
+        build_session(), ExportFolder(options.folder), _code_file(options), *tables, options.rule, options.quarantine
+    )
     return audit.orderBy("file_name")
 
 
@@ -98,6 +112,20 @@ def stream(options: Namespace) -> StreamingQuery:
     return JOBS[options.job](launch)
 
 
+def handover(options: Namespace) -> StreamingQuery:
+    """Start a table of 30-day counts from stored records, then add the topic's other incidents."""
+    spark = build_session()
+    records, source = read_records(spark, options.records), open_topic(spark, options.incident_topic)
+    return start_handover(records, source, _code_file(options), options.destination, _run(options))
+
+
+def resend(options: Namespace) -> DataFrame:
+    """Mend the dead letters that have a foreign date or field name, and send each to the incident topic once."""
+    spark = build_session()
+    outcomes = replay_dead_letters(spark, options.letters, options.journal, open_topic(spark, options.incident_topic))
+    return outcomes.groupBy("outcome").count()
+
+
 def archive(options: Namespace) -> DataFrame:
     """Store records in the monthly archive, replacing the months that they fall in."""
     spark = build_session()
@@ -109,7 +137,7 @@ def archive(options: Namespace) -> DataFrame:
 def merge(options: Namespace) -> DataFrame:
     """Merge a folder of CSV exports into the table of current incidents."""
     spark = build_session()
-    table = CurrentIncidents(spark, options.destination)
+    table = CurrentIncidents(spark, options.destination, options.buckets)
     if options.seed:
         table.seed(read_records(spark, options.seed))
     table.merge_exports(ExportFolder(options.folder).read(spark))
@@ -125,7 +153,9 @@ def refresh(options: Namespace) -> None:
 
 def show(options: Namespace) -> DataFrame:
     """Read the current rows of a table that a job merges into."""
-    return read_keyed_table(build_session(), options.folder)
+    spark = build_session()
+    incidents = CurrentIncidents(spark, options.folder)
+    return incidents.read() if incidents.exists() else read_keyed_table(spark, options.folder)
 
 
 def query(options: Namespace) -> DataFrame:
@@ -140,7 +170,7 @@ def queries(options: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
-    reporting, streaming, coding, alerting = (ArgumentParser(add_help=False) for _ in range(4))
+    reporting, streaming, coding, alerting, naming = (ArgumentParser(add_help=False) for _ in range(5))
     reporting.add_argument("--output", help=f"write all rows to this new Parquet folder; by default, show {SHOWN_ROWS}")
     streaming.add_argument("--checkpoint", required=True, help="shared folder for this job's positions and state")
     streaming.add_argument("--interval", help="keep running at a pace like '10 seconds'; by default, catch up and stop")
@@ -148,6 +178,8 @@ def build_parser() -> ArgumentParser:
     coding.add_argument("--ignore-quotes", action="store_true", help="split the code file at every comma")
     alerting.add_argument("--days", type=int, default=STANDARD_RULE.days, help="length of an alert window")
     alerting.add_argument("--threshold", type=float, default=STANDARD_RULE.threshold, help="percent of index crimes")
+    for name in RESULTS:
+        naming.add_argument(f"--{name}-table", default=f"{name}s", help=f"name of the serving table for {name}s")
 
     parser = ArgumentParser(prog="beatledger", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -166,15 +198,21 @@ def build_parser() -> ArgumentParser:
     command.add_argument("--skip-unreadable", action="store_true", help="skip a file that cannot be read")
     command = add_command(analyse, "incident_topic rollup_topic alert_topic", coding, alerting, streaming)
     command.add_argument("--emit", choices=list(Emit), required=True, help="after every change, or once per window")
-    add_command(serve, "result topic tables", streaming)
-    command = add_command(monitor, "tables", reporting)
+    command.add_argument("--fallback-times", action="store_true", help="also count messages without a valid date")
+    add_command(serve, "result topic tables", naming, streaming)
+    add_command(write, "rollup_topic alert_topic tables books", naming, streaming)
+    command = add_command(monitor, "tables", naming, reporting)
     command.add_argument("--in-full", choices=RESULTS, help="show all columns of this table's newest rows")
-    add_command(backfill, "folder tables", coding, alerting, reporting)
+    command = add_command(backfill, "folder tables", coding, alerting, naming, reporting)
+    command.add_argument("--quarantine", help="folder for results that are too large for their table")
     add_command(watch, "folder destination", streaming)
     add_command(stream, "job incident_topic destination", coding, alerting, streaming)
+    add_command(handover, "records incident_topic destination", coding, streaming)
+    add_command(resend, "letters journal incident_topic", reporting)
     add_command(archive, "records destination", coding, reporting)
     command = add_command(merge, "folder destination", reporting)
     command.add_argument("--seed", metavar="RECORDS", help="first store the last of these records for each ID")
+    command.add_argument("--buckets", type=int, help="how many buckets a new table gets; by default, one per task")
     command = add_command(refresh, "records destination", coding)
     command.add_argument("--load", type=int, required=True, help="a number for this load, such as its date")
     add_command(show, "folder", reporting)
@@ -191,11 +229,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
             options.rule = AlertRule(options.days, options.threshold)
         except ValueError as error:
             parser.error(str(error))
+    if "alert_table" in options and options.alert_table == options.rollup_table:
+        parser.error("The two serving tables need different names")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     match options.run(options):
-        case StreamingQuery() as running:
+        case StreamingQuery() | Service() as running:
             try:
                 running.awaitTermination()
             finally:
@@ -210,5 +250,9 @@ def _code_file(options: Namespace) -> CodeFile:
     return CodeFile(options.codes, honour_quotes=not options.ignore_quotes)
 
 
+def _serving_table(options: Namespace, result: ResultFormat) -> ServingTable:
+    return open_serving_table(build_session(), options.tables, result, getattr(options, f"{result.name}_table"))
+
+
 def _run(options: Namespace) -> StreamRun:
     return StreamRun(options.checkpoint, options.interval)

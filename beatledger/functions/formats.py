@@ -4,6 +4,9 @@ Spark's readers are more forgiving than the feeds allow: its CSV reader cannot t
 repairs broken quotes, its JSON reader ignores text after the object, and its casts accept ``yes`` and ``1.5d``.
 """
 
+import secrets
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +18,8 @@ _NUMBER_OR_EMPTY = r"\A(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN|)\z"
 # Possessive quantifiers keep matching linear, and off the stack, however long a cell is.
 _CSV_CELL = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
+# A member name that no sender can know, and so cannot use to close or reopen the list around its message.
+_SEAL = f"seal{secrets.token_hex(8)}"
 
 
 def split_cells(line: Column) -> Column:
@@ -32,15 +37,27 @@ def unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(cell)
 
 
-def parse_json_values(text: Column, fields: str) -> Column:
-    """Parse text as a list of JSON objects with the given fields, so that trailing text shows. See ``sole_object``."""
-    listed = F.concat(F.lit('{"values":['), text, F.lit("]}"))
-    return F.from_json(listed, f"values array<struct<{fields}>>, broken string", _STRICT_JSON)
+def json_object(text: Column, fields: str | None = None) -> Column:
+    """Parse text that is exactly one JSON object; anything else gives null.
+
+    The result is a struct of the given fields, or without them a map of all members as text, in their order. The text
+    is read as the first item of a sealed list, so that anything after the object shows.
+    """
+
+    def sole_item(parsed: Column) -> Column:
+        items = parsed[_SEAL]
+        is_sealed = parsed["broken"].isNull() & (F.size(items) == 2) & F.get(items, 1)[_SEAL].isNotNull()
+        return F.when(is_sealed, items[0] if fields is None else items[0].dropFields(_SEAL))
+
+    item = "map<string, string>" if fields is None else f"struct<{fields}, {_SEAL}: string>"
+    listed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    return F.transform(F.array(F.from_json(listed, f"{_SEAL} array<{item}>, broken string", _STRICT_JSON)), sole_item)[0]
 
 
-def sole_object(parsed: Column) -> Column:
-    """Take the object out of ``parse_json_values``; null unless the text was exactly one JSON object."""
-    return F.when(parsed["broken"].isNull() & (F.size(parsed["values"]) == 1), parsed["values"][0])
+def quote_numbers(text: Column, names: Iterable[str]) -> Column:
+    """Quote the JSON numbers of members with these names, in any case, where Spark would not keep their spelling."""
+    respelled = r"(?=-0|-?\d++[.eE])-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
+    return F.regexp_replace(text, rf'("(?i:{"|".join(names)})"\s*+:\s*+)({respelled})', '$1"$2"')
 
 
 def plain_decimal(number: Column) -> Column:
@@ -52,6 +69,16 @@ def plain_decimal(number: Column) -> Column:
     return F.when(text.contains("E-"), F.concat(whole, zeros, digits)).otherwise(text)
 
 
+def json_number(number: Column) -> Column:
+    """Write any double, or null, as a JSON value that ``read_number`` reads back."""
+    return (
+        F.when(number.isNull(), "null")
+        .when(F.isnan(number), '"NaN"')
+        .when(F.abs(number) == float("inf"), F.when(number > 0, '"1e999"').otherwise('"-1e999"'))
+        .otherwise(plain_decimal(number))
+    )
+
+
 def read_flag(text: Column) -> tuple[Column, Column]:
     """Give the flag that the text spells, and whether it spells one. Empty or missing text is false."""
     is_true = F.coalesce(text.isin(*TRUE_SPELLINGS), F.lit(False))

@@ -30,3 +30,8 @@ def ascii_lower(text: Column) -> Column:
 def zero_pad(text: Column, width: int) -> Column:
     """Add leading zeros up to ``width``. Unlike ``lpad``, it never cuts longer text."""
     return F.lpad(text, F.greatest(F.length(text), F.lit(width)), "0")
+
+
+def percent_decode(text: Column) -> Column:
+    """Undo escapes like ``%20``. Unlike ``url_decode``, it leaves a plus sign alone."""
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

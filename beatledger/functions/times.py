@@ -10,6 +10,10 @@ MICROS_PER_SECOND = 1_000_000
 MICROS_PER_HOUR = SECONDS_PER_HOUR * MICROS_PER_SECOND
 
 _INSTANT_SHAPE = r"\A\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}Z\z"
+_LOOSE_SHAPE = (
+    r"\A\d{4}-\d\d-\d\d[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,3})?"
+    r"(?:Z|[+-](?:(?:0\d|1[0-7]):[0-5]\d|18:00))\z"
+)
 
 
 def parse_instant(text: Column) -> Column:
@@ -17,6 +21,14 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(_INSTANT_SHAPE), text.try_cast("timestamp"))
 
 
+def respell_instant(text: Column) -> Column:
+    """Rewrite a time like ``2023-01-15 11:00:00+01:00`` in the shape of ``parse_instant``; null without a zone."""
+    time = F.when(text.rlike(_LOOSE_SHAPE), text.try_cast("timestamp"))
+    millis = F.pmod(F.unix_millis(time), F.lit(1_000 * SECONDS_PER_DAY))
+    fields = utc_hour(time), F.floor(millis / 60_000) % 60, F.floor(millis / 1_000) % 60, millis % 1_000
+    return F.concat(utc_date(time).cast("string"), F.format_string("T%02d:%02d:%02d.%03dZ", *fields))
+
+
 def period_number(time: Column | str, seconds: int) -> Column:
     """Count the whole periods of the given length between 1970-01-01 and the time."""
     return F.floor(F.unix_seconds(time) / seconds)

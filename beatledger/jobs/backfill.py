@@ -10,16 +10,17 @@ from beatledger.operators.codes import enrich
 from beatledger.operators.envelopes import window_order
 from beatledger.operators.execution import cached
 from beatledger.operators.exports import line_order
-from beatledger.operators.records import OK, countable, with_event_time
+from beatledger.operators.records import countable, with_event_time
 from beatledger.operators.rollups import window_rollup
-from beatledger.operators.serving import serving_value
+from beatledger.session import work_folder
+from beatledger.sinks.append_table import AppendTable, Batch
 from beatledger.sinks.serving_table import ServingTable
 from beatledger.sources.code_file import CodeFile
 from beatledger.sources.export_folder import ExportFolder
 
 # A backfill's updates are ordered from here, so that any message of a live topic overwrites them.
 _BEFORE_ALL_MESSAGES = -(2**62)
-_USED_COLUMNS = ("file_name", "line_no", "verdict", "event_time", "iucr", "district", "arrest", "domestic")
+_USED_COLUMNS = ("file_name", "line_no", "event_time", "iucr", "district", "arrest", "domestic")
 
 
 def backfill_serving_tables(
@@ -29,23 +30,27 @@ def backfill_serving_tables(
     rollup_table: ServingTable,
     alert_table: ServingTable,
     rule: AlertRule = STANDARD_RULE,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Validate, enrich, roll up and alert, upsert both tables, and return the audit of the folder.
 
     Nothing is dropped as late. Where windows share a key the latest wins, and a row that a live job has written stays
-    as it is. Running it again leaves the same tables.
+    as it is. Running it again leaves the same tables. Results too large for their table are put under
+    ``quarantine``, by default in the shared folder.
     """
     codes = code_file.load(spark)
     exports = folder.read(spark)
     write_order = _BEFORE_ALL_MESSAGES + window_order()
-    with cached(with_event_time(exports.judged).select(*_USED_COLUMNS)) as lines:
-        incidents = enrich(countable(lines.where(F.col("verdict") == OK)), codes)
-        _upsert(rollup_table, window_rollup(incidents, arrival=line_order()).withColumn("write_order", write_order))
+    quarantine = quarantine or work_folder(spark, "oversized-results")
+    with cached(with_event_time(exports.accepted()).select(*_USED_COLUMNS)) as lines:
+        incidents = enrich(countable(lines), codes)
+        rollups = window_rollup(incidents, arrival=line_order()).withColumn("write_order", write_order)
+        _upsert(rollup_table, rollups, quarantine)
 
         alerts = find_alerts(incidents, rule).withColumns({"id": F.col("district"), "write_order": write_order})
         bounds = {name: window_bound_text(name) for name in ("window_start", "window_end")}
-        _upsert(alert_table, alerts.withColumns(bounds))
-        return report_audit(exports, lines.where(F.col("verdict") != OK))
+        _upsert(alert_table, alerts.withColumns(bounds), quarantine)
+        return report_audit(exports, lines)
 
 
 def read_backfilled(table: ServingTable) -> DataFrame:
@@ -54,14 +59,10 @@ def read_backfilled(table: ServingTable) -> DataFrame:
     return table.read_with_orders().withColumn("window_start", start).drop("insert_order", "write_order")
 
 
-def _upsert(table: ServingTable, results: DataFrame) -> None:
+def _upsert(table: ServingTable, results: DataFrame, quarantine: str) -> None:
     inserted_at = table.result.inserted_at
-    table.upsert(
-        results.join(table.read().select("id", inserted_at), "id", "left").select(
-            "id",
-            *map(serving_value, table.result.fields),
-            F.coalesce(inserted_at, F.current_timestamp()).alias(inserted_at),
-            F.lit(_BEFORE_ALL_MESSAGES).alias("insert_order"),
-            "write_order",
-        )
+    updates = results.join(table.read().select("id", inserted_at), "id", "left").withColumns(
+        {inserted_at: F.coalesce(inserted_at, F.current_timestamp()), "insert_order": F.lit(_BEFORE_ALL_MESSAGES)}
     )
+    oversized = AppendTable(results.sparkSession, f"{quarantine}/{table.result.name}s")
+    table.upsert_or_set_aside(updates, oversized, Batch.one_off())

@@ -1,45 +1,73 @@
 """The table of current incidents: one row per ID, kept up to date from CSV exports."""
 
+from functools import reduce
+from itertools import count, takewhile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatledger.operators.execution import broadcast_if_small, materialize
 from beatledger.operators.exports import Exports, line_order
 from beatledger.operators.records import latest_per_incident, with_plain_flags
 from beatledger.schemas import CONTENT_COLUMNS, RECORD_SCHEMA
+from beatledger.sinks.append_table import AppendTable, Batch
 from beatledger.sinks.keyed_table import KeyedTable, replace_by
 
+_SCHEMA = f"{RECORD_SCHEMA}, outcome string"
+_WRITER = "merge"
+
 
 class CurrentIncidents:
-    """Each incident as last reported. ``outcome`` tells what the last export that named the incident did to it."""
+    """Each incident as last reported. ``outcome`` tells what the last export that named the incident did to it.
+
+    A merge only appends the rows that it names, and readers lay those over the base. After ``compact_after`` merges
+    they are folded into the base's ``buckets``, a number that holds from the table's first write.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None, compact_after: int = 16):
+        self._base = KeyedTable(spark, f"{path}/base", _SCHEMA, "incident_id", buckets)
+        self._changes = AppendTable(spark, f"{path}/changes")
+        self._compact_after = compact_after
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._table = KeyedTable(spark, path, f"{RECORD_SCHEMA}, outcome string", bucket_by="incident_id")
+    def exists(self) -> bool:
+        return self._base.has(Batch(_WRITER, 0))
 
     def read(self) -> DataFrame:
-        return self._table.read()
+        base, pending = self._base.read(), self._pending()
+        return replace_by("incident_id")(base, self._latest(pending)) if pending else base
 
     def seed(self, records: DataFrame) -> None:
         """Store the last record of each ID from the archive, as ``untouched``."""
         latest = latest_per_incident(with_plain_flags(records), CONTENT_COLUMNS)
-        self._table.merge(latest.withColumn("outcome", F.lit("untouched")), replace_by("incident_id"))
+        self._write(latest.withColumn("outcome", F.lit("untouched")))
 
     def merge_exports(self, exports: Exports) -> None:
         """Upsert the last accepted line of each ID, as ``inserted``, ``updated`` or ``same``. Nothing is deleted."""
-        self._table.merge(latest_per_incident(exports.accepted(), CONTENT_COLUMNS, line_order()), _upsert)
-
-
-def _upsert(stored: DataFrame, exported: DataFrame) -> DataFrame:
-    content = F.struct(*CONTENT_COLUMNS)
-    old, new = F.col("old"), F.col("new")
-    outcome = (
-        F.when(new.isNull(), F.col("outcome"))
-        .when(old.isNull(), "inserted")
-        .when(old == new, "same")
-        .otherwise("updated")
-    )
-    return (
-        stored.select("incident_id", "outcome", content.alias("old"))
-        .join(exported.select("incident_id", content.alias("new")), "incident_id", "full")
-        .select("incident_id", F.coalesce(new, old).alias("current"), outcome.alias("outcome"))
-        .select("incident_id", "current.*", "outcome")
-    )
+        exported = materialize(latest_per_incident(exports.accepted(), CONTENT_COLUMNS, line_order()))
+        content, old = F.struct(*CONTENT_COLUMNS), F.col("old")
+        named = self.read().join(broadcast_if_small(exported.select("incident_id")), "incident_id", "left_semi")
+        outcome = F.when(old.isNull(), "inserted").when(old == content, "same").otherwise("updated")
+        compared = exported.join(named.select("incident_id", content.alias("old")), "incident_id", "left")
+        self._write(compared.withColumn("outcome", outcome).drop("old"))
+
+    def compact(self) -> None:
+        """Fold the appended changes into the base."""
+        if pending := self._pending():
+            self._base.merge(self._latest(pending), replace_by("incident_id"), pending[-1])
+
+    def _write(self, rows: DataFrame) -> None:
+        if not self.exists():
+            self._base.merge(rows, replace_by("incident_id"), Batch(_WRITER, 0))
+            return
+        waiting = len(self._pending()) + 1
+        self._changes.append(rows, Batch(_WRITER, self._base.last_applied(_WRITER) + waiting))
+        if waiting >= self._compact_after:
+            self.compact()
+
+    def _pending(self) -> list[Batch]:
+        later = (Batch(_WRITER, number) for number in count(self._base.last_applied(_WRITER) + 1))
+        return list(takewhile(self._changes.has, later))
+
+    def _latest(self, pending: list[Batch]) -> DataFrame:
+        merges = (self._changes.read_batch(batch, _SCHEMA).withColumn("seq", F.lit(batch.number)) for batch in pending)
+        return latest_per_incident(reduce(DataFrame.union, merges), [*CONTENT_COLUMNS, "outcome"])

@@ -1,12 +1,13 @@
 """The loader: from a folder of CSV exports to the incident topic."""
 
 import logging
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.jobs.quarantine import quarantine_lines
-from beatledger.operators.execution import broadcast_if_small, materialize
+from beatledger.operators.execution import broadcast_if_small, cached, materialize
 from beatledger.operators.exports import AUDIT_TOTAL, Exports
 from beatledger.operators.messages import encode_records
 from beatledger.operators.ordering import with_total_before
@@ -20,11 +21,15 @@ logger = logging.getLogger(__name__)
 def load_folder(spark: SparkSession, folder: ExportFolder, topic: Topic, quarantine: str | None = None) -> DataFrame:
     """Publish every accepted record of the folder as a keyed JSON message, and return the audit per file and in total.
 
-    Bad lines are counted and skipped, and added to the ``quarantine`` folder if one is named.
+    Bad lines are counted and skipped, and added to the ``quarantine`` folder if one is named. Each line is parsed
+    once, and the audit counts what was in fact published.
     """
     exports = folder.read(spark)
-    topic.publish(export_messages(exports), Batch.one_off())
-    return report_audit(exports, quarantine_lines(exports, quarantine) if quarantine else exports.rejected())
+    with cached(exports.judged) if quarantine else nullcontext():
+        published = topic.publish(export_messages(exports), Batch.one_off())
+        if quarantine:
+            quarantine_lines(exports, quarantine)
+    return report_audit(exports, published)
 
 
 def export_messages(exports: Exports) -> DataFrame:
@@ -35,9 +40,9 @@ def export_messages(exports: Exports) -> DataFrame:
     return encode_records(placed).select(seq, "file_name", "msg_key", "msg_value")
 
 
-def report_audit(exports: Exports, rejected: DataFrame) -> DataFrame:
+def report_audit(exports: Exports, accepted: DataFrame) -> DataFrame:
     """Compute the audit of a load and log its total."""
-    audit = materialize(exports.audit(rejected))
+    audit = materialize(exports.audit(accepted))
     total = audit.where(F.col("file_name") == AUDIT_TOTAL).first()
     logger.info("Accepted %d records and skipped %d; success rate: %s", total.sent, total.skipped, total.success_rate)
     return audit

@@ -30,24 +30,26 @@ def window_order() -> Column:
     return F.unix_seconds("window_start")
 
 
-def rollup_messages(rollups: DataFrame, order: Column) -> DataFrame:
+def rollup_messages(rollups: DataFrame, order: Column, *headers: str) -> DataFrame:
     """Encode rollups as messages keyed by ``id``. The payload lacks the window, so the group's columns ride along."""
     return rollups.select(
         order.alias("seq"),
         "window_start",
         "primary_description",
         "district",
+        *headers,
         F.col("id").alias("msg_key"),
         envelope(ROLLUP_FORMAT).alias("msg_value"),
     )
 
 
-def alert_messages(alerts: DataFrame, order: Column) -> DataFrame:
+def alert_messages(alerts: DataFrame, order: Column, *headers: str) -> DataFrame:
     """Encode alerts as messages keyed by district."""
     bounds = {name: window_bound_text(name) for name in ("window_start", "window_end")}
     return alerts.select(
         order.alias("seq"),
         "window_start",
+        *headers,
         F.col("district").alias("msg_key"),
         envelope(ALERT_FORMAT, **bounds).alias("msg_value"),
     )
@@ -68,7 +70,7 @@ def open_envelopes(messages: DataFrame, result: ResultFormat) -> DataFrame:
     for field in result.fields:
         reason = reason.when(~_is_of_kind(field), "bad_field")
     for field in result.fields:
-        reason = reason.when(~_fits_table(field), "too_large")
+        reason = reason.when(~fits_table(field), "too_large")
     return with_column_once(opened, "reason", reason).drop("body")
 
 
@@ -83,6 +85,16 @@ def unsound_messages(messages: DataFrame, result: ResultFormat) -> DataFrame:
     return unsound.select(F.lit(result.name).alias("topic"), *messages.columns, "reason").distinct()
 
 
+def fits_table(field: PayloadField) -> Column:
+    """Tell whether the column of this name is within the limit of its serving column."""
+    value = F.col(field.name)
+    if field.wire_type == "string":
+        return F.length(value) <= field.max_length
+    if field.wire_type == "float":
+        return F.abs(value) <= MAX_PERCENTAGE
+    return value.try_cast(field.serving_type).isNotNull()
+
+
 def _raw(field: PayloadField) -> Column:
     return F.col("body.payload")[field.name]
 
@@ -94,12 +106,3 @@ def _is_of_kind(field: PayloadField) -> Column:
     # A JSON integer beyond 64 bits is read as a decimal of 19 to 38 digits.
     other_kinds = r"\A(?:DECIMAL|DOUBLE)" if field.wire_type == "float" else r"\ADECIMAL\((?:19|[23]\d),0\)"
     return (kind == "BIGINT") | kind.rlike(other_kinds)
-
-
-def _fits_table(field: PayloadField) -> Column:
-    value = F.col(field.name)
-    if field.wire_type == "string":
-        return F.length(value) <= field.max_length
-    if field.wire_type == "float":
-        return F.abs(value) <= MAX_PERCENTAGE
-    return value.try_cast(field.serving_type).isNotNull()

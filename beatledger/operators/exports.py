@@ -124,23 +124,24 @@ class Exports:
         skipped = self.judged.where(F.col("verdict") != OK)
         return skipped.select("file_name", "line_no", F.col("verdict").alias("reason"), "line_text")
 
-    def audit(self, rejected: DataFrame) -> DataFrame:
+    def audit(self, accepted: DataFrame) -> DataFrame:
         """Count sent and skipped lines per file and in total, with the success rate in percent.
 
-        ``rejected`` has the ``file_name`` of each skipped line. It is an argument so that a job that has already stored
+        ``accepted`` has the ``file_name`` of each sent line. It is an argument so that a job that has already stored
         those lines need not parse the exports again.
         """
         total = constant_rows(self.files.sparkSession, [(AUDIT_TOTAL,)], "file_name string")
-        skipped, lines = F.zeroifnull(F.sum("skipped")), F.zeroifnull(F.sum("data_lines"))
+        sent, lines = F.zeroifnull(F.sum("count")), F.zeroifnull(F.sum("data_lines"))
         return (
-            rejected.select("file_name", F.lit(1).alias("skipped"))
+            accepted.groupBy("file_name")
+            .count()
             .unionByName(self.files, allowMissingColumns=True)
             .withColumn("file_name", F.explode(F.array("file_name", F.lit(AUDIT_TOTAL))))
             .unionByName(total, allowMissingColumns=True)
             .groupBy("file_name")
             .agg(
-                (lines - skipped).alias("sent"),
-                skipped.alias("skipped"),
-                percentage(lines - skipped, lines).cast("decimal(5,2)").alias("success_rate"),
+                sent.alias("sent"),
+                (lines - sent).alias("skipped"),
+                percentage(sent, lines).cast("decimal(5,2)").alias("success_rate"),
             )
         )

@@ -21,9 +21,11 @@ def followup_pairs(records: DataFrame, within_hours: int) -> DataFrame:
     )
     period = period_number("event_time", within_hours * SECONDS_PER_HOUR)
     first_time, next_time = F.col("first_event_time"), F.col("next_event_time")
+    may_meet = F.when(F.col("first_is_new"), F.lit([True, False])).otherwise(F.lit([True]))
     pairs = (
         _prefixed(moments.withColumn("period", F.explode(F.array(period, period + 1))), "first")
-        .join(_prefixed(moments.withColumn("period", period), "next"), [*ADDRESS, "period"])
+        .withColumn("next_is_new", F.explode(may_meet))
+        .join(_prefixed(moments.withColumn("period", period), "next"), [*ADDRESS, "period", "next_is_new"])
         .where((next_time > first_time) & (next_time <= plus_hours(first_time, within_hours)))
         .where(_is_wanted("only_id"))
         .select(*ADDRESS, first_time, next_time)

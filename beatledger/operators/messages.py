@@ -1,10 +1,13 @@
 """Incident records as keyed JSON messages, and back."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.functions.formats import parse_json_values, plain_decimal, sole_object
-from beatledger.functions.times import parse_instant
+from beatledger.functions.formats import json_number, json_object, quote_numbers
+from beatledger.functions.text import ascii_lower, trim
+from beatledger.functions.times import parse_instant, respell_instant
 from beatledger.operators.execution import materialize, with_column_once
 from beatledger.operators.ordering import OrderedGroups, max_before
 from beatledger.operators.records import (
@@ -14,15 +17,14 @@ from beatledger.operators.records import (
     with_event_time,
     with_typed_fields,
 )
-from beatledger.schemas import RECORD_COLUMNS, RECORD_FIELDS
+from beatledger.schemas import RECORD_COLUMNS, RECORD_FIELDS, RecordField
 
 DECODED_COLUMNS = tuple("event_time" if column == "date_text" else column for column in RECORD_COLUMNS)
 
 
-def with_body(messages: DataFrame, fields: str) -> DataFrame:
-    """Add ``body``: the given fields of ``msg_value``, or null if that is not exactly one JSON object."""
-    parsed = with_column_once(messages, "body", parse_json_values(F.col("msg_value"), fields))
-    return with_column_once(parsed, "body", sole_object(F.col("body")))
+def with_body(messages: DataFrame, fields: str | None, text: Column | None = None) -> DataFrame:
+    """Add ``body``: the given fields of ``msg_value`` or other text, or null if that is not exactly one JSON object."""
+    return with_column_once(messages, "body", json_object(F.col("msg_value") if text is None else text, fields))
 
 
 def encode_records(records: DataFrame) -> DataFrame:
@@ -32,7 +34,7 @@ def encode_records(records: DataFrame) -> DataFrame:
     # The object is reopened for the coordinates, which ``to_json`` would write with an exponent near zero.
     parts = [F.btrim(F.to_json(others, {"ignoreNullFields": "false"}), F.lit("}"))]
     for field in coordinates:
-        parts += [F.lit(f',"{field.wire_name}":'), F.coalesce(plain_decimal(F.col(field.column)), F.lit("null"))]
+        parts += [F.lit(f',"{field.wire_name}":'), json_number(F.col(field.column))]
     return records.withColumns({"msg_key": routing_key(), "msg_value": F.concat(*parts, F.lit("}"))})
 
 
@@ -41,12 +43,24 @@ def decode_messages(messages: DataFrame) -> DataFrame:
 
     All fields are read as text first, because senders also give numbers for text and strings for flags.
     """
-    typed = with_typed_fields(
-        with_body(messages, ", ".join(f"{field.wire_name}: string" for field in RECORD_FIELDS)),
-        text_of=lambda field: F.col("body")[field.wire_name],
-        intact=F.col("body").isNotNull(),
-    )
-    return with_event_time(typed.drop("body")).withColumn("status", unless_malformed(analytics_verdict()))
+    bodies = with_body(messages, ", ".join(f"{field.wire_name}: string" for field in RECORD_FIELDS), _as_spelled())
+    return _with_status(bodies, lambda field: F.col("body")[field.wire_name])
+
+
+def decode_leniently(messages: DataFrame) -> DataFrame:
+    """Decode as ``decode_messages`` does, after two repairs.
+
+    A field that is absent takes the last member with its name in another case. A date in a common other notation,
+    with a zone, is rewritten as the valid date of the same instant.
+    """
+
+    def text_of(field: RecordField) -> Column:
+        alike = F.filter(F.map_entries("body"), lambda member: ascii_lower(member["key"]) == field.wire_name.lower())
+        exact = F.filter(F.map_entries("body"), lambda member: member["key"] == field.wire_name)
+        text = F.try_element_at(F.concat(alike, exact), F.lit(-1))["value"]
+        return respell_instant(trim(text)) if field.column == "date_text" else text
+
+    return _with_status(with_body(messages, None, _as_spelled()), text_of)
 
 
 def well_formed_records(messages: DataFrame) -> DataFrame:
@@ -59,6 +73,14 @@ def decoded_fields() -> list[Column]:
     return [F.when(F.col("well_formed"), F.col(column)).alias(column) for column in DECODED_COLUMNS]
 
 
+def own_time() -> Column:
+    """Give a decoded message's date if valid, its receipt if a date is there but not valid, and otherwise null."""
+    # Only a message without date text is parsed again. As a variant a JSON null is a value, unlike an absent field.
+    is_json_null = json_object(F.col("msg_value"), "Date: variant")["Date"].isNotNull()
+    has_date = F.when(F.col("date_text").isNull(), is_json_null).otherwise(True)
+    return F.when(has_date, F.coalesce("event_time", "received_at"))
+
+
 def assign_event_times(messages: DataFrame) -> DataFrame:
     """Give every message a time, and name its source.
 
@@ -69,10 +91,20 @@ def assign_event_times(messages: DataFrame) -> DataFrame:
     date = F.col("body.Date")
     stated = with_column_once(with_body(messages, "Date: variant"), "stated", parse_instant(date.try_cast("string")))
     source = F.when(F.col("stated").isNotNull(), "payload").when(date.isNotNull(), "clock").otherwise("partition")
-    own_time = F.when(date.isNotNull(), F.coalesce("stated", "received_at"))
-    timed = materialize(stated.select("seq", "msg_partition", source.alias("time_source"), own_time.alias("own_time")))
+    own = F.when(date.isNotNull(), F.coalesce("stated", "received_at"))
+    timed = materialize(stated.select("seq", "msg_partition", source.alias("time_source"), own.alias("own_time")))
     return (
         OrderedGroups(timed, ["msg_partition"], "seq")
         .scan(timed, partition_time=max_before("own_time"))
         .select("seq", "msg_partition", "time_source", F.coalesce("own_time", "partition_time").alias("event_time"))
     )
+
+
+def _as_spelled() -> Column:
+    """Give the message with its text fields safe from being read as numbers, which would turn ``7.50`` into ``7.5``."""
+    return quote_numbers(F.col("msg_value"), (field.wire_name for field in RECORD_FIELDS if field.sql_type == "string"))
+
+
+def _with_status(bodies: DataFrame, text_of: Callable[[RecordField], Column]) -> DataFrame:
+    typed = with_typed_fields(bodies, text_of, intact=F.col("body").isNotNull())
+    return with_event_time(typed.drop("body")).withColumn("status", unless_malformed(analytics_verdict()))

@@ -17,6 +17,7 @@ from beatledger.operators.ordering import OrderedGroups, previous_row
 from beatledger.schemas import PayloadField, ResultFormat
 
 ORDER_COLUMNS = ("insert_order", "write_order")
+WRITE_OUTCOMES = ("rejected", "inserted", "unchanged", "updated")
 NEWEST_ROWS = 5
 
 
@@ -30,7 +31,11 @@ def serving_value(field: PayloadField) -> Column:
 
 def message_updates(messages: DataFrame, result: ResultFormat) -> DataFrame:
     """Turn the sound messages of a result topic into updates. Other messages change nothing, and none deletes."""
-    return sound_messages(messages, result).select(
+    return as_updates(sound_messages(messages, result), result)
+
+
+def as_updates(sound: DataFrame, result: ResultFormat) -> DataFrame:
+    return sound.select(
         F.col("msg_key").alias("id"),
         *map(serving_value, result.fields),
         F.col("received_at").alias(result.inserted_at),
@@ -38,6 +43,22 @@ def message_updates(messages: DataFrame, result: ResultFormat) -> DataFrame:
     )
 
 
+def write_outcomes(opened: DataFrame, stored: DataFrame, result: ResultFormat) -> DataFrame:
+    """Tell the ``outcome`` that each of distinct, opened messages has when they apply to a table in ``seq`` order."""
+    message = ["seq", "msg_partition", "received_at"]
+    values = F.struct(*map(serving_value, result.fields)).alias("values")
+    sound = opened.where(F.col("reason").isNull()).select(*message, F.col("msg_key").alias("id"), values)
+    before = F.coalesce("previous.values", "stored_values")
+    outcome = F.when(before.isNull(), "inserted").when(before == F.col("values"), "unchanged").otherwise("updated")
+    applied = (
+        OrderedGroups(sound, ["id"], "seq")
+        .scan(sound, previous=previous_row("values"))
+        .join(stored.select("id", F.struct(*result.columns).alias("stored_values")), "id", "left")
+        .select(*message, outcome.alias("outcome"))
+    )
+    return applied.union(opened.where(F.col("reason").isNotNull()).select(*message, F.lit("rejected")))
+
+
 def collapse_updates(updates: DataFrame, result: ResultFormat) -> DataFrame:
     """Reduce updates to one per ``id``."""
     values = [name for name in updates.columns if name not in ("id", result.inserted_at, *ORDER_COLUMNS)]

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from beatledger.functions.times import year_month
 from beatledger.jobs.archive import IncidentArchive
 from beatledger.jobs.current_incidents import CurrentIncidents
+from beatledger.jobs.dead_letters import replay_dead_letters
 from beatledger.jobs.load import load_folder
 from beatledger.jobs.quarantine import decode_with_dead_letters, quarantine_lines
 from beatledger.operators.codes import enrich
@@ -44,7 +45,7 @@ def csv_reject_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the sent and skipped lines of each export and of all together, with the success rate."""
     exports = inputs.exports(spark, data_dir)
-    return exports.audit(exports.rejected())
+    return exports.audit(exports.accepted())
 
 
 def incident_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +59,14 @@ def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_with_dead_letters(messages, work_folder(spark, "dead-letters"))
 
 
+def dead_letter_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the dead letters with a foreign date or field name, send them again, and give each letter's outcome."""
+    folder = work_folder(spark, "dead-letters")
+    decode_with_dead_letters(read_table(spark, data_dir, "incident_messages"), f"{folder}/store")
+    outcomes = replay_dead_letters(spark, f"{folder}/store", f"{folder}/journal", FolderTopic(spark, f"{folder}/topic"))
+    return outcomes.select("seq", "outcome", "mended.incident_id", "mended.district", "mended.event_time")
+
+
 def event_time_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time every message: by its own date, else by its receipt, else by its partition's highest time so far."""
     return assign_event_times(read_table(spark, data_dir, "incident_messages"))

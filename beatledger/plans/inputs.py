@@ -67,7 +67,7 @@ def export_folder(spark: SparkSession, data_dir: str) -> ExportFolder:
     """Restore the stored lines, unchanged, to the folder of files that they record."""
     folder = work_folder(spark, "exports")
     write_text_files(read_table(spark, data_dir, "incident_lines"), folder, parallelism(spark))
-    return ExportFolder(folder, line_separator="\n")
+    return ExportFolder(folder, restored=True)
 
 
 def code_file(spark: SparkSession, data_dir: str) -> CodeFile:

@@ -23,7 +23,7 @@ from beatledger.sources.topics import FolderTopic
 from beatledger.streaming.analytics import start_analytics
 from beatledger.streaming.rollups import start_rollup_table
 from beatledger.streaming.run import Emit, StreamRun
-from beatledger.streaming.table_writer import start_table_writer
+from beatledger.streaming.table_writer import TableWriterService, start_table_writer
 
 
 def rollup_envelopes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,6 +53,15 @@ def alert_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return _write_table(spark, data_dir, ALERT_FORMAT)
 
 
+def table_writer_app(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both result topics to named tables as one service, and give its daily ledger of outcomes."""
+    folder, results = work_folder(spark, "writer"), {"crime_aggregates": ROLLUP_FORMAT, "crime_anomalies": ALERT_FORMAT}
+    routes = {name: (inputs.topic(spark, data_dir, f"{kind.name}_messages"), kind) for name, kind in results.items()}
+    service = TableWriterService(spark, f"{folder}/tables", routes, f"{folder}/books")
+    service.start(StreamRun(f"{folder}/checkpoint")).awaitTermination()
+    return service.ledger()
+
+
 def topic_to_rollup_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the rollup serving table live straight from the incident topic, and give the table."""
     folder = work_folder(spark, "live-rollup-table")

@@ -1,7 +1,5 @@
 SELECT 'rollup' AS result, window_start, district, primary_description, total_crimes, fbi_index_count AS index_crimes
 FROM live_rollups
 UNION ALL
-SELECT 'alert', week_start, district, 'ALL', count(*), count(*) FILTER (is_index)
-FROM live_incidents
-GROUP BY week_start, district
-HAVING count(*) FILTER (is_index) / count(*) * 100 > 60
+SELECT 'alert', window_start, district, 'ALL', total_crimes, fbi_index_crimes
+FROM last_early_alerts

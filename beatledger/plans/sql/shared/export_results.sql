@@ -1,14 +1,4 @@
 -- Every rollup and alert of the exports, with the place of its last line and whether its serving table can hold it.
-WITH kept AS (
-    SELECT
-        l.*,
-        row_number() OVER (ORDER BY file_name, line_no) AS place,
-        coalesce(c.primary_description, 'UNKNOWN') AS category,
-        coalesce(c.is_index, false) AS is_index
-    FROM judged_lines l
-    LEFT JOIN cleaned_codes c ON c.edition = 'revised' AND c.iucr = l.iucr
-    WHERE verdict = 'ok' AND event_time IS NOT NULL AND district IS NOT NULL
-)
 SELECT
     'Aggregates' AS table_name,
     concat_ws('_', strftime(arg_min(event_time, place), '%Y-%m'), category, district) AS id,
@@ -19,7 +9,7 @@ SELECT
     count(*) FILTER (domestic) AS domestic_count,
     max(place) AS last_place,
     length(district) <= 10 AND length(category) <= 100 AS fits
-FROM kept
+FROM counted_lines
 GROUP BY window_start, category, district
 UNION ALL BY NAME
 SELECT
@@ -30,6 +20,6 @@ SELECT
     count(*) FILTER (is_index) AS index_crimes,
     max(place) AS last_place,
     length(district) <= 10 AS fits
-FROM kept
+FROM counted_lines
 GROUP BY window_start, district
 HAVING index_crimes / total_crimes * 100 > 60

@@ -21,7 +21,9 @@ from beatledger.streaming.addresses import BURST_SCHEMA, FOLLOWUP_SCHEMA, start_
 from beatledger.streaming.alerts import TRANSITION_SCHEMA, start_alert_transitions, start_final_alerts
 from beatledger.streaming.analytics import start_analytics
 from beatledger.streaming.corrections import corrected_counts_table, start_corrected_rollups
+from beatledger.streaming.deliveries import Deliveries
 from beatledger.streaming.early_alerts import start_early_alerts
+from beatledger.streaming.handover import handover_table, start_handover
 from beatledger.streaming.ingest import DISTINCT_SCHEMA, LOADED_SCHEMA, start_folder_watch, start_resend_filter
 from beatledger.streaming.monitoring import (
     SILENCE_SCHEMA,
@@ -33,6 +35,7 @@ from beatledger.streaming.rollups import MONTH_SCHEMA, start_month_rollups, star
 from beatledger.streaming.run import Emit, StreamRun
 
 RESTART_DAY = date(2023, 6, 24)
+DELIVERY_DAYS = 91
 
 
 def rollup_stream_early(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +48,14 @@ def rollup_stream_final(spark: SparkSession, data_dir: str) -> DataFrame:
     return published_rollups(_stream_rollups(spark, data_dir, Emit.FINAL)).drop("seq")
 
 
+def rollup_stream_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the feed in quarters of 91 days, dropping what comes too late, and give every early rollup update."""
+    (feed, code_file), topic = _feed(spark, data_dir), _new_topic(spark, "rollups")
+    deliveries = Deliveries(feed.read(), DELIVERY_DAYS, work_folder(spark, "deliveries"))
+    deliveries.feed(lambda source, run: start_rollups(source, code_file, topic, Emit.EARLY, run))
+    return published_rollups(topic).select(deliveries.start_of(F.col("seq")).alias("delivery_start"), "*").drop("seq")
+
+
 def alert_stream_early(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert as soon as a district's running share is too high, and give the last alert of each window."""
     topic = _new_topic(spark, "alerts")
@@ -74,10 +85,11 @@ def alert_transition_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analytics_app_early(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run early rollups and alerts together, and give what they publish for the backlog, open windows included."""
+    """Run early rollups and alerts together, and give the last update and the last alert of each window."""
     rollup_topic, alert_topic = _new_topic(spark, "rollups"), _new_topic(spark, "alerts")
     start_analytics(*_feed(spark, data_dir), rollup_topic, alert_topic, Emit.EARLY, _new_run(spark)).awaitTermination()
-    return _both_results(rollup_topic, alert_topic)
+    rollups, alerts = published_rollups(rollup_topic), published_alerts(alert_topic)
+    return _both_results(_last_published(rollups, ROLLUP_KEY), _last_published(alerts, SHARE_KEY))
 
 
 def analytics_app_restart(spark: SparkSession, data_dir: str, restart_day: date = RESTART_DAY) -> DataFrame:
@@ -89,7 +101,21 @@ def analytics_app_restart(spark: SparkSession, data_dir: str, restart_day: date
     for delivery, arrived in enumerate([before_restart, ~before_restart]):
         source.publish(feed.read().where(arrived), Batch("feed", delivery))
         start_analytics(source, code_file, rollup_topic, alert_topic, Emit.FINAL, run).awaitTermination()
-    return _both_results(rollup_topic, alert_topic)
+    return _both_results(published_rollups(rollup_topic), published_alerts(alert_topic))
+
+
+def analytics_fallback_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run final rollups and alerts that also count the messages with a bad or missing date, by a fallback time."""
+    topics, header = (_new_topic(spark, "rollups"), _new_topic(spark, "alerts")), "fallback_count"
+    start_analytics(*_feed(spark, data_dir), *topics, Emit.FINAL, _new_run(spark), fallback_times=True).awaitTermination()
+    return _both_results(published_rollups(topics[0], header), published_alerts(topics[1], header), header)
+
+
+def archive_to_live_handover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start 30-day counts from the archive, then add the topic's messages about incidents that it does not have."""
+    path = work_folder(spark, "handover")
+    start_handover(inputs.records(spark, data_dir), *_feed(spark, data_dir), path, _new_run(spark)).awaitTermination()
+    return handover_table(spark, path).read()
 
 
 def calendar_month_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,12 +205,13 @@ def _stream_rollups(spark: SparkSession, data_dir: str, emit: Emit) -> FolderTop
     return topic
 
 
-def _both_results(rollup_topic: FolderTopic, alert_topic: FolderTopic) -> DataFrame:
+def _both_results(rollups: DataFrame, alerts: DataFrame, *further: str) -> DataFrame:
     columns = ["window_start", "district", "primary_description", "total_crimes"]
-    rollups = published_rollups(rollup_topic).select(F.lit(ROLLUP_FORMAT.name), *columns, "fbi_index_count")
-    alerts = published_alerts(alert_topic).withColumn("primary_description", F.lit("ALL"))
-    results = rollups.union(alerts.select(F.lit(ALERT_FORMAT.name), *columns, "fbi_index_crimes"))
-    return results.toDF("result", *columns, "index_crimes")
+    districts = alerts.withColumn("primary_description", F.lit("ALL"))
+    results = rollups.select(F.lit(ROLLUP_FORMAT.name), *columns, "fbi_index_count", *further).union(
+        districts.select(F.lit(ALERT_FORMAT.name), *columns, "fbi_index_crimes", *further)
+    )
+    return results.toDF("result", *columns, "index_crimes", *further)
 
 
 def _last_published(updates: DataFrame, key: tuple[str, ...]) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from beatledger.operators.execution import read_parquet_or_empty
-from beatledger.storage import StoragePath, draft_name
+from beatledger.storage import ANY_FILE_AGE, StoragePath, draft_name
 
 
 class Batch(NamedTuple):
@@ -49,6 +49,11 @@ class AppendTable:
         paths = [str(self._path)] if self._path.exists() else []
         return read_parquet_or_empty(self._spark, paths, schema, recursiveFileLookup=True)
 
+    def read_stream(self, schema: StructType | str) -> DataFrame:
+        self._path.make_folder()
+        reader = self._spark.readStream.schema(schema).options(**ANY_FILE_AGE)
+        return reader.parquet(str(self._path), recursiveFileLookup=True)
+
     def read_batch(self, batch: Batch, schema: StructType | str) -> DataFrame:
         return self._spark.read.schema(schema).parquet(str(self._folder(batch)))
 

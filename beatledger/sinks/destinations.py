@@ -11,9 +11,16 @@ from beatledger.sinks.serving_table import ParquetServingTable, ServingTable
 _LOGIN_VARIABLES = {"user": "BEATLEDGER_DB_USER", "password": "BEATLEDGER_DB_PASSWORD"}
 
 
-def open_serving_table(spark: SparkSession, location: str, result: ResultFormat) -> ServingTable:
-    """Open ``rollups`` or ``alerts`` at a JDBC URL, with the login from the environment, or else in a folder."""
-    name = f"{result.name}s"
+def open_serving_table(
+    spark: SparkSession, location: str, result: ResultFormat, name: str | None = None
+) -> ServingTable:
+    """Open a table at a JDBC URL, with the login from the environment, or else in a folder.
+
+    Its name is ``rollups`` or ``alerts`` by default. One that exists with other columns is an error and stays as it is.
+    """
+    name = name or f"{result.name}s"
+    if not name.isidentifier():
+        raise ValueError(f"A table's name may only have letters, digits and underscores, unlike {name!r}")
     if not location.startswith("jdbc:"):
         return ParquetServingTable(spark, f"{location}/{name}", result)
     login = {key: os.environ[variable] for key, variable in _LOGIN_VARIABLES.items() if variable in os.environ}

@@ -92,6 +92,8 @@ class JdbcServingTable(ServingTable):
         self._sql = UpsertStatements(url, result)
         if not self._exists():
             self._execute(self._sql.create(name))
+        elif self._layout(name) != self._own_layout():
+            raise ValueError(f"The table {name} has other columns than those of {result.name}s: {self._layout(name)}")
 
     def upsert(self, updates: DataFrame) -> None:
         quote = self._sql.quote
@@ -110,6 +112,17 @@ class JdbcServingTable(ServingTable):
             with closing(connection.getMetaData().getTables(connection.getCatalog(), None, self._name, None)) as found:
                 return found.next()
 
+    def _layout(self, name: str) -> list[tuple[str, int, int, int]]:
+        """Describe a table's columns by name, JDBC type, length or precision, and scale."""
+        with self._connect() as connection, closing(connection.createStatement()) as statement:
+            found = statement.executeQuery(f"SELECT * FROM {self._sql.quote(name)} WHERE 1 = 0").getMetaData()
+            facts = found.getColumnName, found.getColumnType, found.getPrecision, found.getScale
+            return sorted(tuple(fact(place) for fact in facts) for place in range(1, found.getColumnCount() + 1))
+
+    def _own_layout(self) -> list[tuple[str, int, int, int]]:
+        with self._staging_table(keyed=False) as model:
+            return self._layout(model)
+
     def _execute(self, sql: str) -> None:
         with self._connect() as connection, closing(connection.createStatement()) as statement:
             statement.executeUpdate(sql)

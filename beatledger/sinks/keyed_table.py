@@ -51,14 +51,17 @@ class KeyedTable:
     A merge writes new copies of the buckets that it touches and then commits them, together with the batch's identity,
     as one small version file. So a stop leaves the table as it was before or after the merge, and a replayed
     batch is recognised. Bucketing by period keeps a live batch to the few buckets of recent periods. One writer at a
-    time is supported.
+    time is supported. A new table gets the given number of ``buckets``, by default one per task.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, bucket_by: Column | str):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, bucket_by: Column | str, buckets: int | None = None
+    ):
         self._spark = spark
         self._path = StoragePath(spark, path)
         self._schema = schema
         self._bucket_by = bucket_by
+        self._buckets = buckets or min(parallelism(spark), MOST_BUCKETS)
         self._written: set[str] = set()
         self._recent: deque[_Version] = deque(maxlen=VERSIONS_KEPT)
 
@@ -69,6 +72,16 @@ class KeyedTable:
     def has(self, batch: Batch) -> bool:
         return self._current().has(batch)
 
+    def last_applied(self, writer: str) -> int:
+        """Give the number of the writer's last batch, or -1."""
+        return self._current().applied.get(writer, -1)
+
+    def check(self) -> None:
+        """Make it an error if the folder holds a table with other columns, or anything else."""
+        self._current()
+        if foreign := set(self._path.names()) - {"data", "versions"}:
+            raise ValueError(f"The folder {self._path} holds something other than a keyed table: {min(foreign)}")
+
     def merge(self, changes: DataFrame, combine: Combine, batch: Batch | None = None) -> None:
         """Replace the buckets that ``changes`` touch with ``combine(their stored rows, changes)``.
 
@@ -90,7 +103,7 @@ class KeyedTable:
                 self._commit(version, untouched | self._write(combine(stored, changes), bucket), batch)
 
     def _current(self) -> _Version:
-        version = _Version.latest(self._path) or _Version(self._schema, min(parallelism(self._spark), MOST_BUCKETS))
+        version = _Version.latest(self._path) or _Version(self._schema, self._buckets)
         if version.schema != self._schema:
             raise ValueError(f"The table at {self._path} has other columns: {version.schema}")
         return version

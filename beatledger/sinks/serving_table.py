@@ -1,15 +1,22 @@
 """Serving tables: one row per result key, upserted and never deleted, each keeping its first-insert time."""
 
+import logging
 from abc import ABC, abstractmethod
-from functools import partial
+from functools import partial, reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatledger.operators.serving import ORDER_COLUMNS, apply_updates
+from beatledger.operators.envelopes import MAX_KEY_LENGTH, fits_table
+from beatledger.operators.execution import cached
+from beatledger.operators.serving import ORDER_COLUMNS, apply_updates, serving_value
 from beatledger.schemas import ResultFormat
+from beatledger.sinks.append_table import AppendTable, Batch
 from beatledger.sinks.keyed_table import KeyedTable
 
+logger = logging.getLogger(__name__)
+
 
 class ServingTable(ABC):
     def __init__(self, result: ResultFormat):
@@ -27,6 +34,18 @@ class ServingTable(ABC):
     def read(self) -> DataFrame:
         return self.read_with_orders().select(*self.columns)
 
+    def upsert_or_set_aside(self, results: DataFrame, quarantine: AppendTable, batch: Batch) -> None:
+        """Narrow updates to the serving types and apply them. Those too large for the table go to the quarantine."""
+        fits = reduce(and_, self._limits())
+        with cached(results.select(*self.columns, *ORDER_COLUMNS)) as updates:
+            if oversized := updates.where(~fits).count():
+                logger.warning("Setting aside %d %ss that are too large for their table", oversized, self.result.name)
+                quarantine.append(updates.where(~fits), batch)
+            self.upsert(updates.where(fits).withColumns({f.name: serving_value(f) for f in self.result.fields}))
+
+    def _limits(self) -> list[Column]:
+        return [F.length("id") <= MAX_KEY_LENGTH, *map(fits_table, self.result.fields)]
+
 
 class ParquetServingTable(ServingTable):
     def __init__(self, spark: SparkSession, path: str, result: ResultFormat):
@@ -39,9 +58,14 @@ class ParquetServingTable(ServingTable):
         ]
         # A rollup's id begins with its month, so a live batch rewrites only the buckets of recent months.
         self._table = KeyedTable(spark, path, ", ".join(columns), bucket_by=F.substring_index("id", "_", 1))
+        self._table.check()
 
     def upsert(self, updates: DataFrame) -> None:
         self._table.merge(updates, partial(apply_updates, result=self.result))
 
     def read_with_orders(self) -> DataFrame:
         return self._table.read()
+
+    def _limits(self) -> list[Column]:
+        """Parquet holds text of any length."""
+        return [fits_table(field) for field in self.result.fields if field.max_length is None]

@@ -1,11 +1,19 @@
-"""Writing stored lines back out as the named files that they came from."""
+"""Writing stored lines back out as the named files that they came from, so that reading them loses nothing.
 
+Spark hides or unpacks files by their ending, and drops a byte-order mark at the start of one. So names are escaped with
+percent signs, and a line that starts with that mark is escaped with a backslash.
+"""
+
+import re
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from beatledger.storage import StoragePath, draft_name
 
+_BYTE_ORDER_MARK = "﻿"
+
 
 def write_text_files(lines: DataFrame, folder: str, tasks: int) -> None:
     """Write ``line_text`` in ``line_no`` order under each ``file_name``. Each name appears whole.
@@ -16,7 +24,8 @@ def write_text_files(lines: DataFrame, folder: str, tasks: int) -> None:
     target = StoragePath(lines.sparkSession, folder)
     draft = target / draft_name()
     ordered = lines.repartitionByRange(tasks, "file_name", "line_no").sortWithinPartitions("file_name", "line_no")
-    ordered.select("file_name", "line_text").write.partitionBy("file_name").text(str(draft))
+    escaped = _before_mark(F.col("line_text"), "", r"\\")
+    ordered.select("file_name", escaped).write.partitionBy("file_name").text(str(draft))
 
     for partition in draft.names():
         name = unquote(partition.removeprefix("file_name="))
@@ -24,5 +33,15 @@ def write_text_files(lines: DataFrame, folder: str, tasks: int) -> None:
             raise ValueError(f"A file name cannot hold a slash: {name!r}")
         written = draft / partition
         pieces = written.names()
-        (written / pieces[0] if len(pieces) == 1 else written).rename(target / name)
+        safe_name = re.sub(r"[%:]|\.(?!csv\Z)", lambda found: f"%{ord(found[0]):02X}", name)
+        (written / pieces[0] if len(pieces) == 1 else written).rename(target / safe_name)
     draft.remove()
+
+
+def unescape_line(written: Column) -> Column:
+    return _before_mark(written, r"\\", "")
+
+
+def _before_mark(line: Column, old: str, new: str) -> Column:
+    changed = F.regexp_replace(line, rf"\A{old}(?=\\*{_BYTE_ORDER_MARK})", new)
+    return F.when(line.contains(_BYTE_ORDER_MARK), changed).otherwise(line)

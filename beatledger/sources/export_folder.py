@@ -1,44 +1,49 @@
 """A folder of CSV exports, read at once or watched as a stream.
 
-An export lies directly in the folder. It is a file or, where it was too large for one writer, a folder of ``part-*``
-pieces that are read in order as one file.
-
 Exports are scanned as splittable text, because each binds its columns by its own header and Spark's CSV reader binds by
-position. Lines get their numbers from one summary row per block, so they are never shuffled.
+position. The scan is made once and stored, so no later reading can split it differently. Lines get their numbers from
+one summary row per block of that scan, and are never shuffled.
 """
 
-from dataclasses import dataclass
+import logging
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from beatledger.operators.execution import broadcast_if_small, materialize
+from beatledger.functions.text import percent_decode
+from beatledger.operators.execution import broadcast_if_small, constant_rows, materialize
 from beatledger.operators.exports import EXPORT_PREFIX, Exports, header_layout, is_export
 from beatledger.operators.ordering import rows_before
+from beatledger.sinks.text_files import unescape_line
 from beatledger.storage import ANY_FILE_AGE, StoragePath
 
+logger = logging.getLogger(__name__)
+
 _BLOCK = ["path", "block_start"]
-_SPLIT_COUNT_SETTING = "spark.sql.files.minPartitionNum"
+# Hadoop's mark for an upload in progress. Spark does not list such a file.
+_UNFINISHED = "._COPYING_"
 
 
 @dataclass(frozen=True)
 class ExportFolder:
     """Where the exports are, and how to read them.
 
-    A missing folder is an error, and so is an unreadable file unless ``skip_unreadable``. Lines end in LF, CR or both,
-    unless a ``line_separator`` is given.
+    Only files directly in the folder count. A missing folder is an error, and so is an unreadable file unless
+    ``skip_unreadable``. Lines end in LF, CR or both. A ``restored`` folder is one that ``write_text_files`` made, and is
+    read by its conventions.
     """
 
     path: str
     skip_unreadable: bool = False
-    line_separator: str | None = None
+    restored: bool = False
 
     def read(self, spark: SparkSession) -> Exports:
-        # Blocks and lines are scanned apart and must be split alike, but by default splits follow the executor count.
-        if spark.conf.get(_SPLIT_COUNT_SETTING, None) is None:
-            spark.conf.set(_SPLIT_COUNT_SETTING, spark.sparkContext.defaultParallelism)
-        return self.bind_headers(self._scan(spark, spark.read))
+        """Read the exports now. An empty file is an export without lines, and an unfinished upload is reported."""
+        exports, folder = self.bind_headers(self._scan(spark, spark.read)), StoragePath(spark, self.path)
+        empty = constant_rows(spark, ((name, 0) for name in folder.empty_files()), "file_name string, data_lines long")
+        return replace(exports, files=exports.files.unionByName(empty.where(is_export(F.col("file_name")))))
 
     def watch(self, spark: SparkSession) -> DataFrame:
         """Stream the text of exports as they land. Pass each micro-batch to ``bind_headers``."""
@@ -46,7 +51,8 @@ class ExportFolder:
 
     def bind_headers(self, text: DataFrame) -> Exports:
         """Number the lines of whole, freshly scanned exports from 1, and give each data line its header's layout."""
-        scanned = text.withColumn("scan_id", F.monotonically_increasing_id())
+        scanned = materialize(text.withColumn("scan_id", F.monotonically_increasing_id()))
+        name = percent_decode(self._name(text.sparkSession))
         in_file = Window.partitionBy("file_name").orderBy(F.length("path"), *_BLOCK)
         first_line_no = F.zeroifnull(F.sum("line_count").over(rows_before(in_file))) + 1
         blocks = materialize(
@@ -56,7 +62,7 @@ class ExportFolder:
                 F.min_by("line_text", "scan_id").alias("first_line"),
                 F.count("*").alias("line_count"),
             )
-            .withColumn("file_name", F.url_decode(F.replace(self._name(text.sparkSession), F.lit("+"), F.lit("%2B"))))
+            .withColumn("file_name", percent_decode(name) if self.restored else name)
             .withColumns({"id_shift": first_line_no - F.col("first_id"), "header": F.first("first_line").over(in_file)})
             .select(*_BLOCK, "file_name", "line_count", "id_shift", header_layout(F.col("header")).alias("layout"))
         )
@@ -68,18 +74,29 @@ class ExportFolder:
         )
 
     def _scan(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        if not StoragePath(spark, self.path).is_folder():
+        folder = StoragePath(spark, self.path)
+        if not folder.is_folder():
             raise FileNotFoundError(f"No export folder at {self.path}")
+        if unfinished := folder.names(f"{EXPORT_PREFIX}*{_UNFINISHED}"):
+            logger.warning("Not reading %d uploads in progress in %s, such as %s", len(unfinished), folder, unfinished[0])
         text = reader.option("ignoreCorruptFiles", self.skip_unreadable).text(
-            self.path, lineSep=self.line_separator, pathGlobFilter=f"{EXPORT_PREFIX}*", recursiveFileLookup=True
+            self.path,
+            lineSep="\n" if self.restored else None,
+            pathGlobFilter=f"{EXPORT_PREFIX}*",
+            # Otherwise Spark would take subfolders for partitions. The filter below prunes their files unread.
+            recursiveFileLookup=True,
         )
+        deepest = self._depth(spark) + self.restored
         return text.select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("block_start"),
-            F.col("value").alias("line_text"),
-        ).where(is_export(self._name(spark)))
+            (unescape_line(F.col("value")) if self.restored else F.col("value")).alias("line_text"),
+        ).where(is_export(self._name(spark)) & (F.substring_index("path", "/", deepest) == F.col("path")))
+
+    def _depth(self, spark: SparkSession) -> int:
+        """Count the parts between slashes in the path of a file directly in the folder."""
+        return StoragePath(spark, self.path).full_name().rstrip("/").count("/") + 2
 
     def _name(self, spark: SparkSession) -> Column:
         """Take the name in ``path`` that follows this folder's. It is still encoded as in a URI."""
-        position = StoragePath(spark, self.path).full_name().rstrip("/").count("/") + 2
-        return F.substring_index(F.substring_index("path", "/", position), "/", -1)
+        return F.substring_index(F.substring_index("path", "/", self._depth(spark)), "/", -1)

@@ -11,11 +11,13 @@ from beatledger.schemas import ALERT_FORMAT, ROLLUP_FORMAT
 from beatledger.sources.topics import FolderTopic
 
 
-def published_rollups(topic: FolderTopic) -> DataFrame:
-    opened = open_envelopes(topic.read("window_start timestamp"), ROLLUP_FORMAT)
-    return opened.select("seq", *ROLLUP_KEY, F.col("msg_key").alias("id"), "year_month", *ROLLUP_COUNTS)
+def published_rollups(topic: FolderTopic, *header_counts: str) -> DataFrame:
+    headers = ", ".join(["window_start timestamp", *(f"{name} bigint" for name in header_counts)])
+    opened = open_envelopes(topic.read(headers), ROLLUP_FORMAT)
+    return opened.select("seq", *ROLLUP_KEY, F.col("msg_key").alias("id"), "year_month", *ROLLUP_COUNTS, *header_counts)
 
 
-def published_alerts(topic: FolderTopic) -> DataFrame:
+def published_alerts(topic: FolderTopic, *header_counts: str) -> DataFrame:
+    opened = open_envelopes(topic.read(", ".join(f"{name} bigint" for name in header_counts)), ALERT_FORMAT)
     bounds = {name: F.col(name).cast("timestamp") for name in ("window_start", "window_end")}
-    return open_envelopes(topic.read(), ALERT_FORMAT).withColumns(bounds).select("seq", *ALERT_COLUMNS)
+    return opened.withColumns(bounds).select("seq", *ALERT_COLUMNS, *header_counts)

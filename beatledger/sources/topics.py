@@ -4,19 +4,23 @@ Both kinds read as ``seq``, ``received_at``, ``msg_partition``, ``msg_key`` and
 messages of one key. Options, such as a limit on the size of a micro-batch, are passed on to Spark.
 """
 
+import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatledger.operators.execution import materialize
 from beatledger.schemas import MESSAGE_SCHEMA
-from beatledger.session import parallelism
+from beatledger.session import parallelism, work_folder
 from beatledger.sinks.append_table import AppendTable, Batch
 from beatledger.storage import ANY_FILE_AGE, StoragePath
 
 KAFKA_SCHEME = "kafka://"
 FOLDER_PARTITIONS = 3
+MESSAGES_PER_SEND = 50_000_000
 
 
 class Topic(ABC):
@@ -25,8 +29,11 @@ class Topic(ABC):
         """Stream the topic from its first message."""
 
     @abstractmethod
-    def publish(self, messages: DataFrame, batch: Batch) -> None:
-        """Publish ``msg_key`` and ``msg_value`` so that readers see the messages of a key in ``seq`` order."""
+    def publish(self, messages: DataFrame, batch: Batch) -> DataFrame:
+        """Publish ``msg_key`` and ``msg_value`` so that readers see the messages of a key in ``seq`` order.
+
+        The result is a stored copy of the batch, so reading it computes nothing again.
+        """
 
 
 class FolderTopic(Topic):
@@ -51,7 +58,7 @@ class FolderTopic(Topic):
         reader = self._spark.readStream.schema(MESSAGE_SCHEMA).options(**ANY_FILE_AGE | self.options)
         return reader.parquet(location, recursiveFileLookup=True)
 
-    def publish(self, messages: DataFrame, batch: Batch) -> None:
+    def publish(self, messages: DataFrame, batch: Batch) -> DataFrame:
         stamps = {
             "received_at": F.current_timestamp(),
             "msg_partition": F.pmod(F.hash("msg_key"), F.lit(FOLDER_PARTITIONS)),
@@ -59,6 +66,7 @@ class FolderTopic(Topic):
         missing = {name: stamp for name, stamp in stamps.items() if name not in messages.columns}
         seq = F.col("seq") + self._first_seq(batch.writer)
         self._table.append(messages.withColumns({"seq": seq, **missing}), batch)
+        return self._table.read_batch(batch, messages.schema)
 
     def _first_seq(self, writer: str) -> int:
         """Place a writer's messages after all that were there when it began, and remember that across its restarts."""
@@ -82,8 +90,11 @@ class KafkaTopic(Topic):
         defaults = {"subscribe": self.name, "startingOffsets": "earliest", "minPartitions": parallelism(self._spark)}
         return from_kafka_rows(self._spark.readStream.format("kafka").options(**defaults | self.options).load())
 
-    def publish(self, messages: DataFrame, batch: Batch) -> None:
-        to_kafka_rows(messages).write.format("kafka").options(topic=self.name, **self.options).save()
+    def publish(self, messages: DataFrame, batch: Batch) -> DataFrame:
+        stored = materialize(messages)
+        for stretch in in_seq_ranges(stored):
+            to_kafka_rows(stretch).write.format("kafka").options(topic=self.name, **self.options).save()
+        return stored
 
 
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
@@ -97,6 +108,21 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
     )
 
 
+def in_seq_ranges(stored: DataFrame, messages_each: int = MESSAGES_PER_SEND) -> Iterator[DataFrame]:
+    """Cut messages into consecutive ranges of ``seq``, which bounds what a hot key's task sorts and may send twice."""
+    count = math.ceil(stored.count() / messages_each)
+    if count <= 1:
+        yield stored
+        return
+    spark = stored.sparkSession
+    folder = StoragePath(spark, work_folder(spark, "outbox"))
+    ranges = stored.repartitionByRange(count, "seq").withColumn("range", F.format_string("%09d", F.spark_partition_id()))
+    ranges.write.partitionBy("range").parquet(str(folder))
+    for name in folder.names():
+        yield spark.read.schema(stored.schema).parquet(str(folder / name))
+    folder.remove()
+
+
 def to_kafka_rows(messages: DataFrame) -> DataFrame:
     """Arrange messages for Kafka, which keeps the order of a key only if one producer sends all of it."""
     ordered = messages.repartition("msg_key").sortWithinPartitions("seq")

@@ -21,7 +21,8 @@ class StoragePath:
     """A file or folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._hadoop = spark._jvm.org.apache.hadoop.fs
+        self._path = self._hadoop.Path(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -46,12 +47,16 @@ class StoragePath:
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
-    def names(self) -> list[str]:
-        """List the entries that Spark would read, in name order. A missing folder has none."""
+    def names(self, pattern: str = "[!_.]*") -> list[str]:
+        """List the entries that match a glob, by default all but hidden ones, in order. A missing folder has none."""
         if not self.exists():
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        statuses = self._files.listStatus(self._path, self._hadoop.GlobFilter(pattern))
+        return sorted(status.getPath().getName() for status in statuses)
+
+    def empty_files(self) -> list[str]:
+        statuses = self._files.listStatus(self._path)
+        return [status.getPath().getName() for status in statuses if not status.getLen() and status.isFile()]
 
     def read_text(self) -> str:
         with closing(self._files.open(self._path)) as stream:

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from beatledger.functions.geo import ADDRESS
-from beatledger.functions.times import plus_hours
+from beatledger.functions.times import SECONDS_PER_HOUR, period_number, plus_days
+from beatledger.operators.execution import broadcast_if_small, cached, read_parquet_or_empty
 from beatledger.operators.followups import followup_pairs
 from beatledger.operators.messages import well_formed_records
 from beatledger.operators.records import dated, identified, located
 from beatledger.sinks.append_table import AppendTable, Batch
 from beatledger.sources.topics import Topic
+from beatledger.storage import StoragePath
 from beatledger.streaming.incidents import with_grace
 from beatledger.streaming.run import LARGE_STATE, StreamRun
 
@@ -26,18 +28,22 @@ _SEEN_SCHEMA = (
     "seq bigint, incident_id string, event_time timestamp, arrest boolean, latitude double, longitude double, "
     "batch bigint"
 )
+_PERIODS_PER_FOLDER = 10
+# A watermark starts at 1970. Sessions run this far ahead of the real times, so that not even the year 0 is late.
+_DAYS_AHEAD = 800_000
 
 
 def start_bursts(
     source: Topic, target: AppendTable, run: StreamRun, quiet_hours: int = 24, min_messages: int = 3
 ) -> StreamingQuery:
     """Append each burst once it has closed. A gap of more than ``quiet_hours`` ends a burst."""
+    ahead = {"real_time": F.col("event_time"), "event_time": plus_days("event_time", _DAYS_AHEAD)}
     bursts = (
-        with_grace(dated(located(well_formed_records(source.read_stream()))))
+        with_grace(dated(located(well_formed_records(source.read_stream()))).withColumns(ahead))
         .groupBy(*ADDRESS, F.session_window("event_time", f"{quiet_hours} hours"))
         .agg(
-            F.min("event_time").alias("burst_start"),
-            F.max("event_time").alias("burst_end"),
+            F.min("real_time").alias("burst_start"),
+            F.max("real_time").alias("burst_end"),
             F.count("*").alias("message_count"),
             F.count_if("arrest").alias("arrest_count"),
         )
@@ -54,23 +60,32 @@ def start_domestic_followups(
 ) -> StreamingQuery:
     """Append a pair for each domestic incident and each later one at its address, as soon as both have arrived.
 
-    The messages wait in a table beside the checkpoint, of which a batch reads only the times near its own. A join of
-    two streams would have to drop reports that come very late, and would compare all copies of a repeated message.
+    The messages wait beside the checkpoint in folders by event time. A batch opens only the folders next to its own
+    times and takes only its own addresses from them. A join of two streams would have to drop reports that come very
+    late, and would compare all copies of a repeated message.
     """
     domestic = identified(dated(located(well_formed_records(source.read_stream())))).where("domestic")
-    seen = AppendTable(domestic.sparkSession, f"{run.checkpoint}/seen")
+    spark, period = domestic.sparkSession, period_number("event_time", within_hours * SECONDS_PER_HOUR)
+    seen = StoragePath(spark, f"{run.checkpoint}/seen")
 
     def publish(arrivals: DataFrame, batch: Batch) -> None:
-        seen.append(arrivals.withColumn("batch", F.lit(batch.number).cast("bigint")), batch)
-        bounds = plus_hours(F.min("event_time"), -within_hours), plus_hours(F.max("event_time"), within_hours)
-        micros = seen.read_batch(batch, _SEEN_SCHEMA).agg(*map(F.unix_micros, bounds)).first()
-        if None in tuple(micros):
-            return
-        is_near = F.col("event_time").between(*(F.timestamp_micros(F.lit(bound)) for bound in micros))
-        nearby = seen.read(_SEEN_SCHEMA).where(is_near).withColumn("is_new", F.col("batch") == batch.number)
-        pairs = followup_pairs(nearby, within_hours).withColumnsRenamed(
-            {"first_event_time": "first_time", "next_event_time": "next_time"}
-        )
-        target.append(pairs.select("first_seq", "next_seq", *ADDRESS, "first_time", "next_time", "first_arrest"), batch)
+        reach = arrivals.select(*ADDRESS, F.explode(F.sequence(period - 1, period + 1)).alias("period")).distinct()
+        with cached(arrivals), cached(reach):
+            stamps = {"batch": F.lit(batch.number).cast("bigint"), "folder": F.floor(period / _PERIODS_PER_FOLDER)}
+            arrivals.withColumns(stamps).hint("rebalance", "folder").write.parquet(str(seen), "append", "folder")
+            numbers = reach.agg(F.collect_set(F.floor(F.col("period") / _PERIODS_PER_FOLDER))).first()[0]
+            folders = [str(path) for number in numbers if (path := seen / f"folder={number}").exists()]
+            # A retried batch has appended its rows twice.
+            nearby = (
+                read_parquet_or_empty(spark, folders, _SEEN_SCHEMA)
+                .withColumn("period", period)
+                .join(broadcast_if_small(reach), [*ADDRESS, "period"], "left_semi")
+                .select(*arrivals.columns, (F.col("batch") == batch.number).alias("is_new"))
+                .distinct()
+            )
+            with cached(nearby):
+                times = (F.col(f"{side}_event_time").alias(f"{side}_time") for side in ("first", "next"))
+                pairs = followup_pairs(nearby, within_hours)
+                target.append(pairs.select("first_seq", "next_seq", *ADDRESS, *times, "first_arrest"), batch)
 
     return run.start(domestic.select("seq", "incident_id", "event_time", "arrest", *ADDRESS), publish)

@@ -6,15 +6,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from beatledger.functions.times import window_end, window_start
 from beatledger.operators.alerts import STANDARD_RULE, AlertRule, with_share
+from beatledger.operators.codes import enrich
 from beatledger.operators.envelopes import alert_messages, rollup_messages
 from beatledger.operators.execution import cached
 from beatledger.operators.rollups import GROUP_COLUMNS, ROLLUP_DAYS, with_labels
 from beatledger.sinks.append_table import Batch
 from beatledger.sources.code_file import CodeFile
 from beatledger.sources.topics import Topic
+from beatledger.streaming.early_alerts import ARRIVAL_COLUMNS, early_alert_publisher
+from beatledger.streaming.fallback_times import follow_timed_records
 from beatledger.streaming.incidents import WINDOW_BOUNDS, incident_stream, with_bounds, with_grace
 from beatledger.streaming.rollups import publish_order, running_aggregates
-from beatledger.streaming.run import Emit, StreamRun
+from beatledger.streaming.run import Emit, Service, StreamRun
 
 
 def start_analytics(
@@ -25,34 +28,70 @@ def start_analytics(
     emit: Emit | str,
     run: StreamRun,
     rule: AlertRule = STANDARD_RULE,
-) -> StreamingQuery:
-    """Publish rollups and alerts to their topics, ``early`` or ``final``.
+    fallback_times: bool = False,
+) -> StreamingQuery | Service:
+    """Publish rollups and alerts to their topics, ``early`` or ``final``, with one checkpoint for both.
 
-    It is one query: a message is read and decoded once and then counted in two windows, so both results share a
-    checkpoint and a watermark. In early mode a share is judged as it stands after each micro-batch;
-    ``start_early_alerts`` judges it after every message.
+    Early alerts are those of ``start_early_alerts``: one for every message that raises one. With ``fallback_times`` a
+    message without a valid date is counted too, as ``follow_timed_records`` describes; rollups and final alerts tell
+    how many such they hold in a ``fallback_count`` beside the envelope.
     """
-    emit = Emit(emit)
-    both_windows = F.array(_window(ROLLUP_DAYS, F.col("primary_description")), _window(rule.days, F.lit(None)))
-    incidents = with_grace(incident_stream(source, code_file)).select("*", F.inline(both_windows))
-    groups = (
-        with_bounds(incidents, F.col("start"), F.col("end"))
-        .withColumn("primary_description", F.col("category"))
-        .groupBy(*WINDOW_BOUNDS, *GROUP_COLUMNS)
-        .agg(*running_aggregates())
+    start = _start_early if Emit(emit) is Emit.EARLY else _start_final
+    if not fallback_times:
+        dated = {"label_time": F.col("event_time"), "is_fallback": F.lit(False)}
+        return start(incident_stream(source, code_file).withColumns(dated), rollup_topic, alert_topic, run, rule)
+
+    messages = source.read_stream()
+    codes = code_file.load(messages.sparkSession)
+    return follow_timed_records(
+        messages, run, lambda timed: start(enrich(timed, codes), rollup_topic, alert_topic, run.part("results"), rule)
     )
 
-    def publish(changed: DataFrame, batch: Batch) -> None:
-        is_rollup = F.col("primary_description").isNotNull()
-        with cached(changed):
-            rollups = with_labels(changed.where(is_rollup))
-            rollup_topic.publish(rollup_messages(rollups, publish_order(emit)), batch)
 
-            districts = changed.where(~is_rollup).withColumnRenamed("fbi_index_count", "fbi_index_crimes")
+def _start_final(
+    incidents: DataFrame, rollup_topic: Topic, alert_topic: Topic, run: StreamRun, rule: AlertRule
+) -> StreamingQuery:
+    """Count each incident in both of its windows in one aggregation, so that both close by one watermark."""
+
+    def publish(closed: DataFrame, batch: Batch) -> None:
+        is_rollup, order = F.col("primary_description").isNotNull(), publish_order(Emit.FINAL)
+        with cached(closed):
+            rollup_topic.publish(rollup_messages(with_labels(closed.where(is_rollup)), order, "fallback_count"), batch)
+            districts = closed.where(~is_rollup).withColumnRenamed("fbi_index_count", "fbi_index_crimes")
             alerts = with_share(districts, rule.days).where(rule.fires())
-            alert_topic.publish(alert_messages(alerts, publish_order(emit)), batch)
+            alert_topic.publish(alert_messages(alerts, order, "fallback_count"), batch)
+
+    return run.start(_counts(incidents, _rollup_window(), _window(rule.days, F.lit(None))), publish)
+
+
+def _start_early(
+    incidents: DataFrame, rollup_topic: Topic, alert_topic: Topic, run: StreamRun, rule: AlertRule
+) -> StreamingQuery:
+    """Hand each micro-batch on both as the rollups that it changed and as its single arrivals."""
+    publish_alerts = early_alert_publisher(incidents.sparkSession, alert_topic, run, rule)
+    rollups = with_labels(_counts(incidents, _rollup_window()))
+    updates = rollup_messages(rollups, publish_order(Emit.EARLY), "fallback_count").select(F.struct("*").alias("update"))
+    arrivals = incidents.select(F.struct(*ARRIVAL_COLUMNS).alias("arrival"))
+
+    def publish(both: DataFrame, batch: Batch) -> None:
+        with cached(both):
+            rollup_topic.publish(both.where(F.col("update").isNotNull()).select("update.*"), batch)
+            publish_alerts(both.where(F.col("arrival").isNotNull()).select("arrival.*"), batch)
+
+    return run.start(updates.unionByName(arrivals, allowMissingColumns=True), publish, Emit.EARLY.output_mode)
+
+
+def _counts(incidents: DataFrame, *windows: Column) -> DataFrame:
+    return (
+        with_bounds(with_grace(incidents).select("*", F.inline(F.array(*windows))), F.col("start"), F.col("end"))
+        .withColumn("primary_description", F.col("category"))
+        .groupBy(*WINDOW_BOUNDS, *GROUP_COLUMNS)
+        .agg(*running_aggregates("label_time"), F.count_if("is_fallback").alias("fallback_count"))
+    )
+
 
-    return run.start(groups, publish, emit.output_mode)
+def _rollup_window() -> Column:
+    return _window(ROLLUP_DAYS, F.col("primary_description"))
 
 
 def _window(days: int, category: Column) -> Column:

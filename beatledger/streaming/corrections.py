@@ -1,33 +1,35 @@
 """Monthly counts in which each incident counts once, as it was last reported.
 
-Each micro-batch appends to a journal: +1 for a report that now stands, and -1 for the report that it replaces. Those
-entries are then added to the counts. Both steps are skipped if the batch has been through them, so a retry is safe.
+Spark's keyed state holds the report that stands for each ID. A newer one gives +1 for itself and -1 for the one that it
+replaces, and each micro-batch adds those to the stored counts once. Its cost does not depend on the stream's age.
 
 The last report is the one with the highest ``seq``. Kafka's offsets only order one partition, so there the topic must
 be keyed by incident ID.
 """
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from beatledger.functions.measures import ROLLUP_COUNTS, ROLLUP_COUNTS_SCHEMA, rollup_counts, summed
 from beatledger.functions.times import year_month
 from beatledger.operators.execution import cached
-from beatledger.operators.records import latest_per_incident
+from beatledger.operators.records import identified
 from beatledger.operators.rollups import MONTH_KEY
-from beatledger.sinks.append_table import AppendTable, Batch
+from beatledger.sinks.append_table import Batch
 from beatledger.sinks.keyed_table import KeyedTable
 from beatledger.sources.code_file import CodeFile
 from beatledger.sources.topics import Topic
 from beatledger.streaming.incidents import incident_stream
-from beatledger.streaming.run import StreamRun
+from beatledger.streaming.run import LARGE_STATE, StreamRun
 
-_REPORT_COLUMNS = ("seq", *MONTH_KEY, "arrest", "domestic", "is_index")
+_FLAGS = ("arrest", "domestic", "is_index")
 _MONTH_KEY_SCHEMA = ", ".join(f"{name} string" for name in MONTH_KEY)
-_JOURNAL_SCHEMA = (
-    f"incident_id string, sign int, seq bigint, {_MONTH_KEY_SCHEMA}, arrest boolean, domestic boolean, is_index boolean"
-)
+_REPORT_SCHEMA = ", ".join([_MONTH_KEY_SCHEMA, *(f"{name} boolean" for name in _FLAGS)])
 
 
 def corrected_counts_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -36,34 +38,44 @@ def corrected_counts_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def start_corrected_rollups(source: Topic, code_file: CodeFile, counts: KeyedTable, run: StreamRun) -> StreamingQuery:
     """Keep a ``corrected_counts_table`` current. A correction moves its incident, and an emptied group is removed."""
-    incidents = incident_stream(source, code_file).withColumn("year_month", year_month("event_time"))
-    journal = AppendTable(incidents.sparkSession, f"{run.checkpoint}/journal")
+    entries = (
+        identified(incident_stream(source, code_file))
+        .withColumn("year_month", year_month("event_time"))
+        .select("incident_id", "seq", F.to_json(F.struct(*MONTH_KEY, *_FLAGS)).alias("report"))
+        .mapInPandas(_last_of_each_batch, "incident_id string, seq bigint, report string")
+        .groupBy("incident_id")
+        .applyInPandasWithState(
+            _replace_standing, "entry string", "seq bigint, report string", "update", GroupStateTimeout.NoTimeout
+        )
+    )
 
-    def apply(reports: DataFrame, batch: Batch) -> None:
-        if not journal.has(batch):
-            with cached(latest_per_incident(reports, _REPORT_COLUMNS)) as newest:
-                journal.append(_journal_entries(newest, journal.read(_JOURNAL_SCHEMA)), batch)
-        counts.merge(_count_changes(journal.read_batch(batch, _JOURNAL_SCHEMA)), _add_changes, batch)
+    def apply(batch_entries: DataFrame, batch: Batch) -> None:
+        with cached(_count_changes(batch_entries)) as changes:
+            # The state is saved only while the batch is computed, even if the table has it already.
+            changes.count()
+            counts.merge(changes, _add_changes, batch)
 
-    return run.start(incidents.select("incident_id", *_REPORT_COLUMNS), apply)
+    return run.start(entries, apply, "update", LARGE_STATE)
 
 
-def _journal_entries(newest: DataFrame, journal: DataFrame) -> DataFrame:
-    standing = latest_per_incident(journal.join(newest, "incident_id", "left_semi"), _REPORT_COLUMNS)
+def _last_of_each_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Combine reports before the shuffle, so that a much-repeated ID does not send them all to one task."""
+    return (reports.sort_values("seq").drop_duplicates("incident_id", keep="last") for reports in batches)
 
-    def entries(reports: DataFrame, name: str, sign: int) -> DataFrame:
-        return reports.select("incident_id", F.struct(F.lit(sign).alias("sign"), *_REPORT_COLUMNS).alias(name))
 
-    return (
-        entries(newest, "added", 1)
-        .join(entries(standing, "withdrawn", -1), "incident_id", "left")
-        .where(F.col("withdrawn").isNull() | (F.col("added.seq") > F.col("withdrawn.seq")))
-        .select("incident_id", F.inline(F.array_compact(F.array("added", "withdrawn"))))
-    )
+def _replace_standing(_: tuple, batches: Iterator[pd.DataFrame], standing: GroupState) -> Iterator[pd.DataFrame]:
+    """Give the entries for one ID, each a report after a plus or minus sign."""
+    newest = max((seq, report) for reports in batches for _, seq, report in reports.to_numpy().tolist())
+    old = standing.getOption
+    if old is None or newest[0] > old[0]:
+        standing.update(newest)
+        yield pd.DataFrame({"entry": [f"+{newest[1]}", f"-{old[1]}"] if old else [f"+{newest[1]}"]})
 
 
 def _count_changes(entries: DataFrame) -> DataFrame:
-    counted = entries.groupBy(*MONTH_KEY, "sign").agg(*rollup_counts())
+    sign = F.when(F.col("entry").startswith("+"), 1).otherwise(-1).alias("sign")
+    reports = entries.select(sign, F.inline(F.array(F.from_json(F.substr("entry", F.lit(2)), _REPORT_SCHEMA))))
+    counted = reports.groupBy(*MONTH_KEY, "sign").agg(*rollup_counts())
     return counted.select(*MONTH_KEY, *((F.col("sign") * F.col(name)).alias(name) for name in ROLLUP_COUNTS))
 
 

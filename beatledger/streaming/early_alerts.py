@@ -6,7 +6,7 @@ whole backlog through one task. So each batch is replayed with sliced running su
 open windows, and the alerts do not depend on where batches begin.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,67 +27,67 @@ from beatledger.sinks.keyed_table import KeyedTable
 from beatledger.sources.code_file import CodeFile
 from beatledger.sources.topics import Topic
 from beatledger.streaming.incidents import incident_stream
-from beatledger.streaming.run import StreamRun
+from beatledger.streaming.run import BatchHandler, StreamRun
+
+ARRIVAL_COLUMNS = ("seq", "district", "event_time", "is_index")
 
 _OPEN_WINDOW_SCHEMA = (
     "window_start timestamp, district string, fbi_index_crimes bigint, total_crimes bigint, newest_time timestamp"
 )
-_PROGRESS = (*SHARE_COUNTS, "newest_time")
 
 
 def start_early_alerts(
     source: Topic, code_file: CodeFile, target: Topic, run: StreamRun, rule: AlertRule = STANDARD_RULE
 ) -> StreamingQuery:
-    """Publish alerts as soon as a message raises them, as envelopes keyed by district. They are never withdrawn.
+    """Publish an alert for every message that raises one, as envelopes keyed by district. None is ever withdrawn."""
+    arrivals = incident_stream(source, code_file).select(*ARRIVAL_COLUMNS)
+    return run.start(arrivals, early_alert_publisher(arrivals.sparkSession, target, run, rule))
+
 
-    Of the alerts that one micro-batch raises for one window, the last is published.
-    """
-    incidents = with_alert_window(incident_stream(source, code_file), rule.days)
-    open_windows = KeyedTable(incidents.sparkSession, f"{run.checkpoint}/windows", _OPEN_WINDOW_SCHEMA, "district")
+def early_alert_publisher(spark: SparkSession, target: Topic, run: StreamRun, rule: AlertRule) -> BatchHandler:
+    """Make the handler for micro-batches of ``ARRIVAL_COLUMNS``. It keeps the open windows beside the checkpoint."""
+    open_windows = KeyedTable(spark, f"{run.checkpoint}/windows", _OPEN_WINDOW_SCHEMA, "district")
 
     def publish(arrivals: DataFrame, batch: Batch) -> None:
         if open_windows.has(batch):
             return
-        with cached(arrivals), cached(_replay(arrivals, open_windows.read(), rule)) as windows:
-            raised = windows.where(F.col("last_alert").isNotNull()).select(*SHARE_KEY, "last_alert.*")
-            target.publish(alert_messages(with_share(raised, rule.days), F.col("seq")), batch)
-            open_windows.merge(windows.drop("last_alert"), lambda old, new: _still_open(old, new, rule), batch)
+        with cached(arrivals), cached(_replay(arrivals, open_windows.read(), rule)) as steps:
+            target.publish(alert_messages(with_share(steps.where(rule.fires()), rule.days), F.col("seq")), batch)
+            open_windows.merge(_furthest(steps), lambda old, new: _still_open(old.unionByName(new), rule), batch)
 
-    return run.start(incidents.select("seq", *SHARE_KEY, "event_time", "is_index"), publish)
+    return publish
 
 
 def _replay(arrivals: DataFrame, open_windows: DataFrame, rule: AlertRule) -> DataFrame:
-    """Apply the arrivals in order, and give each window that they reach with its new counts and its last alert."""
+    """Apply the arrivals in order, and give each one that is in time with its window's counts just after it."""
     districts = OrderedGroups(arrivals, ["district"], "seq")
     stored = open_windows.groupBy("district").agg(
         F.max("newest_time").alias("stored_time"),
         F.map_from_entries(F.collect_list(F.struct("window_start", F.struct(*SHARE_COUNTS)))).alias("stored_counts"),
     )
     on_time = (
-        districts.scan(arrivals, batch_time=max_before("event_time"))
+        districts.scan(with_alert_window(arrivals, rule.days), batch_time=max_before("event_time"))
         .join(broadcast_if_small(stored), "district", "left")
         .withColumn("stream_time", F.greatest("batch_time", "stored_time"))
         .where(~is_late(rule.days))
         .withColumn("before", F.col("stored_counts")[F.col("window_start")])
     )
     in_batch = {"fbi_index_crimes": running_count("is_index"), "total_crimes": running_count()}
-    counted = (
-        districts.scan(on_time, within=["window_start"], **in_batch)
-        .withColumns({name: F.zeroifnull(F.col("before")[name]) + F.col(name) for name in SHARE_COUNTS})
-        .withColumnRenamed("event_time", "newest_time")
-    )
-    alert_seq = F.when(rule.fires(), F.col("seq"))
-    last_alert = F.struct(*(F.max_by(name, alert_seq).alias(name) for name in ("seq", *SHARE_COUNTS)))
-    return counted.groupBy(*SHARE_KEY).agg(
-        *(F.max(name).alias(name) for name in _PROGRESS), F.when(F.count(alert_seq) > 0, last_alert).alias("last_alert")
+    return districts.scan(on_time, within=["window_start"], **in_batch).select(
+        "seq",
+        *SHARE_KEY,
+        *((F.zeroifnull(F.col("before")[name]) + F.col(name)).alias(name) for name in SHARE_COUNTS),
+        F.col("event_time").alias("newest_time"),
     )
 
 
-def _still_open(stored: DataFrame, changed: DataFrame, rule: AlertRule) -> DataFrame:
+def _furthest(windows: DataFrame) -> DataFrame:
+    return windows.groupBy(*SHARE_KEY).agg(*(F.max(name).alias(name) for name in (*SHARE_COUNTS, "newest_time")))
+
+
+def _still_open(windows: DataFrame, rule: AlertRule) -> DataFrame:
     return (
-        stored.unionByName(changed)
-        .groupBy(*SHARE_KEY)
-        .agg(*(F.max(name).alias(name) for name in _PROGRESS))
+        _furthest(windows)
         .withColumn("stream_time", F.max("newest_time").over(Window.partitionBy("district")))
         .where(~is_late(rule.days, time="window_start"))
     )

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from beatledger.operators.messages import DECODED_COLUMNS, well_formed_records
-from beatledger.operators.records import countable, identified, with_event_time
-from beatledger.schemas import RECORD_SCHEMA
+from beatledger.operators.messages import DECODED_COLUMNS, decode_messages, well_formed_records
+from beatledger.operators.records import OK, countable, identified, with_event_time
+from beatledger.schemas import MESSAGE_COLUMNS, RECORD_SCHEMA
 from beatledger.sinks.append_table import AppendTable, Batch
 from beatledger.sources.export_folder import ExportFolder
 from beatledger.sources.topics import Topic
@@ -27,6 +27,12 @@ def start_folder_watch(
     return run.start(folder.watch(spark), append)
 
 
+def start_dead_letters(source: Topic, target: AppendTable, run: StreamRun) -> StreamingQuery:
+    """Append each message that the analytics cannot use, unchanged and with its ``status``."""
+    letters = decode_messages(source.read_stream()).where(F.col("status") != OK)
+    return run.start(letters.select(*MESSAGE_COLUMNS, "status"), target.append)
+
+
 def start_resend_filter(source: Topic, target: AppendTable, run: StreamRun) -> StreamingQuery:
     """Append each distinct record once. A resend is dropped however late it comes; a correction is a new record.
 

@@ -16,7 +16,7 @@ from beatledger.streaming.addresses import start_bursts, start_domestic_followup
 from beatledger.streaming.alerts import start_alert_transitions, start_final_alerts
 from beatledger.streaming.corrections import corrected_counts_table, start_corrected_rollups
 from beatledger.streaming.early_alerts import start_early_alerts
-from beatledger.streaming.ingest import start_resend_filter
+from beatledger.streaming.ingest import start_dead_letters, start_resend_filter
 from beatledger.streaming.monitoring import start_silence_notices, start_topic_health, topic_health_table
 from beatledger.streaming.rollups import start_month_rollups, start_rollup_table, start_rollups
 from beatledger.streaming.run import Emit, StreamRun
@@ -62,6 +62,9 @@ class Launch:
     def alert_transitions(self) -> StreamingQuery:
         return start_alert_transitions(self.source, self.code_file, self._table(), self.run, self.rule)
 
+    def dead_letters(self) -> StreamingQuery:
+        return start_dead_letters(self.source, self._table(), self.run)
+
     def resend_filter(self) -> StreamingQuery:
         return start_resend_filter(self.source, self._table(), self.run)
 

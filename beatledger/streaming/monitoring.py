@@ -4,20 +4,18 @@ Both jobs go by time of receipt and count every message however late, so they ke
 watermark.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from beatledger.functions.measures import summed
 from beatledger.functions.times import SECONDS_PER_HOUR, period_number, plus_hours, utc_date
-from beatledger.operators.execution import overall
+from beatledger.operators.execution import cached, overall
 from beatledger.operators.messages import decode_messages, well_formed_records
 from beatledger.operators.ordering import rows_before, rows_so_far
 from beatledger.operators.records import MALFORMED, OK
 from beatledger.sinks.append_table import AppendTable, Batch
-from beatledger.sinks.keyed_table import KeyedTable, reduce_by
+from beatledger.sinks.keyed_table import KeyedTable, reduce_by, replace_by
 from beatledger.sources.topics import Topic
 from beatledger.streaming.run import StreamRun
 
@@ -58,7 +56,7 @@ def start_silence_notices(
     """Append a notice as soon as a district has sent nothing for more than ``hours``, and another when it resumes.
 
     The first has no ``silent_until``, and neither is ever withdrawn. The state, kept beside the checkpoint, is each
-    district's spans of steady reporting.
+    district's spans of steady reporting, which also tell what has been announced.
     """
     records = well_formed_records(source.read_stream()).where(F.col("district").isNotNull())
     spans = KeyedTable(records.sparkSession, f"{run.checkpoint}/spans", _SPAN_SCHEMA, "district")
@@ -67,8 +65,11 @@ def start_silence_notices(
         # No silence fits inside one period, so only the first and last time in each are needed.
         periods = reports.groupBy("district", period_number("received_at", hours * SECONDS_PER_HOUR).alias("period"))
         seen = periods.agg(F.min("received_at").alias("first_seen"), F.max("received_at").alias("last_seen"))
-        spans.merge(seen.drop("period"), partial(_join_spans, hours=hours))
-        target.append(_silences(spans.read(), hours).subtract(target.read(SILENCE_SCHEMA)), batch)
+        before = spans.read()
+        with cached(_join_spans(before, seen.drop("period"), hours)) as after:
+            # Publishing comes first: a retry either finds the old spans, or finds its notices already published.
+            target.append(_silences(after, hours).subtract(_silences(before, hours)), batch)
+            spans.merge(after, replace_by("district"))
 
     return run.start(records.select("district", "received_at"), publish)
 
@@ -89,4 +90,5 @@ def _join_spans(stored: DataFrame, new: DataFrame, hours: int) -> DataFrame:
         .withColumn("span", F.count_if("after_silence").over(rows_so_far(in_time)))
         .groupBy("district", "span")
         .agg(F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
+        .drop("span")
     )

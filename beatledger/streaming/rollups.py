@@ -8,7 +8,6 @@ from beatledger.functions.measures import ROLLUP_COUNTS, ROLLUP_COUNTS_SCHEMA, r
 from beatledger.functions.times import utc_midnight, utc_month, year_month
 from beatledger.operators.envelopes import rollup_messages, window_order
 from beatledger.operators.rollups import GROUP_COLUMNS, ROLLUP_DAYS, with_labels
-from beatledger.operators.serving import serving_value
 from beatledger.schemas import ROLLUP_FORMAT
 from beatledger.sinks.append_table import AppendTable, Batch
 from beatledger.sinks.serving_table import ServingTable
@@ -20,9 +19,9 @@ from beatledger.streaming.run import Emit, StreamRun
 MONTH_SCHEMA = f"year_month string, primary_description string, district string, {ROLLUP_COUNTS_SCHEMA}"
 
 
-def running_aggregates() -> list[Column]:
-    """Give a live group's counts, the event time that labels it and its last message."""
-    return [F.min_by("event_time", "seq").alias("first_time"), F.max("seq").alias("last_seq"), *rollup_counts()]
+def running_aggregates(label_time: str = "event_time") -> list[Column]:
+    """Give a live group's counts, the time that labels it and its last message."""
+    return [F.min_by(label_time, "seq").alias("first_time"), F.max("seq").alias("last_seq"), *rollup_counts()]
 
 
 def publish_order(emit: Emit) -> Column:
@@ -40,21 +39,22 @@ def start_rollups(source: Topic, code_file: CodeFile, target: Topic, emit: Emit,
 
 
 def start_rollup_table(source: Topic, code_file: CodeFile, table: ServingTable, run: StreamRun) -> StreamingQuery:
-    """Upsert running rollups straight into their serving table. Of windows that share a key, the last changed wins."""
+    """Upsert running rollups straight into their serving table. Of windows that share a key, the last changed wins.
+
+    An update that is too large for the table goes to the folder ``quarantine`` beside the checkpoint.
+    """
     rollups = _live_rollups(
         source,
         code_file,
         F.min_by("received_at", "seq").alias(ROLLUP_FORMAT.inserted_at),
         F.min("seq").alias("insert_order"),
     )
-    updates = rollups.select(
-        "id",
-        *map(serving_value, ROLLUP_FORMAT.fields),
-        ROLLUP_FORMAT.inserted_at,
-        "insert_order",
-        publish_order(Emit.EARLY).alias("write_order"),
-    )
-    return run.start(updates, lambda changed, _: table.upsert(changed), Emit.EARLY.output_mode)
+    quarantine = AppendTable(rollups.sparkSession, f"{run.checkpoint}/quarantine")
+
+    def upsert(changed: DataFrame, batch: Batch) -> None:
+        table.upsert_or_set_aside(changed, quarantine, batch)
+
+    return run.start(rollups.withColumn("write_order", publish_order(Emit.EARLY)), upsert, Emit.EARLY.output_mode)
 
 
 def start_month_rollups(source: Topic, code_file: CodeFile, target: AppendTable, run: StreamRun) -> StreamingQuery:

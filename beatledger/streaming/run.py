@@ -1,8 +1,10 @@
 """Starting a streaming query: its checkpoint, its trigger and the engine settings that its semantics rely on."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 from enum import StrEnum
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -32,6 +34,29 @@ class Emit(StrEnum):
         return "update" if self is Emit.EARLY else "append"
 
 
+class Service:
+    """Several queries that start, fail and stop as one, and are waited for like one."""
+
+    def __init__(self, starts: Iterable[Callable[[], StreamingQuery]]):
+        self.queries: list[StreamingQuery] = []
+        with ExitStack() as on_failure:
+            on_failure.callback(self.stop)
+            self.queries.extend(start() for start in starts)
+            on_failure.pop_all()
+
+    def awaitTermination(self) -> None:
+        running = self.queries
+        try:
+            while running:
+                running = [query for query in running if not query.awaitTermination(1)]
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self.queries:
+            query.stop()
+
+
 @dataclass(frozen=True)
 class StreamRun:
     """Where a query saves its progress, and its pace.
@@ -43,6 +68,17 @@ class StreamRun:
     checkpoint: str
     interval: str | None = None
 
+    def part(self, name: str) -> Self:
+        """Give one of several queries of a job a checkpoint of its own, at the same pace."""
+        return replace(self, checkpoint=f"{self.checkpoint}/{name}")
+
+    def chain(self, writer: StreamingQuery, start_reader: Callable[[], StreamingQuery]) -> StreamingQuery | Service:
+        """Start a query that reads what a running one writes: beside it, or after it if this run only catches up."""
+        if self.interval:
+            return Service([lambda: writer, start_reader])
+        writer.awaitTermination()
+        return start_reader()
+
     def start(
         self,
         rows: DataFrame,

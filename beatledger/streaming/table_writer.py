@@ -1,13 +1,106 @@
-"""The table writer: from a result topic to its serving table."""
+"""The table writer: from the result topics to their serving tables."""
 
+from collections.abc import Mapping
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from beatledger.operators.serving import message_updates
+from beatledger.functions.measures import summed
+from beatledger.functions.times import utc_date
+from beatledger.operators.envelopes import open_envelopes
+from beatledger.operators.execution import broadcast_if_small, cached
+from beatledger.operators.serving import WRITE_OUTCOMES, as_updates, message_updates, write_outcomes
+from beatledger.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA, ResultFormat
+from beatledger.sinks.append_table import AppendTable, Batch
+from beatledger.sinks.destinations import open_serving_table
+from beatledger.sinks.keyed_table import KeyedTable, reduce_by
 from beatledger.sinks.serving_table import ServingTable
 from beatledger.sources.topics import Topic
-from beatledger.streaming.run import StreamRun
+from beatledger.streaming.run import Service, StreamRun
+
+_MESSAGE_ID = ["msg_partition", "seq"]
+_LEDGER_KEY = ["received_day", "msg_partition"]
+_COUNTS = [f"{outcome}_count" for outcome in WRITE_OUTCOMES]
+_JOURNAL_SCHEMA = "msg_partition int, seq bigint, received_at timestamp, outcome string"
+_LEDGER_SCHEMA = f"received_day date, msg_partition int, {' bigint, '.join(_COUNTS)} bigint, highest_seq bigint"
 
 
 def start_table_writer(source: Topic, table: ServingTable, run: StreamRun) -> StreamingQuery:
     """Unwrap the topic's envelopes and upsert them by message key. Unsound messages are skipped."""
     return run.start(message_updates(source.read_stream(), table.result), lambda updates, _: table.upsert(updates))
+
+
+class TableWriterService:
+    """The table writer for several topics at once, with an account of what became of every message.
+
+    ``routes`` maps the name of each table at the ``destination`` to its topic and kind of result. The folder ``books``
+    keeps for each table a journal of outcomes, their daily ledger, and a quarantine of the rejected messages.
+    """
+
+    def __init__(
+        self, spark: SparkSession, destination: str, routes: Mapping[str, tuple[Topic, ResultFormat]], books: str
+    ):
+        self._writers = {
+            name: _AccountedWriter(spark, source, open_serving_table(spark, destination, result, name), f"{books}/{name}")
+            for name, (source, result) in routes.items()
+        }
+
+    def start(self, run: StreamRun) -> Service:
+        return Service(partial(writer.start, run.part(name)) for name, writer in self._writers.items())
+
+    def quarantined(self, table_name: str) -> DataFrame:
+        """Read a table's rejected messages, unchanged, with the ``reason``."""
+        return self._writers[table_name].quarantine.read(f"{MESSAGE_SCHEMA}, reason string")
+
+    def ledger(self) -> DataFrame:
+        """Count the outcomes per table and day of receipt, with the ``table_rows`` at the end of that day."""
+        ledgers = (writer.ledger.read().withColumn("table_name", F.lit(name)) for name, writer in self._writers.items())
+        days = reduce(DataFrame.union, ledgers).groupBy("table_name", "received_day").agg(*summed(*_COUNTS))
+        so_far = Window.partitionBy("table_name").orderBy("received_day")
+        return days.withColumn("table_rows", F.sum("inserted_count").over(so_far))
+
+
+class _AccountedWriter:
+    def __init__(self, spark: SparkSession, source: Topic, table: ServingTable, folder: str):
+        self._source, self._table = source, table
+        self._journal = AppendTable(spark, f"{folder}/journal")
+        self.quarantine = AppendTable(spark, f"{folder}/quarantine")
+        self.ledger = KeyedTable(spark, f"{folder}/ledger", _LEDGER_SCHEMA, "received_day", buckets=1)
+
+    def start(self, run: StreamRun) -> StreamingQuery:
+        opened = open_envelopes(self._source.read_stream(), self._table.result)
+        only_if_rejected = F.when(F.col("reason").isNotNull(), F.col("msg_value"))
+        return run.start(opened.withColumn("msg_value", only_if_rejected), self._write)
+
+    def _write(self, opened: DataFrame, batch: Batch) -> None:
+        """Note the outcomes while the table is still as the batch found it. Every step can be repeated."""
+        with cached(opened.dropDuplicates(_MESSAGE_ID)) as messages:
+            if not self._journal.has(batch):
+                new = self._not_seen_before(messages)
+                self.quarantine.append(new.dropna(subset="reason").select(*MESSAGE_COLUMNS, "reason"), batch)
+                outcomes = write_outcomes(new, self._table.read(), self._table.result)
+                self._journal.append(outcomes.select(*_MESSAGE_ID, "received_at", "outcome"), batch)
+            self._table.upsert(as_updates(messages.where(F.col("reason").isNull()), self._table.result))
+
+        counts = (
+            self._journal.read_batch(batch, _JOURNAL_SCHEMA)
+            .groupBy(utc_date("received_at").alias("received_day"), "msg_partition")
+            .agg(
+                *(F.count_if(F.col("outcome") == outcome).alias(name) for outcome, name in zip(WRITE_OUTCOMES, _COUNTS)),
+                F.max("seq").alias("highest_seq"),
+            )
+        )
+        add_up = reduce_by(_LEDGER_KEY, *summed(*_COUNTS), F.max("highest_seq").alias("highest_seq"))
+        self.ledger.merge(counts, add_up, batch)
+
+    def _not_seen_before(self, messages: DataFrame) -> DataFrame:
+        """Drop second deliveries. The journal is read only for messages from behind their partition's position."""
+        positions = self.ledger.read().groupBy("msg_partition").agg(F.max("highest_seq").alias("position"))
+        behind = messages.join(broadcast_if_small(positions), "msg_partition").where(F.col("seq") <= F.col("position"))
+        lowest, highest = behind.agg(F.min("seq"), F.max("seq")).first()
+        if lowest is None:
+            return messages
+        seen = self._journal.read(_JOURNAL_SCHEMA).where(F.col("seq").between(lowest, highest))
+        return messages.join(seen, _MESSAGE_ID, "left_anti")

@@ -39,6 +39,8 @@ BAD_LINES = [
     ",",
     HEADER,
     "9,2023-01-15T10:00:00.000Z",
+    "\ufeff9,2023-01-15T10:00:00.000Z",
+    "\\\ufeff9,2023-01-15T10:00:00.000Z",
     '"9,2023-01-15T10:00:00.000Z,0110',
     '"9"x,2023-01-15T10:00:00.000Z,0110',
     '9"x,2023-01-15T10:00:00.000Z,"",TRUE,,"a,""b""",,+1e1,.5',
@@ -51,6 +53,8 @@ BAD_MESSAGES = [
     '{"ID":9,"Date":"2023-01-15T10:00:00.000Z","District":7,"Arrest":"True","Latitude":"","Sender":{"District":"0"}}',
     '{"ID":"9","Date":"2023-01-15T10:00:00.000Z","District":"1","District":"2"}',
     '{"ID":"9","Date":"2023-01-15T10:00:00.000Z","District":"1","Arrest":1}',
+    '{"ID":"9","Date":"2023-01-15T10:00:00.000Z","District":"1"}]} junk',
+    '{"ID":"9","IUCR":"0110","District":"1"}',
 ]
 REVISED_LINES = ["", '301,"UNCLOSED,x,I', "00300,\tARSON,x,i", '70215,"FIRE, WATER",x,I,further', "0486,BATTERY,x,"]
 ARCHIVE_CODES = [
@@ -127,6 +131,9 @@ def _lines(chance: random.Random) -> list[dict]:
         "part-2.csv": "ID,Date",
         "part-3-IuCr.csv": HEADER,
         "Part-4.csv": HEADER,
+        "part-6.csv._COPYING_": HEADER,
+        "part-7 10:00.csv.gz": HEADER,
+        "part-8.csv": f"\ufeff{HEADER}",
     }
 
     def cell(value: object) -> str:

@@ -17,20 +17,24 @@ from tests.comparing import assert_same_table, connect
         (streams.alert_stream_early, (0, 1, 2)),
         (streams.district_silence_stream, (0, 1, 2)),
         (streams.corrected_rollup_stream, (1, 2, 0)),
+        (streams.archive_to_live_handover, (1, 2, 0)),
+        (streams.analytics_fallback_stream, (0, 1, 2)),
         (streams.resend_dedup_stream, (1, 2, 0)),
         (streams.domestic_followup_stream, (1, 2, 0)),
         (streams.topic_health_stream, (1, 2, 0)),
         (serving.rollup_table_upsert, (1, 2, 0)),
+        (serving.table_writer_app, (0, 1, 2)),
     ],
 )
 def test_three_batches_give_the_result_of_one(spark, data_dirs, tmp_path, monkeypatch, query, arrival_order):
     def topic_in_thirds(session, data_dir, name="incident_messages"):
         messages = pq.read_table(table_path(data_dir, name)).sort_by("seq")
-        size = messages.num_rows // 3 + 1
+        size, folder = messages.num_rows // 3 + 1, tmp_path / name
+        folder.mkdir()
         for position, third in enumerate(arrival_order, 1):
-            pq.write_table(messages.slice(third * size, size), tmp_path / f"{third}.parquet")
-            os.utime(tmp_path / f"{third}.parquet", (position, position))
-        return FolderTopic(session, str(tmp_path), maxFilesPerTrigger="1")
+            pq.write_table(messages.slice(third * size, size), folder / f"{third}.parquet")
+            os.utime(folder / f"{third}.parquet", (position, position))
+        return FolderTopic(session, str(folder), maxFilesPerTrigger="1")
 
     monkeypatch.setattr(inputs, "topic", topic_in_thirds)
     expected = connect(data_dirs["awkward"]).sql(catalog.duckdb_sql(query)).to_arrow_table()

@@ -6,7 +6,7 @@ import pytest
 from beatledger import cli
 from beatledger.plans.catalog import all_queries
 from beatledger.streaming.launch import JOBS
-from tests.samples import EXPORT_TEXT, record, records_frame
+from tests.samples import EXPORT_TEXT, alert_text, as_json, messages_frame, record, records_frame, rollup_text
 
 
 @pytest.fixture
@@ -40,6 +40,27 @@ def test_load_analyse_serve_and_monitor(run, tmp_path, exports, code_file):
     assert "|12|2023-01-19T00:00:00Z|2023-01-26T00:00:00Z|12|1|1|100.00|" in run("monitor", tables, "--in-full=alert")
 
 
+def test_one_service_writes_both_topics_to_named_tables(spark, run, tmp_path):
+    topics, names = (tmp_path / "rollups", tmp_path / "alerts"), ("--rollup-table=counts", "--alert-table=warnings")
+    for topic, text in zip(topics, (rollup_text(), alert_text())):
+        messages_frame(spark, [{"msg_key": "k", "msg_value": text}]).write.parquet(str(topic))
+    run("write", *topics, tmp_path / "tables", tmp_path / "books", *names, f"--checkpoint={tmp_path}/state")
+    assert sorted(path.name for path in (tmp_path / "tables").iterdir()) == ["counts", "warnings"]
+    assert "|Anomalies|0|1|" in run("monitor", tmp_path / "tables", *names)
+    assert "|2023-03-01|0|0|1|0|0|1|" in run("show", tmp_path / "books" / "counts" / "ledger")
+
+
+def test_a_mended_dead_letter_reaches_a_handover(spark, run, tmp_path, code_file):
+    topic, letters, records, counts = (tmp_path / name for name in ("topic", "letters", "records", "counts"))
+    foreign = as_json(record(incident_id="2", date_text="2023-01-15 10:00:00Z"))
+    messages_frame(spark, [{"msg_value": foreign}]).write.parquet(str(topic))
+    records_frame(spark, [record()]).write.parquet(str(records))
+    run("stream", "dead_letters", topic, letters, f"--checkpoint={tmp_path}/a")
+    assert "|resent|1|" in run("resend", letters, tmp_path / "journal", topic)
+    run("handover", records, topic, counts, "--codes", code_file.path, f"--checkpoint={tmp_path}/b")
+    assert "|HOMICIDE|1|2|0|0|2|1|" in run("show", counts)
+
+
 def test_a_backfill_that_ignores_quotes_loses_an_alert(run, tmp_path, exports, code_file):
     run("backfill", exports, tmp_path / "tables", "--codes", code_file.path, "--ignore-quotes")
     assert "|Anomalies|0|1|" in run("monitor", tmp_path / "tables")
@@ -55,6 +76,7 @@ def test_stored_records_can_be_archived_merged_into_and_rolled_up(spark, run, tm
     records_frame(spark, [record(incident_id="0"), record(district=None)]).write.parquet(str(records))
     assert "|quarantine|1|" in run("archive", records, tmp_path / "archive", "--codes", code_file.path)
     assert "|inserted|7|" in run("merge", exports, tmp_path / "current", "--seed", records)
+    assert run("show", tmp_path / "current").count("|inserted|") == 7
     run("refresh", records, tmp_path / "rollup", "--load=20230301", "--codes", code_file.path)
     assert "|HOMICIDE|1|1|0|0|1|20230301|20230301|" in run("show", tmp_path / "rollup")
 

@@ -68,8 +68,28 @@ def test_lines_keep_their_numbers_when_a_file_is_split_over_tasks(spark, folder)
     assert numbered == [(number, str(number)) for number in range(2, 500)]
 
 
+def test_no_line_is_lost_if_the_split_size_changes_after_reading(spark, folder):
+    (folder / "part-0.csv").write_text("Date,ID\n" + "".join(f"{DATE},{number}\n" for number in range(2, 500)))
+    settings = spark.conf.getAll
+    exports = ExportFolder(str(folder)).read(spark)
+    assert spark.conf.getAll == settings
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        assert rows(exports.accepted(), "line_no", "incident_id") == [(number, str(number)) for number in range(2, 500)]
+
+
+def test_an_empty_export_is_audited_and_an_unfinished_one_reported(spark, folder, topic, caplog):
+    for name, text in {"part-0.csv": "", "_SUCCESS": "", "part-1.csv._COPYING_": EXPORT_TEXT}.items():
+        (folder / name).write_text(text)
+    (folder / "part-2.csv").write_text(EXPORT_TEXT, encoding="utf-8-sig")
+    audit = load_folder(spark, ExportFolder(str(folder)), topic)
+    assert rows(audit, "file_name", "sent", "skipped") == [("TOTAL", 8, 0), ("part-0.csv", 0, 0), ("part-2.csv", 8, 0)]
+    assert "part-1.csv._COPYING_" in caplog.text
+
+
 def test_a_folder_without_exports_gives_no_messages(spark, folder, topic):
     (folder / "older").mkdir()
+    (folder / "part-old").mkdir()
+    (folder / "part-old" / "part-0.csv").write_text(EXPORT_TEXT)
     for name in ("_SUCCESS", ".part-0.crc", "part-IUCR.csv", "Part-1.csv", "other.csv", "older/part-0.csv"):
         (folder / name).write_text(EXPORT_TEXT)
     assert rows(load_folder(spark, ExportFolder(str(folder)), topic)) == [("TOTAL", 0, 0, None)]
@@ -122,7 +142,7 @@ def test_a_large_export_is_written_in_pieces_and_read_back_as_one(spark, folder)
     stored = frame(spark, lines[::-1], TABLE_SCHEMAS["incident_lines"])
     write_text_files(stored, str(folder), tasks=3)
     assert len(list((folder / "part-0 a=b.csv").glob("part-*"))) == 3
-    assert rows(ExportFolder(str(folder)).read(spark).lines, *stored.columns) == rows(stored)[1:]
+    assert rows(ExportFolder(str(folder), restored=True).read(spark).lines, *stored.columns) == rows(stored)[1:]
 
 
 def test_a_stored_file_name_cannot_lead_out_of_the_folder(spark, folder):

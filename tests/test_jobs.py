@@ -104,6 +104,26 @@ def test_merging_an_export_again_changes_no_field(spark, tmp_path):
     assert rows(table.read(), *RECORD_COLUMNS) == merged
 
 
+def test_a_small_merge_leaves_the_stored_files_alone_until_compaction(spark, tmp_path):
+    def merge(incident_id, district):
+        (tmp_path / "part-0.csv").write_text(f"ID,Date,District\n{incident_id},some day,{district}\n")
+        table.merge_exports(ExportFolder(str(tmp_path)).read(spark))
+        return rows(table.read().where("outcome <> 'untouched'"), "incident_id", "district", "outcome")
+
+    table = CurrentIncidents(spark, str(tmp_path / "table"), buckets=5, compact_after=3)
+    table.seed(records_frame(spark, [record(incident_id=str(number)) for number in range(500)]))
+    seeded = set(table.read().inputFiles())
+    merge("7", "a")
+    assert merge("7", "b") == [("7", "b", "updated")]
+    assert len(seeded) == 5 and seeded < set(table.read().inputFiles())
+    assert spark.read.parquet(*set(table.read().inputFiles()) - seeded).count() == 2
+
+    assert merge("new", "c") == [("7", "b", "updated"), ("new", "c", "inserted")]
+    assert len(table.read().inputFiles()) == 5
+    assert merge("new", "c") == [("7", "b", "updated"), ("new", "c", "same")]
+    assert table.read().count() == 501
+
+
 def test_a_load_adds_to_old_windows_and_counts_once(spark, tmp_path, codes):
     def load(*times):
         return enrich(countable(records_frame(spark, map(record, times))), codes)

@@ -3,11 +3,12 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from beatledger.jobs.dead_letters import replay_dead_letters
 from beatledger.jobs.quarantine import decode_with_dead_letters, quarantine_envelopes
 from beatledger.operators.envelopes import open_envelopes
-from beatledger.operators.messages import assign_event_times, decode_messages, encode_records
+from beatledger.operators.messages import assign_event_times, decode_leniently, decode_messages, encode_records
 from beatledger.schemas import ALERT_FORMAT, MESSAGE_COLUMNS, RECORD_COLUMNS, ROLLUP_FORMAT
-from beatledger.sources.topics import FolderTopic, from_kafka_rows, open_topic, to_kafka_rows
+from beatledger.sources.topics import FolderTopic, from_kafka_rows, in_seq_ranges, open_topic, to_kafka_rows
 from tests.samples import (
     alert_text,
     as_json,
@@ -44,6 +45,8 @@ def test_each_message_gets_the_first_status_that_applies(spark):
     # The broken messages are made up for the test.
     valid = as_json(record())
     malformed = [None, "", "null", "[]", f"[{valid}]", valid[:-5], f"{valid} x", f"{valid},{valid}"]
+    malformed += [valid + "]} junk", valid + '],"x":[1', valid + ",{}]} junk", '1],"values":[' + valid, valid + ","]
+    malformed += [valid.replace('"1"', number) for number in ("07.50", "7.", "1e", "7.5.0", "-")]
     statuses = {
         **dict.fromkeys(malformed, "malformed"),
         valid.replace('"', "'"): "malformed",
@@ -64,6 +67,57 @@ def test_each_message_gets_the_first_status_that_applies(spark):
     assert dict(rows(decode_messages(with_values(spark, statuses)), "msg_value", "status")) == statuses
 
 
+def test_a_number_in_a_text_field_keeps_its_spelling(spark):
+    numbers = ["7.50", "7.00", "1e2", "12345678.5", "-0", "-0.0", "1E+400", "9", "123456789012345678901234567890"]
+    values = [f'{{"ID" : {n}, "District":{n},"ComArea":"\\"ID\\":1.50", "Latitude":1.50}}' for n in numbers]
+    decoded = rows(decode_messages(with_values(spark, values)), "seq", "incident_id", "district", "com_area", "latitude")
+    assert decoded == [(seq, number, number, '"ID":1.50', 1.5) for seq, number in enumerate(numbers, 1)]
+
+
+def test_lenient_decoding_mends_only_names_and_dates(spark):
+    def dated(text):
+        return as_json(record(date_text=text))
+
+    ten, date = utc("2023-01-15 10:00"), '"Date":"2023-01-15T10:00:00.000Z"'
+    unreadable = ["2023-01-15T10:00:00", "2023-01-15T10:00:00+18:01", "2023-02-30 10:00:00Z", "2023-01-15T10:00Z"]
+    unreadable += ["2023-01-15T10:00:00.0000Z", "2023-01-15  10:00:00Z", "9999-12-31T23:00:00-02:00"]
+    expected = {
+        dated("\t2023-01-15 10:00:00Z "): ("ok", "1", ten),
+        dated("2023-01-14T16:00:00.5-18:00"): ("ok", "1", ten.replace(microsecond=500_000)),
+        dated("1970-01-01T05:29:59.99+05:30"): ("ok", "1", utc("1969-12-31 23:59:59.990")),
+        f'{{{date.replace("Date", "dATE")},"district":"a","DISTRICT":7.50}}': ("ok", "7.50", ten),
+        f'{{{date},"District":"a","District":"b","district":"c"}}': ("ok", "b", ten),
+        f'{{{date},"District":null,"district":"a"}}': ("no_district", None, ten),
+        f'{{{date},"Dİstrict":"a","x":{{"District":"b"}}}}': ("no_district", None, ten),
+        f'{{{date},"district":"a","arrest":"yes"}}': ("malformed", "a", ten),
+        f'{{{date},"district":"a"}} x': ("malformed", None, None),
+        **dict.fromkeys(map(dated, unreadable), ("bad_date", "1", None)),
+    }
+    decoded = rows(decode_leniently(with_values(spark, expected)), "msg_value", "status", "district", "event_time")
+    assert {value: tuple(rest) for value, *rest in decoded} == expected
+
+
+def test_a_mended_letter_is_sent_once_however_the_runs_end(spark, tmp_path):
+    class StoppingTopic(FolderTopic):
+        def publish(self, messages, batch):
+            super().publish(messages, batch)
+            raise RuntimeError("stopped on purpose")
+
+    def replay(kind=FolderTopic):
+        return replay_dead_letters(spark, store, str(tmp_path / "journal"), kind(spark, str(tmp_path / "topic")))
+
+    store, foreign = str(tmp_path / "store"), record(date_text="2023-01-15 11:00:00+01:00", latitude="NaN")
+    first = [as_json(record()), as_json(foreign), "{made up"]
+    decode_with_dead_letters(with_values(spark, first), store)
+    with pytest.raises(RuntimeError, match="stopped on purpose"):
+        replay(StoppingTopic)
+    decode_with_dead_letters(with_values(spark, [*first, as_json(foreign | {"district": "2"})]), store)
+    replay()
+    assert rows(replay(), "seq", "outcome") == [(2, "resent"), (3, "malformed"), (4, "resent")]
+    resent = decode_messages(FolderTopic(spark, str(tmp_path / "topic")).read()).where(F.isnan("latitude"))
+    assert rows(resent, "msg_key", "status", "event_time") == [(key, "ok", utc("2023-01-15 10:00")) for key in "12"]
+
+
 def test_dead_letters_are_stored_unchanged(spark, tmp_path):
     messages = with_values(spark, [as_json(record()), "{made up", "{}"])
     decoded = decode_with_dead_letters(messages, str(tmp_path))
@@ -95,6 +149,8 @@ def test_each_unsound_envelope_gets_the_first_reason_that_applies(spark):
         alert_text(fbi_percentage=100): None,
         None: "null_value",
         alert_text()[:-1]: "no_envelope",
+        alert_text() + "]} junk": "no_envelope",
+        alert_text() + '],"x":[1': "no_envelope",
         json.dumps({"payload": payload}): "no_envelope",
         json.dumps({"schema": "", "payload": payload}): "no_envelope",
         json.dumps({"schema": {}, "payload": [payload]}): "no_envelope",
@@ -133,6 +189,13 @@ def test_kafka_rows_keep_the_order_of_each_key(spark):
     assert [row[2] for row in rows(read_back, *order)] == [row[2] for row in rows(messages, *order)]
 
 
+def test_a_large_batch_is_sent_in_consecutive_ranges(spark):
+    messages = with_values(spark, map(str, range(90))).repartition(4)
+    ranges = [rows(stretch, "seq") for stretch in in_seq_ranges(messages, messages_each=8)]
+    assert max(map(len, ranges)) <= 8
+    assert [seq for stretch in ranges for (seq,) in stretch] == list(range(1, 91))
+
+
 def test_an_address_names_a_kafka_topic_or_a_folder(spark, tmp_path):
     kafka = open_topic(spark, "kafka://one:9092,two:9092/incidents?maxOffsetsPerTrigger=500")
     assert kafka.name == "incidents"

@@ -1,13 +1,15 @@
 """The streaming jobs across several deliveries. Each delivery is a new run from the same checkpoint."""
 
+import json
 from functools import partial
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from beatledger.operators.alerts import AlertRule
-from beatledger.schemas import ROLLUP_FORMAT
+from beatledger.schemas import ALERT_FORMAT, ROLLUP_FORMAT
 from beatledger.sinks.append_table import AppendTable, Batch
 from beatledger.sinks.serving_table import ParquetServingTable
 from beatledger.sources.code_file import CodeFile
@@ -18,7 +20,9 @@ from beatledger.streaming.addresses import BURST_SCHEMA, FOLLOWUP_SCHEMA, start_
 from beatledger.streaming.alerts import TRANSITION_SCHEMA, start_alert_transitions, start_final_alerts
 from beatledger.streaming.analytics import start_analytics
 from beatledger.streaming.corrections import corrected_counts_table, start_corrected_rollups
+from beatledger.streaming.deliveries import Deliveries
 from beatledger.streaming.early_alerts import start_early_alerts
+from beatledger.streaming.handover import handover_table, start_handover
 from beatledger.streaming.ingest import DISTINCT_SCHEMA, LOADED_SCHEMA, start_folder_watch, start_resend_filter
 from beatledger.streaming.monitoring import (
     SILENCE_SCHEMA,
@@ -28,7 +32,8 @@ from beatledger.streaming.monitoring import (
 )
 from beatledger.streaming.rollups import MONTH_SCHEMA, start_month_rollups, start_rollup_table, start_rollups
 from beatledger.streaming.run import Emit, StreamRun
-from tests.samples import EXPORT_TEXT, OTHER_CODE, as_json, messages_frame, record, rows, utc
+from beatledger.streaming.table_writer import TableWriterService
+from tests.samples import EXPORT_TEXT, OTHER_CODE, alert_text, as_json, messages_frame, record, records_frame, rows, utc
 
 ALERT_COUNTS = ("window_start", "fbi_index_crimes", "total_crimes")
 
@@ -54,16 +59,18 @@ class Feed:
         self._deliveries = count()
 
     def deliver(self, start, records, crash_first=False):
-        messages = [fields | {"msg_value": as_json(fields)} for fields in records]
+        messages = [{"msg_value": as_json(fields)} | fields for fields in records]
         number = next(self._deliveries)
         self.topic.publish(messages_frame(self._spark, messages, 100 * number + 1).coalesce(1), Batch("feed", number))
-        self.run(start, crash_first)
+        return self.run(start, crash_first)
 
     def run(self, start, crash_first=False):
         if crash_first:
             with pytest.raises(StreamingQueryException, match="stopped on purpose"):
                 start(run=CrashingRun(self._checkpoint)).awaitTermination()
-        start(run=StreamRun(self._checkpoint)).awaitTermination()
+        query = start(run=StreamRun(self._checkpoint))
+        query.awaitTermination()
+        return query
 
 
 @pytest.fixture
@@ -85,6 +92,12 @@ def other(time):
     return record(time, iucr=OTHER_CODE)
 
 
+def spoil(files):
+    """Make files unreadable, to show that nothing reads them."""
+    spoiled = [file.write_text("made up for the test") for file in files]
+    assert spoiled
+
+
 def test_early_rollups_publish_changes_and_drop_what_is_late(feed, code_file, topic):
     start = partial(start_rollups, feed.topic, code_file, topic, Emit.EARLY)
     feed.deliver(start, [record("2023-01-23 23:59"), record("2022-12-30")])
@@ -120,19 +133,99 @@ def test_a_late_message_still_counts_in_the_sliding_windows_that_are_open(feed,
 
 
 @pytest.mark.parametrize("sizes", [(7,), (2, 3, 2)])
-def test_early_alerts_do_not_depend_on_batch_boundaries(feed, code_file, topic, sizes):
+@pytest.mark.parametrize("job", ["alerts alone", "application"])
+def test_early_alerts_do_not_depend_on_batch_boundaries(spark, tmp_path, feed, code_file, topic, job, sizes):
+    start = partial(start_early_alerts, feed.topic, code_file, topic)
+    if job == "application":
+        start = partial(start_analytics, feed.topic, code_file, FolderTopic(spark, str(tmp_path / "r")), topic, "early")
     # The share is 1 of 1, 1 of 2, 2 of 3 and 2 of 4. Then the window closes, and one more index crime is too late.
     waiting = [
         *(record("2023-01-12"), other("2023-01-13"), record("2023-01-14"), other("2023-01-15")),
         *(record("2023-01-20"), record("2023-01-16"), record("2023-01-21")),
     ]
     for size in sizes:
-        feed.deliver(partial(start_early_alerts, feed.topic, code_file, topic), waiting[:size], crash_first=size == 3)
+        feed.deliver(start, waiting[:size], crash_first=size == 3)
         waiting = waiting[size:]
-    published = rows(published_alerts(topic), "seq", *ALERT_COUNTS)
-    assert len(set(published)) == len(published)
-    last_alerts = {window: counts for _, window, *counts in published}
-    assert last_alerts == {utc("2023-01-12"): [2, 3], utc("2023-01-19"): [2, 2]}
+    first, second = utc("2023-01-12"), utc("2023-01-19")
+    published = [alert[1:] for alert in rows(published_alerts(topic), "seq", *ALERT_COUNTS)]
+    assert published == [(first, 1, 1), (first, 2, 3), (second, 1, 1), (second, 2, 2)]
+
+
+def test_fallback_times_count_bad_and_missing_dates_across_restarts(spark, tmp_path, feed, code_file, topic):
+    def undated(partition):
+        text = json.dumps({"IUCR": OTHER_CODE, "District": "1"})
+        return record(msg_value=text, msg_partition=partition, received_at=utc("2023-05-05"))
+
+    alerts = FolderTopic(spark, str(tmp_path / "alerts"))
+    start = partial(start_analytics, feed.topic, code_file, topic, alerts, "final", fallback_times=True)
+    # The first has no time to fall back on. The last is not counted, but gives its partition a time.
+    received, unplaced = record(date_text=None, received_at=utc("2023-01-12")), record("2023-01-20", district=None)
+    feed.deliver(start, [undated(0), received, unplaced | {"msg_partition": 1}])
+    feed.deliver(start, [undated(1), undated(2), record("2023-01-24")], crash_first=True)
+    feed.deliver(start, [undated(1), record("2023-02-01")])
+    rollups = rows(published_rollups(topic, "fallback_count"), "window_start", "id", "total_crimes", "fallback_count")
+    assert rollups == [(utc("2022-12-24"), "2023-01_HOMICIDE_1", 1, 1), (utc("2022-12-24"), "2023-05_BATTERY_1", 1, 1)]
+    assert rows(published_alerts(alerts), *ALERT_COUNTS) == [(utc("2023-01-12"), 1, 1)]
+
+
+def test_fallback_times_reach_early_results_while_the_job_keeps_running(spark, tmp_path, feed, code_file, topic):
+    feed.topic.publish(messages_frame(spark, [{"msg_value": as_json(record(date_text="soon"))}]), Batch.one_off())
+    alerts, run = FolderTopic(spark, str(tmp_path / "alerts")), StreamRun(str(tmp_path / "live"), "1 second")
+    service = start_analytics(feed.topic, code_file, topic, alerts, "early", run, fallback_times=True)
+    try:
+        for query in service.queries * 2:
+            query.processAllAvailable()
+    finally:
+        service.stop()
+    assert rows(published_rollups(topic), "id") == [("2023-03_HOMICIDE_1",)]
+    assert rows(published_alerts(alerts), *ALERT_COUNTS) == [(utc("2023-02-23"), 1, 1)]
+
+
+def test_a_later_delivery_loses_its_late_messages_even_after_a_stop(spark, tmp_path, code_file, topic):
+    def message(seq, time, received):
+        return {"seq": seq, "received_at": utc(received), "msg_value": as_json(record(time))}
+
+    def feed_job(kind_of_run):
+        deliveries.feed(lambda source, run: start_rollups(source, code_file, topic, Emit.EARLY, kind_of_run(**vars(run))))
+
+    # The second delivery has lower numbers, which must not take over the label.
+    first = [message(8, "2023-02-01", "2023-02-01"), message(9, "2023-01-10", "2023-02-01")]
+    second = [message(1, "2023-01-23", "2023-02-03"), message(2, "2023-01-22", "2023-02-03")]
+    deliveries = Deliveries(messages_frame(spark, first + second), 1, str(tmp_path / "deliveries"))
+    with pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        feed_job(CrashingRun)
+    feed_job(StreamRun)
+    assert rows(published_rollups(topic).select(deliveries.start_of(F.col("seq")), "id", "total_crimes")) == [
+        (utc("2023-02-01"), "2023-01_HOMICIDE_1", 1),
+        (utc("2023-02-01"), "2023-02_HOMICIDE_1", 1),
+        (utc("2023-02-03"), "2023-02_HOMICIDE_1", 2),
+    ]
+
+
+def test_a_handover_counts_the_archive_once_and_skips_its_incidents(spark, tmp_path, feed, code_file):
+    archived = [record(), record(), record(incident_id=" "), record(incident_id="2", district=None)]
+    path = str(tmp_path / "counts")
+    start = partial(start_handover, records_frame(spark, archived), feed.topic, code_file, path)
+    feed.deliver(start, [record("2023-06-01"), record(incident_id=" ")], crash_first=True)
+    feed.deliver(start, [record(incident_id="2"), record(incident_id=None), record()])
+    assert rows(handover_table(spark, path).read(), "total_crimes", "live_crimes") == [(6, 3)]
+
+
+def test_the_writer_service_accounts_for_each_message_once(spark, tmp_path, feed):
+    def sent(seq, **changes):
+        return record(seq=seq, msg_key="a", msg_value=alert_text(**changes), received_at=utc(f"2023-01-0{seq}"))
+
+    routes = {"warnings": (feed.topic, ALERT_FORMAT)}
+    service = TableWriterService(spark, str(tmp_path / "tables"), routes, str(tmp_path / "books"))
+    first, too_long = sent(1, fbi_percentage=66.671), sent(2, district="x" * 11)
+    feed.deliver(service.start, [first, first, too_long], crash_first=True)
+    feed.deliver(service.start, [first, too_long, sent(3), sent(4, total_crimes=2)], crash_first=True)
+    assert [day[2:] for day in rows(service.ledger())] == [
+        (0, 1, 0, 0, 1), (1, 0, 0, 0, 1), (0, 0, 1, 0, 1), (0, 0, 0, 1, 1)
+    ]
+    assert rows(service.quarantined("warnings"), "msg_value", "reason") == [(too_long["msg_value"], "too_large")]
+    stored = ParquetServingTable(spark, str(tmp_path / "tables" / "warnings"), ALERT_FORMAT).read()
+    assert rows(stored, "total_crimes", "detected_at") == [(2, utc("2023-01-01"))]
 
 
 def test_the_application_keeps_open_windows_across_a_restart(spark, tmp_path, feed, code_file, topic):
@@ -189,6 +282,13 @@ def test_a_correction_moves_its_incident_and_an_older_report_does_not(spark, tmp
     assert rows(counts.read(), "year_month", "total_crimes", "arrest_count") == [("2023-02", 2, 1)]
 
 
+def test_a_correction_touches_only_its_own_state(spark, tmp_path, feed, code_file):
+    start = partial(start_corrected_rollups, feed.topic, code_file, corrected_counts_table(spark, str(tmp_path / "n")))
+    feed.deliver(start, [record(incident_id=str(number)) for number in range(90)])
+    [state] = feed.deliver(start, [record("2023-03-01")]).lastProgress.stateOperators
+    assert (state.numRowsTotal, state.numRowsUpdated) == (90, 1)
+
+
 def test_a_resend_is_dropped_however_late_it_comes(feed, table):
     start = partial(start_resend_filter, feed.topic, table)
     original = record(com_area=None, latitude="NaN")
@@ -210,6 +310,23 @@ def test_a_burst_spans_gaps_of_exactly_a_day_and_closes_two_days_later(feed, tab
     assert rows(table.read(BURST_SCHEMA)) == [(0.0, -87.63, utc("2023-03-11"), utc("2023-03-13"), 3, 1)]
 
 
+def test_a_burst_before_1970_is_reported(feed, table):
+    years = ("1969-06-01", "1971-06-01")
+    feed.deliver(partial(start_bursts, feed.topic, table), [*map(record, years * 3), record()])
+    assert rows(table.read(BURST_SCHEMA), "burst_start", "message_count") == [(utc(day), 3) for day in years]
+
+
+def test_a_very_late_report_does_not_reread_the_months_between(tmp_path, feed, table):
+    def domestic(*times):
+        return [record(time, incident_id=time, domestic=True) for time in times]
+
+    start = partial(start_domestic_followups, feed.topic, table)
+    feed.deliver(start, domestic("2023-06-15"))
+    spoil((tmp_path / "checkpoint" / "seen").rglob("*.parquet"))
+    feed.deliver(start, domestic("2023-01-15", "2023-12-15", "2023-12-18"))
+    assert rows(table.read(FOLLOWUP_SCHEMA), "first_seq", "next_seq") == [(102, 103)]
+
+
 def test_a_followup_is_paired_once_whichever_message_comes_first(feed, table):
     def domestic(time):
         return record(time, incident_id=time, domestic=True)
@@ -232,6 +349,14 @@ def test_a_silence_is_reported_while_it_lasts(feed, table):
     assert rows(table.read(SILENCE_SCHEMA)) == [begun, ("1", utc("2023-01-01"), utc("2023-01-08"))]
 
 
+def test_a_silence_is_not_repeated_although_earlier_notices_are_never_read(tmp_path, feed, table):
+    start = partial(start_silence_notices, feed.topic, table)
+    feed.deliver(start, [record(received_at=utc("2023-01-01")), record(district="2")])
+    spoil((tmp_path / "table").rglob("*.parquet"))
+    query = feed.deliver(start, [record(district="2")])
+    assert rows(table.read_batch(Batch(query.id, 1), SILENCE_SCHEMA)) == []
+
+
 def test_topic_health_counts_a_repeated_batch_once(spark, tmp_path, feed):
     health = topic_health_table(spark, str(tmp_path / "health"))
     start = partial(start_topic_health, feed.topic, health)

@@ -7,6 +7,7 @@ from beatledger.operators.serving import message_updates, monitor_report
 from beatledger.schemas import ALERT_FORMAT, ROLLUP_FORMAT
 from beatledger.sinks import keyed_table
 from beatledger.sinks.append_table import AppendTable, Batch
+from beatledger.sinks.destinations import open_serving_table
 from beatledger.sinks.jdbc import JdbcServingTable, UpsertStatements
 from beatledger.sinks.keyed_table import KeyedTable, read_keyed_table, reduce_by
 from beatledger.sinks.serving_table import ParquetServingTable
@@ -108,6 +109,43 @@ def test_the_last_message_wins_and_the_first_dates_the_row_in_any_order_of_batch
     ]
 
 
+@pytest.fixture(params=["parquet", "jdbc"])
+def destination(request, spark, tmp_path):
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    return str(tmp_path / "tables") if request.param == "parquet" else f"jdbc:derby:memory:{tmp_path.name};create=true"
+
+
+def test_a_result_too_large_for_its_table_is_set_aside(spark, tmp_path, destination):
+    def result(district, total):
+        labels = {"id": district, "year_month": "2023-01", "primary_description": "THEFT", "district": district}
+        values = labels | dict.fromkeys([*ROLLUP_FORMAT.columns[3:], "insert_order", "write_order"], total)
+        return spark.range(1).select(F.now().alias("created_at"), *(F.lit(v).alias(k) for k, v in values.items()))
+
+    table = open_serving_table(spark, destination, ROLLUP_FORMAT, "crime_counts")
+    quarantine, long_name = AppendTable(spark, str(tmp_path / "quarantine")), "x" * 11
+    results = result("1", 2**31 - 1).union(result("2", 2**31)).union(result(long_name, 1))
+    table.upsert_or_set_aside(results, quarantine, Batch("writer"))
+    stored, set_aside = ({key for (key,) in rows(part, "id")} for part in (table.read(), quarantine.read("id string")))
+    assert stored == ({"1"} if destination.startswith("jdbc") else {"1", long_name})
+    assert set_aside == {"1", "2", long_name} - stored
+
+
+def test_a_table_of_another_kind_is_an_error_and_stays_as_it_is(spark, destination):
+    alerts = open_serving_table(spark, destination, ALERT_FORMAT, "results")
+    alerts.upsert(message_updates(messages_frame(spark, [{"msg_key": "a", "msg_value": alert_text()}]), ALERT_FORMAT))
+    with pytest.raises(ValueError, match="other columns"):
+        open_serving_table(spark, destination, ROLLUP_FORMAT, "results")
+    with pytest.raises(ValueError, match="name"):
+        open_serving_table(spark, destination, ALERT_FORMAT, "../results")
+    assert rows(open_serving_table(spark, destination, ALERT_FORMAT, "results").read(), "id") == [("a",)]
+
+
+def test_a_folder_of_other_data_is_no_serving_table(spark, tmp_path):
+    spark.range(1).write.parquet(str(tmp_path / "rollups"))
+    with pytest.raises(ValueError, match="other than a keyed table"):
+        open_serving_table(spark, str(tmp_path), ROLLUP_FORMAT)
+
+
 def test_the_mysql_upsert_changes_the_orders_last():
     statement = UpsertStatements("jdbc:mysql://host/reports", ROLLUP_FORMAT).merge("rollups", "staging")
     insert, _, changes = statement.partition(" ON DUPLICATE KEY UPDATE ")
