@@ -66,9 +66,9 @@ WITH RECURSIVE split AS (
 ),
 shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, string_agg(word, ' ') OVER five AS shingle
-    FROM (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+    FROM (SELECT doc_id, len(words) AS total, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
     WINDOW five AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
-    QUALIFY place <= greatest(n_words - 4, 1)
+    QUALIFY place <= greatest(total - 4, 1)
 ),
 sizes AS MATERIALIZED (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id

@@ -106,8 +106,8 @@ def _sketch(texts: DataFrame, likeness: Likeness) -> DataFrame:
             columns = [batch["key"], np.diff(sets.bounds), *sets.fingerprints(), _rows(likeness.bands(sets))]
             yield pa.record_batch(columns, ["key", "n_shingles", *_FINGERPRINT, "buckets"])
 
-    key_type = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(sketch, f"key {key_type}, n_shingles long, sum long, scrambled_sum long, buckets array<long>")
+    key = texts.schema["key"].dataType.simpleString()
+    return texts.mapInArrow(sketch, f"key {key}, n_shingles long, sum long, scrambled_sum long, buckets array<long>")
 
 
 def _candidates(nodes: DataFrame) -> DataFrame:
@@ -149,9 +149,9 @@ def _in_open_buckets(candidates: DataFrame) -> DataFrame:
 
 def _around_heaviest(undecided: DataFrame) -> DataFrame:
     """Make a group of all nodes that open buckets connect, with its heaviest component as the core."""
-    reach = connected_components(undecided.select(F.col("component").alias("a"), F.explode("meets").alias("b")).distinct())
+    meetings = undecided.select(F.col("component").alias("a"), F.explode("meets").alias("b")).distinct()
     own_group = undecided.select("node", "component", "weight", F.col("component").alias("group"))
-    members = materialize(relabel(own_group, "group", reach))
+    members = materialize(relabel(own_group, "group", connected_components(meetings)))
     weights = members.groupBy("group", "component").agg(F.sum("weight").alias("weight"))
     heaviest = materialize(weights.groupBy("group").agg(F.max_by("component", "weight").alias("heaviest")))
     return members.join(heaviest, "group").withColumn("core", F.col("component") == F.col("heaviest"))
@@ -165,7 +165,8 @@ class _Comparison:
             for batch in small_batches(batches):
                 sets = likeness.shingle_sets(TextBlock(batch["text"]))
                 shingles = pa.ListArray.from_arrays(sets.bounds.astype(np.int32), sets.hashes.view(np.int64))
-                yield pa.record_batch({"node": batch["node"], "shingles": shingles, "bands": _rows(likeness.bands(sets))})
+                bands = _rows(likeness.bands(sets))
+                yield pa.record_batch({"node": batch["node"], "shingles": shingles, "bands": bands})
 
         self._likeness, self._block_shingles = likeness, block_shingles
         self._sets = materialize(

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from beatledger.llm.text_blocks import BLOCK_BYTES, bounds_of, slices
 from beatledger.llm.tokens import Encoder, ship_encoder
@@ -23,11 +24,8 @@ from beatledger.session import parallelism
 
 _POOL_PIECES = 1_024
 _PIECES_PER_BATCH = 2_048
-_PIECE_COLUMNS = {
-    **dict.fromkeys(("example_id", "start", "length", "loss_tokens", "example_tokens", "sequence_id", "offset"), "long"),
-    "ids": "binary",
-    "loss_mask": "binary",
-}
+_PLACE_COLUMNS = ("example_id", "start", "length", "loss_tokens", "example_tokens", "sequence_id", "offset")
+_PIECE_SCHEMA = pa.schema({**dict.fromkeys(_PLACE_COLUMNS, pa.int64()), "ids": pa.binary(), "loss_mask": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -104,12 +102,11 @@ def pack_examples(
     all packed as examples of their own. Other columns are ignored, and an empty table gives no rows.
     """
     encoder = ship_encoder(examples.sparkSession, tokenizer_file)
-    schema = pa.schema({name: pa.int64() if kind == "long" else pa.binary() for name, kind in _PIECE_COLUMNS.items()})
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequences = fill_sequences(_encode(batches, encoder(), end_id), limits, fill_gaps_from)
         for rows in batched(_piece_rows(sequences, TaskContext.get().partitionId() << 32), _PIECES_PER_BATCH):
-            yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
+            yield pa.record_batch(list(map(list, zip(*rows))), schema=_PIECE_SCHEMA)
 
     parts = F.coalesce("parts", F.array())
     texts = F.transform(parts, lambda part: F.make_valid_utf8(part["text"]))
@@ -119,7 +116,7 @@ def pack_examples(
         .repartition(parallelism(examples.sparkSession), "draw")
         .sortWithinPartitions("draw")
         .withColumn("size", F.octet_length(F.concat_ws("", "texts")))
-        .mapInArrow(pack, ", ".join(map(" ".join, _PIECE_COLUMNS.items())))
+        .mapInArrow(pack, from_arrow_schema(_PIECE_SCHEMA))
     )
 
 

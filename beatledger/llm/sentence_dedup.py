@@ -110,8 +110,8 @@ class _Runs:
         self._owners = np.searchsorted(words.bounds, first_words[:-1], "right") - 1
         self._starts = words.starts[first_words[:-1]]
 
-        ahead = np.maximum(np.searchsorted(first_words, first_words + least_words), edges + least_sentences)
-        behind = np.minimum(np.searchsorted(first_words, first_words - least_words, "right") - 1, edges - least_sentences)
+        ahead = np.maximum(first_words.searchsorted(first_words + least_words), edges + least_sentences)
+        behind = np.minimum(first_words.searchsorted(first_words - least_words, "right") - 1, edges - least_sentences)
         firsts, ends = np.concatenate([edges, behind]), np.concatenate([ahead, edges])
         inside = (firsts >= 0) & (ends <= count)
         firsts, ends = np.divmod(np.unique(firsts[inside] * (count + 1) + ends[inside]), count + 1)

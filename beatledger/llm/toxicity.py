@@ -76,7 +76,8 @@ class Lexicon:
             [(found.start, found.end, (found.high - found.low) / _UNIT) for found in maximal_segments(rises[first:end])]
             for first, end in zip(bounds, bounds[1:])
         ]
-        return pa.StructArray.from_arrays([np.diff(words.bounds), pa.array(segments, _SEGMENTS)], ["n_words", "segments"])
+        fields = [np.diff(words.bounds), pa.array(segments, _SEGMENTS)]
+        return pa.StructArray.from_arrays(fields, ["n_words", "segments"])
 
 
 @dataclass(frozen=True)
@@ -138,7 +139,8 @@ def fit_toxicity(
         for batch in small_batches(batches):
             for fold in np.unique(batch["fold"]):
                 rows = batch.filter(batch["fold"].to_numpy() == fold)
-                yield pa.record_batch({"label": rows["label"], "scan": without_fold[fold].scan(TextBlock(rows["text"]))})
+                scan = without_fold[fold].scan(TextBlock(rows["text"]))
+                yield pa.record_batch({"label": rows["label"], "scan": scan})
 
     scans = materialize(sample.mapInArrow(scan_out_of_fold, f"label int, scan {_SCAN}"))
     chance = _fit_chance(scans.where(F.col("label") == 0))

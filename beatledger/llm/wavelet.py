@@ -44,7 +44,8 @@ class BitPlane:
         before = self._ones_before if bit else 64 * np.arange(len(self.words) + 1) - self._ones_before
         at = np.searchsorted(before, ranks, "right") - 1
         bits = np.unpackbits(self.words[at].view(np.uint8), bitorder="little").reshape(-1, 64)
-        return 64 * at + np.argmax(np.cumsum(bits == bit, axis=1, dtype=np.uint8) > (ranks - before[at])[:, None], axis=1)
+        seen_in_word = np.cumsum(bits == bit, axis=1, dtype=np.uint8)
+        return 64 * at + np.argmax(seen_in_word > (ranks - before[at])[:, None], axis=1)
 
     def follow(self, bits: np.ndarray | int, places: np.ndarray) -> np.ndarray:
         """Give the places on the next plane."""

@@ -45,7 +45,8 @@ def test_all_three_limits_hold_at_once(fill_gaps_from):
     sequences = list(fill_sequences(iter(examples), Limits(64, 3, 24), fill_gaps_from))
     for sequence in sequences:
         assert len(sequence) <= 3 and all(len(piece.ids) for piece in sequence)
-        assert sum(len(piece.ids) for piece in sequence) <= 64 and sum(piece.loss_mask.sum() for piece in sequence) <= 24
+        assert sum(len(piece.ids) for piece in sequence) <= 64
+        assert sum(piece.loss_mask.sum() for piece in sequence) <= 24
     packed = sorted((piece.example_id, token) for sequence in sequences for piece in sequence for token in piece.ids)
     assert packed == [(piece.example_id, token) for piece in examples for token in piece.ids]
 

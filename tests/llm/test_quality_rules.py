@@ -16,7 +16,8 @@ def plain_counts(text):
 
 
 def test_counts_equal_a_plain_count(spark):
-    texts = [*ODD_TEXTS, "a a a", "a a a a", "a b c a b cd a b c", "a b 1 a b 10 #|", prose(1, 60_000) + prose(1, 9_000)]
+    texts = [*ODD_TEXTS, "a a a", "a a a a", "a b c a b cd a b c", "a b 1 a b 10 #|"]
+    texts.append(prose(1, 60_000) + prose(1, 9_000))
     judged = apply_rules(documents(spark, enumerate(texts)))
     found = rows(judged, "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     assert found == [(number, *plain_counts(text)) for number, text in enumerate(texts)]

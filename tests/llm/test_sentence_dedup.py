@@ -25,7 +25,8 @@ def plain_removal(texts, least_sentences, least_words):
 def test_removal_equals_a_search_of_all_stretches(spark):
     draw = random.Random(0)
     stock = ["A.", "B é!", "C c c?", "D d d d d d d.", "E e."]
-    texts = ["".join(s + draw.choice([" ", "\n", "  "]) for s in draw.choices(stock, k=size % 13)) for size in range(90)]
+    spaced = [sentence + space for sentence in stock for space in (" ", "\n", "  ")]
+    texts = ["".join(draw.choices(spaced, k=size % 13)) for size in range(90)]
     cleaned = remove_repeated_passages(documents(spark, enumerate(texts)).repartition(3), 3, 8)
     found = rows(cleaned, "doc_id", "text", "removed")
     assert [text for _, text, _ in found] == plain_removal(texts, 3, 8)

@@ -12,7 +12,8 @@ def test_shards_are_contiguous_balanced_and_gapless(spark):
     entries = [(number**5 - 99, prose(number, number % 40 + 1)) for number in range(600)]
     entries += [(None, text) for text in ODD_TEXTS] + [(7, "same row")] * 200 + [(7, "same ID")]
     sharded = assign_shards(documents(spark, entries).repartition(7), 24)
-    offsets, sizes, shards, slots, ids, texts = zip(*rows(sharded, "byte_offset", "size", "shard", "slot", "doc_id", "text"))
+    in_order = rows(sharded, "byte_offset", "size", "shard", "slot", "doc_id", "text")
+    offsets, sizes, shards, slots, ids, texts = zip(*in_order)
 
     assert Counter(zip(ids, texts)) == Counter(entries)
     assert list(ids) == sorted(ids, key=lambda doc_id: (doc_id is not None, doc_id))
@@ -28,7 +29,7 @@ def test_a_document_larger_than_a_shard_goes_where_its_middle_is(spark):
 
 
 def test_other_columns_are_written_with_their_shard(spark, tmp_path):
-    given = with_extras(documents(spark, [(number, "ab") for number in range(4)]), "shard", "row", "key", "part", "rank")
+    given = with_extras(documents(spark, enumerate(["ab"] * 4)), "shard", "row", "key", "part", "rank")
     write_shards(assign_shards(given, 2), str(tmp_path / "shards"))
     second = spark.read.parquet(str(tmp_path / "shards" / "shard=1"))
     assert rows(second, "doc_id", "slot", "row", "rank") == [(2, 0, "row", "rank"), (3, 1, "row", "rank")]

@@ -49,7 +49,8 @@ def test_unseen_texts_are_told_apart(spark, model):
 
 def test_each_passage_of_a_very_long_text_is_found_even_at_its_end(spark, model):
     text = f"é {prose(1, 100_000)} Zorgling, you drozzles! {prose(2, 100_000)} vumpface quaxhead"
-    [(score, passages)] = rows(model.apply(documents(spark, [(0, "a"), (1, text)]).coalesce(1)), "toxicity", "passages")[1:]
+    in_one_block = documents(spark, [(0, "a"), (1, text)]).coalesce(1)
+    _, (score, passages) = rows(model.apply(in_one_block), "toxicity", "passages")
     assert score > 0.7
     assert [text.encode()[found["start"] : found["end"]] for found in passages] == [
         b"Zorgling, you drozzles",
