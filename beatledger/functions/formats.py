@@ -51,7 +51,8 @@ def json_object(text: Column, fields: str | None = None) -> Column:
 
     item = "map<string, string>" if fields is None else f"struct<{fields}, {_SEAL}: string>"
     listed = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
-    return F.transform(F.array(F.from_json(listed, f"{_SEAL} array<{item}>, broken string", _STRICT_JSON)), sole_item)[0]
+    wrapper = F.from_json(listed, f"{_SEAL} array<{item}>, broken string", _STRICT_JSON)
+    return F.transform(F.array(wrapper), sole_item)[0]
 
 
 def quote_numbers(text: Column, names: Iterable[str]) -> Column:

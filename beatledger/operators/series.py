@@ -107,9 +107,8 @@ def _linked_pairs(pairs: DataFrame, members: DataFrame, reach: Reach) -> DataFra
         widest = F.greatest(here.high[axis] - there.low[axis], there.high[axis] - here.low[axis])
         return least_gap(axis) if axis == "t" else widest
 
-    addresses = materialize(
-        members.groupBy(_box(F.col("node")).alias("box"), *SPACE).agg(F.min("t").alias("first"), F.max("t").alias("last"))
-    )
+    by_address = members.groupBy(_box(F.col("node")).alias("box"), *SPACE)
+    addresses = materialize(by_address.agg(F.min("t").alias("first"), F.max("t").alias("last")))
     pairs, links = pairs.select("a", "b", *(_box(F.col(end)).alias(end) for end in ends)), []
     while True:
         addresses = materialize(_split_boxes(addresses))

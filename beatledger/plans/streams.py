@@ -107,7 +107,8 @@ def analytics_app_restart(spark: SparkSession, data_dir: str, restart_day: date
 def analytics_fallback_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run final rollups and alerts that also count the messages with a bad or missing date, by a fallback time."""
     topics, header = (_new_topic(spark, "rollups"), _new_topic(spark, "alerts")), "fallback_count"
-    start_analytics(*_feed(spark, data_dir), *topics, Emit.FINAL, _new_run(spark), fallback_times=True).awaitTermination()
+    running = start_analytics(*_feed(spark, data_dir), *topics, Emit.FINAL, _new_run(spark), fallback_times=True)
+    running.awaitTermination()
     return _both_results(published_rollups(topics[0], header), published_alerts(topics[1], header), header)
 
 

@@ -31,8 +31,8 @@ class ExportFolder:
     """Where the exports are, and how to read them.
 
     Only files directly in the folder count. A missing folder is an error, and so is an unreadable file unless
-    ``skip_unreadable``. Lines end in LF, CR or both. A ``restored`` folder is one that ``write_text_files`` made, and is
-    read by its conventions.
+    ``skip_unreadable``. Lines end in LF, CR or both. A ``restored`` folder is one that ``write_text_files`` made, and
+    is read by its conventions.
     """
 
     path: str
@@ -78,7 +78,7 @@ class ExportFolder:
         if not folder.is_folder():
             raise FileNotFoundError(f"No export folder at {self.path}")
         if unfinished := folder.names(f"{EXPORT_PREFIX}*{_UNFINISHED}"):
-            logger.warning("Not reading %d uploads in progress in %s, such as %s", len(unfinished), folder, unfinished[0])
+            logger.warning("Skipping %d unfinished uploads in %s, such as %s", len(unfinished), folder, unfinished[0])
         text = reader.option("ignoreCorruptFiles", self.skip_unreadable).text(
             self.path,
             lineSep="\n" if self.restored else None,

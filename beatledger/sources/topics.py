@@ -116,8 +116,8 @@ def in_seq_ranges(stored: DataFrame, messages_each: int = MESSAGES_PER_SEND) ->
         return
     spark = stored.sparkSession
     folder = StoragePath(spark, work_folder(spark, "outbox"))
-    ranges = stored.repartitionByRange(count, "seq").withColumn("range", F.format_string("%09d", F.spark_partition_id()))
-    ranges.write.partitionBy("range").parquet(str(folder))
+    number = F.format_string("%09d", F.spark_partition_id())
+    stored.repartitionByRange(count, "seq").withColumn("range", number).write.partitionBy("range").parquet(str(folder))
     for name in folder.names():
         yield spark.read.schema(stored.schema).parquet(str(folder / name))
     folder.remove()

@@ -69,8 +69,8 @@ def _start_early(
 ) -> StreamingQuery:
     """Hand each micro-batch on both as the rollups that it changed and as its single arrivals."""
     publish_alerts = early_alert_publisher(incidents.sparkSession, alert_topic, run, rule)
-    rollups = with_labels(_counts(incidents, _rollup_window()))
-    updates = rollup_messages(rollups, publish_order(Emit.EARLY), "fallback_count").select(F.struct("*").alias("update"))
+    rollups, order = with_labels(_counts(incidents, _rollup_window())), publish_order(Emit.EARLY)
+    updates = rollup_messages(rollups, order, "fallback_count").select(F.struct("*").alias("update"))
     arrivals = incidents.select(F.struct(*ARRIVAL_COLUMNS).alias("arrival"))
 
     def publish(both: DataFrame, batch: Batch) -> None:

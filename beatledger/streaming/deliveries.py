@@ -36,7 +36,8 @@ class Deliveries:
             draft.rename(waiting)
         arrived.make_folder()
 
-        running = start(FolderTopic(self._spark, str(arrived)), StreamRun(str(self._folder / "checkpoint"), "0 seconds"))
+        run = StreamRun(str(self._folder / "checkpoint"), interval="0 seconds")
+        running = start(FolderTopic(self._spark, str(arrived)), run)
         try:
             running.processAllAvailable()
             for name in sorted(waiting.names(), key=lambda name: int(name.removeprefix("delivery="))):

@@ -42,10 +42,10 @@ class TableWriterService:
     def __init__(
         self, spark: SparkSession, destination: str, routes: Mapping[str, tuple[Topic, ResultFormat]], books: str
     ):
-        self._writers = {
-            name: _AccountedWriter(spark, source, open_serving_table(spark, destination, result, name), f"{books}/{name}")
-            for name, (source, result) in routes.items()
-        }
+        self._writers: dict[str, _AccountedWriter] = {}
+        for name, (source, result) in routes.items():
+            table = open_serving_table(spark, destination, result, name)
+            self._writers[name] = _AccountedWriter(spark, source, table, f"{books}/{name}")
 
     def start(self, run: StreamRun) -> Service:
         return Service(partial(writer.start, run.part(name)) for name, writer in self._writers.items())
@@ -88,7 +88,7 @@ class _AccountedWriter:
             self._journal.read_batch(batch, _JOURNAL_SCHEMA)
             .groupBy(utc_date("received_at").alias("received_day"), "msg_partition")
             .agg(
-                *(F.count_if(F.col("outcome") == outcome).alias(name) for outcome, name in zip(WRITE_OUTCOMES, _COUNTS)),
+                *(F.count_if(F.col("outcome") == kind).alias(name) for kind, name in zip(WRITE_OUTCOMES, _COUNTS)),
                 F.max("seq").alias("highest_seq"),
             )
         )

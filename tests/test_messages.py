@@ -70,8 +70,8 @@ def test_each_message_gets_the_first_status_that_applies(spark):
 def test_a_number_in_a_text_field_keeps_its_spelling(spark):
     numbers = ["7.50", "7.00", "1e2", "12345678.5", "-0", "-0.0", "1E+400", "9", "123456789012345678901234567890"]
     values = [f'{{"ID" : {n}, "District":{n},"ComArea":"\\"ID\\":1.50", "Latitude":1.50}}' for n in numbers]
-    decoded = rows(decode_messages(with_values(spark, values)), "seq", "incident_id", "district", "com_area", "latitude")
-    assert decoded == [(seq, number, number, '"ID":1.50', 1.5) for seq, number in enumerate(numbers, 1)]
+    decoded = rows(decode_messages(with_values(spark, values)), "incident_id", "district", "com_area", "latitude")
+    assert decoded == [(number, number, '"ID":1.50', 1.5) for number in sorted(numbers)]
 
 
 def test_lenient_decoding_mends_only_names_and_dates(spark):

@@ -185,8 +185,8 @@ def test_a_later_delivery_loses_its_late_messages_even_after_a_stop(spark, tmp_p
     def message(seq, time, received):
         return {"seq": seq, "received_at": utc(received), "msg_value": as_json(record(time))}
 
-    def feed_job(kind_of_run):
-        deliveries.feed(lambda source, run: start_rollups(source, code_file, topic, Emit.EARLY, kind_of_run(**vars(run))))
+    def feed_job(run_type):
+        deliveries.feed(lambda source, run: start_rollups(source, code_file, topic, Emit.EARLY, run_type(**vars(run))))
 
     # The second delivery has lower numbers, which must not take over the label.
     first = [message(8, "2023-02-01", "2023-02-01"), message(9, "2023-01-10", "2023-02-01")]

@@ -153,7 +153,7 @@ def incident_subtotals():
     return archive(
         record("2022-12-31 23:59", district="", arrest=True),
         record("2023-01-01", district="", arrest=None, domestic=True),
-    ), [(year, name, district, *years[year]) for year in years for name in ("HOMICIDE", None) for district in ("", None)]
+    ), [(year, name, place, *years[year]) for year in years for name in ("HOMICIDE", None) for place in ("", None)]
 
 
 @example
@@ -248,7 +248,8 @@ def code_edition_diff():
 @example
 def alert_restatement():
     """District 3 rises to exactly 60 percent, and district 4 alerts under both editions."""
-    return archive(*coded("1", "0486"), *coded("2", "0300"), *coded("3", *["0486"] * 3, "a", "b"), *coded("4", "0110")), [
+    unchanged = [*coded("3", *["0486"] * 3, "a", "b"), *coded("4", "0110")]
+    return archive(*coded("1", "0486"), *coded("2", "0300"), *unchanged), [
         (week(0), "1", 1, 0, 1, "appears"),
         (week(0), "2", 1, 1, 0, "vanishes"),
     ]
@@ -436,7 +437,8 @@ def input_file_manifest():
 @example
 def rollup_changelog():
     """A window starts on January 23, and its first record to arrive labels it February."""
-    return archive(record("2023-02-01", arrest=True), record("2023-01-23", domestic=True), record("2023-01-22 23:59")), [
+    records = record("2023-02-01", arrest=True), record("2023-01-23", domestic=True), record("2023-01-22 23:59")
+    return archive(*records), [
         (1, utc("2023-01-23"), "2023-02_HOMICIDE_1", 1, 1, 0, 1),
         (2, utc("2023-01-23"), "2023-02_HOMICIDE_1", 2, 1, 1, 2),
         (3, utc("2022-12-24"), "2023-01_HOMICIDE_1", 1, 0, 0, 1),
@@ -445,7 +447,7 @@ def rollup_changelog():
 
 @example
 def rollup_within_grace():
-    """The window that ends on January 23 closes at the start of January 24, and only for the district that got there."""
+    """The window that ends on January 23 closes as January 24 begins, and only for the district that got there."""
     times = ["2023-01-23 23:59:59.999", "2023-01-10", "2023-01-24", "2023-01-11"]
     counts = [("2022-12-24", "1", 1), ("2022-12-24", "2", 1), ("2023-01-23", "1", 2)]
     return archive(*map(record, times), record("2023-01-11", district="2")), [
