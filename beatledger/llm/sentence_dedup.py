@@ -26,9 +26,12 @@ from beatledger.operators.execution import broadcast_if_small, materialize
 _RANGES = "array<struct<start: long, end: long>>"
 
 
-def remove_repeated_passages(documents: DataFrame, least_sentences: int = 2, least_words: int = 30) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, least_sentences: int = 1, least_words: int = 30) -> DataFrame:
     """Cut from each whole ``text`` the sentences that a repeated run covers, unless that run is the first of its kind.
 
+    Thirty words are usually three or four sentences. They leave short notices alone, and still catch a passage of over
+    fifty that begins in the middle of a sentence or is one long line.
+
     The first is the earliest in the document with the smallest ``doc_id``. Each row stays, with the UTF-8 byte ranges
     of its old text that were ``removed``; a sentence takes the white space after it along. Null and empty texts are
     left alone. Null IDs count as the greatest. Rows with one ID do not remove from each other, so repeated rows come

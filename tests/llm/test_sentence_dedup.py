@@ -45,6 +45,12 @@ def test_a_passage_stays_only_in_its_first_document_however_many_and_long_the_ot
     assert cleaned == {number: "\n".join(parts) for number, parts in frames.items()} | dict(texts[:1])
 
 
+def test_a_long_line_without_sentences_is_a_run_of_its_own(spark):
+    line = " ".join(words_of(prose("line", 55).replace(".", "")))
+    cleaned = remove_repeated_passages(documents(spark, [(1, f"One.\n{line}\nEnd"), (2, f"Two.\n{line}\nStop")]))
+    assert rows(cleaned, "text") == [(f"One.\n{line}\nEnd",), ("Two.\nStop",)]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     text = prose("copy", 45)
     entries = [(5, text), (5, text), (None, text), (6, text), (6, "another text"), *enumerate(ODD_TEXTS * 2, 10)]
