@@ -20,7 +20,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from beatledger.llm.text_blocks import BLOCK_BYTES, bounds_of, slices
 from beatledger.llm.tokens import Encoder, ship_encoder
-from beatledger.session import parallelism
 
 _POOL_PIECES = 1_024
 _PIECES_PER_BATCH = 2_048
@@ -96,7 +95,7 @@ def pack_examples(
 
     A piece has its ``start`` in an example of ``example_tokens``, its ``length`` and ``loss_tokens``, its ``offset`` in
     the sequence ``sequence_id``, its ``ids`` as little-endian unsigned 32-bit integers and a byte per token as
-    ``loss_mask``. Sequence IDs are unique but not consecutive, and depend only on the rows and the number of tasks.
+    ``loss_mask``. Sequence IDs are unique but not consecutive, and a retried task gives the same ones.
 
     Null parts and texts are empty, and a null ``learn`` is false. Rows with null or equal IDs, and repeated rows, are
     all packed as examples of their own. Other columns are ignored, and an empty table gives no rows.
@@ -113,7 +112,8 @@ def pack_examples(
     return (
         examples.select(F.col("example_id").cast("long"), texts.alias("texts"), parts["learn"].alias("learn"))
         .withColumn("draw", F.xxhash64("example_id", "texts", "learn"))
-        .repartition(parallelism(examples.sparkSession), "draw")
+        # Each task ends on a part-filled sequence, so adaptive execution is left free to merge small ones.
+        .repartition("draw")
         .sortWithinPartitions("draw")
         .withColumn("size", F.octet_length(F.concat_ws("", "texts")))
         .mapInArrow(pack, from_arrow_schema(_PIECE_SCHEMA))

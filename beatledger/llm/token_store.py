@@ -70,7 +70,7 @@ class TokenStore:
 
         written = (
             documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
-            .repartitionByRange(parallelism(self.spark), "doc_id", "tie")
+            .repartitionByRange("doc_id", "tie")
             .sortWithinPartitions("doc_id", "tie")
             .select("doc_id", F.make_valid_utf8("text").alias("text"))
             .mapInArrow(write_shards, "file string, n_tokens long, order long")

@@ -28,7 +28,7 @@ def test_every_token_is_packed_once_with_little_padding(spark):
     for sequence in sequences:
         *offsets, used = accumulate((piece[2] for piece in sequence), initial=0)
         assert [piece[1] for piece in sequence] == offsets and used <= 1_024
-    assert found.total() > 0.95 * 1_024 * len(sequences)
+    assert found.total() > 0.98 * 1_024 * len(sequences)
     assert rows(standard_packing(documents(spark, entries[::-1]).repartition(3))) == rows(packed)
 
 
