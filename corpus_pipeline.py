@@ -4,13 +4,16 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder
 last return the columns of ``docs``.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatledger.llm import recipe
 from beatledger.llm.near_dedup import drop_near_duplicates
 from beatledger.llm.sentence_dedup import remove_repeated_passages
-from beatledger.session import work_folder
+from beatledger.session import build_session, work_folder
+from beatledger.storage import StoragePath, draft_name
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,10 +33,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     edited = F.col("doc").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         edited = edited.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return (
-        remove_repeated_passages(_carrying(docs, "doc_id", "text"))
-        .select(F.inline(F.when(~changed, F.array("doc")).when(F.col("text").rlike(r"\S"), F.array(edited))))
-    )
+    left = F.when(~changed, F.array("doc")).when(F.col("text").rlike(r"\S"), F.array(edited))
+    return remove_repeated_passages(_carrying(docs, "doc_id", "text")).select(F.inline(left))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,15 +57,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the ``documents`` table. An empty table gives no pieces."""
-    docs, folder = recipe.read_corpus_table(spark, sf_dir), work_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply the stages to the ``documents`` table. An empty table gives no pieces.
+
+    Each stage's result is kept under its name in ``folder``, by default a fresh one. A stage whose result is already
+    there is not run again, so a stopped run resumes.
+    """
+    docs, results = recipe.read_corpus_table(spark, sf_dir), StoragePath(spark, folder or work_folder(spark, "corpus"))
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        if not (results / name).exists():
+            draft = results / draft_name()
+            stage(spark, docs, sf_dir).write.parquet(str(draft))
+            draft.rename(results / name)
+        docs = spark.read.parquet(str(results / name))
     return docs
 
 
 def _carrying(docs: DataFrame, *needed: str) -> DataFrame:
     """Show an operator only what it needs, with the whole row as ``doc``, where no added column can replace it."""
     return docs.select(*needed, F.struct("*").alias("doc"))
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder with the tables documents and labels")
+    parser.add_argument("output", help="the folder for the results of the stages; name it again to resume")
+    options = parser.parse_args()
+    run(build_session("corpus pipeline"), options.data_dir, options.output)

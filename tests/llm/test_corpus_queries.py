@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from beatledger.llm import __main__ as command_line
 from beatledger.llm import queries
 from beatledger.llm.duckdb_sql import BY_QUERY
 from tests.comparing import assert_same_table
@@ -91,7 +92,17 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert rows(corpus_pipeline.pack(spark, docs, str(tmp_path)).agg(F.sum("length"))) == [(tokens,)]
 
 
-def test_the_pipeline_runs_on_empty_tables(spark, folder, tmp_path):
+def test_the_pipeline_runs_on_empty_tables_and_repeats_no_finished_stage(spark, folder, tmp_path, monkeypatch):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(folder / name)[:0], tmp_path / name)
-    assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+    assert corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "results")).isEmpty()
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, None) for name, _ in corpus_pipeline.STAGES])
+    assert "sequence_id" in corpus_pipeline.run(spark, str(tmp_path), str(tmp_path / "results")).columns
+
+
+def test_the_command_line_writes_a_querys_result(spark, folder, tmp_path, monkeypatch):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    command_line.main(["passage_dedup", str(folder), str(tmp_path / "result")])
+    originals = spark.read.parquet(str(folder / "documents.parquet")).select("doc_id", F.octet_length("text"))
+    written = spark.read.parquet(str(tmp_path / "result"))
+    assert rows(written.select("doc_id", F.octet_length("text") + F.col("removed_bytes"))) == rows(originals)
