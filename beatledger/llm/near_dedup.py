@@ -5,11 +5,13 @@
    followers. This joins most near copies in linear work, however large their family.
 3. A bucket that still spans several components is open. Its nodes drop out if too few of their shingles occur in other
    components at all, as with texts that merely share boilerplate. The rest are compared in tiles of bounded size.
+   A large tangle first meets only a few of its own blocks, in linear work, and is then looked at afresh with more.
 
 Every link is confirmed on the full sets, and two alike nodes that share any bucket always end in one group.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +27,7 @@ BLOCK_SHINGLES = 2**19
 
 # What a node costs a tile besides its shingles. It bounds the number of very short texts in one.
 _NODE_WEIGHT = 256
+_WIDENING = 8
 _FINGERPRINT = ["sum", "scrambled_sum"]
 
 
@@ -87,12 +90,16 @@ def _with_leaders(documents: DataFrame, likeness: Likeness, block_shingles: int)
     candidates = materialize(_candidates(nodes))
     comparison = _Comparison(texts, candidates, likeness, block_shingles)
 
-    by_hubs = connected_components(comparison.links(_around_hubs(candidates)))
-    undecided = comparison.able_to_link(_in_open_buckets(relabel(candidates, "component", by_hubs)))
-    by_tiles = connected_components(comparison.links(_around_heaviest(undecided)))
+    merges, anchors, is_complete = [comparison.merge(_around_hubs(candidates), anchors=1)[0]], 1, False
+    while not is_complete:
+        candidates, anchors = relabel(candidates, "component", merges[-1]), anchors * _WIDENING
+        undecided = comparison.able_to_link(_in_open_buckets(candidates))
+        merged, is_complete = comparison.merge(_around_heaviest(undecided), anchors)
+        candidates = candidates.join(undecided, "node", "left_semi")
+        merges.append(merged)
 
     sets = nodes.select(*_FINGERPRINT, "key", F.col("node").alias("component"))
-    grouped = materialize(relabel(relabel(sets, "component", by_hubs), "component", by_tiles))
+    grouped = materialize(reduce(lambda rows, merged: relabel(rows, "component", merged), merges, sets))
     leaders = materialize(grouped.groupBy("component").agg(F.min("key").alias("leader")))
     return sketches.join(grouped.drop("key").join(leaders, "component"), _FINGERPRINT, "left").select(
         "key", "n_shingles", F.coalesce("leader", "key").alias("leader")
@@ -190,10 +197,11 @@ class _Comparison:
         )
         return materialize(nodes.join(able, "node", "left_semi"))
 
-    def links(self, members: DataFrame) -> DataFrame:
-        """Find the links ``a``, ``b`` between components within each ``group``, where one end is outside its ``core``.
+    def merge(self, members: DataFrame, anchors: int) -> tuple[DataFrame, bool]:
+        """Connect the components within each ``group`` over links with an end outside its ``core``.
 
-        The core and the rest are each hashed into blocks, and every block of the rest meets every other block.
+        The core and the rest are each hashed into blocks, and the first ``anchors`` blocks of the rest meet every other
+        block. The flag tells whether those were all, so that no link is left to find.
         """
         likeness, core = self._likeness, F.col("core")
 
@@ -208,23 +216,21 @@ class _Comparison:
             return F.ceil(F.sum(F.when(side, F.col("weight"))) / self._block_shingles)
 
         members = materialize(members)
-        counts = members.groupBy("group").agg(blocks(~core).alias("outer"), blocks(core).alias("inner")).dropna()
-        outer, inner, draw = F.col("outer"), F.col("inner"), F.xxhash64("node")
-        placed = members.join(materialize(counts), "group").select(
-            "node",
-            "component",
-            "group",
-            F.when(core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer)).alias("block"),
-            F.when(core, outer).otherwise(outer + inner).alias("to_meet"),
-        )
+        sides = members.groupBy("group").agg(blocks(~core).alias("outer"), blocks(core).alias("inner"))
+        counts, outer, inner, draw = materialize(sides.dropna()), F.col("outer"), F.col("inner"), F.xxhash64("node")
+        block = F.when(core, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+        first_blocks = F.least(outer, F.lit(anchors))
+        to_meet = F.when(block < first_blocks, outer + inner).otherwise(first_blocks).alias("to_meet")
+        placed = members.join(counts, "group").select("node", "component", "group", block.alias("block"), to_meet)
         others = F.array_remove(F.sequence(F.lit(0), F.col("to_meet") - 1), F.col("block"))
-        return (
+        links = (
             self._sets.join(broadcast_if_small(materialize(placed)), "node")
             .withColumn("other", F.explode(others))
             .withColumns({"block": F.least("block", "other"), "other": F.greatest("block", "other")})
             .groupBy("group", "block", "other")
             .applyInArrow(compare, "a long, b long")
         )
+        return connected_components(links), counts.where(outer > anchors).isEmpty()
 
 
 def _rows(matrix: np.ndarray) -> pa.ListArray:

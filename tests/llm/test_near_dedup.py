@@ -47,8 +47,8 @@ def tangled_texts():
     return texts
 
 
-@pytest.mark.parametrize("block_shingles", [BLOCK_SHINGLES, 3_000])
-def test_groups_equal_brute_force_at_any_block_size(spark, tangled_texts, block_shingles):
+@pytest.mark.parametrize("block_shingles", [BLOCK_SHINGLES, 1_500])
+def test_groups_equal_brute_force_whether_a_tangle_fits_one_block_or_takes_many(spark, tangled_texts, block_shingles):
     found = group_near_duplicates(documents(spark, enumerate(tangled_texts)), block_shingles=block_shingles)
     assert rows(found) == plain_groups(tangled_texts)
 
