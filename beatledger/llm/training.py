@@ -17,7 +17,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, most_labels: int =
     """Give the whole ``text``, the ``label`` and a ``fold`` of at most ``most_labels`` IDs, drawn by hash.
 
     ``labels`` has ``doc_id`` and ``label``. Rows with a null ID or a label other than 0 and 1 are ignored, and an ID
-    labelled both ways counts as 1.
+    labelled both ways counts as 1. Of documents with one ID, the least text counts.
     """
     known = materialize(
         labels.where(F.col("doc_id").isNotNull() & F.col("label").isin(0, 1))
@@ -31,6 +31,8 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, most_labels: int =
     return (
         documents.select("doc_id", "text")
         .join(broadcast_if_small(materialize(drawn)), "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.min("text").alias("text"))
         .select("text", "label", F.pmod(F.hash("doc_id"), F.lit(FOLDS)).alias("fold"))
-        .repartition(math.ceil(min(count, most_labels) / _ROWS_PER_TASK) or 1)
+        .coalesce(math.ceil(min(count, most_labels) / _ROWS_PER_TASK) or 1)
     )

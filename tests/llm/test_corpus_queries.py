@@ -14,7 +14,7 @@ from beatledger.llm import __main__ as command_line
 from beatledger.llm import queries
 from beatledger.llm.duckdb_sql import BY_QUERY
 from tests.comparing import assert_same_table
-from tests.llm.corpora import ODD_TEXTS, documents, library_ids, prose, with_extras
+from tests.llm.corpora import ODD_TEXTS, documents, library_ids, prose, unpacked, with_extras
 from tests.samples import rows
 
 
@@ -92,6 +92,14 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert rows(corpus_pipeline.pack(spark, docs, str(tmp_path)).agg(F.sum("length"))) == [(tokens,)]
 
 
+def test_a_very_long_text_comes_through_the_pipeline_whole(spark, folder, tmp_path):
+    text = prose("long", 200_000)
+    documents(spark, [(1, text), (2, f"{text} A near copy.")]).write.parquet(str(tmp_path / "documents.parquet"))
+    pq.write_table(pq.read_table(folder / "labels.parquet")[:0], tmp_path / "labels.parquet")
+    pieces = rows(corpus_pipeline.run(spark, str(tmp_path)), "doc_id", "start", "ids")
+    assert unpacked(b"".join(ids for _, _, ids in pieces)) == [*library_ids(text), 0]
+
+
 def test_the_pipeline_runs_on_empty_tables_and_repeats_no_finished_stage(spark, folder, tmp_path, monkeypatch):
     for name in ("documents.parquet", "labels.parquet"):
         pq.write_table(pq.read_table(folder / name)[:0], tmp_path / name)

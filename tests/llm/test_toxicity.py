@@ -70,6 +70,6 @@ def test_without_labels_nothing_is_toxic(spark):
     assert rows(unknowing.apply(documents(spark, [(1, insulting(1, 30))])), "toxicity") == [(0.5,)]
 
 
-def test_the_sample_is_bounded(spark):
+def test_the_sample_is_bounded_even_if_rows_repeat(spark):
     texts, known = documents(spark, enumerate("a" * 300)), labels(spark, [(number, 1) for number in range(300)])
-    assert labelled_sample(texts, known, most_labels=40).count() == 40
+    assert labelled_sample(texts.union(texts), known, most_labels=40).count() == 40
