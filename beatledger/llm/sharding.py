@@ -24,7 +24,7 @@ def assign_shards(documents: DataFrame, shards: int, record_bytes: int = 8) -> D
     repeated rows get consecutive slots. An empty table gives no rows.
 
     The order is divided into partitions by key, not by scan, so their totals hold for every reading of the input.
-    Only those totals reach the driver, and texts are shuffled once.
+    Only those totals are collected, and texts are shuffled once.
     """
     if shards < 1 or record_bytes < 1:
         raise ValueError("There must be at least one shard, and one byte to a record.")

@@ -1,4 +1,4 @@
-"""Token IDs inside tasks, from a file of the ``tokenizers`` library that only the driver has to reach."""
+"""Token IDs inside tasks, from a file of the ``tokenizers`` library that executors need not be able to reach."""
 
 import json
 import os

@@ -14,7 +14,7 @@ from beatledger.llm.wavelet import WaveletMatrix
 from tests.llm.corpora import ODD_TEXTS, documents, library_ids, prose, unpacked, with_extras
 from tests.samples import rows
 
-FRAGMENTS = [*"  \n\t\r\x00\x1c\x7f\x85\xa0   　as1.'éà漢😀", "'re", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\r\x00\x1c\x7f\x85\xa0\u1680\u2003\u205f\u3000as1.'éà漢😀", "'re", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
