@@ -1,8 +1,8 @@
 """Maximum-likelihood weights of a mixture of known densities, fitted once per group whatever the group's size.
 
 Expectation-maximisation would need hundreds of passes over the rows. Newton steps under the constraint that no weight
-is negative need about ten (Kim et al., 2020). Spark sums each group's likelihood and curvature, and the driver only
-solves one small quadratic problem per group and pass.
+is negative need about ten (Kim et al., 2020). Spark sums each group's likelihood and curvature, which leaves only
+one small quadratic problem per group and pass.
 """
 
 from collections.abc import Iterator, Sequence

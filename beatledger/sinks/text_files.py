@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from beatledger.storage import StoragePath, draft_name
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def write_text_files(lines: DataFrame, folder: str, tasks: int) -> None:
