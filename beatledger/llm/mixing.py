@@ -118,8 +118,8 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int, seed: int =
     taken, seen, spent = np.zeros_like(counts), 0, 0
     for at, length, count in zip(order, lengths[order].tolist(), counts[order].tolist()):
         seen += length * count
-        taken[at] = min(count, (bulk * seen // total - spent + length // 2) // length, (bulk - spent) // length)
-        taken[at] = max(taken[at], 0)
+        owed = max(bulk * seen // total - spent, 0)
+        taken[at] = min(count, (owed + length // 2) // length, (bulk - spent) // length)
         spent += length * int(taken[at])
     for at in order:
         more = int(min(counts[at] - taken[at], (bulk - spent) // lengths[at]))

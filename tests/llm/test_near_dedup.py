@@ -1,9 +1,11 @@
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pytest
 
+from beatledger.llm import near_dedup
 from beatledger.llm.minhash import SLOTS, Likeness, super_min_hash
 from beatledger.llm.near_dedup import BLOCK_SHINGLES, drop_near_duplicates, group_near_duplicates
 from beatledger.llm.text_blocks import TextBlock
@@ -46,10 +48,13 @@ def tangled_texts():
     return texts
 
 
-@pytest.mark.parametrize("block_shingles", [BLOCK_SHINGLES, 1_500])
-def test_groups_equal_brute_force_whether_a_tangle_fits_one_block_or_takes_many(spark, tangled_texts, block_shingles):
+@pytest.mark.parametrize(("block_shingles", "looks"), [(BLOCK_SHINGLES, 1), (1_500, 2)])
+def test_groups_equal_brute_force_at_any_block_size(spark, monkeypatch, tangled_texts, block_shingles, looks):
+    look_at_buckets = Mock(wraps=near_dedup._in_open_buckets)
+    monkeypatch.setattr(near_dedup, "_in_open_buckets", look_at_buckets)
     found = group_near_duplicates(documents(spark, enumerate(tangled_texts)), block_shingles=block_shingles)
     assert rows(found) == plain_groups(tangled_texts)
+    assert look_at_buckets.call_count >= looks
 
 
 @pytest.mark.parametrize("union", [4, 40, 4_000])
