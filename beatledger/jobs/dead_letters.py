@@ -1,7 +1,6 @@
 """Working off the dead letters: mending those that only have a foreign notation, and sending them again."""
 
 import uuid
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,22 +25,24 @@ def replay_dead_letters(spark: SparkSession, store: str, journal: str, topic: To
     letter that is there is never taken up again. A run first notes its outcomes and then sends, so the next run can
     finish one that stopped in between.
     """
-    folder, outcomes = StoragePath(spark, journal), AppendTable(spark, f"{journal}/outcomes")
-    sender = uuid.uuid5(uuid.NAMESPACE_URL, folder.full_name()).hex
-    letters = AppendTable(spark, store).read(MESSAGE_SCHEMA).distinct()
-    for number in count(len((folder / "sent").names())):
-        batch = Batch(f"{sender}-{number}")
-        if not (unfinished := outcomes.has(batch)):
-            new = letters.join(outcomes.read(_OUTCOME_SCHEMA), ["msg_partition", "seq"], "left_anti")
-            with cached(new):
-                if new.isEmpty():
-                    break
-                outcomes.append(_judge(new), batch)
+    sent, outcomes = StoragePath(spark, f"{journal}/sent"), AppendTable(spark, f"{journal}/outcomes")
+    sender = uuid.uuid5(uuid.NAMESPACE_URL, sent.full_name()).hex
+
+    def first_unsent() -> Batch:
+        return Batch(f"{sender}-{len(sent.names())}")
+
+    def send(batch: Batch) -> None:
         resent = outcomes.read_batch(batch, _OUTCOME_SCHEMA).where(F.col("outcome") == RESENT)
         topic.publish(encode_records(resent.select("seq", "mended.*")).select("seq", "msg_key", "msg_value"), batch)
-        (folder / f"sent/{number}").write_text("")
-        if not unfinished:
-            break
+        (sent / batch.writer).write_text("")
+
+    if outcomes.has(first_unsent()):
+        send(first_unsent())
+    letters = AppendTable(spark, store).read(MESSAGE_SCHEMA).distinct()
+    with cached(letters.join(outcomes.read(_OUTCOME_SCHEMA), ["msg_partition", "seq"], "left_anti")) as new:
+        if not new.isEmpty():
+            outcomes.append(_judge(new), first_unsent())
+            send(first_unsent())
     return outcomes.read(_OUTCOME_SCHEMA)
 
 
