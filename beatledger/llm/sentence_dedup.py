@@ -12,18 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.llm.text_blocks import (
-    TextBlock,
-    among,
-    bounds_of,
-    hash_bytes,
-    hash_sequences,
-    repeats_earlier,
-    small_batches,
-)
+from beatledger.llm.text_blocks import TextBlock, among, bounds_of, hash_bytes, hash_sequences, small_batches
 from beatledger.operators.execution import broadcast_if_small, materialize
 
 _RANGES = "array<struct<start: long, end: long>>"
+_IDENTITY = ["order", "text_hash"]
 
 
 def remove_repeated_passages(documents: DataFrame, least_sentences: int = 1, least_words: int = 30) -> DataFrame:
@@ -34,7 +27,7 @@ def remove_repeated_passages(documents: DataFrame, least_sentences: int = 1, lea
 
     The first is the earliest in the document with the smallest ``doc_id``. Each row stays, with the UTF-8 byte ranges
     of its old text that were ``removed``; a sentence takes the white space after it along. Null and empty texts are
-    left alone. Null IDs count as the greatest. Rows with one ID do not remove from each other, so repeated rows come
+    left alone. Null IDs count as the greatest, equal IDs are ordered by a hash of the text, and repeated rows come
     out alike. Other columns pass through, but one named ``removed`` is replaced. An empty table gives no rows.
 
     Only 64-bit hashes are shuffled; with n runs in the corpus, each is mistaken for another with chance n / 2⁶⁴.
@@ -46,8 +39,7 @@ def remove_repeated_passages(documents: DataFrame, least_sentences: int = 1, lea
         for batch in small_batches(batches):
             runs = _Runs(TextBlock(batch["text"]), least_sentences, least_words)
             hashes = pa.ListArray.from_arrays(runs.bounds.astype(np.int32), runs.hashes.view(np.int64))
-            echoes = np.diff(bounds_of(runs.said_before)[runs.bounds]) > 0
-            yield batch.drop_columns("text").append_column("echoes", pa.array(echoes)).append_column("hashes", hashes)
+            yield batch.drop_columns("text").append_column("hashes", hashes)
 
     @F.arrow_udf(f"struct<text: binary, removed: {_RANGES}>")
     def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
@@ -56,48 +48,43 @@ def remove_repeated_passages(documents: DataFrame, least_sentences: int = 1, lea
             [_Runs(TextBlock(batch["text"]), least_sentences, least_words).cut(batch["repeated"]) for batch in batches]
         )
 
-    identity = ["order", "text_hash"]
     rows = documents.drop("removed").select(
         F.struct("*").alias("row"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("order"),
         F.xxhash64("text").alias("text_hash"),
     )
-    hashed = materialize(
-        rows.select(*identity, "row.text")
-        .mapInArrow(hash_runs, "order long, text_hash long, echoes boolean, hashes array<long>")
-        .withColumn("number", F.monotonically_increasing_id())
-    )
-    affected = materialize(
-        hashed.drop("hashes")
-        .join(_runs_said_elsewhere(hashed), "number", "left")
-        .where(F.col("echoes") | F.col("repeated").isNotNull())
-        .groupBy(identity)
-        .agg(F.first(F.coalesce("repeated", F.array())).alias("repeated"))
-    )
+    hashed = rows.select(*_IDENTITY, "row.text").mapInArrow(hash_runs, "order long, text_hash long, hashes array<long>")
+    affected = materialize(_repeated_runs(materialize(hashed)))
     new_text = F.when(F.col("repeated").isNull(), F.col("row.text")).otherwise(F.col("cut.text").cast("string"))
     return (
-        rows.join(broadcast_if_small(affected), identity, "left")
+        rows.join(broadcast_if_small(affected), _IDENTITY, "left")
         .withColumn("cut", cut(F.when(F.col("repeated").isNotNull(), F.col("row.text")), "repeated"))
         .withColumn("row", F.col("row").withField("text", new_text))
         .select("row.*", "cut.removed")
     )
 
 
-def _runs_said_elsewhere(hashed: DataFrame) -> DataFrame:
-    """List by document ``number`` the places of its runs that an earlier document has.
+def _repeated_runs(hashed: DataFrame) -> DataFrame:
+    """List for each document the places of its ``repeated`` runs, if it has any.
 
-    A very common run is summed up before the shuffle. The result is stored, so that adaptive execution can split the
-    partition of such a run in the join.
+    Equal runs meet in one global aggregation, and only the first of them is joined back to its document; every other
+    place is a repeat. So a run that a third of the corpus shares shrinks to one row per task before any shuffle.
     """
-    runs = hashed.select("number", "order", F.posexplode("hashes").alias("place", "hash"))
-    firsts = materialize(
-        runs.groupBy("hash")
-        .agg(F.min("order").alias("first"), F.max("order").alias("last"))
-        .where(F.col("first") < F.col("last"))
-        .drop("last")
+    originals = (
+        hashed.select(*_IDENTITY, F.posexplode("hashes").alias("place", "hash"))
+        .groupBy("hash")
+        .agg(F.min(F.struct(*_IDENTITY, "place")).alias("first"))
+        .select("first.*")
+        .groupBy(_IDENTITY)
+        .agg(F.collect_list("place").alias("original"))
+    )
+    counts = hashed.select(*_IDENTITY, F.size("hashes").alias("runs")).where(F.col("runs") > 0).distinct()
+    original = F.coalesce("original", F.array())
+    return (
+        counts.join(originals, _IDENTITY, "left")
+        .where(F.size(original) < F.col("runs"))
+        .select(*_IDENTITY, F.array_except(F.sequence(F.lit(0), F.col("runs") - 1), original).alias("repeated"))
     )
-    later = runs.join(firsts, "hash").where(F.col("order") > F.col("first"))
-    return later.groupBy("number").agg(F.collect_list("place").alias("repeated"))
 
 
 class _Runs:
@@ -124,11 +111,10 @@ class _Runs:
         word_hashes = hash_bytes(data, words.starts, words.ends)
         self.hashes = hash_sequences(word_hashes, first_words[self._firsts], first_words[self._ends])
         self.bounds = np.searchsorted(self._owners[self._firsts], np.arange(len(block) + 1))
-        self.said_before = repeats_earlier(self.hashes, self._owners[self._firsts])
 
     def cut(self, repeated: pa.ListArray) -> pa.StructArray:
-        """Remove the runs at the listed places of each text, and those that the text has had before."""
-        block, doomed = self._block, self.said_before.copy()
+        """Remove the runs at the listed places of each text."""
+        block, doomed = self._block, np.zeros(len(self.hashes), bool)
         doomed[self.bounds[repeated.value_parent_indices().to_numpy()] + repeated.flatten().to_numpy()] = True
         covered = np.flatnonzero(_covered(self._firsts[doomed], self._ends[doomed], len(self._starts)))
         starts = self._starts[covered]
