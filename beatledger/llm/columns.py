@@ -1,6 +1,5 @@
 """Column expressions that the corpus operators share."""
 
-import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -17,8 +16,3 @@ def word_count(text: Column | str) -> Column:
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Compute a value once per row for ``body``, which may then use it inside lambdas over long arrays."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
-def array_literal(values: list, element_type: str) -> Column:
-    """Put a list into the plan as one constant, where ``lit`` would build an expression per element."""
-    return F.from_json(F.lit(json.dumps(values)), f"array<{element_type}>")

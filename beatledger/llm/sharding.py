@@ -1,17 +1,17 @@
 """Contiguous shards of nearly equal bytes, cut from global prefix sums with built-in functions only."""
 
-from itertools import accumulate
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatledger.llm.columns import array_literal
-from beatledger.operators.execution import materialize
+from beatledger.llm.hot_ids import with_copy_numbers
+from beatledger.operators.execution import broadcast_if_small, materialize
+from beatledger.operators.ordering import rows_so_far, with_total_before
 from beatledger.session import parallelism
 
-_PARTS_PER_TASK = 16
+_PARTS_PER_TASK = 128
 _MOST_PARTS = 2**18
 _ADDED = ("size", "byte_offset", "shard", "slot")
+_ORDER = ("id", "tie", "copy")
 
 
 def assign_shards(documents: DataFrame, shards: int, record_bytes: int = 8) -> DataFrame:
@@ -24,39 +24,41 @@ def assign_shards(documents: DataFrame, shards: int, record_bytes: int = 8) -> D
     repeated rows get consecutive slots. An empty table gives no rows.
 
     The order is divided into partitions by key, not by scan, so their totals hold for every reading of the input.
-    Only those totals are collected, and texts are shuffled once.
+    Texts are shuffled once, and a crowd of equal rows is divided like any other stretch of the order.
     """
     if shards < 1 or record_bytes < 1:
         raise ValueError("There must be at least one shard, and one byte to a record.")
-    rows = documents.drop(*_ADDED).select(
+    measured = documents.drop(*_ADDED).select(
         F.struct("*").alias("row"),
-        F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("tie")).alias("key"),
+        F.col("doc_id").cast("long").alias("id"),
+        F.xxhash64("text").alias("tie"),
         (F.zeroifnull(F.octet_length("text")).cast("long") + record_bytes).alias("size"),
     )
+    rows = with_copy_numbers(measured, "id")
     sizes = materialize(rows.drop("row"))
     total = sizes.agg(F.sum("size")).first()[0] or 1
-    cuts = _cuts(sizes, total)
-    part = _part_number(cuts)
-
-    totals = {row[0]: row[1:] for row in sizes.groupBy(part).agg(F.count("*"), F.sum("size")).collect()}
-    rows_before, bytes_before = (
-        array_literal(list(accumulate(amounts, initial=0)), "bigint")[F.col("part")]
-        for amounts in zip(*(totals.get(number, (0, 0)) for number in range(len(cuts) + 1)))
-    )
+    cuts = _Cuts(sizes, total)
+    before = broadcast_if_small(materialize(_totals_before(cuts.with_part(sizes))))
 
     def placed(keyed: DataFrame) -> DataFrame:
-        so_far = Window.partitionBy("part").orderBy("key.id", "key.tie").rowsBetween(Window.unboundedPreceding, 0)
+        so_far = rows_so_far(Window.partitionBy("part").orderBy(*_ORDER))
         twice_middle = (2 * F.col("byte_offset") + F.col("size")).cast("decimal(20)")
         return (
-            keyed.withColumn("part", part)
-            .withColumn("rank", rows_before + F.row_number().over(so_far))
-            .withColumn("byte_offset", bytes_before + F.sum("size").over(so_far) - F.col("size"))
+            cuts.with_part(keyed)
+            .withColumns({"rows_in_part": F.row_number().over(so_far), "bytes_in_part": F.sum("size").over(so_far)})
+            .join(before, "part")
+            .withColumn("rank", F.col("rows_before") + F.col("rows_in_part"))
+            .withColumn("byte_offset", F.col("bytes_before") + F.col("bytes_in_part") - F.col("size"))
             .withColumn("shard", F.call_function("div", twice_middle * shards, F.lit(2 * total)).cast("int"))
         )
 
-    firsts = dict(placed(sizes).groupBy("shard").agg(F.min("rank")).collect())
-    first_rank = array_literal([firsts.get(shard) for shard in range(shards)], "bigint")[F.col("shard")]
-    return placed(rows).withColumn("slot", F.col("rank") - first_rank).select("row.*", *_ADDED)
+    firsts = materialize(placed(sizes).groupBy("shard").agg(F.min("rank").alias("first_rank")))
+    return (
+        placed(rows)
+        .join(broadcast_if_small(firsts), "shard", "left")
+        .withColumn("slot", F.col("rank") - F.col("first_rank"))
+        .select("row.*", *_ADDED)
+    )
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:
@@ -64,17 +66,33 @@ def write_shards(sharded: DataFrame, folder: str) -> None:
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
-def _cuts(sizes: DataFrame, total: int) -> list[dict]:
-    """Draw the keys that start partitions, each with a chance in proportion to its size."""
-    parts = min(_PARTS_PER_TASK * parallelism(sizes.sparkSession), _MOST_PARTS)
-    drawn = sizes.where(F.pmod(F.xxhash64("key"), F.lit(total // parts + 1)) < F.col("size"))
-    return [key.asDict() for key in drawn.agg(F.sort_array(F.collect_set("key"))).first()[0]]
+class _Cuts:
+    """The keys that start partitions, each drawn with a chance in proportion to its size.
 
+    Tasks get them through a scalar subquery. As a literal they would be printed with every version of every plan.
+    """
 
-def _part_number(cuts: list[dict]) -> Column:
-    """Count the cuts up to a row's key by binary search."""
-    keys = array_literal(cuts, "struct<id: bigint, tie: bigint>")
-    steps = array_literal([2**power for power in reversed(range(len(cuts).bit_length()))], "int")
-    return F.aggregate(
-        steps, F.lit(0), lambda at, step: F.when(F.get(keys, at + step - 1) <= F.col("key"), at + step).otherwise(at)
-    )
+    def __init__(self, sizes: DataFrame, total: int):
+        parts = min(_PARTS_PER_TASK * parallelism(sizes.sparkSession), _MOST_PARTS)
+        drawn = sizes.where(F.pmod(F.xxhash64(*_ORDER), F.lit(total // parts + 1)) < F.col("size"))
+        self._keys = materialize(drawn.agg(F.sort_array(F.collect_set(F.struct(*_ORDER))).alias("keys")))
+        self._count = self._keys.select(F.size("keys")).first()[0]
+
+    def with_part(self, rows: DataFrame) -> DataFrame:
+        """Add the number of cuts up to each row's key as its ``part``, by binary search."""
+
+        def advance(at: Column, step: Column) -> Column:
+            return F.when(F.get("keys", at + step - 1) <= F.struct(*_ORDER), at + step).otherwise(at)
+
+        steps = F.lit([2**power for power in range(self._count.bit_length(), -1, -1)])
+        # A lambda cannot name a subquery. The optimizer inlines this column, so no row carries the keys.
+        with_keys = rows.withColumn("keys", self._keys.scalar())
+        return with_keys.select(*rows.columns, F.aggregate(steps, F.lit(0), advance).alias("part"))
+
+
+def _totals_before(sizes: DataFrame) -> DataFrame:
+    """Give each ``part`` the rows and bytes of all earlier ones."""
+    totals = sizes.groupBy("part").agg(F.count("*").alias("rows"), F.sum("size").alias("bytes"))
+    for amount in ("rows", "bytes"):
+        totals = with_total_before(totals, f"{amount}_before", F.col(amount), "part")
+    return totals.select("part", "rows_before", "bytes_before")

@@ -15,6 +15,7 @@ from tests.samples import frame
 
 DOCUMENT_SCHEMA = "doc_id bigint, text string, source string"
 ODD_TEXTS = [None, "", " \t\r\n\x0b\x0c", "one", "É é\u00a0x\u3000y 😀\x00z", "a.\r\nb.\r\na.\r\n\n", "x" * 3_000]
+UNMERGED_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 _SYLLABLES = "ba ne ri so tu ka le mi".split()
 _COMMON_WORDS = "the of and to in".split()

@@ -2,9 +2,11 @@ from collections import Counter
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from beatledger.llm.sharding import assign_shards, write_shards
-from tests.llm.corpora import ODD_TEXTS, documents, prose, with_extras
+from beatledger.session import session_settings
+from tests.llm.corpora import ODD_TEXTS, UNMERGED_TASKS, documents, prose, with_extras
 from tests.samples import rows
 
 
@@ -23,6 +25,24 @@ def test_shards_are_contiguous_balanced_and_gapless(spark):
     assert list(slots) == [at - shards.index(shard) for at, shard in enumerate(shards)]
 
 
+@pytest.mark.parametrize("doc_id", [None, -1])
+def test_a_crowd_of_equal_rows_is_spread_over_the_tasks_and_numbered_without_gaps(spark, doc_id):
+    with session_settings(spark, UNMERGED_TASKS):
+        sharded = assign_shards(documents(spark, [(doc_id, "ab")] * 3_998 + [(1, "cd"), (2, "ef")]), 8)
+        found = rows(sharded.select("byte_offset", "shard", "slot", "doc_id", F.spark_partition_id()))
+    assert [row[:3] for row in found] == [(10 * at, *divmod(at, 500)) for at in range(4_000)]
+    assert [row[3] for row in found[-3:]] == [doc_id, 1, 2]
+    assert max(Counter(row[4] for row in found).values()) < 2_000
+
+
+def test_the_plan_does_not_grow_with_the_number_of_partitions(spark, capsys):
+    many = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assign_shards(many, 5_000).explain()
+    plan = capsys.readouterr().out
+    assert len(plan) < 30_000 and " AS keys" not in plan and "Python" not in plan
+
+
 def test_a_document_larger_than_a_shard_goes_where_its_middle_is(spark):
     sharded = assign_shards(documents(spark, [(1, "a"), (2, "b" * 1_000_000), (3, None)]), 5)
     assert rows(sharded, "doc_id", "shard", "slot") == [(1, 0, 0), (2, 2, 0), (3, 4, 0)]
