@@ -90,9 +90,8 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort the three-word windows, each tagged with its place, so that equal ones are neighbours."""
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    tagged = F.transform(firsts, lambda word, at: F.concat_ws(" ", word, words[at + 1], words[at + 2], at))
+    """Sort the three-word windows that may repeat, each tagged with its place, so that equal ones are neighbours."""
+    tagged = F.transform(_hashed_alike(words), lambda at: F.concat_ws(" ", words[at], words[at + 1], words[at + 2], at))
 
     def covered(ordered: Column) -> Column:
         def has_twin(entry: Column, at: Column) -> Column:
@@ -103,3 +102,24 @@ def _repeated_words(words: Column) -> Column:
         return F.size(F.array_distinct(F.flatten(F.transform(places, lambda at: F.array(at, at + 1, at + 2)))))
 
     return let(F.sort_array(tagged), covered)
+
+
+def _hashed_alike(words: Column) -> Column:
+    """List the places of the three-word windows that share their hash with another; no other window can repeat.
+
+    Numbers sort far faster than texts, so each window becomes one, with its hash in the upper half and its place below.
+    """
+
+    def entry(word: Column, at: Column) -> Column:
+        return F.shiftleft(F.xxhash64(word, words[at + 1], words[at + 2]), 32) + at
+
+    def places(ordered: Column) -> Column:
+        def like_next(at: Column) -> Column:
+            return F.shiftright(F.get(ordered, at).bitwiseXOR(F.get(ordered, at + 1)), 32) == 0
+
+        pairs = F.filter(F.sequence(F.lit(0), F.size(ordered)), like_next)
+        members = F.array_distinct(F.flatten(F.transform(pairs, lambda at: F.array(at, at + 1))))
+        return F.transform(members, lambda at: ordered[at].bitwiseAND(2**32 - 1).cast("int"))
+
+    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    return let(F.sort_array(F.transform(firsts, entry)), places)

@@ -23,6 +23,12 @@ def test_counts_equal_a_plain_count(spark):
     assert found == [(number, *plain_counts(text)) for number, text in enumerate(texts)]
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    # So many different windows have about ten pairs with equal 32-bit hashes.
+    text = " ".join(map(str, range(300_000)))
+    assert rows(apply_rules(documents(spark, [(1, f"{text} 7 8 9")])), "n_repeat_words") == [(6,)]
+
+
 def test_each_kind_of_junk_breaks_its_rule(spark):
     # The junk is made up for the test.
     clean = prose("clean", 200)
