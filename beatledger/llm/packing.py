@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from beatledger.llm.hot_ids import with_copy_numbers
 from beatledger.llm.text_blocks import BLOCK_BYTES, bounds_of, slices
 from beatledger.llm.tokens import Encoder, ship_encoder
 
@@ -98,7 +99,8 @@ def pack_examples(
     ``loss_mask``. Sequence IDs are unique but not consecutive, and a retried task gives the same ones.
 
     Null parts and texts are empty, and a null ``learn`` is false. Rows with null or equal IDs, and repeated rows, are
-    all packed as examples of their own. Other columns are ignored, and an empty table gives no rows.
+    all packed as examples of their own; those of a very frequent ID are dealt to tasks by their place in the input.
+    Other columns are ignored, and an empty table gives no rows.
     """
     encoder = ship_encoder(examples.sparkSession, tokenizer_file)
 
@@ -109,9 +111,10 @@ def pack_examples(
 
     parts = F.coalesce("parts", F.array())
     texts = F.transform(parts, lambda part: F.make_valid_utf8(part["text"]))
+    rows = examples.select(F.col("example_id").cast("long"), texts.alias("texts"), parts["learn"].alias("learn"))
     return (
-        examples.select(F.col("example_id").cast("long"), texts.alias("texts"), parts["learn"].alias("learn"))
-        .withColumn("draw", F.xxhash64("example_id", "texts", "learn"))
+        with_copy_numbers(rows, "example_id")
+        .select(*rows.columns, F.xxhash64("*").alias("draw"))
         # Each task ends on a part-filled sequence, so adaptive execution is left free to merge small ones.
         .repartition("draw")
         .sortWithinPartitions("draw")

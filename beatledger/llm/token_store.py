@@ -18,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatledger.llm.hot_ids import with_copy_numbers
 from beatledger.llm.text_blocks import bounds_of, small_batches
 from beatledger.llm.tokens import id_bytes, ship_encoder
 from beatledger.llm.wavelet import WaveletMatrix
@@ -69,8 +70,9 @@ class TokenStore:
                 yield pa.record_batch({"file": [name], "n_tokens": [len(ids)], "order": [task << 32 | number]})
 
         written = (
-            documents.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("tie"))
-            .repartitionByRange("doc_id", "tie")
+            with_copy_numbers(documents.select(F.col("doc_id").cast("long"), "text"), "doc_id")
+            .withColumn("tie", F.xxhash64("text"))
+            .repartitionByRange("doc_id", "tie", "copy")
             .sortWithinPartitions("doc_id", "tie")
             .select("doc_id", F.make_valid_utf8("text").alias("text"))
             .mapInArrow(write_shards, "file string, n_tokens long, order long")

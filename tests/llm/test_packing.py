@@ -4,10 +4,12 @@ from itertools import accumulate, groupby
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from beatledger.llm.packing import Limits, Piece, assemble_sequences, chat_examples, fill_sequences, pack_examples
 from beatledger.llm.recipe import standard_packing
-from tests.llm.corpora import ODD_TEXTS, documents, library_ids, prose, unpacked, with_extras
+from beatledger.session import session_settings
+from tests.llm.corpora import ODD_TEXTS, UNMERGED_TASKS, documents, library_ids, prose, unpacked, with_extras
 from tests.samples import frame, rows
 
 
@@ -32,6 +34,14 @@ def test_every_token_is_packed_once_with_little_padding(spark):
     assert rows(standard_packing(documents(spark, entries[::-1]).repartition(3))) == rows(packed)
 
 
+def test_a_crowd_of_equal_rows_is_packed_by_several_tasks(spark):
+    with session_settings(spark, UNMERGED_TASKS):
+        packed = standard_packing(documents(spark, [(7, "same row")] * 4_000))
+        lengths, tasks = zip(*rows(packed.select("length", F.spark_partition_id())))
+    assert sum(lengths) == 4_000 * (len(library_ids("same row")) + 1)
+    assert max(Counter(tasks).values()) < 2_000
+
+
 def test_prompt_heavy_and_answer_heavy_examples_are_paired_whole():
     examples = [example(number, *((45, 5) if number < 100 else (5, 45))) for number in range(200)]
     sequences = list(fill_sequences(iter(examples), Limits(tokens=100, segments=4, loss_tokens=50), None))

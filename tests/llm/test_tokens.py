@@ -11,7 +11,8 @@ from beatledger.llm import tokens
 from beatledger.llm.token_store import TokenStore
 from beatledger.llm.tokens import Encoder
 from beatledger.llm.wavelet import WaveletMatrix
-from tests.llm.corpora import ODD_TEXTS, documents, library_ids, prose, unpacked, with_extras
+from beatledger.session import session_settings
+from tests.llm.corpora import ODD_TEXTS, UNMERGED_TASKS, documents, library_ids, prose, unpacked, with_extras
 from tests.samples import rows
 
 FRAGMENTS = [*"  \n\t\r\x00\x1c\x7f\x85\xa0\u1680\u2003\u205f\u3000as1.'éà漢😀", "'re", "<|endoftext|>"]
@@ -72,6 +73,14 @@ def test_a_store_reads_back_counts_and_finds_tokens_across_shards(spark, tmp_pat
     assert rows(store.occurrences(0)) == [(start + size - 1, doc_id, size - 1) for start, doc_id, size, _ in found]
 
 
+def test_a_crowd_of_equal_rows_is_written_by_several_tasks(spark, tmp_path):
+    store = TokenStore(spark, str(tmp_path / "store"))
+    with session_settings(spark, UNMERGED_TASKS):
+        store.write(documents(spark, [(1, None), *[(None, None)] * 4_000]))
+    assert rows(store.documents(), "start", "doc_id") == [*enumerate([None] * 4_000), (4_000, 1)]
+    assert len(list((tmp_path / "store").glob("*.npz"))) > 2
+
+
 def test_an_empty_table_gives_an_empty_store_which_is_not_overwritten(spark, tmp_path):
     store = TokenStore(spark, str(tmp_path / "store"))
     store.write(documents(spark, []))
