@@ -107,7 +107,7 @@ def _strongest(candidates: DataFrame) -> DataFrame:
 
 
 class _TileScanner:
-    """Scans one tile, held as an array of counts by row, column and week."""
+    """Scans one tile, given as entries of row, column, week and count, over only the weeks near its own incidents."""
 
     def __init__(self, weekly_totals: dict[int, int], settings: ScanSettings):
         self._settings = settings
@@ -124,39 +124,46 @@ class _TileScanner:
             # Stray coordinates make many such tiles, and a lone incident is never a cluster.
             return pd.DataFrame()
         top, left = (int(number) * _TILE_CELLS for number in tile)
-        side = _TILE_CELLS + 2 * self._margin
-        cube = np.zeros((side, side, len(self._weeks)), np.int64)
         rows, columns = counts["cell_y"] - top + self._margin, counts["cell_x"] - left + self._margin
-        cube[rows, columns, np.searchsorted(self._weeks, counts["week"])] = counts["crimes"]
+        entries = np.array([rows, columns, np.searchsorted(self._weeks, counts["week"]), counts["crimes"]], np.int64)
 
         in_use = self._shares > 0
-        chance = np.array(
-            [self._best(dealt)["score"].max(axis=(0, 1))[in_use] for dealt in self._deal(cube, top, left)]
-        )
+        chance = np.zeros((self._deals, len(self._weeks)))
+        for deal, dealt in enumerate(self._deal(entries, top, left)):
+            held, best = self._best(dealt)
+            chance[deal, held] = best["score"].max(axis=(0, 1))
+        chance = chance[:, in_use]
         deals, weeks = np.indices(chance.shape)
         by_chance = {"deal": deals.ravel(), "week": self._weeks[in_use][weeks.ravel()], "score": chance.ravel()}
 
         # What is not significant against this tile's random weeks cannot be against those of the whole map.
         bar = np.quantile(chance, 1 - self._settings.max_p_value, method="lower")
-        best = self._best(cube)
+        held, best = self._best(entries)
         around = sliding_window_view(np.pad(best["score"], ((1, 1), (1, 1), (0, 0))), (3, 3), axis=(0, 1))
-        at = np.nonzero((best["score"] >= around.max(axis=(3, 4)).clip(bar)) & (best["score"] > 0) & in_use)
-        place = {"deal": _OBSERVED, "cell_y": top + at[0], "cell_x": left + at[1], "week": self._weeks[at[2]]}
+        at = np.nonzero((best["score"] >= around.max(axis=(3, 4)).clip(bar)) & (best["score"] > 0) & in_use[held])
+        place = {"deal": _OBSERVED, "cell_y": top + at[0], "cell_x": left + at[1], "week": self._weeks[held[at[2]]]}
         real = pd.DataFrame(place | {name: values[at] for name, values in best.items()})
         return pd.concat([real, pd.DataFrame(by_chance).reindex(columns=real.columns, fill_value=0)])
 
-    def _deal(self, cube: np.ndarray, top: int, left: int) -> np.ndarray:
+    def _deal(self, entries: np.ndarray, top: int, left: int) -> list[np.ndarray]:
         """Deal each cell's total over the weeks. A cell has its own seed, so overlapping tiles and retries agree."""
-        totals = cube.sum(axis=2)
-        dealt = np.zeros((self._deals, *cube.shape), np.int64)
-        for row, column in zip(*np.nonzero(totals)):
+        parts = []
+        for (row, column), total in pd.Series(entries[3]).groupby([entries[0], entries[1]]).sum().items():
             generator = np.random.default_rng([self._settings.seed, (top + row) % 2**32, (left + column) % 2**32])
-            dealt[:, row, column] = generator.multinomial(totals[row, column], self._shares, self._deals)
-        return dealt
-
-    def _best(self, cube: np.ndarray) -> dict[str, np.ndarray]:
-        """Give, for each central cell and last week, the best candidate over all sizes."""
-        shape = (_TILE_CELLS, _TILE_CELLS, len(self._weeks))
+            drawn = generator.multinomial(total, self._shares, self._deals)
+            deals, weeks = np.nonzero(drawn)
+            parts.append(np.broadcast_arrays(deals, row, column, weeks, drawn[deals, weeks]))
+        dealt = np.hstack(parts)
+        return [dealt[1:, dealt[0] == deal] for deal in range(self._deals)]
+
+    def _best(self, entries: np.ndarray) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """Give the weeks in which a candidate with incidents can end, and the best one for each and each centre."""
+        rows, columns, own_weeks, crimes = entries
+        held = np.unique(np.unique(own_weeks)[:, None] + np.arange(max(self._settings.durations)))
+        held, side = held[held < len(self._weeks)], _TILE_CELLS + 2 * self._margin
+        cube = np.zeros((side, side, len(held)), np.int64)
+        cube[rows, columns, np.searchsorted(held, own_weeks)] = crimes
+        shape = (_TILE_CELLS, _TILE_CELLS, len(held))
         best = {name: np.zeros(shape, np.int64) for name in ("radius", "weeks", "observed")}
         best |= {name: np.zeros(shape) for name in ("score", "expected")}
         for radius in self._settings.radii:
@@ -164,14 +171,14 @@ class _TileScanner:
             squares = _trailing_sum(_trailing_sum(cube, 2 * radius + 1, 0)[inner], 2 * radius + 1, 1)[:, inner]
             for weeks in self._settings.durations:
                 observed = _trailing_sum(squares, weeks, 2)
-                expected = squares.sum(axis=2, keepdims=True) * _trailing_sum(self._shares, weeks, 0)
+                expected = squares.sum(axis=2, keepdims=True) * _trailing_sum(self._shares, weeks, 0)[held]
                 ratio = np.divide(observed, expected, out=np.ones(shape), where=observed > np.maximum(expected, 1))
                 score = observed * (np.log(ratio) - 1 + 1 / ratio)
                 better = score > best["score"]
                 found = {"score": score, "radius": radius, "weeks": weeks, "observed": observed, "expected": expected}
                 for name, values in found.items():
                     np.copyto(best[name], values, where=better)
-        return best
+        return held, best
 
 
 def _trailing_sum(values: np.ndarray, length: int, axis: int) -> np.ndarray:

@@ -1,5 +1,6 @@
 """Models, by their accuracy on held-out data and by what they recover from data with a known answer."""
 
+import tracemalloc
 from datetime import date, timedelta
 
 import numpy as np
@@ -13,7 +14,7 @@ from beatledger.models.centres import median_centres
 from beatledger.models.contagion import fit_contagion
 from beatledger.models.districts import predict_districts
 from beatledger.models.mixtures import fit_mixtures
-from beatledger.models.outbreaks import find_clusters
+from beatledger.models.outbreaks import STANDARD_SCAN, _TileScanner, find_clusters
 from beatledger.models.weekly import forecast_volumes, predict_alerts
 from beatledger.models.zones import service_zones
 from beatledger.operators.alerts import index_shares
@@ -253,3 +254,16 @@ def test_contagion_recovers_a_planted_share_of_knock_on_incidents(spark):
     assert catching.mean_delay_hours < 24 and catching.same_cell_share > 0.5
     assert steady.branching_ratio < 0.03
     assert catching.log_likelihood_gain > 50 * max(steady.log_likelihood_gain, 1)
+
+
+def test_stray_dates_elsewhere_do_not_inflate_the_scan_of_a_tile():
+    weekly_totals = dict.fromkeys(range(100), 1_000) | dict.fromkeys(range(1_000, 10_000, 9), 1)
+    tile = pd.DataFrame({"cell_y": 5, "cell_x": 6, "week": [10, 40, 41, 90], "crimes": [1, 15, 15, 1]})
+    tracemalloc.start()
+    scanned = _TileScanner(weekly_totals, STANDARD_SCAN).scan((0, 0), tile)
+    peak_bytes = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    strongest = scanned.sort_values("score").iloc[-1]
+    assert tuple(strongest[["week", "weeks", "observed"]]) == (41, 2, 30)
+    assert strongest["expected"] == pytest.approx(32 * 2_000 / 101_000)
+    assert peak_bytes < 30 * 2**20
