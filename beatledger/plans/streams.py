@@ -16,7 +16,7 @@ from beatledger.sinks.append_table import AppendTable, Batch
 from beatledger.sources.code_file import CodeFile
 from beatledger.sources.results import published_alerts, published_rollups
 from beatledger.sources.topics import FolderTopic
-from beatledger.storage import StoragePath
+from beatledger.storage import StoragePath, for_each_name
 from beatledger.streaming.addresses import BURST_SCHEMA, FOLLOWUP_SCHEMA, start_bursts, start_domestic_followups
 from beatledger.streaming.alerts import TRANSITION_SCHEMA, start_alert_transitions, start_final_alerts
 from beatledger.streaming.analytics import start_analytics
@@ -141,8 +141,7 @@ def folder_watch_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     table, run = _new_table(spark, "loaded-records"), _new_run(spark)
     names = outbox.names()
     for delivery in (names[: len(names) // 2], names[len(names) // 2 :]):
-        for name in delivery:
-            (outbox / name).rename(watched / name)
+        for_each_name(delivery, lambda name: (outbox / name).rename(watched / name))
         start_folder_watch(spark, replace(exports, path=str(watched)), table, run).awaitTermination()
     loaded = table.read(LOADED_SCHEMA)
     return loaded.select("file_name", "incident_id", "event_time", "iucr", "district", "arrest", "domestic")

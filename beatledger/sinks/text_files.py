@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.storage import StoragePath, draft_name
+from beatledger.storage import StoragePath, draft_name, for_each_name
 
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -27,7 +27,7 @@ def write_text_files(lines: DataFrame, folder: str, tasks: int) -> None:
     escaped = _before_mark(F.col("line_text"), "", r"\\")
     ordered.select("file_name", escaped).write.partitionBy("file_name").text(str(draft))
 
-    for partition in draft.names():
+    def give_name(partition: str) -> None:
         name = unquote(partition.removeprefix("file_name="))
         if "/" in name:
             raise ValueError(f"A file name cannot hold a slash: {name!r}")
@@ -35,6 +35,8 @@ def write_text_files(lines: DataFrame, folder: str, tasks: int) -> None:
         pieces = written.names()
         safe_name = re.sub(r"[%:]|\.(?!csv\Z)", lambda found: f"%{ord(found[0]):02X}", name)
         (written / pieces[0] if len(pieces) == 1 else written).rename(target / safe_name)
+
+    for_each_name(draft.names(), give_name)
     draft.remove()
 
 

@@ -2,6 +2,8 @@
 
 import copy
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
 from typing import Self
 
@@ -11,12 +13,20 @@ from pyspark.sql import SparkSession
 # By default a file stream ignores a file that is copied in with a modification time over a week old.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
+_CALLS_AT_ONCE = 16
+
 
 def draft_name() -> str:
     """Give a fresh name that Spark's readers ignore, to write under until the result can be renamed into place."""
     return f"_draft-{uuid.uuid4().hex}"
 
 
+def for_each_name(names: Iterable[str], action: Callable[[str], None]) -> None:
+    """Do for many files at once what mostly waits for the file system, such as renaming. Any failure is raised."""
+    with ThreadPoolExecutor(_CALLS_AT_ONCE) as pool:
+        list(pool.map(action, names))
+
+
 class StoragePath:
     """A file or folder on HDFS, an object store or a local disk."""
 
