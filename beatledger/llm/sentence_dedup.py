@@ -1,8 +1,12 @@
-"""Removing passages that the corpus has already said, by hashing sliding runs of sentences.
+"""Removing passages that the corpus has already said, by hashing sliding runs of sentences and windows of words.
 
 A sentence ends at a line break or with a word that ends in ``.``, ``!`` or ``?``. A run is the fewest consecutive
 sentences, counted forwards or backwards from any one, that reach a least number of sentences and words. Any longer
 stretch of sentences is covered by the runs inside it, so it is found wherever it recurs, whatever its white space.
+
+A passage that begins or ends inside a long sentence may hold no run, so a window of words starts at every word too.
+Its anchor is the least hash among the short phrases in it. Neighbouring windows mostly have one anchor and equal ones
+always do, so comparing only the windows whose anchor recurs saves most of the work and misses none.
 """
 
 from collections.abc import Iterator
@@ -12,130 +16,243 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.llm.text_blocks import TextBlock, among, bounds_of, hash_bytes, hash_sequences, small_batches
+from beatledger.llm.text_blocks import (
+    TextBlock,
+    among,
+    bounds_of,
+    hash_bytes,
+    hash_sequences,
+    owners,
+    ranges,
+    small_batches,
+)
 from beatledger.operators.execution import broadcast_if_small, materialize
 
 _RANGES = "array<struct<start: long, end: long>>"
 _IDENTITY = ["order", "text_hash"]
+_FINDINGS = ["repeated", "shared", "original_firsts", "original_ends"]
+# Unrelated sentences often open or close with this many equal words.
+_CHANCE_WORDS = 2
 
 
-def remove_repeated_passages(documents: DataFrame, least_sentences: int = 1, least_words: int = 30) -> DataFrame:
-    """Cut from each whole ``text`` the sentences that a repeated run covers, unless that run is the first of its kind.
+def remove_repeated_passages(
+    documents: DataFrame, least_sentences: int = 1, least_words: int = 30, window_words: int = 51
+) -> DataFrame:
+    """Cut from each whole ``text`` the words that a repeated run or window covers, unless it is the first of its kind.
 
-    Thirty words are usually three or four sentences. They leave short notices alone, and still catch a passage of over
-    fifty that begins in the middle of a sentence or is one long line.
+    Thirty words are usually three or four sentences, which leaves short notices alone. A passage of ``window_words``
+    or more is cut wherever it begins and ends. Only if it passes a repeated run by just a word or two do those stay
+    with their own sentence. Texts are compared as given, not again with the words that a cut brings together.
 
     The first is the earliest in the document with the smallest ``doc_id``. Each row stays, with the UTF-8 byte ranges
-    of its old text that were ``removed``; a sentence takes the white space after it along. Null and empty texts are
+    of its old text that were ``removed``; a word takes the white space after it along. Null and empty texts are
     left alone. Null IDs count as the greatest, equal IDs are ordered by a hash of the text, and repeated rows come
     out alike. Other columns pass through, but one named ``removed`` is replaced. An empty table gives no rows.
 
-    Only 64-bit hashes are shuffled; with n runs in the corpus, each is mistaken for another with chance n / 2⁶⁴.
+    Only 64-bit hashes are compared; among n runs or windows, each is mistaken for another with chance n / 2⁶⁴.
     """
-    if min(least_sentences, least_words) < 1:
-        raise ValueError("A run needs at least one sentence and one word.")
+    if min(least_sentences, least_words, window_words) < 1:
+        raise ValueError("A run needs at least one sentence and one word, and a window at least one word.")
 
     def hash_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            runs = _Runs(TextBlock(batch["text"]), least_sentences, least_words)
-            hashes = pa.ListArray.from_arrays(runs.bounds.astype(np.int32), runs.hashes.view(np.int64))
-            yield batch.drop_columns("text").append_column("hashes", hashes)
+            words = _Words(batch["text"])
+            runs, windows = _Runs(words, least_sentences, least_words), _Windows(words, window_words)
+            yield (
+                batch.select(_IDENTITY)
+                .append_column("runs", _lists(runs.bounds, runs.hashes))
+                .append_column("anchors", _lists(windows.bounds, windows.anchors))
+            )
+
+    def hash_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            words = _Words(batch["text"])
+            firsts = _Windows(words, window_words).anchored_at(batch["shared"])
+            owner = words.owners[firsts]
+            yield (
+                batch.select(_IDENTITY)
+                .take(owner)
+                .append_column("place", pa.array(firsts - words.bounds[owner], pa.int32()))
+                .append_column("hash", pa.array(words.hash(firsts, firsts + window_words)))
+            )
+
+    def cut_block(batch: pa.RecordBatch) -> pa.StructArray:
+        words = _Words(batch["text"])
+        runs = _Runs(words, least_sentences, least_words)
+        original_edges = (_in_block(batch[name], words.bounds) for name in ("original_firsts", "original_ends"))
+        firsts = _Windows(words, window_words).anchored_at(batch["shared"])
+        firsts = firsts[~_covered(*original_edges, len(words))[firsts]]
+        return words.cut(runs.doomed_words(batch["repeated"], firsts, firsts + window_words))
 
     @F.arrow_udf(f"struct<text: binary, removed: {_RANGES}>")
-    def cut(texts: pa.Array, repeated: pa.Array) -> pa.Array:
-        batches = small_batches([pa.record_batch({"text": texts, "repeated": repeated})])
-        return pa.concat_arrays(
-            [_Runs(TextBlock(batch["text"]), least_sentences, least_words).cut(batch["repeated"]) for batch in batches]
-        )
+    def cut(*columns: pa.Array) -> pa.Array:
+        batches = small_batches([pa.record_batch(list(columns), ["text", *_FINDINGS])])
+        return pa.concat_arrays([cut_block(batch) for batch in batches])
 
     rows = documents.drop("removed").select(
         F.struct("*").alias("row"),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("order"),
         F.xxhash64("text").alias("text_hash"),
     )
-    hashed = rows.select(*_IDENTITY, "row.text").mapInArrow(hash_runs, "order long, text_hash long, hashes array<long>")
-    affected = materialize(_repeated_runs(materialize(hashed)))
-    new_text = F.when(F.col("repeated").isNull(), F.col("row.text")).otherwise(F.col("cut.text").cast("string"))
+    texts, identity = rows.select(*_IDENTITY, "row.text"), "order long, text_hash long"
+    hashed = materialize(texts.mapInArrow(hash_runs, f"{identity}, runs array<long>, anchors array<long>"))
+    shared = materialize(_recurring(hashed, "anchors", "shared", with_first=True))
+    suspects = texts.join(broadcast_if_small(shared), _IDENTITY)
+    originals = _original_windows(suspects.mapInArrow(hash_windows, f"{identity}, place int, hash long"))
+    repeated = _recurring(hashed, "runs", "repeated", with_first=False)
+    affected = materialize(shared.join(originals, _IDENTITY, "left").join(repeated, _IDENTITY, "full"))
+    is_affected = F.col("repeated").isNotNull() | F.col("shared").isNotNull()
+    new_text = F.when(is_affected, F.col("cut.text").cast("string")).otherwise(F.col("row.text"))
     return (
         rows.join(broadcast_if_small(affected), _IDENTITY, "left")
-        .withColumn("cut", cut(F.when(F.col("repeated").isNotNull(), F.col("row.text")), "repeated"))
+        .withColumn("cut", cut(F.when(is_affected, F.col("row.text")), *_FINDINGS))
         .withColumn("row", F.col("row").withField("text", new_text))
         .select("row.*", "cut.removed")
     )
 
 
-def _repeated_runs(hashed: DataFrame) -> DataFrame:
-    """List for each document the places of its ``repeated`` runs, if it has any.
+def _originals(places: DataFrame, only_lone: bool = False) -> DataFrame:
+    """List for each document the ``original`` places, where a hash comes first or, with ``only_lone``, alone.
 
-    Equal runs meet in one global aggregation, and only the first of them is joined back to its document; every other
-    place is a repeat. So a run that a third of the corpus shares shrinks to one row per task before any shuffle.
+    Equal hashes meet in one global aggregation, and only the first of them goes back to its document. So a passage
+    that a third of the corpus shares shrinks to one row per hash and task before any shuffle.
     """
-    originals = (
-        hashed.select(*_IDENTITY, F.posexplode("hashes").alias("place", "hash"))
-        .groupBy("hash")
-        .agg(F.min(F.struct(*_IDENTITY, "place")).alias("first"))
+    first = F.min(F.struct(*_IDENTITY, "place"))
+    firsts = places.groupBy("hash").agg(first.alias("first"), F.count("*").alias("times"))
+    return (
+        (firsts.where(F.col("times") == 1) if only_lone else firsts)
         .select("first.*")
         .groupBy(_IDENTITY)
         .agg(F.collect_list("place").alias("original"))
     )
-    counts = hashed.select(*_IDENTITY, F.size("hashes").alias("runs")).where(F.col("runs") > 0).distinct()
+
+
+def _recurring(hashed: DataFrame, hashes: str, name: str, with_first: bool) -> DataFrame:
+    """List as ``name`` the places of a document's ``hashes`` that came earlier or, ``with_first``, also come later."""
+    originals = _originals(hashed.select(*_IDENTITY, F.posexplode(hashes).alias("place", "hash")), with_first)
+    counts = hashed.select(*_IDENTITY, F.size(hashes).alias("places")).where(F.col("places") > 0).distinct()
     original = F.coalesce("original", F.array())
     return (
         counts.join(originals, _IDENTITY, "left")
-        .where(F.size(original) < F.col("runs"))
-        .select(*_IDENTITY, F.array_except(F.sequence(F.lit(0), F.col("runs") - 1), original).alias("repeated"))
+        .where(F.size(original) < F.col("places"))
+        .select(*_IDENTITY, F.array_except(F.sequence(F.lit(0), F.col("places") - 1), original).alias(name))
+    )
+
+
+def _original_windows(windows: DataFrame) -> DataFrame:
+    """List for each document where its stretches of original windows begin and end, in no order."""
+    following = F.transform("original", lambda place: place + 1)
+    return _originals(windows).select(
+        *_IDENTITY,
+        F.array_except("original", following).alias("original_firsts"),
+        F.array_except(following, "original").alias("original_ends"),
     )
 
 
+class _Words:
+    """The words of a block of texts, in order. Text ``i`` has the words ``bounds[i]`` to ``bounds[i + 1]``."""
+
+    def __init__(self, texts: pa.Array):
+        self.block = TextBlock(texts)
+        self.starts, self.ends, self.bounds = self.block.words()
+        self.owners = owners(np.diff(self.bounds))
+        self._hashes = hash_bytes(self.block.data, self.starts, self.ends)
+
+    def __len__(self) -> int:
+        return len(self.starts)
+
+    def hash(self, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return hash_sequences(self._hashes, firsts, ends).view(np.int64)
+
+    def cut(self, doomed: np.ndarray) -> pa.StructArray:
+        """Remove the marked words from each text."""
+        block, covered = self.block, np.flatnonzero(doomed)
+        starts = self.starts[covered]
+        text_ends = block.offsets[1:] - 1
+        ends = np.minimum(np.append(self.starts, len(block.data))[covered + 1], text_ends[self.owners[covered]])
+        starts, ends = starts[starts != np.roll(ends, 1)], ends[ends != np.roll(starts, -1)]
+
+        kept = ~_covered(starts, ends, len(block.data))
+        kept[text_ends] = False
+        range_bounds = np.searchsorted(starts, block.offsets)
+        offsets = block.offsets - np.arange(len(block) + 1) - bounds_of(ends - starts)[range_bounds]
+        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(block.data[kept])]
+        origins = np.repeat(block.offsets[:-1], np.diff(range_bounds))
+        removed = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
+        return pa.StructArray.from_arrays(
+            [pa.Array.from_buffers(pa.binary(), len(block), buffers), _lists(range_bounds, removed)],
+            ["text", "removed"],
+        )
+
+
 class _Runs:
     """The sentences of a block and its runs, in order. Text ``i`` has the runs ``bounds[i]`` to ``bounds[i + 1]``."""
 
-    def __init__(self, block: TextBlock, least_sentences: int, least_words: int):
-        data, words = block.data, block.words()
+    def __init__(self, words: _Words, least_sentences: int, least_words: int):
+        data = words.block.data
         opens = np.append(True, among(data[words.ends - 1], b".!?"))
         opens[np.searchsorted(words.starts, np.flatnonzero(data == ord("\n")))] = True
-        first_words = np.flatnonzero(opens)
+        self._first_words = first_words = np.flatnonzero(opens)
         count, edges = len(first_words) - 1, np.arange(len(first_words))
-        self._block = block
-        self._owners = np.searchsorted(words.bounds, first_words[:-1], "right") - 1
-        self._starts = words.starts[first_words[:-1]]
 
         ahead = np.maximum(first_words.searchsorted(first_words + least_words), edges + least_sentences)
         behind = np.minimum(first_words.searchsorted(first_words - least_words, "right") - 1, edges - least_sentences)
         firsts, ends = np.concatenate([edges, behind]), np.concatenate([ahead, edges])
         inside = (firsts >= 0) & (ends <= count)
         firsts, ends = np.divmod(np.unique(firsts[inside] * (count + 1) + ends[inside]), count + 1)
-        in_one_text = self._owners[firsts] == self._owners[ends - 1]
+        firsts, ends = first_words[firsts], first_words[ends]
+        in_one_text = words.owners[firsts] == words.owners[ends - 1]
         self._firsts, self._ends = firsts[in_one_text], ends[in_one_text]
 
-        word_hashes = hash_bytes(data, words.starts, words.ends)
-        self.hashes = hash_sequences(word_hashes, first_words[self._firsts], first_words[self._ends])
-        self.bounds = np.searchsorted(self._owners[self._firsts], np.arange(len(block) + 1))
+        self.hashes = words.hash(self._firsts, self._ends)
+        self.bounds = np.searchsorted(self._firsts, words.bounds)
 
-    def cut(self, repeated: pa.ListArray) -> pa.StructArray:
-        """Remove the runs at the listed places of each text."""
-        block, doomed = self._block, np.zeros(len(self.hashes), bool)
-        doomed[self.bounds[repeated.value_parent_indices().to_numpy()] + repeated.flatten().to_numpy()] = True
-        covered = np.flatnonzero(_covered(self._firsts[doomed], self._ends[doomed], len(self._starts)))
-        starts = self._starts[covered]
-        text_ends = block.offsets[1:] - 1
-        ends = np.minimum(np.append(self._starts, len(block.data))[covered + 1], text_ends[self._owners[covered]])
-        starts, ends = np.setdiff1d(starts, ends), np.setdiff1d(ends, starts)
+    def doomed_words(self, repeated: pa.ListArray, firsts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Mark the words of the runs at the listed places of each text, and of the windows ``firsts`` to ``ends``."""
+        listed, edges = _in_block(repeated, self.bounds), self._first_words
+        in_runs = _covered(self._firsts[listed], self._ends[listed], edges[-1] + 1)
+        opening, closing = edges[edges.searchsorted(firsts)], edges[edges.searchsorted(ends, "right") - 1]
+        opens_by_chance = (opening < ends) & in_runs[opening] & (opening - firsts <= _CHANCE_WORDS)
+        closes_by_chance = (closing > firsts) & in_runs[closing - 1] & (ends - closing <= _CHANCE_WORDS)
+        firsts, ends = np.where(opens_by_chance, opening, firsts), np.where(closes_by_chance, closing, ends)
+        return in_runs[:-1] | _covered(firsts, ends, edges[-1])
 
-        kept = ~_covered(starts, ends, len(block.data))
-        kept[text_ends] = False
-        range_bounds = np.searchsorted(starts, block.offsets)
-        offsets = block.offsets - np.arange(len(block) + 1) - bounds_of(ends - starts)[range_bounds]
-        buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(block.data[kept])]
-        origins = np.repeat(block.offsets[:-1], np.diff(range_bounds))
-        ranges = pa.StructArray.from_arrays([starts - origins, ends - origins], ["start", "end"])
-        return pa.StructArray.from_arrays(
-            [
-                pa.Array.from_buffers(pa.binary(), len(block), buffers),
-                pa.ListArray.from_arrays(range_bounds.astype(np.int32), ranges),
-            ],
-            ["text", "removed"],
-        )
+
+class _Windows:
+    """The windows of a block, grouped by anchor. Text ``i`` has the ``anchors`` ``bounds[i]`` to ``bounds[i + 1]``."""
+
+    def __init__(self, words: _Words, window_words: int):
+        phrase_words = -(-window_words // 3)
+        phrase_firsts = np.arange(len(words) - phrase_words + 1)
+        least = phrases = words.hash(phrase_firsts, phrase_firsts + phrase_words)
+        seen, per_window = 1, window_words - phrase_words + 1
+        while step := min(seen, per_window - seen):
+            least, seen = np.minimum(least[:-step], least[step:]), seen + step
+
+        counts = np.maximum(np.diff(words.bounds) - window_words + 1, 0)
+        self._firsts = ranges(words.bounds[:-1], counts)
+        anchors = least[self._firsts]
+        # A phrase that comes again is a new anchor, or a text that repeats itself at short intervals would share none.
+        is_new = np.append(anchors == phrases[self._firsts + per_window - 1], True)
+        is_new[1:-1] |= anchors[1:] != anchors[:-1]
+        is_new[bounds_of(counts)] = True
+        self._groups = np.flatnonzero(is_new)
+        self.anchors = anchors[self._groups[:-1]]
+        self.bounds = np.searchsorted(self._groups, bounds_of(counts))
+
+    def anchored_at(self, places: pa.ListArray) -> np.ndarray:
+        """Give the first word of every window whose anchor is at one of the listed places of its text."""
+        listed = _in_block(places, self.bounds)
+        return self._firsts[ranges(self._groups[listed], np.diff(self._groups)[listed])]
+
+
+def _lists(bounds: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
+
+
+def _in_block(places: pa.ListArray, bounds: np.ndarray) -> np.ndarray:
+    """Count the places of each text from the start of the block."""
+    return bounds[places.value_parent_indices().to_numpy()] + places.flatten().to_numpy()
 
 
 def _covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:

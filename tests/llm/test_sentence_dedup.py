@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+
 from beatledger.llm.sentence_dedup import remove_repeated_passages
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_extras, words_of
 from tests.samples import rows
@@ -51,6 +53,51 @@ def test_a_long_line_without_sentences_is_a_run_of_its_own(spark):
     assert rows(cleaned, "text") == [(f"One.\n{line}\nEnd",), ("Two.\nStop",)]
 
 
+def test_a_passage_of_51_words_inside_long_sentences_is_cut_whole_and_one_of_50_stays(spark):
+    def clause(seed, words):
+        return " ".join(f"{seed}w{number}" for number in range(words))
+
+    texts, expected = [], []
+    for number in range(80):
+        size = 50 + number % 2
+        passage = f"{clause(f'a{number}', 20)}{'.' * (number % 3 == 0)} {clause(f'b{number}', size - 20)}"
+        for copy in range(3):
+            before, after = clause(f"c{number}x{copy}", 1 + number), clause(f"d{number}x{copy}", 40)
+            texts.append(f"{before} {passage} {after}.")
+            expected.append(f"{before} {after}." if copy and size == 51 else texts[-1])
+    cleaned = remove_repeated_passages(documents(spark, enumerate(texts)).repartition(3))
+    assert rows(cleaned, "doc_id", "text") == list(enumerate(expected))
+
+
+def test_a_passage_is_cut_beyond_its_whole_sentences_unless_by_just_a_word_or_two(spark):
+    passage = prose("passage", 60)
+    frames = [("A b c d.", "E f g h."), ("X c d.", "E f x."), ("Y b c d.", "E f g y.")]
+    given = documents(spark, enumerate(f"{before} {passage} {after}" for before, after in frames))
+    assert rows(remove_repeated_passages(given), "doc_id", "text")[1:] == [(1, "X c d. E f x."), (2, "Y y.")]
+
+
+@pytest.mark.parametrize("window_words", [1, 12, 51])
+def test_removal_equals_a_search_of_all_windows(spark, window_words):
+    draw = random.Random(0)
+    periods = {300: 1, 1: 99, 7: 20, 40: 3}
+    stock = [draw.choices(["a ", "é  ", "c\t"], k=period) * times for period, times in periods.items()]
+    texts = [
+        [word for source in draw.choices(stock, k=number % 4) for word in source[draw.randrange(99) :][:80]]
+        for number in range(120)
+    ]
+    seen, expected = set(), []
+    for words in texts:
+        doomed = set()
+        for first in range(len(words) - window_words + 1):
+            if (window := tuple(words[first : first + window_words])) in seen:
+                doomed.update(range(first, first + window_words))
+            seen.add(window)
+        expected.append("".join(word for at, word in enumerate(words) if at not in doomed))
+    given = documents(spark, enumerate(map("".join, texts))).repartition(3)
+    cleaned = remove_repeated_passages(given, least_sentences=2, window_words=window_words)
+    assert rows(cleaned, "doc_id", "text") == list(enumerate(expected))
+
+
 def test_odd_rows_and_clashing_columns(spark):
     text = prose("copy", 45)
     entries = [(5, text), (5, text), (None, text), (6, text), (6, "another text"), *enumerate(ODD_TEXTS * 2, 10)]
