@@ -14,7 +14,7 @@ from beatledger.llm import __main__ as command_line
 from beatledger.llm import queries
 from beatledger.llm.duckdb_sql import BY_QUERY
 from tests.comparing import assert_same_table
-from tests.llm.corpora import ODD_TEXTS, documents, library_ids, prose, unpacked, with_extras
+from tests.llm.corpora import ODD_TEXTS, documents, library_ids, prose, unpacked, with_extras, words_of
 from tests.samples import rows
 
 
@@ -92,6 +92,22 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, tmp_path):
     assert rows(corpus_pipeline.pack(spark, docs, str(tmp_path)).agg(F.sum("length"))) == [(tokens,)]
 
 
+def test_no_window_of_51_words_is_left_in_two_documents(spark, folder, tmp_path):
+    def repeating(docs):
+        holders, found = {}, set()
+        for doc_id, text in rows(docs, "doc_id", "text"):
+            words = words_of(text)
+            windows = (" ".join(words[first : first + 51]) for first in range(len(words) - 50))
+            found.update(doc_id for window in windows if holders.setdefault(window, doc_id) != doc_id)
+        return found
+
+    stages, docs = dict(corpus_pipeline.STAGES), spark.read.parquet(str(folder / "documents.parquet"))
+    stages["near_dedup"](spark, docs, str(folder)).write.parquet(str(tmp_path / "distinct"))
+    docs = spark.read.parquet(str(tmp_path / "distinct"))
+    assert repeating(docs)
+    assert repeating(stages["substring_dedup"](spark, docs, str(folder))) == set()
+
+
 def test_a_very_long_text_comes_through_the_pipeline_whole(spark, folder, tmp_path):
     text = prose("long", 200_000)
     documents(spark, [(1, text), (2, f"{text} A near copy.")]).write.parquet(str(tmp_path / "documents.parquet"))
