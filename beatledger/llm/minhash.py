@@ -12,6 +12,8 @@ SLOTS = 257
 
 _EMPTY = np.iinfo(np.uint64).max
 _FIRST_TRIES = 4
+# As many fixed shuffles of the slots as there are slots, end to end.
+_SHUFFLES = scramble(np.arange(SLOTS**2, dtype=np.uint64)).reshape(SLOTS, SLOTS).argsort().astype(np.int16).ravel()
 
 
 class Sets(NamedTuple):
@@ -105,17 +107,21 @@ class Likeness:
 def super_min_hash(sets: Sets) -> np.ndarray:
     """Give each set a SuperMinHash signature (Ertl, 2017) of ``SLOTS`` values.
 
-    Every element visits the slots in an order of its own, here by a start and a stride, and offers each its rank in
-    that order plus a random fraction. A slot keeps the least offer. One element so rarely wins many slots, which lowers
-    the variance; and once all slots of a set are filled no later rank can win, so a large set stops after one.
+    Every element visits the slots in an order of its own, and offers each its rank in that order plus a random
+    fraction. A slot keeps the least offer. One element so rarely wins many slots, which lowers the variance; and once
+    all slots of a set are filled no later rank can win, so a large set stops after one.
+
+    The order is a start and a stride through one of many shuffles. Striding over the slots themselves would let an
+    element of a very small set win evenly spaced slots, and so spoil every band at once.
     """
     signatures = np.full((len(sets.bounds) - 1, SLOTS), _EMPTY)
     cells, hashes, owner = signatures.ravel(), sets.hashes, owners(np.diff(sets.bounds))
     slots = (hashes >> np.uint64(32)).view(np.int64) * SLOTS >> 32
     strides = 1 + ((hashes.view(np.int64) & 0xFFFFFFFF) * (SLOTS - 1) >> 32)
+    shuffles = (hashes % np.uint64(SLOTS)).view(np.int64) * SLOTS
     unfinished = np.diff(sets.bounds) > 0
     for rank in map(np.uint64, range(SLOTS)):
-        visited = owner * SLOTS + slots
+        visited = owner * SLOTS + _SHUFFLES[shuffles + slots]
         free = np.flatnonzero(cells[visited] == _EMPTY)
         np.minimum.at(cells, visited[free], rank << np.uint64(55) | scramble(hashes[free] + rank) >> np.uint64(9))
         unfinished[unfinished] = still_open = signatures[unfinished].max(axis=1) == _EMPTY
@@ -124,6 +130,7 @@ def super_min_hash(sets: Sets) -> np.ndarray:
         if not still_open.all():
             going_on = unfinished[owner]
             hashes, owner, slots, strides = hashes[going_on], owner[going_on], slots[going_on], strides[going_on]
+            shuffles = shuffles[going_on]
         slots += strides
         slots -= SLOTS * (slots >= SLOTS)
     return signatures

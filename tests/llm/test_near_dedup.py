@@ -68,6 +68,13 @@ def test_signatures_estimate_the_jaccard_index_and_bands_catch_pairs_at_the_thre
     assert (bands[::2] == bands[1::2]).any(axis=1).all()
 
 
+def test_bands_catch_very_short_pairs_at_the_threshold():
+    for first in range(0, 20_000, 250):
+        texts = [numbered(pair, 0, words) for pair in range(first, first + 250) for words in (8, 7)]
+        bands = Likeness().bands(Likeness().shingle_sets(TextBlock(pa.array(texts))))
+        assert (bands[::2] == bands[1::2]).any(axis=1).all()
+
+
 def test_one_row_of_each_group_stays_even_with_null_and_repeated_ids(spark):
     long, other = prose("long", 150_000), prose("other", 50)
     kept = [(None, "no ID"), (1, long), (2, prose("long", 75_000)), (3, other), (4, "own text"), (8, None), (8, None)]
