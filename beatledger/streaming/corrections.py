@@ -1,7 +1,8 @@
 """Monthly counts in which each incident counts once, as it was last reported.
 
-Spark's keyed state holds the report that stands for each ID. A newer one gives +1 for itself and -1 for the one that it
-replaces, and each micro-batch adds those to the stored counts once. Its cost does not depend on the stream's age.
+A streaming aggregation holds each ID's reports with the micro-batch that brought them. A newer one gives +1 for itself
+and -1 for the one that stood before, and each micro-batch adds those to the stored counts once. It reads only the state
+of the IDs that it touches, and calls no Python per ID.
 
 The last report is the one with the highest ``seq``. Kafka's offsets only order one partition, so there the topic must
 be keyed by incident ID.
@@ -13,7 +14,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from beatledger.functions.measures import ROLLUP_COUNTS, ROLLUP_COUNTS_SCHEMA, rollup_counts, summed
 from beatledger.functions.times import year_month
@@ -29,7 +29,6 @@ from beatledger.streaming.run import LARGE_STATE, StreamRun
 
 _FLAGS = ("arrest", "domestic", "is_index")
 _MONTH_KEY_SCHEMA = ", ".join(f"{name} string" for name in MONTH_KEY)
-_REPORT_SCHEMA = ", ".join([_MONTH_KEY_SCHEMA, *(f"{name} boolean" for name in _FLAGS)])
 
 
 def corrected_counts_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -38,16 +37,12 @@ def corrected_counts_table(spark: SparkSession, path: str) -> KeyedTable:
 
 def start_corrected_rollups(source: Topic, code_file: CodeFile, counts: KeyedTable, run: StreamRun) -> StreamingQuery:
     """Keep a ``corrected_counts_table`` current. A correction moves its incident, and an emptied group is removed."""
-    entries = (
+    reports = (
         identified(incident_stream(source, code_file))
         .withColumn("year_month", year_month("event_time"))
-        .select("incident_id", "seq", F.to_json(F.struct(*MONTH_KEY, *_FLAGS)).alias("report"))
-        .mapInPandas(_last_of_each_batch, "incident_id string, seq bigint, report string")
-        .groupBy("incident_id")
-        .applyInPandasWithState(
-            _replace_standing, "entry string", "seq bigint, report string", "update", GroupStateTimeout.NoTimeout
-        )
+        .select("incident_id", "seq", *MONTH_KEY, *_FLAGS)
     )
+    entries = _replace_standing(reports.mapInPandas(_last_of_each_batch, reports.schema))
 
     def apply(batch_entries: DataFrame, batch: Batch) -> None:
         with cached(_count_changes(batch_entries)) as changes:
@@ -63,19 +58,25 @@ def _last_of_each_batch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
     return (reports.sort_values("seq").drop_duplicates("incident_id", keep="last") for reports in batches)
 
 
-def _replace_standing(_: tuple, batches: Iterator[pd.DataFrame], standing: GroupState) -> Iterator[pd.DataFrame]:
-    """Give the entries for one ID, each a report after a plus or minus sign."""
-    newest = max((seq, report) for reports in batches for _, seq, report in reports.to_numpy().tolist())
-    old = standing.getOption
-    if old is None or newest[0] > old[0]:
-        standing.update(newest)
-        yield pd.DataFrame({"entry": [f"+{newest[1]}", f"-{old[1]}"] if old else [f"+{newest[1]}"]})
+def _replace_standing(reports: DataFrame) -> DataFrame:
+    """Give the report that now stands for an ID with a ``sign`` of 1, and the one that it replaces with -1."""
+    # A stream's clock stands still during a micro-batch. Negated, it lets the earlier of two equal ``seq`` stand.
+    this_batch = -F.unix_millis(F.current_timestamp())
+    earlier = F.filter("versions", lambda known: known["batch"] != this_batch)
+    return (
+        reports.withColumn("batch", this_batch)
+        .groupBy("incident_id")
+        .agg(F.collect_list(F.struct("seq", "batch", *MONTH_KEY, *_FLAGS)).alias("versions"))
+        .select(F.array_max("versions").alias("new"), F.array_max(earlier).alias("old"))
+        .where(F.col("new.batch") == this_batch)
+        .select(F.stack(F.lit(2), F.lit(1), "new", F.lit(-1), "old").alias("sign", "report"))
+        .where(F.col("report").isNotNull())
+        .select("sign", "report.*")
+    )
 
 
 def _count_changes(entries: DataFrame) -> DataFrame:
-    sign = F.when(F.col("entry").startswith("+"), 1).otherwise(-1).alias("sign")
-    reports = entries.select(sign, F.inline(F.array(F.from_json(F.substr("entry", F.lit(2)), _REPORT_SCHEMA))))
-    counted = reports.groupBy(*MONTH_KEY, "sign").agg(*rollup_counts())
+    counted = entries.groupBy(*MONTH_KEY, "sign").agg(*rollup_counts())
     return counted.select(*MONTH_KEY, *((F.col("sign") * F.col(name)).alias(name) for name in ROLLUP_COUNTS))
 
 

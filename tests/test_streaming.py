@@ -1,6 +1,8 @@
 """The streaming jobs across several deliveries. Each delivery is a new run from the same checkpoint."""
 
 import json
+import random
+from collections import Counter
 from functools import partial
 from itertools import count
 
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from beatledger.operators.alerts import AlertRule
 from beatledger.schemas import ALERT_FORMAT, ROLLUP_FORMAT
+from beatledger.session import session_settings
 from beatledger.sinks.append_table import AppendTable, Batch
 from beatledger.sinks.serving_table import ParquetServingTable
 from beatledger.sources.code_file import CodeFile
@@ -289,6 +292,22 @@ def test_a_correction_touches_only_its_own_state(spark, tmp_path, feed, code_fil
     assert (state.numRowsTotal, state.numRowsUpdated) == (90, 1)
 
 
+def test_corrections_in_any_order_are_settled_without_python_per_incident(spark, tmp_path, feed, code_file):
+    counts = corrected_counts_table(spark, str(tmp_path / "counts"))
+    start = partial(start_corrected_rollups, feed.topic, code_file, counts)
+    chance = random.Random(1)
+    reports = [(seq, str(chance.randrange(40)), f"2023-0{chance.randint(1, 9)}") for seq in range(1, 181)]
+    chance.shuffle(reports)
+    # Tiny Arrow batches let several reports of one ID reach the state in one micro-batch.
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
+        for end in (60, 120, 180):
+            delivery = [record(f"{month}-15", incident_id=key, seq=seq) for seq, key, month in reports[end - 60 : end]]
+            query = feed.deliver(start, delivery, crash_first=end == 120)
+            standing = {key: month for _, key, month in sorted(reports[:end])}
+            assert rows(counts.read(), "year_month", "total_crimes") == sorted(Counter(standing.values()).items())
+    assert [state.operatorName for state in query.lastProgress.stateOperators] == ["stateStoreSave"]
+
+
 def test_a_resend_is_dropped_however_late_it_comes(feed, table):
     start = partial(start_resend_filter, feed.topic, table)
     original = record(com_area=None, latitude="NaN")
