@@ -8,19 +8,23 @@ mixture of densities, each of which adds up to about one over the whole map and
 * six for knock-on incidents: after one in the same cell or in an adjacent one, with one of three delays.
 
 The weights of the knock-on densities add up to the branching ratio, the mean number of incidents that one triggers
-directly. Spark derives the densities with range frames over hourly counts, so no incidents are paired. Each category
-gets one maximum-likelihood fit over all its incidents.
+directly. The densities come from running totals of hourly counts within tiles of the map and the calendar, so no
+incidents are paired. Each category gets one maximum-likelihood fit over all its incidents.
 """
 
+from itertools import product
+
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.functions.geo import CELL_COLUMNS, is_own_cell, map_cell, neighbourhood, stepped_cell
+from beatledger.functions.geo import CELL_COLUMNS, map_cell, neighbourhood, stepped_cell
 from beatledger.functions.measures import summed
 from beatledger.functions.times import SECONDS_PER_HOUR, WEEK_DAYS, period_number
 from beatledger.models.mixtures import MixtureFit, fit_mixtures
 from beatledger.operators.execution import broadcast_if_small, constant_rows, materialize, overall
+from beatledger.operators.tiles import TileAxis, Tiling
 
 _CELLS_PER_DEGREE = 500
 _HOURS_PER_WEEK = 24 * WEEK_DAYS
@@ -30,6 +34,17 @@ _RINGS = {"here": 1, "adjacent": 8}
 _KNOCK_ON = [(ring, first, last) for ring in _RINGS for first, last in _DELAYS]
 _BACKGROUNDS = 2
 _DENSITIES = _BACKGROUNDS + len(_KNOCK_ON)
+_CELL_KEY = ["primary_description", *CELL_COLUMNS]
+_TILING = Tiling(
+    "primary_description",
+    [
+        *(TileAxis(column, size=16, before=1, after=1) for column in CELL_COLUMNS),
+        TileAxis("hour", size=26 * _HOURS_PER_WEEK, before=_HOURS_PER_WEEK, after=_HOURS_PER_WEEK),
+    ],
+)
+_NEARBY_SCHEMA = "primary_description string, cell_y int, cell_x int, hour bigint, here bigint, about_now bigint, " + (
+    ", ".join(f"{ring}_{last} bigint" for ring, _, last in _KNOCK_ON)
+)
 _REPORT_SCHEMA = (
     "primary_description string, incident_count bigint, background_incidents double, triggered_incidents double, "
     "branching_ratio double, same_cell_share double, mean_delay_hours double, log_likelihood_gain double"
@@ -49,7 +64,7 @@ def fit_contagion(incidents: DataFrame) -> DataFrame:
     exposures = _exposures(counts).join(broadcast_if_small(categories), "primary_description")
     # The code list bounds the number of categories.
     totals = dict(categories.collect())
-    observed = materialize(exposures.select("primary_description", "here", *_densities()))
+    observed = exposures.select("primary_description", "here", *_densities())
     fits = fit_mixtures(observed, list(totals), [_DENSITIES, _BACKGROUNDS])
     report = ((name, *_describe(totals[name], fits[name, _DENSITIES], fits[name, _BACKGROUNDS])) for name in totals)
     return constant_rows(incidents.sparkSession, report, _REPORT_SCHEMA)
@@ -64,39 +79,52 @@ def _describe(total: int, whole: MixtureFit, background: MixtureFit) -> tuple:
     return total, total * (1 - ratio), total * ratio, ratio, same_cell_share, mean_delay, gain
 
 
-def _spread(counts: DataFrame, *keys: str) -> DataFrame:
-    """Count, for each cell in or beside which something happened, the incidents ``here`` and in ``adjacent`` cells."""
-    return (
-        counts.select("*", neighbourhood())
-        .groupBy(*keys, *stepped_cell())
-        .agg(
-            F.sum(F.when(is_own_cell(), F.col("crimes")).otherwise(0)).alias("here"),
-            F.sum(F.when(is_own_cell(), 0).otherwise(F.col("crimes"))).alias("adjacent"),
-        )
-    )
-
-
 def _exposures(counts: DataFrame) -> DataFrame:
     """Describe each hour in which a cell had incidents of a category by what came before and what is usual there."""
-    all_crimes = overall(counts, F.sum("crimes"))
     week = F.floor(F.col("hour") / _HOURS_PER_WEEK).alias("week")
-    season = counts.groupBy(week).agg(F.sum("crimes").alias("week_crimes"))
-    areas = _spread(counts.groupBy(*CELL_COLUMNS).agg(*summed("crimes"))).select(
-        *CELL_COLUMNS, ((F.col("here") + F.col("adjacent")) / (sum(_RINGS.values()) * all_crimes)).alias("area_share")
+    season = materialize(counts.groupBy(week).agg(F.sum("crimes").alias("week_crimes")))
+    all_crimes = overall(season, F.sum("week_crimes"))
+    cells = materialize(counts.groupBy(*_CELL_KEY).agg(F.sum("crimes").alias("cell_crimes")))
+    areas = (
+        cells.groupBy(*CELL_COLUMNS)
+        .agg(*summed("cell_crimes"))
+        .select("*", neighbourhood())
+        .groupBy(*stepped_cell())
+        .agg(F.sum("cell_crimes").alias("area_crimes"))
     )
-
-    in_cell = Window.partitionBy("primary_description", *CELL_COLUMNS)
-    in_time = in_cell.orderBy("hour")
-    before = [F.sum(ring).over(in_time.rangeBetween(-last, -first)) for ring, first, last in _KNOCK_ON]
-    about_now = F.sum("here").over(in_time.rangeBetween(-_HOURS_PER_WEEK, _HOURS_PER_WEEK))
+    usual = materialize(cells.join(areas, list(CELL_COLUMNS)))
     return (
-        _spread(counts, "primary_description", "hour")
-        .withColumns({"before": F.array(*before), "at_other_times": F.sum("here").over(in_cell) - about_now})
-        .where(F.col("here") > 0)
+        _TILING.apply(counts, counts.count(), counts.columns, _count_nearby, _NEARBY_SCHEMA)
         .select("*", week)
-        .join(areas, list(CELL_COLUMNS))
+        .join(broadcast_if_small(usual), _CELL_KEY)
         .join(broadcast_if_small(season), "week")
-        .withColumn("hour_share", F.col("week_crimes") / (_HOURS_PER_WEEK * all_crimes))
+        .withColumns(
+            {
+                "at_other_times": F.col("cell_crimes") - F.col("about_now"),
+                "area_share": F.col("area_crimes") / (sum(_RINGS.values()) * all_crimes),
+                "hour_share": F.col("week_crimes") / (_HOURS_PER_WEEK * all_crimes),
+            }
+        )
+    )
+
+
+def _count_nearby(tiles: pd.DataFrame) -> pd.DataFrame:
+    """Count, for each cell and hour, the incidents of each ring and delay, and the cell's own within a week of it."""
+    places, running = tiles["place"].to_numpy(), np.append(0, tiles["crimes"].cumsum())
+    home = tiles[tiles["is_home"]]
+    own_places = home["place"].to_numpy()
+
+    def total_until(dy: int, dx: int, hours: int) -> np.ndarray:
+        return running[np.searchsorted(places, own_places + _TILING.step(dy, dx, hours))]
+
+    edges = {edge for first, last in _DELAYS for edge in (first - 1, last)}
+    totals = dict.fromkeys(product(_RINGS, edges), 0)
+    for dy, dx, edge in product((-1, 0, 1), (-1, 0, 1), edges):
+        totals["adjacent" if dy or dx else "here", edge] += total_until(dy, dx, -edge)
+    return home[[*_CELL_KEY, "hour"]].assign(
+        here=home["crimes"],
+        about_now=total_until(0, 0, _HOURS_PER_WEEK + 1) - total_until(0, 0, -_HOURS_PER_WEEK),
+        **{f"{ring}_{last}": totals[ring, first - 1] - totals[ring, last] for ring, first, last in _KNOCK_ON},
     )
 
 
@@ -104,7 +132,6 @@ def _densities() -> list[Column]:
     total = F.col("category_crimes")
     backgrounds = [F.col("area_share") * F.col("hour_share"), F.col("at_other_times") / total * F.col("hour_share")]
     knock_on = [
-        F.zeroifnull(F.col("before")[position]) / (total * _RINGS[ring] * (last - first + 1))
-        for position, (ring, first, last) in enumerate(_KNOCK_ON)
+        F.col(f"{ring}_{last}") / (total * _RINGS[ring] * (last - first + 1)) for ring, first, last in _KNOCK_ON
     ]
     return [density.alias(f"density_{number}") for number, density in enumerate(backgrounds + knock_on)]

@@ -2,9 +2,10 @@
 
 Expectation-maximisation would need hundreds of passes over the rows. Newton steps under the constraint that no weight
 is negative need about ten (Kim et al., 2020). Spark sums each group's likelihood and curvature, which leaves only
-one small quadratic problem per group and pass.
+one small quadratic problem per group and pass. The rows are packed into matrices once, so no pass converts them again.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from itertools import product
 from typing import NamedTuple
@@ -14,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatledger.operators.execution import materialize
+
 MOST_PASSES = 100
 
 # A fit is done when no weights can have a log-likelihood that is higher by this much per observation.
@@ -33,13 +36,14 @@ def fit_mixtures(
 ) -> dict[tuple[str, int], MixtureFit]:
     """Fit, for each of the groups and each of the sizes, the mixture of that many leading densities.
 
-    The stored rows hold a group's name, a number of observations, and then one column per density. It is an error if
-    a fit has not converged in ``most_passes``.
+    The rows hold a group's name, a number of observations, and then one column per density; they are read once. It is
+    an error if a fit has not converged in ``most_passes``.
     """
+    blocks = materialize(rows.mapInPandas(_pack, "group string, height int, matrix binary"))
     trials = {(group, size): np.full(size, 1 / size) for group, size in product(groups, sizes)}
     fits: dict[tuple[str, int], MixtureFit] = {}
     for _ in range(most_passes):
-        for key, (log_likelihood, curvature) in _evaluate(rows, trials).items():
+        for key, (log_likelihood, curvature) in _evaluate(blocks, trials).items():
             weights = trials.pop(key)
             gradient = curvature @ weights
             observations = gradient @ weights
@@ -55,31 +59,42 @@ def fit_mixtures(
     raise ArithmeticError(f"The mixture of {min(trials)[0]!r} did not converge in {most_passes} passes.")
 
 
+def _pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Turn each batch into one matrix per group, stored column by column."""
+    for batch in batches:
+        values, places = batch.iloc[:, 1:].to_numpy(float), batch.groupby(batch.columns[0]).indices
+        blocks = ((group, len(place), values[place].T.tobytes()) for group, place in places.items())
+        yield pd.DataFrame(blocks, columns=["group", "height", "matrix"])
+
+
 def _evaluate(
-    rows: DataFrame, trials: dict[tuple[str, int], np.ndarray]
+    blocks: DataFrame, trials: dict[tuple[str, int], np.ndarray]
 ) -> dict[tuple[str, int], tuple[float, np.ndarray]]:
     """Sum the log-likelihood and its negative second derivatives at each trial's weights."""
-    numbered = list(trials.items())
+    keys, by_group = list(trials), defaultdict(list)
+    for number, ((group, _), weights) in enumerate(trials.items()):
+        by_group[group].append((number, weights))
 
     def sum_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums = {}
         for batch in batches:
-            values, places = batch.iloc[:, 1:].to_numpy(float), batch.groupby(batch.columns[0]).indices
-            for number, ((group, size), weights) in enumerate(numbered):
-                if group in places:
-                    counts, densities = values[places[group], 0], values[places[group], 1 : size + 1]
-                    mixed = densities @ weights
-                    shares = densities / mixed[:, None]
-                    sums[number] = sums.get(number, 0) + np.append(counts @ np.log(mixed), shares.T * counts @ shares)
+            for group, height, matrix in batch.itertuples(index=False):
+                values = np.frombuffer(matrix).reshape(-1, height)
+                for number, weights in by_group[group]:
+                    counts, densities = values[0], values[1 : len(weights) + 1]
+                    mixed = weights @ densities
+                    shares = densities / mixed
+                    sums[number] = sums.get(number, 0) + np.append(counts @ np.log(mixed), shares * counts @ shares.T)
         if sums:
             cells = ((number, *cell) for number, totals in sums.items() for cell in enumerate(totals))
             yield pd.DataFrame(cells, columns=["trial", "cell", "value"])
 
-    partial_sums = rows.mapInPandas(sum_partition, "trial int, cell int, value double")
+    unfinished = blocks.where(F.col("group").isin(list(by_group)))
+    partial_sums = unfinished.mapInPandas(sum_partition, "trial int, cell int, value double")
     totals = partial_sums.groupBy("trial", "cell").agg(F.sum("value").alias("value")).toArrow().sort_by("cell")
     results = {}
     for number, cells in totals.to_pandas().groupby("trial")["value"]:
-        key, values = numbered[number][0], cells.to_numpy()
+        key, values = keys[number], cells.to_numpy()
         results[key] = values[0], values[1:].reshape(key[1], key[1])
     return results
 

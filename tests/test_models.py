@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from beatledger.functions.times import utc_date
 from beatledger.models.arrests import score_arrests
 from beatledger.models.centres import median_centres
-from beatledger.models.contagion import fit_contagion
+from beatledger.models.contagion import _exposures, fit_contagion
 from beatledger.models.districts import predict_districts
 from beatledger.models.mixtures import fit_mixtures
 from beatledger.models.outbreaks import STANDARD_SCAN, _TileScanner, find_clusters
@@ -237,6 +237,38 @@ def test_a_mixture_is_one_fit_per_group_however_its_rows_are_divided(spark):
         fit_mixtures(observed, ["a"], [4], most_passes=1)
 
 
+def test_a_mixture_reads_its_rows_once_however_many_passes_it_takes(spark):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    observed = spark.range(500).select(F.lit("a"), F.lit(1), F.rand(1), F.rand(2)).toDF("name", "count", "x", "y")
+    fit_mixtures(observed.mapInPandas(counted, observed.schema), ["a"], [2])
+    assert rows_read.value == 500
+
+
+def test_exposures_across_the_edges_of_tiles_equal_a_comparison_of_all_pairs(spark):
+    chance, key = np.random.default_rng(4), ["primary_description", "cell_y", "cell_x", "hour"]
+    # Tiles meet at zero on every axis, and the hours fall on and beside the ends of the delays.
+    hours = 24 * chance.integers(-9, 9, 1_500) + chance.integers(-1, 2, 1_500)
+    values = [chance.choice(["a", "b"], 1_500), *chance.integers(-3, 3, (2, 1_500), np.int32), hours]
+    counts = pd.DataFrame(dict(zip(key, values))).assign(crimes=chance.integers(1, 4, 1_500)).drop_duplicates(key)
+    names, ys, xs, hours, crimes = (counts[column].to_numpy() for column in counts)
+
+    expected = []
+    for name, y, x, hour, here in counts.itertuples(index=False):
+        ring, age = np.where(names == name, np.maximum(abs(ys - y), abs(xs - x)), -1), hour - hours
+        delays = [(first <= age) & (age <= last) for first, last in ((1, 24), (25, 72), (73, 168))]
+        before = [crimes[(ring == steps) & delay].sum() for steps in (0, 1) for delay in delays]
+        expected.append((name, y, x, hour, here, crimes[(ring == 0) & (abs(age) > 168)].sum(), *before))
+    knock_on = [f"{ring}_{last}" for ring in ("here", "adjacent") for last in (24, 72, 168)]
+    found = _exposures(spark.createDataFrame(counts))
+    assert rows(found, *key, "here", "at_other_times", *knock_on) == sorted(expected)
+
+
 def test_contagion_recovers_a_planted_share_of_knock_on_incidents(spark):
     chance = np.random.default_rng(2)
     addresses = chance.uniform(41, 41.2, (500, 2))
