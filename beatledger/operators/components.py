@@ -42,8 +42,15 @@ def relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
 
 
 def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Find the components of one task's edges, by hooking each root under a lower one and then jumping pointers."""
     edges = np.concatenate([np.empty((0, 2), np.int64), *(batch.to_numpy() for batch in batches)])
+    yield pd.DataFrame(as_stars(edges), columns=["node", "component"])
+
+
+def as_stars(edges: np.ndarray) -> np.ndarray:
+    """Pair each node of one task's edges, in ascending order, with the lowest node that it reaches.
+
+    Each root is hooked under a lower one, and then pointers are jumped.
+    """
     nodes, ends = np.unique(edges.ravel(), return_inverse=True)
     ends = ends.reshape(-1, 2)
     parent = np.arange(len(nodes))
@@ -52,4 +59,4 @@ def _contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         while not np.array_equal(grandparent := parent[parent], parent):
             parent = grandparent
         ends = parent[ends]
-    yield pd.DataFrame({"node": nodes, "component": nodes[parent]})
+    return np.column_stack([nodes, nodes[parent]])

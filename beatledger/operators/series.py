@@ -1,99 +1,160 @@
 """Series: the incidents that reach each other through a chain of links of any length.
 
-All incidents in a cell of the ``proximity`` grid are linked, so each cell is one node of a graph. Two cells are linked
-at once if one chosen incident of each is within reach. Cells that might touch and are not connected otherwise are
-split into ever smaller boxes, until the boxes' least and greatest distances settle the question.
+Incidents are the nodes of a graph. All in one cell of the ``proximity`` grid are linked, so a crowded cell is just one
+node, which bounds the size of a tile of cells. Links are found and contracted within each tile and never shuffled; the
+nodes that lie in several tiles connect the parts. A crowd that might touch a node and is not connected with it
+otherwise is split into ever smaller boxes, until the boxes' least and greatest distances settle the question.
 """
 
-from functools import reduce
+from functools import partial, reduce
+from itertools import product
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.operators.components import connected_components, relabel
+from beatledger.operators.components import as_stars, connected_components, relabel
 from beatledger.operators.execution import broadcast_if_small, materialize
-from beatledger.operators.heavy_keys import salted_join
-from beatledger.operators.proximity import AXES, SPACE, PerAxis, Reach
-
+from beatledger.operators.heavy_keys import key_hash, salted_join
+from beatledger.operators.proximity import AXES, SPACE, Reach
+from beatledger.operators.tiles import TileAxis, Tiling
+
+_LEAST_CROWD = 9
+_CELLS_PER_TILE = {"x": 48, "y": 48, "z": 48, "t": 24}
+# Incidents within reach lie at most this many cells apart on each axis.
+_CELLS_IN_REACH = 2
+_NODES_AT_ONCE = 20_000
 _LEAF_ADDRESSES = 32
 _PARTS_PER_AXIS = 4
 
+# The corners of a node's bounding box, and its first and last incident. All axes of ``earliest`` and ``latest`` come
+# from one incident even on a tie, as they see rows in the same order.
+_OUTLINE = {"low": F.min, "high": F.max, "earliest": partial(F.min_by, ord="t"), "latest": partial(F.max_by, ord="t")}
+_FOUND_SCHEMA = "role string, node bigint, a bigint, other bigint, b bigint, size bigint, low_t bigint, high_t bigint"
+
 
 def link_series(incidents: DataFrame, reach: Reach) -> DataFrame:
     """Keep the located, dated incidents that reach another, and describe the series of each.
 
     The added columns are ``series_seq`` (its lowest ``seq``), ``series_size``, ``series_start`` and ``series_end``.
     """
-    placed = reach.place(materialize(incidents))
-    cells = materialize(_summarise_cells(placed, reach))
-    linked = materialize(
-        cells.join(_connect_cells(cells, placed, reach), "node", "left")
-        .where(F.col("component").isNotNull() | (F.col("size") > 1))
-        .select(*reach.cell_key, F.coalesce("component", "node").alias("series_seq"), "size", "low", "high")
-    )
+    placed = reach.place(materialize(incidents.where(F.col(reach.kind).isNotNull())))
+    nodes, members = _as_nodes(placed, reach)
+    tiling = Tiling(reach.kind, [TileAxis(f"cell_{axis}", _CELLS_PER_TILE[axis], 0, _CELLS_IN_REACH) for axis in AXES])
+    link = partial(_link_in_tiles, tiling=tiling, reach=reach)
+    found = materialize(tiling.apply(nodes, placed.count(), nodes.drop(*reach.cell_key).columns, link, _FOUND_SCHEMA))
+
+    parts = found.where("role = 'member'").select("node", F.col("a").alias("series_seq"), "size", "low_t", "high_t")
+    linked = materialize(relabel(parts, "series_seq", _connect_parts(found, members, reach)))
     spans = linked.groupBy("series_seq").agg(
         F.sum("size").alias("series_size"),
-        F.timestamp_micros(F.min("low.t")).alias("series_start"),
-        F.timestamp_micros(F.max("high.t")).alias("series_end"),
+        F.timestamp_micros(F.min("low_t")).alias("series_start"),
+        F.timestamp_micros(F.max("high_t")).alias("series_end"),
     )
-    described = salted_join(linked, spans, ["series_seq"], spread_by=reach.cell_key)
-    return salted_join(placed, described, reach.cell_key, spread_by=["seq"]).select(*incidents.columns, *spans.columns)
-
-
-def _summarise_cells(placed: DataFrame, reach: Reach) -> DataFrame:
-    """Give each cell a node number, its size, the corners of its bounding box, and its first and last incident."""
-
-    def on_each_axis(aggregate: PerAxis) -> Column:
-        return F.struct(*(aggregate(axis).alias(axis) for axis in AXES))
-
-    # All axes of ``earliest`` and ``latest`` come from one incident even on a tie, as they see rows in the same order.
-    return placed.groupBy(*reach.cell_key).agg(
-        F.min("seq").alias("node"),
-        F.count("*").alias("size"),
-        on_each_axis(F.min).alias("low"),
-        on_each_axis(F.max).alias("high"),
-        on_each_axis(lambda axis: F.min_by(axis, "t")).alias("earliest"),
-        on_each_axis(lambda axis: F.max_by(axis, "t")).alias("latest"),
+    described = salted_join(linked, spans.where(F.col("series_size") > 1), ["series_seq"], spread_by=["node"])
+    by_node = described.select("node", *spans.columns).dropDuplicates(["node"])
+    return salted_join(members, by_node, ["node"], spread_by=["seq"]).select(*incidents.columns, *spans.columns)
+
+
+def _as_nodes(placed: DataFrame, reach: Reach) -> tuple[DataFrame, DataFrame]:
+    """Give the nodes with their cell, ``size`` and outline, and the incidents with their ``node``, its lowest seq."""
+    hashed = placed.withColumn("cell_hash", key_hash(reach.cell_key))
+    # Should two hashes collide, a cell with few incidents is one node too, which changes no result.
+    busy = hashed.groupBy("cell_hash").count().where(F.col("count") >= _LEAST_CROWD)
+    busy = broadcast_if_small(materialize(busy.select("cell_hash")))
+
+    crowded = materialize(hashed.join(busy, "cell_hash", "left_semi"))
+    outline = (aggregate(axis).alias(f"{name}_{axis}") for name, aggregate in _OUTLINE.items() for axis in AXES)
+    crowds = materialize(
+        crowded.groupBy(*reach.cell_key).agg(F.min("seq").alias("node"), F.count("*").alias("size"), *outline)
     )
+    in_crowds = salted_join(crowded, crowds.select(*reach.cell_key, "node"), reach.cell_key, spread_by=["seq"])
 
+    single = hashed.join(busy, "cell_hash", "left_anti").withColumn("node", F.col("seq"))
+    point = (F.col(axis).alias(f"{name}_{axis}") for name in _OUTLINE for axis in AXES)
+    points = single.select(*reach.cell_key, "node", F.lit(1).alias("size"), *point)
+    return points.unionByName(crowds), single.unionByName(in_crowds)
 
-def _connect_cells(cells: DataFrame, placed: DataFrame, reach: Reach) -> DataFrame:
-    """Give the ``component`` of each cell's ``node`` that is linked with another."""
-    pairs = materialize(_touching_cells(cells, reach))
-    surely = connected_components(pairs.where("is_sure"))
 
-    unsure = pairs.where(~F.col("is_sure")).withColumns({"smaller": F.col("a"), "larger": F.col("b")})
-    apart = materialize(relabel(relabel(unsure, "a", surely), "b", surely).where(F.col("a") != F.col("b")))
+def _link_in_tiles(tiles: pd.DataFrame, tiling: Tiling, reach: Reach) -> pd.DataFrame:
+    """Join surely linked nodes into parts, each named by its lowest node. ``node`` is in ``a`` and ``other`` in ``b``.
+
+    A row's ``role`` is ``member``, once for each node that may be in a series; ``bridge``, for a node that lies in
+    other tiles too; or ``unsure``, for two nodes of different parts that may be linked.
+    """
+    values = {name: column.to_numpy() for name, column in tiles.items()}
+    node, size = values["node"], values["size"]
+    may_link, stars, unsure = values["is_shared"] | (size > 1), [np.column_stack([node, node])], []
+    for some in np.array_split(np.arange(len(node)), len(node) // _NODES_AT_ONCE + 1):
+        pairs = _touching(values, some, tiling, reach)
+        is_sure = _surely_linked(values, pairs, reach)
+        may_link[pairs] = True
+        stars.append(as_stars(node[pairs[is_sure]]))
+        unsure.append(pairs[~is_sure])
+    known, lowest = as_stars(np.concatenate(stars)).T
+    part = lowest[np.searchsorted(known, node)]
+
+    def rows(role: str, own: np.ndarray, other: np.ndarray) -> pd.DataFrame:
+        described = tiles.loc[own, ["node", "size", "low_t", "high_t"]]
+        return described.assign(role=role, a=part[own], other=node[other], b=part[other])
+
+    apart = np.concatenate(unsure)
+    apart = apart[part[apart[:, 0]] != part[apart[:, 1]]]
+    smaller, larger = np.take_along_axis(apart, size[apart].argsort(axis=1, stable=True), axis=1).T
+    member, bridge = values["is_home"] & may_link, values["is_shared"] & (part != node)
+    return pd.concat([rows("member", member, member), rows("bridge", bridge, bridge), rows("unsure", smaller, larger)])
+
+
+def _touching(values: dict[str, np.ndarray], some: np.ndarray, tiling: Tiling, reach: Reach) -> np.ndarray:
+    """Pair some rows of sorted tiles with each later row whose bounding box is within reach of theirs."""
+
+    def box_gap(here: np.ndarray, there: np.ndarray, axis: str) -> np.ndarray:
+        low, high = values[f"low_{axis}"], values[f"high_{axis}"]
+        return np.maximum(low[here] - high[there], low[there] - high[here]).clip(min=0)
+
+    places, pairs = values["place"], []
+    for offsets in product(range(-_CELLS_IN_REACH, _CELLS_IN_REACH + 1), repeat=len(SPACE)):
+        if (step := tiling.step(*offsets, 0)) >= 0:
+            same_time = places[some] + step
+            first = np.maximum(np.searchsorted(places, same_time - _CELLS_IN_REACH), some + 1)
+            counts = np.searchsorted(places, same_time + _CELLS_IN_REACH, "right") - first
+            here = np.repeat(some, counts)
+            there = np.repeat(first + counts - counts.cumsum(), counts) + np.arange(len(here))
+            pairs.append(np.column_stack([here, there])[reach.covers(partial(box_gap, here, there))])
+    return np.concatenate(pairs)
+
+
+def _surely_linked(values: dict[str, np.ndarray], pairs: np.ndarray, reach: Reach) -> np.ndarray:
+    """Tell which touching nodes are single incidents, or have a first or last incident each that are within reach."""
+    is_sure = (values["size"][pairs] == 1).all(axis=1)
+    here, there = pairs[~is_sure].T
+
+    def gap(own: str, other: str, axis: str) -> np.ndarray:
+        return np.abs(values[f"{own}_{axis}"][here] - values[f"{other}_{axis}"][there])
+
+    ends = product(("earliest", "latest"), repeat=2)
+    is_sure[~is_sure] = np.any([reach.covers(partial(gap, own, other)) for own, other in ends], axis=0)
+    return is_sure
+
+
+def _connect_parts(found: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
+    """Give the ``component`` of each ``node`` that names a part and is linked with another part."""
+    surely = connected_components(found.where("role = 'bridge'").select("a", F.col("node").alias("b")))
+
+    unsure = found.where("role = 'unsure'").select("a", "b", "node", "other").toDF("a", "b", "smaller", "larger")
+    apart = materialize(relabel(relabel(unsure, "a", surely), "b", surely).where(F.col("a") != F.col("b")).distinct())
     if apart.isEmpty():
         return surely
 
-    involved = cells.join(apart.select(F.explode(F.array("smaller", "larger")).alias("node")), "node", "left_semi")
-    members = salted_join(placed, involved.select(*reach.cell_key, "node"), reach.cell_key, spread_by=["seq"])
+    involved = materialize(apart.select(F.explode(F.array("smaller", "larger")).alias("node")).distinct())
+    members = salted_join(members, broadcast_if_small(involved), ["node"], spread_by=["seq"])
     merged = connected_components(_linked_pairs(apart, members, reach))
     return relabel(surely, "component", broadcast_if_small(merged)).unionByName(merged).distinct()
 
 
-def _touching_cells(cells: DataFrame, reach: Reach) -> DataFrame:
-    """Pair the cells whose bounding boxes are within reach, once, as the smaller ``a`` and the larger ``b``."""
-    low, high, other = F.col("low"), F.col("high"), F.col("other")
-
-    def box_gap(axis: str) -> Column:
-        return F.greatest(low[axis] - other.high[axis], other.low[axis] - high[axis], F.lit(0))
-
-    described = F.struct(reach.kind, "node", "size", "low", "high", "latest").alias("other")
-    begins_before = (other.low.t < low.t) | ((other.low.t == low.t) & (other.node < F.col("node")))
-    is_sure = reach.covers(lambda axis: F.abs(F.col("earliest")[axis] - other.latest[axis]))
-    ends = F.struct("size", "node"), F.struct("other.size", "other.node")
-    return (
-        reach.probe(cells, low.getField, high.getField)
-        .join(cells.select(reach.home_block(low.getField), described), "block")
-        .where(begins_before & (other[reach.kind] == F.col(reach.kind)) & reach.covers(box_gap))
-        .select(F.least(*ends)["node"].alias("a"), F.greatest(*ends)["node"].alias("b"), is_sure.alias("is_sure"))
-    )
-
-
 def _linked_pairs(pairs: DataFrame, members: DataFrame, reach: Reach) -> DataFrame:
-    """Keep the pairs of a ``smaller`` and a ``larger`` cell that have two incidents within reach.
+    """Keep the pairs of a ``smaller`` and a ``larger`` node that have two incidents within reach.
 
     Only pairs of boxes that the edge of the reach passes through are split further. The times in one cell span less
     than the reach, so a box's first and last time stand for all of them and only space is ever split.

@@ -172,6 +172,39 @@ def test_series_equal_a_comparison_of_all_pairs(spark, scattered):
     assert found == sorted(labels.items())
 
 
+def test_series_of_crowds_and_single_incidents_hold_across_tiles(spark, monkeypatch):
+    chance, points = random.Random(4), []
+    for _ in range(300):
+        kind, hours = chance.choice(["a", "a\0b"]), chance.uniform(0, 200)
+        north, east = chance.uniform(-0.007, 0.007), chance.uniform(-0.007, 0.007)
+        for _ in range(chance.choice([1, 1, 1, 1, 2, 20])):
+            place = {"latitude": north + chance.uniform(0, 0.0004), "longitude": east + chance.uniform(0, 0.0004)}
+            time = utc("2023-03-01") + timedelta(hours=round(hours + chance.uniform(0, 6)))
+            points.append({"seq": len(points) * 7_919 % 10_007, "kind": kind, **place, "event_time": time})
+
+    labels = lowest_reachable((a["seq"], b["seq"]) for a, b in combinations(points, 2) if within_reach(a, b))
+    times = defaultdict(list)
+    for point in points:
+        times[labels.get(point["seq"])].append(point["event_time"])
+    expected = [(seq, label, len(times[label]), min(times[label]), max(times[label])) for seq, label in labels.items()]
+    monkeypatch.setattr(series, "_CELLS_PER_TILE", dict.fromkeys("xyzt", 5))
+    found = link_series(as_frame(spark, points), REACH)
+    assert rows(found, "seq", "series_seq", "series_size", "series_start", "series_end") == sorted(expected)
+
+
+def test_the_links_of_a_dense_area_are_contracted_before_they_are_shuffled(spark, monkeypatch):
+    def counting_components(edges):
+        shuffled_edges.append(edges.count())
+        return connected_components(edges)
+
+    shuffled_edges = []
+    monkeypatch.setattr(series, "connected_components", counting_components)
+    grid = [{"seq": seq, "latitude": seq // 60 / 1_000, "longitude": seq % 60 / 1_000} for seq in range(3_600)]
+    points = as_frame(spark, [point | {"kind": "a", "event_time": utc("2023-03-10")} for point in grid])
+    assert rows(link_series(points, REACH), "series_seq", "series_size") == [(0, 3_600)] * 3_600
+    assert sum(shuffled_edges) < 3_600
+
+
 @pytest.mark.parametrize(("gap_metres", "sizes"), [(199.9, [600]), (200.1, [300, 300])])
 def test_two_crowds_are_one_series_only_if_their_nearest_incidents_link(spark, gap_metres, sizes):
     # In each crowd the incident nearest to the other is neither the first nor the last.
