near_repeat_rate: shuffle fewer copies of each incident

Symptom: near_repeat_rate wrote and read 841 MB of shuffle for 68 MB of input.
Evidence: The neighbour search moved each incident about eight times, mostly with derived positions attached: 145 MB for two windows, 483 MB for a join with 8.6 million probes, and 50 MB for an anti-join.
Fix: Move an incident only where the search needs it, as category, address and time. Larger join blocks take about two probes instead of five, only hot squares pass the first window, and matches are subtracted from monthly counts instead of joined back.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1084 -> 810 s, shuffle 8.40 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 436 -> 470 MB; at 6 GB of input CPU 4442 -> 4187 s, shuffle 38.12 -> 20.16 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 2.99 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 403 -> 369 MB; with hot keys, at 1 GB of input CPU 1028 -> 871 s, shuffle 8.40 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 436 -> 470 MB.

@@ -54,9 +54,9 @@ def is_own_cell() -> Column:
     return (F.col("dy") == 0) & (F.col("dx") == 0)
 
 
-def earth_position() -> dict[str, Column]:
+def earth_position(latitude: Column | str = "latitude", longitude: Column | str = "longitude") -> dict[str, Column]:
     """Give ``x``, ``y`` and ``z`` in metres from the earth's centre, where the poles and the date line are ordinary."""
-    latitude, longitude = F.radians("latitude"), F.radians("longitude")
+    latitude, longitude = F.radians(latitude), F.radians(longitude)
     return {
         "x": EARTH_RADIUS_METRES * F.cos(latitude) * F.cos(longitude),
         "y": EARTH_RADIUS_METRES * F.cos(latitude) * F.sin(longitude),

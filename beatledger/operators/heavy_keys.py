@@ -40,6 +40,12 @@ def slice_count(spark: SparkSession) -> int:
     return min(_SLICES_PER_TASK * parallelism(spark), _MOST_SLICES)
 
 
+def is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Tell whether a key is among the hot ones of ``rows``, which one pass over them finds."""
+    hot = for_sketching(rows).agg(heavy_keys(keys, 1 / slice_count(rows.sparkSession))).first()[0]
+    return key_hash(keys).isin(list(hot))
+
+
 def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
     """Inner-join with each hot key of ``rows`` spread over as many tasks as it has slices, by a hash of ``spread_by``.
 

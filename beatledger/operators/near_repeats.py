@@ -1,12 +1,15 @@
 """Telling the incidents that closely follow another from those that do not, on the grid of ``proximity``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatledger.functions.geo import ADDRESS
+from beatledger.functions.measures import summed
 from beatledger.operators.execution import for_sketching, materialize
-from beatledger.operators.heavy_keys import heavy_values, salted_join, slice_count
-from beatledger.operators.proximity import AXES, Reach
+from beatledger.operators.heavy_keys import heavy_values, is_hot, salted_join, slice_count
+from beatledger.operators.proximity import Reach
 
 
 def as_points(incidents: DataFrame, reach: Reach) -> DataFrame:
@@ -15,34 +18,54 @@ def as_points(incidents: DataFrame, reach: Reach) -> DataFrame:
     return materialize(points)
 
 
-def unpreceded(points: DataFrame, reach: Reach) -> DataFrame:
+def unpreceded(points: DataFrame, reach: Reach, by: Sequence[Column | str] | None = None) -> DataFrame:
     """Keep the ``as_points`` that have no strictly earlier point within reach.
 
-    Only the few *openers*, which have none in their own square of the map, are searched for. So a point is compared
-    with the openers of a bounded number of squares, and with fewer the busier its surroundings are.
+    With ``by``, give only their ``incident_count`` for each such group, which spares a shuffle of the points.
+
+    Only the *openers*, which have none in their own square of the map, are searched for. So a point is compared with
+    the openers of a bounded number of squares, and with fewer the busier its surroundings are.
     """
+    point = [reach.kind, *ADDRESS, "event_time"]
     placed = reach.place(points)
-    openers = materialize(_openers(placed, reach).select(*points.columns))
+    openers = materialize(_openers(points, reach))
 
-    other = F.col("other")
     own_tier, earlier_tiers = _tiers(placed, reach)
-    others = placed.select(reach.home_block(F.col), own_tier.alias("tier"), F.struct(reach.kind, *AXES).alias("other"))
+    others = placed.select(reach.home_block(F.col), own_tier.alias("tier"), F.struct(*point).alias("other"))
     probes = reach.probe(reach.place(openers).withColumn("tier", F.explode(earlier_tiers)), low=F.col, high=F.col)
     preceded = (
         salted_join(others, probes, ["block", "tier"], spread_by=["other"])
-        .where((other["t"] < F.col("t")) & (other[reach.kind] == F.col(reach.kind)))
-        .where(reach.covers(lambda axis: F.col(axis) - other[axis]))
+        .where(reach.follows(F.col("other")))
+        .select(*points.columns)
+        .distinct()
+    )
+    return (
+        openers.unionByName(preceded.withColumn("incident_count", -F.col("incident_count")))
+        .groupBy(*(point if by is None else by))
+        .agg(*summed("incident_count"))
+        .where(F.col("incident_count") > 0)
     )
-    return openers.join(preceded.select(*points.columns).distinct(), points.columns, "left_anti")
 
 
-def _openers(placed: DataFrame, reach: Reach) -> DataFrame:
+def _openers(points: DataFrame, reach: Reach) -> DataFrame:
+    placed, time = reach.place(points), F.unix_micros("event_time")
+    # A null kind matches nothing later on, so its outcome here must not depend on how busy its square is.
+    is_thinned = is_hot(placed, reach.square_key) | F.col(reach.kind).isNull()
     # Spark applies the rank's limit before the shuffle too, so a hot square sends on just a few rows per period.
-    period = F.floor(F.col("t") / (reach.micros / 2))
-    rank = F.rank().over(Window.partitionBy(*reach.square_key, period).orderBy("t"))
-    just_before = Window.partitionBy(*reach.square_key).orderBy("t").rangeBetween(-reach.micros, -1)
-    earliest = placed.withColumn("rank", rank).where(F.col("rank") == 1)
-    return earliest.withColumn("before", F.count("*").over(just_before)).where(F.col("before") == 0)
+    period = F.floor(time / (reach.micros / 2))
+    rank = F.rank().over(Window.partitionBy(*reach.square_key, period).orderBy("event_time"))
+    earliest = placed.where(is_thinned).withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
+
+    so_far = Window.partitionBy(*reach.square()).orderBy(time).rangeBetween(Window.unboundedPreceding, -1)
+    return (
+        placed.where(~is_thinned)
+        .unionByName(earliest)
+        .select(*points.columns)
+        .repartition(*reach.square())
+        .withColumn("gap", time - F.max(time).over(so_far))
+        .where(F.col("gap").isNull() | (F.col("gap") > reach.micros))
+        .drop("gap")
+    )
 
 
 def _tiers(placed: DataFrame, reach: Reach) -> tuple[Column, Column]:

@@ -12,8 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatledger.functions.geo import chord_metres, earth_position
-from beatledger.functions.times import MICROS_PER_HOUR
+from beatledger.functions.geo import EARTH_RADIUS_METRES, chord_metres, earth_position
+from beatledger.functions.times import MICROS_PER_HOUR, micros_between
 
 SPACE = ("x", "y", "z")
 AXES = (*SPACE, "t")
@@ -21,8 +21,9 @@ AXES = (*SPACE, "t")
 # Gives one value for each of the axes, such as a position or a gap.
 PerAxis = Callable[[str], Column]
 
-# Larger blocks mean fewer copies of each probe but more candidates in each; these sizes balance the two costs.
-_CELLS_PER_BLOCK = {"x": 7, "y": 7, "z": 7, "t": 2}
+# Larger blocks mean fewer copies of each probe but more candidates in each. A copy is shuffled and sorted, while most
+# candidates cost one comparison, so blocks are large enough for a probe to touch only about two.
+_CELLS_PER_BLOCK = {"x": 16, "y": 16, "z": 16, "t": 6}
 
 
 @dataclass(frozen=True)
@@ -46,6 +47,10 @@ class Reach:
     def cell_key(self) -> list[str]:
         return [*self.square_key, "cell_t"]
 
+    def square(self) -> list[Column]:
+        """Compute the ``square_key`` from an address, so that rows can be shuffled by it without carrying it."""
+        return [F.col(self.kind), *(self._cell(axis, value) for axis, value in earth_position().items())]
+
     def place(self, incidents: DataFrame) -> DataFrame:
         """Give located, dated incidents a column for each of the ``AXES``, and their ``cell_key``."""
         positioned = incidents.withColumns({**earth_position(), "t": F.unix_micros("event_time")})
@@ -56,6 +61,16 @@ class Reach:
         in_space = sum(gap(axis) * gap(axis) for axis in SPACE) <= chord_metres(self.metres) ** 2
         return (gap("t") <= self.micros) & in_space
 
+    def follows(self, other: Column) -> Column:
+        """Tell whether a row is within reach of a strictly earlier ``other``: a struct of kind, address and time."""
+        here, there = earth_position(), earth_position(other["latitude"], other["longitude"])
+        gaps = {axis: here[axis] - there[axis] for axis in SPACE}
+        gaps["t"] = micros_between(other["event_time"], "event_time")
+        # Time and latitude rule out most pairs without trigonometry; the extra metre leaves room for rounding.
+        in_band = F.abs(F.col("latitude") - other["latitude"]) <= math.degrees((self.metres + 1) / EARTH_RADIUS_METRES)
+        may_follow = gaps["t"].between(1, self.micros) & in_band & (other[self.kind] == F.col(self.kind))
+        return may_follow & self.covers(gaps.get)
+
     def home_block(self, position: PerAxis) -> Column:
         """Hash a position's ``block`` into one join key. A collision only adds candidates, for the join to reject."""
         return F.xxhash64(self.kind, *(self._block(axis, position(axis)) for axis in AXES)).alias("block")

@@ -87,12 +87,12 @@ def category_pairs(incidents: DataFrame) -> DataFrame:
 def near_repeat_rates(incidents: DataFrame, reach: Reach = NEAR_REPEAT_REACH) -> DataFrame:
     """Give, per month and category, the share of enriched incidents that closely follow another of their category."""
     points = as_points(incidents, reach)
-    count = F.col("incident_count")
-    others = unpreceded(points, reach).withColumn("near_repeats", -count)
+    count, month = F.col("incident_count"), year_month("event_time").alias("year_month")
+    others = unpreceded(points, reach, by=[month, "primary_description"]).withColumn("near_repeats", -count)
     return (
-        points.withColumns({"total_crimes": count, "near_repeats": count})
+        points.withColumns({"year_month": month, "total_crimes": count, "near_repeats": count})
         .unionByName(others, allowMissingColumns=True)
-        .groupBy(year_month("event_time").alias("year_month"), "primary_description")
+        .groupBy("year_month", "primary_description")
         .agg(*summed("total_crimes", "near_repeats"))
         .withColumn("rate", F.col("near_repeats") / F.col("total_crimes"))
     )
