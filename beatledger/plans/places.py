@@ -25,7 +25,8 @@ def hotspot_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the addresses hit more than once, and how often the next incident came within 30 days."""
-    return repeats.repeat_addresses(current_located(inputs.records(spark, data_dir), "domestic"))
+    incidents = current_located(inputs.records(spark, data_dir), "domestic")
+    return repeats.repeat_addresses(incidents, records=located(inputs.records(spark, data_dir)))
 
 
 def frequent_locations_approx(spark: SparkSession, data_dir: str) -> DataFrame:

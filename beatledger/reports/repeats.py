@@ -1,6 +1,6 @@
 """Places that are hit again, and incidents that follow each other closely. All functions take located incidents."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatledger.functions.geo import ADDRESS
@@ -8,7 +8,7 @@ from beatledger.functions.measures import summed
 from beatledger.functions.text import is_blank
 from beatledger.functions.times import WEEK_DAYS, plus_days, window_number, year_month
 from beatledger.operators.execution import for_sketching, materialize, overall
-from beatledger.operators.heavy_keys import heavy_keys, key_hash
+from beatledger.operators.heavy_keys import heavy_keys, is_hot, key_hash
 from beatledger.operators.near_repeats import as_points, unpreceded
 from beatledger.operators.proximity import Reach
 from beatledger.operators.series import link_series
@@ -17,22 +17,21 @@ NEAR_REPEAT_REACH = Reach("primary_description", metres=200, hours=7 * 24)
 SERIES_REACH = Reach("iucr", metres=200, hours=24)
 
 
-def repeat_addresses(incidents: DataFrame, quick_days: int = 30) -> DataFrame:
+def repeat_addresses(incidents: DataFrame, quick_days: int = 30, records: DataFrame | None = None) -> DataFrame:
     """List the addresses with several incidents, and how often the next one came within ``quick_days``.
 
-    Every gap inside a period of that length is a quick one. So periods are counted first, and only the gaps between
-    them are measured, which keeps even the busiest address down to one row per period.
+    An ordinary address is settled where its incidents first meet. A hot one is counted in periods of that length,
+    inside which every gap is a quick one, and only the gaps between its periods are measured.
+
+    Finding the hot addresses takes one more pass. If the incidents are costly to compute, give the located ``records``
+    that they come from for that pass. They only affect the balance of tasks, never a result.
     """
-    periods = incidents.groupBy(*ADDRESS, window_number("event_time", quick_days).alias("period")).agg(
-        F.count("*").alias("incident_count"),
-        F.count_if("domestic").alias("domestic_count"),
-        F.min("event_time").alias("first_time"),
-        F.max("event_time").alias("last_time"),
-    )
+    periods = _repeat_periods(incidents, is_hot(incidents if records is None else records, ADDRESS), quick_days)
     time_before = F.lag("last_time").over(Window.partitionBy(*ADDRESS).orderBy("period"))
     follows_quickly = F.col("first_time") <= plus_days(time_before, quick_days)
+    quick_repeats = F.col("incident_count") - F.col("slow_repeats") - F.when(follows_quickly, 0).otherwise(1)
     return (
-        periods.withColumn("quick_repeats", F.col("incident_count") - F.when(follows_quickly, 0).otherwise(1))
+        periods.withColumn("quick_repeats", quick_repeats)
         .groupBy(*ADDRESS)
         .agg(
             *summed("incident_count", "domestic_count"),
@@ -44,6 +43,32 @@ def repeat_addresses(incidents: DataFrame, quick_days: int = 30) -> DataFrame:
     )
 
 
+def _repeat_periods(incidents: DataFrame, hot: Column, quick_days: int) -> DataFrame:
+    """Sum up each period of a hot address, and as a single period each other address with several incidents."""
+    time = F.col("event_time")
+    # The partition spreads even the incidents of a hot address that share one instant.
+    salt = F.when(hot, F.hash(time, F.spark_partition_id()))
+    in_order = Window.partitionBy(*ADDRESS, "salt").orderBy(time)
+    neighbours = {
+        "is_alone": F.count("*").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)) == 1,
+        "is_slow": time > plus_days(F.lag(time).over(in_order), quick_days),
+    }
+    period = F.when(hot | time.isNull(), window_number(time, quick_days)).otherwise(0)
+    return (
+        incidents.select(*ADDRESS, time, "domestic", salt.alias("salt"))
+        .withColumns(neighbours)
+        .where(hot | ~F.col("is_alone"))
+        .groupBy(*ADDRESS, period.alias("period"))
+        .agg(
+            F.count("*").alias("incident_count"),
+            F.count_if("domestic").alias("domestic_count"),
+            F.min(time).alias("first_time"),
+            F.max(time).alias("last_time"),
+            F.count_if(F.col("is_slow") & ~hot).alias("slow_repeats"),
+        )
+    )
+
+
 def frequent_addresses(incidents: DataFrame, min_share: float = 0.001) -> DataFrame:
     """List the addresses with at least ``min_share`` of all incidents, without counting every distinct address.
 

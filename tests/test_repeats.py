@@ -3,12 +3,14 @@
 import math
 import random
 from datetime import timedelta
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from beatledger.operators import near_repeats
 from beatledger.operators.heavy_keys import salted_join
-from beatledger.reports.repeats import near_repeat_rates
+from beatledger.reports.repeats import near_repeat_rates, repeat_addresses
 from beatledger.session import session_settings
 from tests.samples import frame, rows, utc
 
@@ -42,6 +44,19 @@ def shuffles_of(spark, capsys):
     return shuffles
 
 
+def shuffle_sizes(result):
+    """Run a plan as it would run on large tables, and list the rows that each task gets from each of its shuffles."""
+
+    def sizes(node):
+        if node.nodeName() == "Exchange":
+            yield [part.size() for part in node.execute().toJavaRDD().glom().collect()]
+        for position in range(node.children().size()):
+            yield from sizes(node.children().apply(position))
+
+    with session_settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return list(sizes(result._jdf.queryExecution().executedPlan()))
+
+
 @pytest.fixture(scope="module")
 def sparse_city(spark):
     """Scattered incidents whose category, as after enriching, cannot be null."""
@@ -100,6 +115,41 @@ def test_near_repeats_at_the_limits_with_copies_and_null_categories(spark, crowd
     ]
 
 
-@pytest.mark.parametrize("report", [near_repeat_rates])
+def test_an_address_with_one_incident_is_shuffled_once(sparse_city):
+    assert sum(map(sum, shuffle_sizes(repeat_addresses(sparse_city)))) == sparse_city.count()
+
+
+@pytest.mark.parametrize("seconds_apart", [0, 600])
+def test_a_hot_address_is_spread_over_tasks(spark, seconds_apart):
+    incidents = spark.range(20_000, numPartitions=32).select(
+        F.floor(F.col("id") / 19_000).cast("double").alias("latitude"),
+        F.lit(0.0).alias("longitude"),
+        F.timestamp_seconds(F.col("id") * seconds_apart).alias("event_time"),
+        F.lit(True).alias("domestic"),
+    )
+    assert max(map(max, shuffle_sizes(repeat_addresses(incidents)))) < 20_000 / 2
+
+
+@pytest.mark.parametrize("hot", ["false", "latitude = 1", "true"])
+def test_repeat_addresses_equal_a_loop_whichever_addresses_are_hot(spark, hot):
+    chance, incidents, expected = random.Random(6), [], []
+    for latitude, count in [(None, 3), (0.0, 1), (1.0, 60), (2.0, 2), (3.0, 12)]:
+        days = sorted(chance.randrange(-30, 30) * 15 + chance.choice([0, 0, 1e-8]) for _ in range(count))
+        times = [utc("1970-01-01") + timedelta(days=day) for day in days]
+        flags = [chance.choice([True, False, None]) for _ in times]
+        incidents += [incident(latitude=latitude, event_time=time, domestic=flag) for time, flag in zip(times, flags)]
+        quick = sum(later - earlier <= timedelta(days=30) for earlier, later in pairwise(times))
+        if count > 1:
+            expected.append((latitude, -87.63, count, flags.count(True), times[0], times[-1], quick))
+    incidents += [incident(latitude=4.0), incident(latitude=4.0, event_time=None)]
+    expected.append((4.0, -87.63, 2, 0, utc("2023-01-01"), utc("2023-01-01"), 0))
+
+    source = frame(spark, chance.sample(incidents, len(incidents)), SCHEMA)
+    hot_addresses = source.select("latitude", "longitude").distinct().where(hot)
+    assert rows(repeat_addresses(source)) == expected
+    assert rows(repeat_addresses(source, records=hot_addresses)) == expected
+
+
+@pytest.mark.parametrize("report", [near_repeat_rates, repeat_addresses])
 def test_no_incidents_give_an_empty_report(spark, report):
     assert rows(report(frame(spark, [], SCHEMA))) == []
