category_cooccurrence: parse dates before the shuffle by ID

Symptom: category_cooccurrence wrote and read 144 MB of shuffle for 68 MB of input.
Evidence: Picking each incident's last report took 95 MB of that, and carried the 24-character date text only to parse it afterwards.
Fix: current_located parses the date in the scan and shuffles the timestamp. It returns the same columns, but the text travels only if a later step reads it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 403 -> 448 s, shuffle 1.52 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 1899 -> 1417 s, shuffle 9.18 -> 8.65 GB, spill 0.00 -> 0.00 GB, read 2.99 -> 2.99 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 369 -> 302 MB; with hot keys, at 1 GB of input CPU 535 -> 445 s, shuffle 1.52 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 19 -> 15 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from beatledger.functions.formats import READERS
-from beatledger.functions.geo import COORDINATE_LIMITS, in_range, is_located
+from beatledger.functions.geo import ADDRESS, COORDINATE_LIMITS, in_range, is_located
 from beatledger.functions.text import is_blank
 from beatledger.functions.times import parse_instant
 from beatledger.operators.execution import with_column_once
@@ -94,12 +94,23 @@ def located(records: DataFrame) -> DataFrame:
     return records.where(is_located()).withColumns({name: F.col(name) + 0.0 for name in COORDINATE_LIMITS})
 
 
-def latest_per_incident(records: DataFrame, columns: Sequence[str], order: Column | str = "seq") -> DataFrame:
-    """Reduce resends and corrections to the given columns of each non-blank ID's last record."""
+def latest_per_incident(
+    records: DataFrame, columns: Sequence[str], order: Column | str = "seq", on_demand: Sequence[str] = ()
+) -> DataFrame:
+    """Reduce resends and corrections to the given columns of each non-blank ID's last record.
+
+    Further columns ``on_demand`` cost more each, but are shuffled only if a later step reads them.
+    """
     latest = F.max_by(F.struct(*columns), order).alias("latest")
-    return identified(records).groupBy("incident_id").agg(latest).select("incident_id", "latest.*")
+    further = (F.max_by(name, order).alias(name) for name in on_demand)
+    grouped = identified(records).groupBy("incident_id").agg(latest, *further)
+    return grouped.select("incident_id", *on_demand, "latest.*")
 
 
 def current_located(records: DataFrame, *columns: str) -> DataFrame:
     """Take each incident once, as last reported, if that report has a place and a valid date."""
-    return dated(located(latest_per_incident(records, ["date_text", "latitude", "longitude", *columns])))
+    # A time shuffles smaller than its text. The filters must wait, because a bad last report hides the earlier ones.
+    timed = with_event_time(records if "event_time" in columns else records.drop("event_time"))
+    others = [name for name in columns if name != "event_time"]
+    latest = latest_per_incident(timed, [*ADDRESS, "event_time", *others], on_demand=["date_text"])
+    return dated(located(latest)).select("incident_id", "date_text", *ADDRESS, *others, "event_time")

@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 
 from beatledger.operators import near_repeats
 from beatledger.operators.heavy_keys import salted_join
-from beatledger.reports.repeats import near_repeat_rates, repeat_addresses
+from beatledger.operators.records import current_located
+from beatledger.plans import places
+from beatledger.reports import repeats
+from beatledger.reports.repeats import category_pairs, near_repeat_rates, repeat_addresses
 from beatledger.session import session_settings
-from tests.samples import frame, rows, utc
+from tests.samples import frame, record, records_frame, rows, utc
 
 SCHEMA = "primary_description string, latitude double, longitude double, event_time timestamp, domestic boolean"
 
@@ -150,6 +153,37 @@ def test_repeat_addresses_equal_a_loop_whichever_addresses_are_hot(spark, hot):
     assert rows(repeat_addresses(source, records=hot_addresses)) == expected
 
 
-@pytest.mark.parametrize("report", [near_repeat_rates, repeat_addresses])
+def test_the_text_of_a_date_is_not_shuffled_for_baskets(spark, data_dirs, monkeypatch, capsys):
+    monkeypatch.setattr(repeats, "materialize", lambda baskets: baskets.explain() or baskets)
+    places.category_cooccurrence(spark, data_dirs["realistic"])
+    after, _, before = capsys.readouterr().out.partition("Exchange hashpartitioning(incident_id")
+    assert "date_text" in before and "date_text" not in after
+
+
+def test_a_last_report_without_a_date_or_a_place_hides_the_earlier_ones(spark):
+    corrections = {
+        "moved": {"date_text": "2023-02-01T00:00:00.000Z", "iucr": None},
+        "resent": {},
+        "impossible": {"date_text": "2023-02-30T00:00:00.000Z"},
+        "undated": {"date_text": None},
+        "unplaced": {"latitude": math.nan},
+        " ": {},
+        None: {},
+    }
+    first = [record("2023-01-01", incident_id=name) for name in corrections]
+    records = records_frame(spark, [*first, *(report | corrections[report["incident_id"]] for report in first)])
+    expected = [
+        ("moved", "2023-02-01T00:00:00.000Z", 41.88, -87.63, None, utc("2023-02-01")),
+        ("resent", "2023-01-01T00:00:00.000Z", 41.88, -87.63, "0110", utc("2023-01-01")),
+    ]
+    assert rows(current_located(records, "iucr")) == expected
+
+    # A time that the records bring along counts only if it is asked for.
+    timed = records.withColumn("event_time", F.col("received_at"))
+    assert rows(current_located(timed, "iucr")) == expected
+    assert rows(current_located(timed, "event_time"), "event_time") == [(utc("2023-03-01"),)] * 4
+
+
+@pytest.mark.parametrize("report", [near_repeat_rates, repeat_addresses, category_pairs])
 def test_no_incidents_give_an_empty_report(spark, report):
     assert rows(report(frame(spark, [], SCHEMA))) == []
